@@ -1,0 +1,143 @@
+"""The best matches of a block of query vectors among a block of item vectors."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from shelfrank.kernels.arrays import slices, to_matrix
+
+# Scores within this gap may be equal at nine decimals, where the smaller id decides.
+TIE_MARGIN = 2e-9
+
+_SCORES_AT_ONCE = 1 << 20
+
+
+class Block(NamedTuple):
+    """Vectors with their ids and, for a search through a hash index, their buckets."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    buckets: np.ndarray | None
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
+        buckets = to_matrix(rows["buckets"], dtype=np.int32) if "buckets" in rows.schema.names else None
+        return cls(rows["id"].to_numpy(), to_matrix(rows["vector"]), buckets)
+
+    def take(self, index: np.ndarray | slice) -> Block:
+        return Block(*(None if values is None else values[index] for values in self))
+
+
+class Matches(NamedTuple):
+    """Per match: the query's position in its block, the item's id and a score; higher is better."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable[Matches]) -> Matches:
+        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        return cls(*map(np.concatenate, zip(nothing, *parts)))
+
+    def take(self, index: np.ndarray) -> Matches:
+        return Matches(*(values[index] for values in self))
+
+    def ranks(self) -> np.ndarray:
+        """Positions from 1 within each query's matches, which must be in order."""
+        return _ranks(self.queries)
+
+    def best(self, wanted: np.ndarray) -> Matches:
+        """Each query's ``wanted`` best matches, in order."""
+        ordered = self.take(np.lexsort((self.ids, -np.rint(self.scores * 1e9), self.queries)))
+        return ordered.take(ordered.ranks() <= wanted[ordered.queries])
+
+
+def scan(queries: Block, items: Block, wanted: np.ndarray, floors: np.ndarray, by_distance: bool) -> Matches:
+    """Each query's ``wanted`` best items that reach its floor, by dot product or by negative distance.
+
+    One single-precision matrix product screens the items. Only those that come within its
+    rounding error of the cut are scored exactly.
+    """
+    if not len(queries.ids) or not len(items.ids):
+        return Matches.joined([])
+    left, right, cuts = queries.vectors, items.vectors, floors - TIE_MARGIN
+    if by_distance:
+        # The distance falls as q.p - |p|^2 / 2 rises, which is a dot product with one more term.
+        cuts = ((left**2).sum(axis=1) - cuts**2) / 2
+        left = np.column_stack([left, np.ones(len(left))])
+        right = np.column_stack([right, -(right**2).sum(axis=1) / 2])
+    largest = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
+    margins = TIE_MARGIN + largest * (left.shape[1] + 2) * np.finfo(np.float32).eps
+    left, right = left.astype(np.float32), np.ascontiguousarray(right.T, dtype=np.float32)
+
+    parts = []
+    for run in slices(len(left), _SCORES_AT_ONCE // len(items.ids)):
+        rough = left[run] @ right
+        if items.buckets is not None:
+            rough[_in_other_buckets(queries.buckets[run], items.buckets)] = -np.inf
+        bars = np.maximum(cuts[run], _reached_by(rough, wanted[run])) - margins[run]
+        rows, columns = np.divmod(np.flatnonzero(rough > bars[:, None].astype(np.float32)), rough.shape[1])
+        mine, theirs = queries.vectors[rows + run.start], items.vectors[columns]
+        scores = -np.linalg.norm(mine - theirs, axis=1) if by_distance else np.einsum("ij,ij->i", mine, theirs)
+        parts.append(Matches(rows + run.start, items.ids[columns], scores).best(wanted))
+    return Matches.joined(parts)
+
+
+def scan_longest_first(queries: Block, items: Block, wanted: np.ndarray, lowest_ids: np.ndarray) -> Matches:
+    """Each query's ``wanted`` highest dot products among items that are sorted by falling length.
+
+    A dot product is at most the product of the lengths, so a query leaves the scan once the
+    remaining items are too short to enter its list. For an all-zero query everything ties, and
+    it gets the sorted ``lowest_ids`` without a scan.
+    """
+    lengths, floors = np.linalg.norm(queries.vectors, axis=1), np.full(len(wanted), -np.inf)
+    tied = np.repeat(np.arange(len(wanted)), np.where(lengths == 0, np.minimum(wanted, len(lowest_ids)), 0))
+    found = Matches(tied, lowest_ids[_ranks(tied) - 1], np.zeros(len(tied)))
+    start, stop = 0, max(1024, 16 * int(wanted.mean()))
+    while start < len(items.ids):
+        ceilings = lengths * np.linalg.norm(items.vectors[start])
+        hopeful = np.flatnonzero((lengths > 0) & (ceilings >= floors - TIE_MARGIN))
+        more = scan(queries.take(hopeful), items.take(slice(start, stop)), wanted[hopeful], floors[hopeful], False)
+        if len(more.ids):
+            found = Matches.joined([found, more._replace(queries=hopeful[more.queries])]).best(wanted)
+            last = found.take(found.ranks() == wanted[found.queries])
+            floors[last.queries] = last.scores
+        start, stop = stop, 4 * stop
+    return found
+
+
+def scan_others(anchors: Block, items: Block, k: int) -> Matches:
+    """Each anchor's ``k`` nearest items apart from itself. Anchors with equal vectors share one scan."""
+    _, distinct, source = np.unique(anchors.vectors, axis=0, return_index=True, return_inverse=True)
+    found = scan(anchors.take(distinct), items, np.full(len(distinct), k + 1), np.full(len(distinct), -np.inf), True)
+    positions = np.full((len(distinct), k + 1), -1)
+    positions[found.queries, found.ranks() - 1] = np.arange(len(found.ids))
+    rows, columns = np.nonzero(positions[source] >= 0)
+    shared = found.take(positions[source[rows], columns])._replace(queries=rows)
+    others = shared.take(shared.ids != anchors.ids[rows])
+    return others.take(others.ranks() <= k)
+
+
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    sizes = np.bincount(groups)
+    return (np.arange(len(groups)) - (np.cumsum(sizes) - sizes)[groups] + 1).astype(np.int32)
+
+
+def _reached_by(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Per row, a value that at least ``wanted`` scores reach, read from the maxima of a few stripes."""
+    rows, columns = scores.shape
+    stripes = columns // max(1, columns // max(256, 4 * int(wanted.max())))
+    maxima = np.sort(scores[:, : columns - columns % stripes].reshape(rows, -1, stripes).max(axis=1), axis=1)
+    return np.where(wanted <= stripes, maxima[np.arange(rows), np.maximum(stripes - wanted, 0)], -np.inf)
+
+
+def _in_other_buckets(query_buckets: np.ndarray, item_buckets: np.ndarray) -> np.ndarray:
+    apart = np.ones((len(query_buckets), len(item_buckets)), dtype=bool)
+    for mine, theirs in zip(query_buckets.T, np.ascontiguousarray(item_buckets.T)):
+        apart &= mine[:, None] != theirs
+    return apart
