@@ -5,9 +5,7 @@ from __future__ import annotations
 from shelfrank.functions.columns import double
 from shelfrank.settings import ScoreWeights
 
-# The values at which a rating and a purchase rate count as 1, and the bound of relative prices.
-FULL_RATING = 2.0
-FULL_CONVERSION = 0.075
+# Relative prices lie within this many interquartile ranges of their category's median.
 RELATIVE_PRICE_BOUND = 5.0
 
 
@@ -20,20 +18,21 @@ def _score(relevance: str, target: str, weights: ScoreWeights) -> str:
     misfit = f"abs({target} + {double(weights.upsell)} - {_price_level('relative_price')})"
     return (
         f"({double(weights.relevance)} * {relevance}"
-        f" + {double(weights.conversion)} * purchase_per_view / {double(FULL_CONVERSION)}"
+        f" + {double(weights.conversion)} * purchase_per_view / {double(weights.full_conversion)}"
         f" - {double(weights.price_fit)} * {misfit}) / {double(weights.total)}"
     )
 
 
 def user_score(weights: ScoreWeights) -> str:
     """Score of a product with a ``rating``, for a user who buys at the relative price ``habit``."""
-    return _score(f"rating / {double(FULL_RATING)}", "(habit + 1) / 2", weights)
+    return _score(f"rating / {double(weights.full_rating)}", "(habit + 1) / 2", weights)
 
 
-def similar_score(weights: ScoreWeights) -> str:
+def similar_score(weights: ScoreWeights, follow_anchor_price: bool) -> str:
     """Score of a product at ``distance`` from a viewed one, whose relative price is ``anchor_price``.
 
-    Non-negative unit vectors are at most sqrt(2) apart. The anchor's price goes through the price
-    scale twice, so it only nudges a target that stays near the middle of the category.
+    Non-negative unit vectors are at most sqrt(2) apart. Unless it is to be followed, the anchor's
+    price goes through the price scale twice, which keeps the target near the middle of the category.
     """
-    return _score("(1 - distance / sqrt(2D))", _price_level(_price_level("anchor_price")), weights)
+    level = _price_level("anchor_price")
+    return _score("(1 - distance / sqrt(2D))", level if follow_anchor_price else _price_level(level), weights)

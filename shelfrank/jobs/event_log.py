@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
 from shelfrank.functions.times import utc_day
-from shelfrank.operators.joins import join_null_safe
+from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.sources import schemas
 from shelfrank.sources.commits import CommitTable
 from shelfrank.workspace import materialize
@@ -19,9 +19,17 @@ _MAX_LISTED_DAYS = 1000
 
 
 def unseen_events(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivered rows, repeats included, that equal no stored row in all nine columns."""
-    known = stored.selectExpr(*schemas.EVENT_COLUMNS).distinct()
-    return join_null_safe(delivery, known, schemas.EVENT_COLUMNS, "left_anti")
+    """The rows of a stored delivery, repeats included, that equal no ``stored`` row in all nine columns.
+
+    Only the few delivered rows that are not newer than the log can have been sent before. Their
+    fingerprints pick the stored rows worth comparing, so the log itself need not be shuffled.
+    """
+    fingerprint = f"xxhash64({', '.join(schemas.EVENT_COLUMNS)})"
+    newer = F.col("event_time") > stored.agg(F.max("event_time")).scalar()
+    suspects = delivery.where(~F.coalesce(newer, F.lit(False))).selectExpr(f"{fingerprint} AS suspect").distinct()
+    alike = stored.join(as_lookup(materialize(suspects)), F.expr(f"{fingerprint} = suspect"), "left_semi")
+    known = materialize(alike.selectExpr(*schemas.EVENT_COLUMNS).distinct())
+    return join_skewed(delivery, known, schemas.EVENT_COLUMNS, "left_anti", nulls_match=True)
 
 
 class EventLog:

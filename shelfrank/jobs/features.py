@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from shelfrank.operators.features import user_features
 from shelfrank.operators.feedback import interaction_matrix
+from shelfrank.operators.joins import only_listed
 from shelfrank.operators.smoothing import product_table
 from shelfrank.settings import Feedback, Smoothing
 from shelfrank.sources import folders
@@ -37,6 +38,13 @@ class LogFeatures:
     def interactions(self) -> DataFrame:
         return interaction_matrix(self.events, self.products, self.feedback)
 
+    def of_users(self, users: DataFrame) -> LogFeatures:
+        """The same features for just the listed ``user_id`` values, with their interactions stored for reuse."""
+        narrowed = replace(self, events=only_listed(self.events, users, "user_id"))
+        narrowed.products = self.products
+        narrowed.interactions = materialize(narrowed.interactions)
+        return narrowed
+
     def publish(self, folder: str, tables: Sequence[str] = tuple(FeatureStore.TABLES)) -> FeatureStore:
         """Write the named tables, by default all three. Nothing is written if one of them is there already."""
         store = FeatureStore(self.events.sparkSession, folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import features, feedback
 from shelfrank.operators.cleaning import CART_KEY, dedup_carts
-from shelfrank.operators.joins import join_null_safe, only_listed
+from shelfrank.operators.joins import join_skewed, only_listed
 from shelfrank.settings import Feedback
 from shelfrank.sources import schemas
 from shelfrank.sources.commits import KeyedTable
@@ -80,7 +80,7 @@ class PairLedger:
         carts = dedup_carts(events)
         known = self._carts.read().selectExpr(*CART_KEY, "event_time AS known_time", "true AS known")
         earlier = "known IS NULL OR event_time < known_time OR (known_time IS NULL AND event_time IS NOT NULL)"
-        winners = join_null_safe(carts, known, CART_KEY, "left").where(earlier)
+        winners = join_skewed(carts, known, CART_KEY, "left", nulls_match=True).where(earlier)
 
         # A winning cart counts, and takes back the one it displaces. Other carts only mark the pair as seen.
         swaps = winners.selectExpr(*feedback.PAIR, "event_type", "stack(2, event_time, 1, known_time, -1)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
 from shelfrank.operators.blocks import PRODUCT, USER, BlockedMatrix
-from shelfrank.operators.factorization import FactorModel, as_trial
+from shelfrank.operators.factorization import FactorModel, as_trial, single_variant
 from shelfrank.operators.joins import only_listed
 from shelfrank.operators.vectors import vector_size
 from shelfrank.settings import BlockLimits, Factorization
@@ -41,17 +41,17 @@ class WarmStart:
             raise ValueError(f"The earlier factors do not have rank {settings.rank}")
         self.pairs.replace(matrix, "matrix")
         pairs = self.pairs.read()
-        blocked = BlockedMatrix(pairs, pairs.count(), [as_trial(settings)], limits, np.float64)
+        blocked = BlockedMatrix(single_variant(pairs), pairs.count(), [as_trial(settings)], limits, np.float64)
         start = only_listed(product_factors, pairs, PRODUCT).selectExpr("0 AS trial", "product_id AS id", "features")
 
         for number in range(len(self.products.history()) + 1, settings.iterations + 1):
-            fixed = self.products.read_change(str(number - 1)) if number > 1 else start
+            mail = blocked.start(PRODUCT, self.products.read_change(str(number - 1)) if number > 1 else start)
             if number < settings.iterations:
-                solved = blocked.solve(USER, fixed, steps=2)
+                mail = blocked.step(USER, mail)
             else:
-                self.users.replace(blocked.solve(USER, fixed).withColumn("round_no", F.lit(number)), str(number))
-                solved = blocked.solve(PRODUCT, self.users.read())
-            self.products.append(solved.withColumn("round_no", F.lit(number)), str(number))
+                self.users.replace(blocked.finish(USER, mail).withColumn("round_no", F.lit(number)), str(number))
+                mail = blocked.start(USER, self.users.read())
+            self.products.append(blocked.finish(PRODUCT, mail).withColumn("round_no", F.lit(number)), str(number))
 
     def losses(self) -> DataFrame:
         """The whole loss after each finished iteration: (round_no, loss)."""

@@ -11,7 +11,7 @@ from shelfrank.operators import ranking
 from shelfrank.operators.candidates import user_candidates
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.hashing import HashIndex
-from shelfrank.operators.joins import only_listed
+from shelfrank.operators.joins import join_skewed, only_listed
 from shelfrank.operators.neighbours import nearest_others
 from shelfrank.settings import Ranking, SearchLimits
 from shelfrank.sources import folders, schemas
@@ -54,13 +54,19 @@ class Recommender:
 
     def user_signals(self, users: DataFrame) -> DataFrame:
         """The candidates of each ``user_id`` with everything that their score is made of."""
-        factors = only_listed(self.model.users, users, "user_id")
-        candidates = user_candidates(factors, self.model.products, self.settings.candidates, self.limits)
-        habits = only_listed(self.features.users, users, "user_id")
-        signals = ranking.with_user_signals(candidates, self.features.products, habits)
+        factors, products = only_listed(self.model.users, users, "user_id"), self.features.products
+
+        def signals() -> DataFrame:
+            candidates = user_candidates(factors, self.model.products, self.settings.candidates, self.limits)
+            return ranking.with_user_signals(candidates, products, only_listed(self.features.users, users, "user_id"))
+
+        def seen() -> DataFrame:
+            # Stored, so that Spark can tell whether these users' pairs are few enough to broadcast.
+            return materialize(only_listed(self.features.interactions.select("user_id", "product_id"), users, "user_id"))
+
         if not self.settings.exclude_seen:
-            return signals
-        return ranking.exclude_seen(signals, only_listed(self.features.interactions, users, "user_id"))
+            return signals()
+        return ranking.exclude_seen(*concurrently(users.sparkSession, signals, seen))
 
     def for_users(self, users: DataFrame) -> DataFrame:
         """The ranked list of each ``user_id``."""
@@ -70,7 +76,7 @@ class Recommender:
     def similar(self, anchors: DataFrame) -> DataFrame:
         """The ranked list of each ``anchor_id``. Without an index, all products compete."""
         neighbours = nearest_others(anchors, self.vectors, self.settings.neighbours - 1, self.index, limits=self.limits)
-        scored = ranking.score_similar(neighbours, self.features.products, self.settings.similar_weights)
+        scored = ranking.score_similar(neighbours, self.features.products, self.settings)
         return ranking.rank_by_score(scored, ["anchor_id"])
 
     def in_context(self, requests: DataFrame) -> DataFrame:
@@ -93,8 +99,9 @@ class Recommender:
         )
 
     def _blend(self, requests: DataFrame, user_lists: DataFrame, similar_lists: DataFrame) -> DataFrame:
-        pairs = requests.select(CONTEXT).dropna().distinct().join(self.model.users.select("user_id"), "user_id", "left_semi")
-        blended = ranking.blend(pairs, similar_lists, user_lists, self.settings.missing_user_factor)
+        pairs = requests.select(CONTEXT).dropna().distinct()
+        pairs = join_skewed(pairs, self.model.users.select("user_id"), "user_id", "left_semi")
+        blended = ranking.blend(pairs, similar_lists, user_lists, self.settings)
         return ranking.rank_by_score(blended, CONTEXT, "paired_score")
 
 

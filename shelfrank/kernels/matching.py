@@ -93,15 +93,16 @@ def scan_longest_first(queries: Block, items: Block, wanted: np.ndarray, lowest_
 
     A dot product is at most the product of the lengths, so a query leaves the scan once the
     remaining items are too short to enter its list. For an all-zero query everything ties, and
-    it gets the sorted ``lowest_ids`` without a scan.
+    it gets the sorted ``lowest_ids`` without a scan if there are enough of them.
     """
     lengths, floors = np.linalg.norm(queries.vectors, axis=1), np.full(len(wanted), -np.inf)
-    tied = np.repeat(np.arange(len(wanted)), np.where(lengths == 0, np.minimum(wanted, len(lowest_ids)), 0))
+    indifferent = (lengths == 0) & (wanted <= len(lowest_ids))
+    tied = np.repeat(np.arange(len(wanted)), wanted * indifferent)
     found = Matches(tied, lowest_ids[_ranks(tied) - 1], np.zeros(len(tied)))
     start, stop = 0, max(1024, 16 * int(wanted.mean()))
     while start < len(items.ids):
         ceilings = lengths * np.linalg.norm(items.vectors[start])
-        hopeful = np.flatnonzero((lengths > 0) & (ceilings >= floors - TIE_MARGIN))
+        hopeful = np.flatnonzero(~indifferent & (ceilings >= floors - TIE_MARGIN))
         more = scan(queries.take(hopeful), items.take(slice(start, stop)), wanted[hopeful], floors[hopeful], False)
         if len(more.ids):
             found = Matches.joined([found, more._replace(queries=hopeful[more.queries])]).best(wanted)

@@ -10,6 +10,7 @@ from shelfrank.functions.columns import assigned, at_nine_decimals, named
 from shelfrank.functions.sketches import distinct_sketch
 from shelfrank.functions.times import TRAILING_WEEK, utc_day
 from shelfrank.operators.cleaning import clean_events, dedup_carts
+from shelfrank.operators.joins import join_skewed
 from shelfrank.workspace import materialize
 
 
@@ -66,12 +67,11 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     timed = timed.select(*pair, "user_session", "event_type", "event_time", "price")
     last_purchases = timed.where("event_type = 'purchase'").groupBy(pair).agg(*named(bought_at="max(event_time)"))
     carts = materialize(
-        dedup_carts(timed)
-        .join(last_purchases, pair, "left")
+        join_skewed(dedup_carts(timed), last_purchases, pair, "left")
         .where("bought_at IS NULL OR bought_at < event_time")
         .select(*pair, "user_session", "event_time", "price")
     )
-    views = timed.where("event_type = 'view'").join(carts.select(pair), pair, "left_semi")
+    views = join_skewed(timed.where("event_type = 'view'"), carts.select(pair).distinct(), pair, "left_semi")
     return _with_later_views(carts, views).withColumnRenamed("event_time", "carted_at")
 
 

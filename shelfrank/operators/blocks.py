@@ -1,49 +1,53 @@
 """Alternating least squares over a matrix that is partitioned by user and by product.
 
-Each step is one shuffle: a block of users meets the factors of just the products it has pairs with,
-is solved, and addresses its own factors to the product blocks that need them; then the sides swap.
+Each step is one ``cogroup``: a block of users meets the factors of just the products it has pairs
+with, is solved, and mails its own factors to the product blocks that need them. Then the sides swap.
 
-A *hot* id, such as a product that a third of all users have viewed, never has its pairs gathered.
-They stay with their other ends, whose blocks each send a small share of its equations instead.
+MLlib's ``ALS`` minimises the same loss, but cannot do what the shop needs around it:
 
-Several *trials* can ride on the same shuffles. They are dealt to teams of blocks, so a search over
-many settings fills the cluster even when a single fit would not.
+* It gathers all pairs of an id in one task, which fails for a product that a third of all users
+  have viewed. Here the pairs of such a *hot* id stay with their other ends, whose blocks each mail
+  a small share of its equations.
+* It takes 32-bit ids only, and cannot start from given factors, as retraining and folding in do.
+* It fits one model per job. Here many *trials* ride on the same shuffles, dealt to teams of
+  blocks, so a search fills the cluster even when a single fit would not.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from shelfrank.kernels.alternation import Message, PairBlock, Trial
 from shelfrank.kernels.arrays import to_lists, to_matrix
 from shelfrank.settings import BlockLimits
-from shelfrank.workspace import materialize, task_slots
+from shelfrank.workspace import concurrently, materialize, task_slots
 
 USER, PRODUCT = "user_id", "product_id"
 OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
 
-# After this many steps the factors are stored, which bounds what a lost executor can cost.
-_STEPS_PER_CHECKPOINT = 10
-
 # Below this many pairs a task spends more time starting than solving.
-_MIN_TASK_PAIRS = 20_000
+_MIN_TASK_PAIRS = 5_000
 
 _MAIL = pa.schema({"task": pa.int32(), "trial": pa.int32(), **dict.fromkeys(Message._fields, pa.binary())})
 _MAIL_SCHEMA = "task int, trial int, " + ", ".join(f"{field} binary" for field in Message._fields)
 
+# Gives a task's (ids, factors) for one trial, from its block and the rows that it was sent.
+_FactorSource = Callable[[PairBlock, pa.Table, int, Trial], tuple[np.ndarray, np.ndarray]]
+
 
 class BlockedMatrix:
-    """A stored table of (user_id, product_id, strengths...) laid out for fitting ``trials``.
+    """A stored table of (user_id, product_id, strengths), laid out for fitting ``trials``.
 
-    ``rows`` is the number of pairs, or of given factors if those are more. Factors travel and are
-    returned in ``precision``; all arithmetic is in double precision.
+    ``strengths`` is an array with one value per variant. ``rows`` is the number of pairs, or of the
+    factors to start from if those are more. Factors are mailed and returned in ``precision``; all
+    arithmetic is in double precision.
     """
 
     def __init__(
@@ -59,104 +63,110 @@ class BlockedMatrix:
         self.teams = min(len(trials), tasks)
         team_rows = rows * math.ceil(len(trials) / self.teams)
         self.blocks = max(tasks // self.teams, math.ceil(team_rows / limits.task_pairs))
-        self.hot = {side: self._hot_ids(pairs, rows, side, limits) for side in OTHER_SIDE}
-        self.pairs = {side: self._pair_blocks(pairs, side) for side in OTHER_SIDE}
-
-    def solve(self, side: str, fixed: DataFrame | None, steps: int = 1) -> DataFrame:
-        """Solve ``side`` against the ``fixed`` factors of the other, then alternate for ``steps`` in all.
-
-        ``fixed`` has (trial, id, features); without it the start is random. The result is the
-        side solved last, as (trial, id, features, loss); the losses add up to each trial's loss.
-        """
-        while steps > _STEPS_PER_CHECKPOINT:
-            fixed = materialize(self.solve(side, fixed, _STEPS_PER_CHECKPOINT).drop("loss"))
-            steps -= _STEPS_PER_CHECKPOINT
-        mail = self._send_first(OTHER_SIDE[side], fixed)
-        for _ in range(steps - 1):
-            mail, side = self._solve_and_send(side, mail), OTHER_SIDE[side]
-        return self._solve_last(side, mail)
-
-    def _send_first(self, side: str, given: DataFrame | None) -> DataFrame:
-        if given is None:
-            tasks = self.spark.range(self.teams * self.blocks, numPartitions=1).selectExpr("int(id) AS task")
-            return self._send(side, tasks, lambda block, _rows, _no, trial: (block.ids, block.random_factors(trial)))
-
-        def read_factors(_block: PairBlock, rows: pa.Table, number: int, trial: Trial):
-            rows = rows.filter(pc.equal(rows["trial"], number))
-            return rows["id"].to_numpy(), to_matrix(rows["features"], trial.rank)
+        self.hot = self._per_side(partial(self._hot_ids, pairs, rows, limits))
+        self.packed = self._per_side(partial(self._pack, pairs))
 
-        task = f"int(trial % {self.teams} * {self.blocks} + {self._block_of('id')}) AS task"
-        return self._send(side, given.selectExpr(task, "trial", "id", "features"), read_factors)
+    def start(self, side: str, factors: DataFrame | None = None) -> DataFrame:
+        """The first mail, sent by ``side`` from rows of (trial, id, features) or from random factors."""
+        precision = self.precision
 
-    def _solve_and_send(self, side: str, mail: DataFrame) -> DataFrame:
-        def solve(block: PairBlock, inbox: pa.Table, number: int, trial: Trial):
-            return block.ids, block.solve(trial, Message.for_trial(inbox, number))[0]
+        def drawn(block: PairBlock, _rows: pa.Table, _number: int, trial: Trial):
+            return block.ids, block.random_factors(trial).astype(precision)
 
-        return self._send(side, mail, solve)
+        def given(_block: PairBlock, rows: pa.Table, number: int, trial: Trial):
+            rows = rows.filter(pc.equal(rows["trial"], number))
+            return rows["id"].to_numpy(), to_matrix(rows["features"], trial.rank, precision)
 
-    def _send(self, side: str, rows: DataFrame, factors_of) -> DataFrame:
-        open_task, blocks = self._task_opener(side), self.blocks
+        if factors is None:
+            return self._send(side, self._tasks(self.teams * self.blocks), drawn)
+        task = f"trial % {self.teams} * {self.blocks} + {self._block_of('id')} AS task"
+        return self._send(side, factors.selectExpr(task, "trial", "id", "features"), given)
 
-        def send(key: tuple[pa.Scalar], pairs: pa.Table, received: pa.Table) -> pa.Table:
-            task = key[0].as_py()
-            block, trials = open_task(task, pairs)
-            routes, outbox = block.routes(blocks), []
-            for number, trial in trials:
-                messages = block.messages(trial, *factors_of(block, received, number, trial), routes)
-                outbox += [(to, number, *message) for to, message in enumerate(messages, start=task - task % blocks)]
-            return pa.table([list(column) for column in zip(*outbox)], schema=_MAIL)
+    def step(self, side: str, mail: DataFrame) -> DataFrame:
+        """Solve ``side`` from its mail and return the mail for the other side."""
+        precision = self.precision
+
+        def solved(block: PairBlock, inbox: pa.Table, number: int, trial: Trial):
+            return block.ids, block.solve(trial, Message.for_trial(inbox, number), precision)[0]
 
-        return self.pairs[side].cogroup(self._by_task(rows)).applyInArrow(send, _MAIL_SCHEMA)
+        return self._send(side, mail, solved)
 
-    def _solve_last(self, side: str, mail: DataFrame) -> DataFrame:
-        open_task = self._task_opener(side)
+    def finish(self, side: str, mail: DataFrame) -> DataFrame:
+        """Solve ``side`` from its mail: (trial, id, features, loss). The losses add up to the trial's loss."""
+        open_task, precision = self._task_opener(), self.precision
 
-        def solve(key: tuple[pa.Scalar], pairs: pa.Table, inbox: pa.Table) -> pa.Table:
-            block, trials = open_task(key[0].as_py(), pairs)
+        def solve(packed: pa.Table, inbox: pa.Table) -> pa.Table:
+            block, trials, _ = open_task(packed)
             solved = []
             for number, trial in trials:
-                factors, losses = block.solve(trial, Message.for_trial(inbox, number))
+                factors, losses = block.solve(trial, Message.for_trial(inbox, number), precision)
                 columns = [np.full(len(losses), number, np.int32), block.ids, to_lists(factors), losses]
                 solved.append(pa.table(columns, ["trial", "id", "features", "loss"]))
             return pa.concat_tables(solved)
 
-        value = "float" if self.precision is np.float32 else "double"
+        value = "float" if precision is np.float32 else "double"
         schema = f"trial int, id bigint, features array<{value}>, loss double"
-        return self.pairs[side].cogroup(self._by_task(mail)).applyInArrow(solve, schema)
+        return self.packed[side].cogroup(self._by_task(mail)).applyInArrow(solve, schema)
 
-    def _task_opener(self, side: str):
-        """A function for tasks that gives the indexed pairs and the numbered trials of a task."""
-        own_hot, other_hot = self.hot[side], self.hot[OTHER_SIDE[side]]["id"]
-        trials, teams, blocks, precision = list(enumerate(self.trials)), self.teams, self.blocks, self.precision
+    def _send(self, side: str, rows: DataFrame, factors_of: _FactorSource) -> DataFrame:
+        open_task = self._task_opener()
 
-        def open_task(task: int, pairs: pa.Table) -> tuple[PairBlock, list[tuple[int, Trial]]]:
-            team, block = divmod(task, blocks)
-            return PairBlock(pairs, own_hot["id"][own_hot["block"] == block], other_hot, precision), trials[team::teams]
+        def send(packed: pa.Table, received: pa.Table) -> pa.Table:
+            block, trials, first_task = open_task(packed)
+            outbox = []
+            for number, trial in trials:
+                messages = block.messages(trial, *factors_of(block, received, number, trial))
+                outbox += [(task, number, *message) for task, message in enumerate(messages, first_task)]
+            return pa.table(list(map(list, zip(*outbox))), schema=_MAIL)
+
+        return self.packed[side].cogroup(self._by_task(rows)).applyInArrow(send, _MAIL_SCHEMA)
+
+    def _task_opener(self) -> Callable[[pa.Table], tuple[PairBlock, list[tuple[int, Trial]], int]]:
+        """A function that gives a task its block, its numbered trials and the first task of its team."""
+        trials, teams, blocks = list(enumerate(self.trials)), self.teams, self.blocks
+
+        def open_task(packed: pa.Table):
+            (row,) = packed.to_pylist()
+            team = row["task"] // blocks
+            return PairBlock.unpack(row["pairs"]), trials[team::teams], team * blocks
 
         return open_task
 
-    def _hot_ids(self, pairs: DataFrame, rows: int, side: str, limits: BlockLimits) -> dict[str, np.ndarray]:
-        """The ids with the most pairs and their blocks. The threshold leaves at most ``max_hot_ids``."""
+    def _hot_ids(self, pairs: DataFrame, rows: int, limits: BlockLimits, side: str) -> dict[int, int]:
+        """The ids with the most pairs, and the block of each. The threshold leaves at most ``max_hot_ids``."""
         threshold = max(limits.hot_pairs, math.ceil(rows / limits.max_hot_ids))
         if rows <= threshold:
-            return {"id": np.empty(0, np.int64), "block": np.empty(0, np.int32)}
+            return {}
         busy = pairs.groupBy(side).count().where(f"count > {threshold}")
-        hot = busy.selectExpr(f"{side} AS id", f"{self._block_of(side)} AS block").toArrow()
-        return {name: hot[name].to_numpy() for name in hot.column_names}
+        return dict(busy.selectExpr(side, self._block_of(side)).collect())
 
-    def _pair_blocks(self, pairs: DataFrame, side: str) -> GroupedData:
+    def _pack(self, pairs: DataFrame, side: str) -> GroupedData:
+        """Store each block of ``side`` as one indexed row, and offer a copy of it to every team."""
         other = OTHER_SIDE[side]
-        stays = f"NOT {self._is_hot(side)} OR {self._is_hot(other)}"
-        copies = pairs.where(stays).withColumn("team", F.expr(f"explode(sequence(0, {self.teams - 1}))"))
-        return self._by_task(
-            copies.selectExpr(
-                f"team * {self.blocks} + {self._block_of(side)} AS task",
-                f"{side} AS id",
-                f"{other} AS other",
-                f"{self._block_of(other)} AS other_block",
-                *(f"{column} AS {column}" for column in sorted({trial.strength for trial in self.trials})),
-            )
+        own_hot, other_hot, blocks = self.hot[side], np.array(list(self.hot[other]), np.int64), self.blocks
+
+        def pack(block_row: pa.Table, rows: pa.Table) -> pa.Table:
+            number = block_row["task"][0].as_py()
+            hot_here = np.array([hot_id for hot_id, home in own_hot.items() if home == number], np.int64)
+            return pa.table({"block": [number], "pairs": [PairBlock.index(rows, hot_here, other_hot, blocks).pack()]})
+
+        rows = pairs.where(f"NOT {self._is_hot(side)} OR {self._is_hot(other)}").selectExpr(
+            f"{self._block_of(side)} AS task",
+            f"bigint({side}) AS id",
+            f"bigint({other}) AS other",
+            f"{self._block_of(other)} AS other_block",
+            "strengths",
         )
+        grouped = self._by_task(self._tasks(blocks)).cogroup(self._by_task(rows))
+        packed = materialize(grouped.applyInArrow(pack, "block bigint, pairs binary"))
+        tasks = f"explode(sequence(int(block), {self.teams * blocks - 1}, {blocks})) AS task"
+        return self._by_task(packed.selectExpr(tasks, "pairs"))
+
+    def _per_side(self, work: Callable[[str], object]) -> dict:
+        return dict(zip(OTHER_SIDE, concurrently(self.spark, *(partial(work, side) for side in OTHER_SIDE))))
+
+    def _tasks(self, count: int) -> DataFrame:
+        return self.spark.range(count, numPartitions=1).selectExpr("int(id) AS task")
 
     def _by_task(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self.teams * self.blocks, "task").groupBy("task")
@@ -165,5 +175,4 @@ class BlockedMatrix:
         return f"int(pmod(xxhash64(bigint({column})), {self.blocks}))"
 
     def _is_hot(self, side: str) -> str:
-        ids = self.hot[side]["id"]
-        return f"({side} IN ({', '.join(f'{hot_id}L' for hot_id in ids)}))" if len(ids) else "false"
+        return f"({side} IN ({', '.join(f'{hot_id}L' for hot_id in self.hot[side])}))" if self.hot[side] else "false"

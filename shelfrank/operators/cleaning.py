@@ -50,7 +50,12 @@ def clean_events(events: DataFrame, needed: Collection[str] = CART_PRECEDENCE) -
     The result has the type, the product, the user, the session and at least the ``needed`` columns.
     Naming fewer lets the scan skip columns that could only break ties between equal outputs.
     """
+    return DataFrame.union(*cleaned_parts(events, needed))
+
+
+def cleaned_parts(events: DataFrame, needed: Collection[str] = CART_PRECEDENCE) -> tuple[DataFrame, DataFrame]:
+    """The two halves of ``clean_events``: the events that pass as they are, and the kept carts."""
     last_needed = max(CART_PRECEDENCE.index(column) for column in ("event_time", *needed))
     wanted = {"event_type", *CART_KEY, *CART_PRECEDENCE[: last_needed + 1]}
     events = events.selectExpr(*(column for column in events.columns if column in wanted))
-    return events.where("event_type != 'cart'").unionByName(dedup_carts(events).drop("copies"))
+    return events.where("event_type != 'cart'"), dedup_carts(events).drop("copies")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
+from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.workspace import materialize
 
@@ -26,17 +27,15 @@ def viewed_together(events: DataFrame, k: int = 10, short_visit: int = 64, few_l
 
     ``short_visit`` and ``few_long_visits`` only divide the work; they never change the result.
     """
-    views = materialize(
-        events.where("event_type = 'view'").select(*VISIT, "product_id").dropna().distinct()
-    )
+    views = materialize(events.where("event_type = 'view'").select(*VISIT, "product_id").dropna().distinct())
     long_visits = views.groupBy(VISIT).agg(*named(size="count(*)")).where(f"size > {short_visit}")
     long_visits = materialize(long_visits.withColumn("visit", F.monotonically_increasing_id()))
-    long_views = views.join(long_visits, VISIT).select("visit", "size", "product_id")
+    long_views = join_skewed(views, long_visits, VISIT).select("visit", "size", "product_id")
     first_visits = top_per_group(long_views, ["product_id"], "visit", few_long_visits + 1)
     carried = first_visits.groupBy("product_id").agg(*named(long_visits="sort_array(collect_list(visit))"))
     occasional = materialize(carried.where(f"size(long_visits) <= {few_long_visits}"))
 
-    direct = _pairs_in_short_visits(views.join(long_visits, VISIT, "left_anti")).unionByName(
+    direct = _pairs_in_short_visits(join_skewed(views, long_visits, VISIT, "left_anti")).unionByName(
         _pairs_with_regulars(long_views, occasional, short_visit)
     )
     candidates = (
@@ -47,11 +46,9 @@ def viewed_together(events: DataFrame, k: int = 10, short_visit: int = 64, few_l
         .agg(*named(visits="sum(visits)"))
     )
     shared = "coalesce(array_size(array_intersect(anchor_visits, long_visits)), 0)"
-    counted = (
-        candidates.join(occasional, "product_id", "left")
-        .join(occasional.toDF("anchor_id", "anchor_visits"), "anchor_id", "left")
-        .selectExpr("anchor_id", "product_id", f"visits + {shared} AS visits")
-    )
+    candidates = join_skewed(candidates, occasional, "product_id", "left")
+    candidates = join_skewed(candidates, occasional.toDF("anchor_id", "anchor_visits"), "anchor_id", "left")
+    counted = candidates.selectExpr("anchor_id", "product_id", f"visits + {shared} AS visits")
     return top_per_group(counted, ["anchor_id"], "visits DESC, product_id", k)
 
 
@@ -65,7 +62,7 @@ def _pairs_in_short_visits(views: DataFrame) -> DataFrame:
 def _pairs_with_regulars(long_views: DataFrame, occasional: DataFrame, tile_size: int) -> DataFrame:
     """Each regular with the products of its long visits, both ways round, a tile of the visit at a time."""
     tiles = f"int(ceil(size / {tile_size}))"
-    flagged = long_views.join(occasional, "product_id", "left").withColumn("regular", F.isnull("long_visits"))
+    flagged = join_skewed(long_views, occasional, "product_id", "left").withColumn("regular", F.isnull("long_visits"))
     partners = flagged.selectExpr("visit", f"int(pmod(xxhash64(product_id), {tiles})) AS tile", "product_id", "regular")
     regulars = flagged.where("regular").selectExpr(
         "visit", f"explode(sequence(0, {tiles} - 1)) AS tile", "product_id AS regular_id"
@@ -82,4 +79,4 @@ def _tie_winners(occasional: DataFrame, k: int) -> DataFrame:
     subsets = numbered.selectExpr("product_id", "filter(long_visits, (visit, i) -> bit_get(bits, i) = 1) AS subset")
     # One more than k, since the anchor may be among them.
     winners = top_per_group(subsets, ["subset"], "product_id", k + 1).drop("rank")
-    return subsets.withColumnRenamed("product_id", "anchor_id").join(materialize(winners), "subset").drop("subset")
+    return join_skewed(subsets.toDF("anchor_id", "subset"), winners.hint("merge"), "subset").drop("subset")

@@ -19,12 +19,16 @@ from shelfrank.functions.columns import double, named
 from shelfrank.functions.vectors import dot
 from shelfrank.kernels.alternation import Trial
 from shelfrank.operators.blocks import OTHER_SIDE, PRODUCT, USER, BlockedMatrix
+from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.vectors import vector_size
 from shelfrank.settings import BlockLimits, Factorization, Training
 from shelfrank.workspace import concurrently, materialize, task_slots
 
 ERRORS = {"rmse": "sqrt(avg(pow(prediction - interaction, 2)))", "mae": "avg(abs(prediction - interaction))"}
 
+# Progress is stored this often, which keeps plans short and bounds what a lost executor can cost.
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -50,8 +54,8 @@ class FactorModel:
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add ``prediction``. Pairs with an id that the model lacks are dropped, or kept with null."""
         how = "left" if keep_unknown else "inner"
-        with_users = pairs.join(self.users.selectExpr(USER, "features AS taste"), USER, how)
-        with_both = with_users.join(self.products.selectExpr(PRODUCT, "features AS traits"), PRODUCT, how)
+        with_users = join_skewed(pairs, self.users.selectExpr(USER, "features AS taste"), USER, how)
+        with_both = join_skewed(with_users, self.products.selectExpr(PRODUCT, "features AS traits"), PRODUCT, how)
         prediction = dot("taste", "traits", self.rank)
         known = "taste IS NOT NULL AND traits IS NOT NULL"
         return with_both.selectExpr(*pairs.columns, f"CASE WHEN {known} THEN {prediction} END AS prediction")
@@ -72,21 +76,26 @@ def holdout_split(matrix: DataFrame, test_share: float = Training.test_share, se
     return matrix.withColumn("split", F.expr(f"if({pair_lottery(seed)} < {double(test_share)}, 'test', 'train')"))
 
 
-def as_trial(settings: Factorization, strength: str = "interaction") -> Trial:
-    """A model with these settings, fitted to the ``strength`` column."""
-    return Trial(settings.rank, settings.reg_param, settings.alpha, settings.seed, strength)
+def as_trial(settings: Factorization, variant: int = 0) -> Trial:
+    """A model with these settings, fitted to one variant of the pairs' strengths."""
+    return Trial(settings.rank, settings.reg_param, settings.alpha, settings.seed, variant)
+
+
+def single_variant(matrix: DataFrame) -> DataFrame:
+    """The pairs of an interaction matrix in the form that ``BlockedMatrix`` takes."""
+    return matrix.selectExpr(USER, PRODUCT, "array(interaction) AS strengths")
 
 
 def fit(matrix: DataFrame, settings: Factorization = Factorization(), limits: BlockLimits = BlockLimits()) -> FactorModel:
     """Fit factors for every user and product of a stored interaction matrix, from a random start."""
-    (model,) = fit_trials(matrix, [as_trial(settings)], settings.iterations, limits)
+    (model,) = fit_trials(single_variant(matrix), [as_trial(settings)], settings.iterations, limits)
     return FactorModel(model.users.drop("trial"), model.products.drop("trial"))
 
 
 def fit_trials(
     pairs: DataFrame, trials: Sequence[Trial], iterations: int, limits: BlockLimits = BlockLimits()
 ) -> Iterator[FactorModel]:
-    """Fit many models to stored pairs, as many at a time as the cluster has room for.
+    """Fit many models to stored (user_id, product_id, strengths), as many at a time as the cluster has room for.
 
     Each result holds several models, told apart by ``trial``: their position in ``trials``.
     """
@@ -94,8 +103,13 @@ def fit_trials(
     at_once = max(1, task_slots(pairs.sparkSession) * limits.task_pairs // max(rows, 1))
     for first in range(0, len(trials), at_once):
         blocked = BlockedMatrix(pairs, rows, trials[first : first + at_once], limits)
-        users = materialize(blocked.solve(USER, None, steps=2 * iterations - 1).drop("loss"))
-        products = materialize(blocked.solve(PRODUCT, users).drop("loss"))
+        mail = blocked.start(PRODUCT)
+        for finished in range(1, iterations):
+            mail = blocked.step(PRODUCT, blocked.step(USER, mail))
+            if finished % _ITERATIONS_PER_CHECKPOINT == 0:
+                mail = materialize(mail)
+        users = materialize(blocked.finish(USER, mail).drop("loss"))
+        products = materialize(blocked.finish(PRODUCT, blocked.start(USER, users)).drop("loss"))
         trial = f"trial + {first} AS trial"
         yield FactorModel(
             users.selectExpr(trial, f"id AS {USER}", "features"), products.selectExpr(trial, f"id AS {PRODUCT}", "features")
@@ -124,15 +138,12 @@ def fold_in(
     """
     other = OTHER_SIDE[side]
     fixed = model.factors(other)
-    usable = materialize(
-        matrix.select(USER, PRODUCT, "interaction")
-        .where("interaction > 0")
-        .join(model.factors(side).select(side), side, "left_anti")
-        .join(fixed.select(other), other, "left_semi")
-    )
+    positive = matrix.select(USER, PRODUCT, "interaction").where("interaction > 0")
+    of_newcomers = join_skewed(positive, model.factors(side).select(side), side, "left_anti")
+    usable = materialize(join_skewed(of_newcomers, fixed.select(other), other, "left_semi"))
     pairs, known, rank = concurrently(matrix.sparkSession, usable.count, fixed.count, lambda: vector_size(fixed, "features"))
     trial = as_trial(settings)._replace(rank=rank or settings.rank)
-    blocked = BlockedMatrix(usable, max(pairs, known), [trial], limits, np.float64)
-    solved = blocked.solve(side, fixed.selectExpr("0 AS trial", f"{other} AS id", "features"))
+    blocked = BlockedMatrix(single_variant(usable), max(pairs, known), [trial], limits, np.float64)
+    solved = blocked.finish(side, blocked.start(other, fixed.selectExpr("0 AS trial", f"{other} AS id", "features")))
     counts = usable.groupBy(side).agg(*named(pairs="count(*)"))
     return counts.join(solved.selectExpr(f"id AS {side}", "features").hint("merge"), side)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, first_by, named
-from shelfrank.operators.cleaning import clean_events
+from shelfrank.operators.cleaning import clean_events, cleaned_parts
+from shelfrank.operators.joins import join_skewed
 from shelfrank.sources import schemas
 from shelfrank.workspace import materialize
 
@@ -26,8 +27,9 @@ def tally(cleaned: DataFrame, *finer: str) -> DataFrame:
 
 
 def tally_log(events: DataFrame, *finer: str) -> DataFrame:
-    """Clean a raw event log and tally it."""
-    return tally(clean_events(events, TALLIED_COLUMNS), *finer)
+    """Clean a raw event log and tally it. Carts get tallies of their own, so that nothing waits for them."""
+    others, carts = cleaned_parts(events, TALLIED_COLUMNS)
+    return tally(others, *finer).union(tally(carts, *finer))
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
     )
     cleaned = clean_events(events.where("user_id IS NOT NULL"), ["price"])
     pairs = cleaned.groupBy("user_id", "product_id").agg(*pair_sums)
-    priced = pairs.join(prices.select("product_id", "relative_price"), "product_id")
+    priced = join_skewed(pairs, prices.select("product_id", "relative_price"), "product_id")
     return priced.groupBy("user_id").agg(*totals).withColumns(assigned(**funnel.USER_RATES))
 
 

@@ -6,7 +6,7 @@ which events count, and its latest date is the present that they are aged to.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, double, named
 from shelfrank.functions.times import days_between, decay, utc_day, utc_midnight
 from shelfrank.operators.cleaning import clean_events
+from shelfrank.operators.joins import join_skewed
 from shelfrank.settings import Feedback
 
 PAIR = ("user_id", "product_id")
@@ -22,7 +23,7 @@ PAIR = ("user_id", "product_id")
 
 def catalogued(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The rows whose product is in the catalogue."""
-    return rows.join(catalogue.selectExpr("product_id AS listed"), F.expr("product_id = listed"), "left_semi")
+    return join_skewed(rows, catalogue.selectExpr("product_id"), "product_id", "left_semi")
 
 
 def latest_time(catalogue: DataFrame) -> Column:
@@ -53,14 +54,11 @@ def interaction_matrix(events: DataFrame, catalogue: DataFrame, feedback: Feedba
     return with_strength(decayed_interactions(events, catalogue, feedback), feedback)
 
 
-def strength_variants(events: DataFrame, catalogue: DataFrame, variants: Mapping[str, Feedback]) -> DataFrame:
-    """The pairs of ``interaction_matrix`` with one strength column per variant, from a single pass."""
-    strengths = {
-        name: _strength(variant, **_sums_by_step(decay("recency", variant.half_life_days)))
-        for name, variant in variants.items()
-    }
+def strength_variants(events: DataFrame, catalogue: DataFrame, variants: Sequence[Feedback]) -> DataFrame:
+    """The pairs of ``interaction_matrix`` with an array of ``strengths``, one per variant, from a single pass."""
+    strengths = (_strength(variant, **_sums_by_step(decay("recency", variant.half_life_days))) for variant in variants)
     aged = with_recency(_user_events(events), latest_time(catalogue))
-    return catalogued(aged.groupBy(*PAIR).agg(*named(**strengths)), catalogue)
+    return catalogued(aged.groupBy(*PAIR).agg(*named(strengths=f"array({', '.join(strengths)})")), catalogue)
 
 
 def daily_pair_sums(signed_events: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:

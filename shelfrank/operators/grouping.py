@@ -13,6 +13,7 @@ from shelfrank.functions.vectors import distance, is_zero
 from shelfrank.kernels.geometry import smallest_connected, spanning_links
 from shelfrank.kernels.matching import Block
 from shelfrank.operators.cells import Cells
+from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.tiles import apply_to_tiles
 from shelfrank.operators.vectors import vector_size
 from shelfrank.settings import SearchLimits
@@ -43,13 +44,10 @@ def substitute_groups(vectors: DataFrame, radius: float = 0.1, limits: SearchLim
     roots = connected_components(apply_to_tiles(visitors, residents, link_tile, _LINKS, limits), limits.broadcast_rows)
 
     labels = points.join(roots.toDF("id", "root"), "id", "left").selectExpr("vector", "coalesce(root, id) AS root")
-    members = materialize(
-        vectors.selectExpr("product_id", "norm_vector AS vector")
-        .join(materialize(labels), "vector", "left")
-        .selectExpr("product_id", "coalesce(root, product_id) AS group_id")
-    )
+    labelled = join_skewed(vectors.selectExpr("product_id", "norm_vector AS vector"), labels, "vector", "left")
+    members = materialize(labelled.selectExpr("product_id", "coalesce(root, product_id) AS group_id"))
     sizes = members.groupBy("group_id").agg(*named(group_size="count(*)")).where("group_size > 1")
-    sized = members.join(materialize(sizes), "group_id", "left")
+    sized = join_skewed(members, sizes, "group_id", "left")
     return sized.selectExpr("product_id", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
@@ -65,11 +63,11 @@ def connected_components(links: DataFrame, task_links: int) -> DataFrame:
         if _are_stars(links):
             return links
         both_ways = links.union(links.select("parent", "node"))
-        lowest = materialize(both_ways.groupBy("node").agg(*named(lowest="least(min(parent), node)")))
-        links = materialize(links.join(lowest.toDF("parent", "lowest"), "parent").selectExpr("node", "lowest AS parent"))
+        lowest = both_ways.groupBy("node").agg(*named(lowest="least(min(parent), node)")).toDF("parent", "lowest")
+        links = materialize(join_skewed(links, lowest, "parent").selectExpr("node", "lowest AS parent"))
 
-        lowest = materialize(links.groupBy("node").agg(*named(lowest="min(parent)")))
-        adopted = links.join(lowest, "node").where("parent != lowest").select("parent", "lowest")
+        lowest = links.groupBy("node").agg(*named(lowest="min(parent)"))
+        adopted = join_skewed(links, lowest, "node").where("parent != lowest").select("parent", "lowest")
         links = materialize(lowest.union(adopted).toDF("node", "parent").distinct())
 
     def finish(rows: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ from shelfrank.functions.columns import at_nine_decimals, named
 from shelfrank.functions.vectors import distance
 from shelfrank.operators.cleaning import clean_events
 from shelfrank.operators.feedback import catalogued, decayed_interactions
-from shelfrank.operators.joins import only_listed
+from shelfrank.operators.joins import join_skewed, only_listed
 from shelfrank.operators.ordering import rank_large_groups
 from shelfrank.operators.vectors import vector_size
 from shelfrank.settings import Feedback
@@ -50,16 +50,15 @@ def explain(recommendations: DataFrame, matrix: DataFrame, vectors: DataFrame, p
     described = products.select("product_id", "category_id").join(
         vectors.select("product_id", "norm_vector"), "product_id", "left"
     )
-    listed = recommendations.select("user_id", "product_id", "rank").join(described, "product_id")
-    history = (
-        only_listed(matrix.where("interaction > 0"), recommendations, "user_id")
-        .join(described, "product_id")
-        .selectExpr("user_id", "product_id AS seen_id", "category_id AS seen_category", "norm_vector AS seen_vector")
+    listed = join_skewed(recommendations.select("user_id", "product_id"), described, "product_id")
+    liked = only_listed(matrix.where("interaction > 0"), recommendations, "user_id")
+    history = join_skewed(liked, described, "product_id").selectExpr(
+        "user_id", "product_id AS seen_id", "category_id AS seen_category", "norm_vector AS seen_vector"
     )
     gap = distance("norm_vector", "seen_vector", vector_size(vectors, "norm_vector"))
     nearest = f"min(struct({at_nine_decimals('gap')}, seen_id, gap)) FILTER (WHERE gap IS NOT NULL)"
     reasons = (
-        listed.join(history, "user_id")
+        join_skewed(history, listed, "user_id")
         .withColumn("gap", F.expr(gap))
         .groupBy("user_id", "product_id")
         .agg(*named(nearest=nearest, same_category="count_if(seen_category = category_id)"))

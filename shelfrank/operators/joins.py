@@ -1,4 +1,4 @@
-"""Join helpers for null keys and for lookups whose size must be checked."""
+"""Joins for null keys, for hot keys and for lookups whose size must be checked."""
 
 from __future__ import annotations
 
@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null. The key columns come from ``left``."""
-    renamed = {column: f"right_{column}" for column in key}
-    condition = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """An equi-join for ``rows`` in which one key may be very common. Their columns keep their order.
+
+    If the lookup is too large to broadcast, adaptive execution splits the hot partitions. It does
+    that only when both sides come straight from a shuffle and nothing above the join relies on its
+    partitioning. Spark partitions a ``<=>`` join by expressions that no other operator shares, so
+    written that way both conditions always hold.
+    """
+    renamed = {column: f"lookup_{column}" for column in ([key] if isinstance(key, str) else key)}
+    terms = [f"{column} <=> {other}" for column, other in renamed.items()]
+    if not nulls_match:
+        terms += [f"{other} IS NOT NULL" for other in renamed.values()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
+
+
+def only_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` occurs in ``ids``, however often. Null matches nothing."""
+    return join_skewed(rows, ids.selectExpr(column).distinct(), column, "left_semi")
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -23,11 +39,6 @@ def as_lookup(table: DataFrame) -> DataFrame:
 
     Left to itself, Spark may broadcast the other side, since it assumes that a Python step or an
     ``explode`` returns no more than it was given. The table is counted instead: if it is small it
-    is broadcast, otherwise both sides are shuffled and adaptive execution splits the hot keys.
+    is broadcast, and otherwise both sides are shuffled.
     """
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table.hint("merge")
-
-
-def only_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` occurs in ``ids``, however often. Null matches nothing."""
-    return rows.join(ids.selectExpr(f"{column} AS listed").distinct(), F.expr(f"{column} = listed"), "left_semi")

@@ -17,7 +17,7 @@ from shelfrank.functions.columns import at_nine_decimals, double, named
 from shelfrank.kernels.matching import Block, scan_others
 from shelfrank.operators.cells import Cells
 from shelfrank.operators.hashing import HashIndex
-from shelfrank.operators.joins import as_lookup, only_listed
+from shelfrank.operators.joins import as_lookup, join_skewed, only_listed
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.ranking import best_first
 from shelfrank.operators.tiles import scan_tiles
@@ -45,10 +45,10 @@ def nearest_others(
     """
     items = index.with_buckets(vectors) if index else vectors
     items = items.selectExpr("product_id AS id", "norm_vector AS vector", *(["buckets"] if index else []))
+    small = vectors.count() <= limits.broadcast_rows
+    items = items if small else materialize(items)
     queries = items if anchors is None else only_listed(items, anchors.selectExpr("anchor_id AS id"), "id")
-    if vectors.count() <= limits.broadcast_rows:
-        return _search_broadcast(queries, items, k)
-    return _search_cells(queries, items, k, reach, limits)
+    return _search_broadcast(queries, items, k) if small else _search_cells(queries, items, k, reach, limits)
 
 
 def nearest_products(
@@ -75,13 +75,12 @@ def index_recall(anchors: DataFrame, vectors: DataFrame, index: HashIndex, k: in
     known = only_listed(buckets.toDF("anchor_id", "anchor_buckets"), anchors, "anchor_id")
     lookup = as_lookup(buckets)
     hits = (
-        nearest_others(anchors, vectors, k - 1)
-        .join(lookup, "product_id")
+        join_skewed(nearest_others(anchors, vectors, k - 1), lookup, "product_id")
         .join(lookup.toDF("anchor_id", "anchor_buckets"), "anchor_id")
         .groupBy("anchor_id")
         .agg(*named(listed="count(*)", hit="count_if(array_max(zip_with(buckets, anchor_buckets, (a, b) -> a = b)))"))
     )
-    offered = known.join(_bucket_mates(known, buckets, len(index.directions)), "anchor_buckets", "left")
+    offered = join_skewed(known, _bucket_mates(known, buckets, len(index.directions)), "anchor_buckets", "left")
     return offered.join(hits, "anchor_id", "left").selectExpr(
         "anchor_id",
         "coalesce(mates - 1, 0) AS candidates",
@@ -105,10 +104,9 @@ def _bucket_mates(anchors: DataFrame, products: DataFrame, tables: int) -> DataF
         kept = ", ".join(f"if(bit_get(subset, {table}) = 1, {column}[{table}], 0)" for table in range(tables))
         return signatures.selectExpr("*", subsets).withColumn("agreed", F.expr(f"array({kept})"))
 
-    sizes = by_subset(products.groupBy("buckets").count(), "buckets").groupBy("subset", "agreed")
-    terms = by_subset(anchors.select("anchor_buckets").distinct(), "anchor_buckets").join(
-        sizes.agg(*named(products="sum(count)")).hint("merge"), ["subset", "agreed"]
-    )
+    key = ["subset", "agreed"]
+    sizes = by_subset(products.groupBy("buckets").count(), "buckets").groupBy(key).agg(*named(products="sum(count)"))
+    terms = join_skewed(by_subset(anchors.select("anchor_buckets").distinct(), "anchor_buckets"), sizes.hint("merge"), key)
     return terms.groupBy("anchor_buckets").agg(*named(mates="sum(if(bit_count(subset) % 2 = 1, products, -products))"))
 
 
@@ -153,10 +151,10 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int, reach: float, li
     abroad = materialize(cells.around(bounded).drop("cell", "radius"))
     found = best(near.drop("rank").union(scan_tiles(abroad, placed, limits, by_distance=True)))
 
+    stand_ins = searchers.selectExpr("id AS query_id", "vector")
+    anchors = join_skewed(queries.selectExpr("id AS anchor_id", "vector"), stand_ins, "vector")
     lists = (
-        queries.selectExpr("id AS anchor_id", "vector")
-        .join(searchers.selectExpr("id AS query_id", "vector"), "vector")
-        .join(found, "query_id")
+        join_skewed(anchors, found, "query_id")
         .where("product_id != anchor_id")
         .selectExpr("anchor_id", "product_id", "abs(score) AS distance")
     )

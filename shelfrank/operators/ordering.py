@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
-from shelfrank.operators.joins import join_null_safe
+from shelfrank.operators.joins import join_skewed
 from shelfrank.workspace import materialize
 
 
@@ -42,5 +42,5 @@ def rank_large_groups(rows: DataFrame, key: str, order: Sequence[Column | str])
     rows_before = f"sum(count) OVER (PARTITION BY {key} ORDER BY range_no) - count"
     offsets = ranged.groupBy(key, "range_no").count().select(key, "range_no", *named(rows_before=rows_before))
     numbered = ranged.withColumn("position", F.row_number().over(Window.partitionBy(key, "range_no").orderBy(*order)))
-    shifted = join_null_safe(numbered, offsets.where("rows_before > 0"), [key, "range_no"], "left")
+    shifted = join_skewed(numbered, offsets.where("rows_before > 0"), [key, "range_no"], "left", nulls_match=True)
     return shifted.selectExpr(*rows.columns, "int(position + coalesce(rows_before, 0)) AS rank")

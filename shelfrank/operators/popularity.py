@@ -9,7 +9,7 @@ from shelfrank.functions.columns import at_nine_decimals, named
 from shelfrank.functions.sketches import distinct_sketch
 from shelfrank.operators.cleaning import clean_events
 from shelfrank.operators.feedback import catalogued
-from shelfrank.operators.joins import join_null_safe
+from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.ordering import rank_lists, top_overall
 from shelfrank.workspace import concurrently, materialize
 
@@ -59,17 +59,17 @@ def cold_start(requests: DataFrame, known_users: DataFrame, events: DataFrame, c
     )
     offers = by_category.groupBy("category_id").agg(*named(lowest="min(product_id)", highest="max(product_id)"))
     anchors_with_list = (
-        catalogue.join(offers, "category_id")
+        join_skewed(catalogue, offers, "category_id")
         .where("lowest != product_id OR highest != product_id")
         .selectExpr("product_id AS anchor_id", "category_id")
     )
 
     calls = requests.select("request_id", "user_id", "anchor_id").distinct()
-    cold = calls.join(known_users.select("user_id"), "user_id", "left_anti")
-    routed = cold.join(anchors_with_list, "anchor_id", "left")
+    cold = join_skewed(calls, known_users.select("user_id"), "user_id", "left_anti")
+    routed = join_skewed(cold, anchors_with_list, "anchor_id", "left")
     # The shop-wide list is filed under the null category, which is what unrouted requests have.
     lists = by_category.unionByName(overall, allowMissingColumns=True)
-    answers = join_null_safe(routed, lists, ["category_id"], "inner").where("NOT product_id <=> anchor_id")
+    answers = join_skewed(routed, lists, "category_id", nulls_match=True).where("NOT product_id <=> anchor_id")
     source = "if(category_id IS NULL, 'overall', 'category') AS source"
     listed = answers.selectExpr("request_id", "product_id", source, "unique_combinations")
     return rank_lists(listed, ["request_id"], "unique_combinations DESC, product_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import double, named
 from shelfrank.functions.scores import RELATIVE_PRICE_BOUND
+from shelfrank.operators.joins import join_skewed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -46,7 +47,7 @@ def exact_quartiles(products: DataFrame, accuracy: int = SKETCH_ACCURACY) -> Dat
         for i, (name, share) in enumerate(QUARTILES.items())
     )
     counted = (
-        prices.join(brackets, "category_id")
+        join_skewed(prices, brackets, "category_id")
         .selectExpr("category_id", f"stack({len(QUARTILES)}, {clamped}) AS (quartile, position, price)")
         .groupBy("category_id", "quartile", "position", "price")
         .count()
@@ -64,14 +65,13 @@ def with_relative_price(products: DataFrame) -> DataFrame:
     """
     bound = double(RELATIVE_PRICE_BOUND)
     clipped = f"CASE WHEN price IS NOT NULL THEN least(greatest((price - median) / {SPREAD}, -{bound}), {bound}) END"
-    compared = products.join(exact_quartiles(products), "category_id", "left")
+    compared = join_skewed(products, exact_quartiles(products), "category_id", "left")
     return compared.selectExpr(*products.columns, f"{clipped} AS relative_price")
 
 
 def attach_relative_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the product's relative price to each row. Rows of other products drop out."""
-    priced = rows.join(prices.select("product_id", "relative_price"), "product_id")
-    return priced.selectExpr(*rows.columns, "relative_price")
+    return join_skewed(rows, prices.select("product_id", "relative_price"), "product_id")
 
 
 def _sketch(shares: list[float], accuracy: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import scores
 from shelfrank.functions.columns import at_nine_decimals, double
-from shelfrank.operators.joins import as_lookup
+from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.operators.ordering import rank_lists
 from shelfrank.settings import Ranking, ScoreWeights
 
@@ -34,7 +34,7 @@ def with_user_signals(candidates: DataFrame, products: DataFrame, users: DataFra
     the median price of each category.
     """
     habits = users.where("avg_relative_price_purchased IS NOT NULL").select("user_id", "avg_relative_price_purchased")
-    known = candidates.join(as_lookup(products.select("product_id", *SIGNALS)), "product_id")
+    known = join_skewed(candidates, as_lookup(products.select("product_id", *SIGNALS)), "product_id")
     habit = "coalesce(avg_relative_price_purchased, 0D) AS habit"
     return known.join(habits, "user_id", "left").selectExpr("user_id", "product_id", "rating", *SIGNALS, habit)
 
@@ -50,46 +50,45 @@ def exclude_seen(rows: DataFrame, interactions: DataFrame) -> DataFrame:
     return rows.join(interactions.select(pair), pair, "left_anti")
 
 
-def score_similar(neighbours: DataFrame, products: DataFrame, weights: ScoreWeights = ScoreWeights()) -> DataFrame:
+def score_similar(neighbours: DataFrame, products: DataFrame, settings: Ranking = Ranking()) -> DataFrame:
     """Score each anchor's neighbours by closeness, conversion and price fit.
 
     The anchor is removed by its id, so a product with the very same vector stays in the list.
     """
     signals = as_lookup(products.select("product_id", *SIGNALS))
     anchor_prices = signals.selectExpr("product_id AS anchor_id", "relative_price AS anchor_price")
-    known = neighbours.where("product_id != anchor_id").join(signals, "product_id").join(anchor_prices, "anchor_id")
-    score = f"{scores.similar_score(weights)} AS recommendation_score"
-    return known.selectExpr("anchor_id", "product_id", "distance", *SIGNALS, score)
+    known = join_skewed(neighbours.where("product_id != anchor_id"), signals, "product_id")
+    score = f"{scores.similar_score(settings.similar_weights, settings.follow_anchor_price)} AS recommendation_score"
+    return known.join(anchor_prices, "anchor_id").selectExpr("anchor_id", "product_id", "distance", *SIGNALS, score)
 
 
 def blend(
-    pairs: DataFrame,
-    similar_lists: DataFrame,
-    user_lists: DataFrame,
-    missing_user_factor: float = Ranking.missing_user_factor,
+    pairs: DataFrame, similar_lists: DataFrame, user_lists: DataFrame, settings: Ranking = Ranking()
 ) -> DataFrame:
-    """For each (user_id, anchor_id): the anchor's list, scored half by similarity and half for the user.
+    """For each (user_id, anchor_id): the anchor's list, scored both by similarity and for the user.
 
     A product without a score for the user gets ``missing_user_factor`` times the lowest user score
     in this pair's list. If the lists have nothing in common it gets 0, which keeps the anchor's order.
     """
     personal = user_lists.selectExpr("user_id", "product_id", "recommendation_score AS personal")
-    offered = pairs.join(similar_lists.select("anchor_id", "product_id", "recommendation_score"), "anchor_id")
+    offered = join_skewed(pairs, similar_lists.select("anchor_id", "product_id", "recommendation_score"), "anchor_id")
     lowest = "min(personal) OVER (PARTITION BY user_id, anchor_id)"
-    user_score = f"coalesce(personal, {double(missing_user_factor)} * {lowest}, 0D) AS recommendation_score_user"
-    scored = offered.join(personal, ["user_id", "product_id"], "left").selectExpr(
-        "user_id", "anchor_id", "product_id", "recommendation_score", user_score
+    user_score = f"coalesce(personal, {double(settings.missing_user_factor)} * {lowest}, 0D)"
+    scored = join_skewed(offered, personal, ["user_id", "product_id"], "left").selectExpr(
+        "user_id", "anchor_id", "product_id", "recommendation_score", f"{user_score} AS recommendation_score_user"
     )
-    return scored.withColumn("paired_score", F.expr("(recommendation_score + recommendation_score_user) / 2"))
+    share = double(settings.user_share)
+    paired = f"(1 - {share}) * recommendation_score + {share} * recommendation_score_user"
+    return scored.withColumn("paired_score", F.expr(paired))
 
 
 def deal_lists(requests: DataFrame, user_lists: DataFrame, similar_lists: DataFrame, context_lists: DataFrame) -> DataFrame:
     """Give each distinct request the ranked list that fits the ids it has."""
     calls = requests.select("request_id", "user_id", "anchor_id").distinct()
     kinds = [
-        ("user", calls.where("anchor_id IS NULL").join(user_lists, "user_id"), "recommendation_score"),
-        ("similar", calls.where("user_id IS NULL").join(similar_lists, "anchor_id"), "recommendation_score"),
-        ("context", calls.join(context_lists, ["user_id", "anchor_id"]), "paired_score"),
+        ("user", join_skewed(calls.where("anchor_id IS NULL"), user_lists, "user_id"), "recommendation_score"),
+        ("similar", join_skewed(calls.where("user_id IS NULL"), similar_lists, "anchor_id"), "recommendation_score"),
+        ("context", join_skewed(calls, context_lists, ["user_id", "anchor_id"]), "paired_score"),
     ]
     answers = (
         rows.selectExpr("request_id", "product_id", f"'{kind}' AS kind", f"{score} AS score", "rank")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, named
 from shelfrank.operators import features, pricing
+from shelfrank.operators.joins import join_skewed
 from shelfrank.settings import Smoothing
 from shelfrank.workspace import materialize
 
@@ -20,14 +21,14 @@ def global_rates(events: DataFrame) -> DataFrame:
 def smooth_categories(categories: DataFrame, shop_rates: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """Pull each category's rates toward the single row of ``shop_rates``."""
     with_prior = categories.withColumn("prior", shop_rates.select(F.struct(*funnel.RATES)).scalar())
-    return _shrink(with_prior, {"views": smoothing.category_views, "carts": smoothing.category_carts})
+    return _shrink(with_prior, {"views": smoothing.category_views, "carts": smoothing.category_carts}, smoothing)
 
 
 def smooth_products(products: DataFrame, categories: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """Pull each product's rates toward those of its category. Products without one drop out."""
     priors = categories.select("category_id", F.struct(*funnel.RATES).alias("prior"))
-    with_prior = products.join(priors, "category_id").selectExpr(*products.columns, "prior")
-    return _shrink(with_prior, {"views": smoothing.product_views, "carts": smoothing.product_carts})
+    with_prior = join_skewed(products, priors, "category_id")
+    return _shrink(with_prior, {"views": smoothing.product_views, "carts": smoothing.product_carts}, smoothing)
 
 
 def product_table(events: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
@@ -40,9 +41,11 @@ def product_table(events: DataFrame, smoothing: Smoothing = Smoothing()) -> Data
     return smooth_products(pricing.with_relative_price(features.product_features(tallies)), categories, smoothing)
 
 
-def _shrink(rows: DataFrame, thresholds: dict[str, int]) -> DataFrame:
+def _shrink(rows: DataFrame, thresholds: dict[str, int], smoothing: Smoothing) -> DataFrame:
     rates = {
         rate: funnel.shrunk(rate, f"prior.{rate}", sample, thresholds[sample])
         for rate, (_, sample) in funnel.RATES.items()
     }
+    if smoothing.prior_fills_gaps:
+        rates = {rate: f"coalesce({value}, prior.{rate})" for rate, value in rates.items()}
     return rows.withColumns(assigned(**rates)).drop("prior")

@@ -83,4 +83,4 @@ def refresh_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_events(shop: Shop) -> DataFrame:
-    return materialize(unseen_events(shop.accepted_events, shop.events))
+    return materialize(unseen_events(materialize(shop.accepted_events), shop.events))

@@ -82,7 +82,7 @@ def als_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's prediction for every pair whose user and product it knows."""
     shop = Shop(spark, data_dir)
-    return shop.model.predict(_strengths(shop)).select(*PAIR, "interaction", "prediction")
+    return shop.model.predict(_strengths(shop))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

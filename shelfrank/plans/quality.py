@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.jobs.features import LogFeatures
+from shelfrank.jobs.serving import Recommender
 from shelfrank.operators import evaluation, history, popularity
 from shelfrank.plans.shop import Shop
 from shelfrank.workspace import materialize
@@ -12,7 +14,7 @@ from shelfrank.workspace import materialize
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served top ten against what users did next in the delivery, beside the popularity list."""
     shop = Shop(spark, data_dir)
-    recommender = shop.deployed_recommender()
+    recommender = _with_request_history(shop)
     seen = recommender.features.interactions
     relevant = evaluation.next_products(shop.delivered_events, shop.events, seen)
     popular = popularity.popular_products(shop.events, recommender.features.products)
@@ -41,7 +43,7 @@ def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reason for each top recommendation: the most similar product seen, and the history in its category."""
     shop = Shop(spark, data_dir)
-    recommender = shop.deployed_recommender()
+    recommender = _with_request_history(shop)
     shown = recommender.for_users(shop.requests).where(f"rank <= {evaluation.SHOWN}")
     shown = materialize(shown.select("user_id", "product_id", "rank"))
     return history.explain(shown, recommender.features.interactions, shop.vectors, recommender.features.products)
@@ -52,3 +54,8 @@ def neighbour_category_agreement(spark: SparkSession, data_dir: str) -> DataFram
     shop = Shop(spark, data_dir)
     recommender = shop.recommender()
     return evaluation.category_agreement(recommender.similar(shop.requests), recommender.features.products)
+
+
+def _with_request_history(shop: Shop) -> Recommender:
+    """The model in service, with the interactions of the requested users at hand for more than ranking."""
+    return Recommender(shop.model, shop.vectors, None, LogFeatures(shop.events).of_users(shop.requests))

@@ -1,11 +1,12 @@
 """Plain DuckDB statements of what the queries return, written for clarity and not for scale.
 
 Each file is named after its query. A first line of the form ``-- uses: a, b`` lists the other
-statements that it reads as tables.
+statements that it reads as tables, and ``{{a}}`` stands for the whole statement of ``a``.
 """
 
 from __future__ import annotations
 
+import re
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
@@ -29,4 +30,4 @@ def statement(name: str) -> str:
     """One self-contained statement for the query ``name``, over the shop's tables."""
     steps = TopologicalSorter(_dependencies(name)).static_order()
     tables = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in steps)
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return re.sub(r"\{\{(\w+)\}\}", lambda inner: statement(inner[1]), f"WITH {tables}\nSELECT * FROM {name}")

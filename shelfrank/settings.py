@@ -14,12 +14,16 @@ def _require_positive(settings: object, *names: str) -> None:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The views and carts from which a conversion rate is trusted without its prior."""
+    """The views and carts from which a conversion rate is trusted without its prior.
+
+    Without any views the rates per view stay null, unless ``prior_fills_gaps``.
+    """
 
     category_views: int = 2000
     category_carts: int = 200
     product_views: int = 1000
     product_carts: int = 100
+    prior_fills_gaps: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(self, "category_views", "category_carts", "product_views", "product_carts")
@@ -92,15 +96,21 @@ class Hashing:
 
 @dataclass(frozen=True)
 class ScoreWeights:
-    """The weights of a recommendation score; ``upsell`` lifts the price level that fits best."""
+    """The weights of a recommendation score.
+
+    ``upsell`` lifts the price level that fits best. ``full_rating`` and ``full_conversion`` are the
+    rating and the purchases per view that count as 1.
+    """
 
     relevance: float = 0.8
     conversion: float = 0.1
     price_fit: float = 0.1
     upsell: float = 0.05
+    full_rating: float = 2.0
+    full_conversion: float = 0.075
 
     def __post_init__(self) -> None:
-        _require_positive(self, "total")
+        _require_positive(self, "total", "full_rating", "full_conversion")
 
     @property
     def total(self) -> float:
@@ -109,12 +119,19 @@ class ScoreWeights:
 
 @dataclass(frozen=True)
 class Ranking:
-    """How lists are retrieved, scored and blended."""
+    """How lists are retrieved, scored and blended.
+
+    By default a viewed product's price only nudges the best-fitting price away from the middle of
+    the category; with ``follow_anchor_price`` it sets it. ``user_share`` is the personal score's
+    part in a blend.
+    """
 
     candidates: int = 500
     neighbours: int = 50
     user_weights: ScoreWeights = ScoreWeights()
     similar_weights: ScoreWeights = ScoreWeights()
+    follow_anchor_price: bool = False
+    user_share: float = 0.5
     missing_user_factor: float = 0.9
     exclude_seen: bool = True
 
@@ -124,7 +141,7 @@ class Ranking:
 
 @dataclass(frozen=True)
 class Training:
-    """Everything that one training run depends on."""
+    """Everything that one training run depends on. With ``refit`` the test pairs join a second, final fit."""
 
     smoothing: Smoothing = Smoothing()
     feedback: Feedback = Feedback()
@@ -132,6 +149,7 @@ class Training:
     grid: SearchGrid = SearchGrid()
     hashing: Hashing = Hashing()
     test_share: float = 0.2
+    refit: bool = False
 
 
 @dataclass(frozen=True)

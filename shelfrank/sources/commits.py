@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.joins import join_null_safe
+from shelfrank.operators.joins import join_skewed
 from shelfrank.sources import folders
 
 
@@ -101,11 +101,12 @@ class KeyedTable(CommitTable):
         if len(live) > 2:
             age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
             changes = changes.withColumn("age", age).where("age = 1").drop("age")
-        return join_null_safe(base, changes.select(self.key), self.key, "left_anti").union(changes.drop("commit"))
+        untouched = join_skewed(base, changes.select(self.key), self.key, "left_anti", nulls_match=True)
+        return untouched.union(changes.drop("commit"))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        return join_null_safe(self.read(), keys.select(self.key).distinct(), self.key, "left_semi")
+        return join_skewed(self.read(), keys.select(self.key).distinct(), self.key, "left_semi", nulls_match=True)
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Replace or insert the keys of ``rows``, unless a change called ``name`` has been applied before."""

@@ -55,7 +55,9 @@ def export_archive(archive: DataFrame, folder: str) -> None:
     Lines are spread evenly over the files, so one huge delivery is written by many tasks.
     """
     pieces = task_slots(archive.sparkSession)
-    lines = data_lines(archive).select("line").repartition(pieces)
+    # A CSV reader takes a line of tabs for blank; in quotes it stays the record that it is.
+    record = r"""if(line RLIKE r'^[\x00-\x20]+\z', concat('"', line, '"'), line) AS line"""
+    lines = data_lines(archive).repartition(pieces).selectExpr(record)
     starts_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
     text = lines.selectExpr(f"if({starts_file}, concat('{HEADER}\\n', line), line) AS value")
     text.write.option("maxRecordsPerFile", 0).text(folder)

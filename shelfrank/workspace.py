@@ -68,7 +68,11 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    What the steps share should be read from storage. Spark evaluates lambda functions over a
+    DataFrame of literal rows while it plans, and that is not safe from two threads.
+    """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
