@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,3 +25,8 @@ def slices(count: int, size: int) -> Iterator[slice]:
     """Cut ``count`` positions into runs of at most ``size``."""
     size = max(size, 1)
     return (slice(start, start + size) for start in range(0, count, size))
+
+
+def in_pieces(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, for work in which every row grows into a long list."""
+    return (batch[run] for batch in batches for run in slices(len(batch), rows))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfrank.kernels.arrays import slices
-from shelfrank.kernels.matching import Block
+from shelfrank.kernels.scans import Block
 
 _DISTANCES_AT_ONCE = 1 << 19
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from shelfrank.kernels.arrays import slices, to_matrix
+from shelfrank.kernels.matches import Matches, positions_in_runs
 
 # Scores within this gap may be equal at nine decimals, where the smaller id decides.
 TIE_MARGIN = 2e-9
 
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 22
+
+# Taken off the score of an item that shares no bucket with the query.
+_OUT_OF_REACH = np.float32(1e30)
 
 
 class Block(NamedTuple):
@@ -25,38 +28,16 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
-        buckets = to_matrix(rows["buckets"], dtype=np.int32) if "buckets" in rows.schema.names else None
+        buckets = None
+        if "buckets" in rows.schema.names:
+            buckets = to_matrix(rows["buckets"], dtype=np.int64)
+            buckets = np.asfortranarray(buckets, np.min_scalar_type(-1 - np.abs(buckets).max(initial=0)))
         return cls(rows["id"].to_numpy(), to_matrix(rows["vector"]), buckets)
 
     def take(self, index: np.ndarray | slice) -> Block:
         return Block(*(None if values is None else values[index] for values in self))
 
 
-class Matches(NamedTuple):
-    """Per match: the query's position in its block, the item's id and a score; higher is better."""
-
-    queries: np.ndarray
-    ids: np.ndarray
-    scores: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: Iterable[Matches]) -> Matches:
-        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        return cls(*map(np.concatenate, zip(nothing, *parts)))
-
-    def take(self, index: np.ndarray) -> Matches:
-        return Matches(*(values[index] for values in self))
-
-    def ranks(self) -> np.ndarray:
-        """Positions from 1 within each query's matches, which must be in order."""
-        return _ranks(self.queries)
-
-    def best(self, wanted: np.ndarray) -> Matches:
-        """Each query's ``wanted`` best matches, in order."""
-        ordered = self.take(np.lexsort((self.ids, -np.rint(self.scores * 1e9), self.queries)))
-        return ordered.take(ordered.ranks() <= wanted[ordered.queries])
-
-
 def scan(queries: Block, items: Block, wanted: np.ndarray, floors: np.ndarray, by_distance: bool) -> Matches:
     """Each query's ``wanted`` best items that reach its floor, by dot product or by negative distance.
 
@@ -79,8 +60,8 @@ def scan(queries: Block, items: Block, wanted: np.ndarray, floors: np.ndarray, b
     for run in slices(len(left), _SCORES_AT_ONCE // len(items.ids)):
         rough = left[run] @ right
         if items.buckets is not None:
-            rough[_in_other_buckets(queries.buckets[run], items.buckets)] = -np.inf
-        bars = np.maximum(cuts[run], _reached_by(rough, wanted[run])) - margins[run]
+            rough -= _in_other_buckets(queries.buckets[run], items.buckets) * _OUT_OF_REACH
+        bars = np.maximum(cuts[run], _reached_by(rough, wanted[run])).clip(min=-_OUT_OF_REACH / 2) - margins[run]
         rows, columns = np.divmod(np.flatnonzero(rough > bars[:, None].astype(np.float32)), rough.shape[1])
         mine, theirs = queries.vectors[rows + run.start], items.vectors[columns]
         scores = -np.linalg.norm(mine - theirs, axis=1) if by_distance else np.einsum("ij,ij->i", mine, theirs)
@@ -98,7 +79,7 @@ def scan_longest_first(queries: Block, items: Block, wanted: np.ndarray, lowest_
     lengths, floors = np.linalg.norm(queries.vectors, axis=1), np.full(len(wanted), -np.inf)
     indifferent = (lengths == 0) & (wanted <= len(lowest_ids))
     tied = np.repeat(np.arange(len(wanted)), wanted * indifferent)
-    found = Matches(tied, lowest_ids[_ranks(tied) - 1], np.zeros(len(tied)))
+    found = Matches(tied, lowest_ids[positions_in_runs(tied)], np.zeros(len(tied)))
     start, stop = 0, max(1024, 16 * int(wanted.mean()))
     while start < len(items.ids):
         ceilings = lengths * np.linalg.norm(items.vectors[start])
@@ -106,8 +87,7 @@ def scan_longest_first(queries: Block, items: Block, wanted: np.ndarray, lowest_
         more = scan(queries.take(hopeful), items.take(slice(start, stop)), wanted[hopeful], floors[hopeful], False)
         if len(more.ids):
             found = Matches.joined([found, more._replace(queries=hopeful[more.queries])]).best(wanted)
-            last = found.take(found.ranks() == wanted[found.queries])
-            floors[last.queries] = last.scores
+            floors = found.floors(wanted)
         start, stop = stop, 4 * stop
     return found
 
@@ -119,14 +99,7 @@ def scan_others(anchors: Block, items: Block, k: int) -> Matches:
     positions = np.full((len(distinct), k + 1), -1)
     positions[found.queries, found.ranks() - 1] = np.arange(len(found.ids))
     rows, columns = np.nonzero(positions[source] >= 0)
-    shared = found.take(positions[source[rows], columns])._replace(queries=rows)
-    others = shared.take(shared.ids != anchors.ids[rows])
-    return others.take(others.ranks() <= k)
-
-
-def _ranks(groups: np.ndarray) -> np.ndarray:
-    sizes = np.bincount(groups)
-    return (np.arange(len(groups)) - (np.cumsum(sizes) - sizes)[groups] + 1).astype(np.int32)
+    return found.take(positions[source[rows], columns])._replace(queries=rows).others(anchors.ids, k)
 
 
 def _reached_by(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -139,6 +112,6 @@ def _reached_by(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def _in_other_buckets(query_buckets: np.ndarray, item_buckets: np.ndarray) -> np.ndarray:
     apart = np.ones((len(query_buckets), len(item_buckets)), dtype=bool)
-    for mine, theirs in zip(query_buckets.T, np.ascontiguousarray(item_buckets.T)):
+    for mine, theirs in zip(query_buckets.T, item_buckets.T):
         apart &= mine[:, None] != theirs
     return apart

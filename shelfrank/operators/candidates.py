@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import double, named
 from shelfrank.functions.vectors import length
-from shelfrank.kernels.matching import TIE_MARGIN, Block, scan_longest_first
+from shelfrank.kernels.arrays import in_pieces, to_lists
+from shelfrank.kernels.scans import TIE_MARGIN, Block, scan_longest_first
 from shelfrank.operators.ordering import top_per_group
-from shelfrank.operators.ranking import best_first, exclude_seen
-from shelfrank.operators.tiles import scan_tiles
+from shelfrank.operators.ranking import exclude_seen
+from shelfrank.operators.tiles import MATCH_ROWS, PACKED_LISTS, merged, scan_tiles, unpacked
 from shelfrank.settings import Ranking, SearchLimits
 from shelfrank.workspace import concurrently, materialize, task_slots
 
@@ -36,10 +37,7 @@ def user_candidates(
 ) -> DataFrame:
     """Each user's ``k`` best-rated products: (user_id, product_id, rating, rank). Ties go to the smaller id."""
     users = user_factors.selectExpr("user_id AS id", "features AS vector", f"{k}L AS wanted")
-    in_head, in_tail = _search(users, product_factors, limits)
-    if in_tail is None:
-        return in_head
-    return top_per_group(in_head.drop("rank").union(in_tail), ["user_id"], best_first("rating"), k)
+    return _search(users, product_factors, limits)
 
 
 def unseen_candidates(
@@ -57,56 +55,59 @@ def unseen_candidates(
     users = user_factors.join(counts, "user_id", "left").selectExpr(
         "user_id AS id", "features AS vector", f"{k} + coalesce(seen, 0) AS wanted"
     )
-    in_head, in_tail = _search(users, product_factors, limits)
-    found = in_head.drop("rank") if in_tail is None else in_head.drop("rank").union(in_tail)
-    return top_per_group(exclude_seen(found, seen), ["user_id"], best_first("rating"), k)
+    unseen = exclude_seen(_search(users, product_factors, limits).withColumnRenamed("rank", "place"), seen)
+    return top_per_group(unseen, ["user_id"], "place", k).drop("place")
 
 
-def _search(users: DataFrame, product_factors: DataFrame, limits: SearchLimits) -> tuple[DataFrame, DataFrame | None]:
-    """The ranked lists within the head and, if there is a tail, its contenders for them."""
+def _search(users: DataFrame, product_factors: DataFrame, limits: SearchLimits) -> DataFrame:
+    """The ranked list of the ``wanted`` length for each row of (id, vector, wanted)."""
     products = product_factors.selectExpr("product_id AS id", "features AS vector", f"{length('features')} AS length")
     head = products.orderBy(F.desc("length"), "id").limit(limits.broadcast_rows + 1).toArrow()
     if head.num_rows <= limits.broadcast_rows:
-        return _scan_head(users, head, np.sort(head["id"].to_numpy())), None
+        found = _scan_head(users, head, np.sort(head["id"].to_numpy()), packed=False)
+    else:
+        found = _scan_head_and_tail(users, products, head, limits)
+    return found.toDF("user_id", "product_id", "rating", "rank")
 
-    head, first_of_tail = head.slice(0, limits.broadcast_rows), head.slice(limits.broadcast_rows).to_pylist()[0]
+
+def _scan_head_and_tail(users: DataFrame, products: DataFrame, head: pa.Table, limits: SearchLimits) -> DataFrame:
+    """Search a catalogue whose tail begins with the last row of ``head``."""
+    head, (first_of_tail,) = head[:-1], head[-1:].to_pylist()
     longest = double(first_of_tail["length"])
     tail = products.where(f"length < {longest} OR (length = {longest} AND id >= {first_of_tail['id']})")
     lowest_ids = products.select("id").orderBy("id").limit(limits.broadcast_rows).toArrow()["id"].to_numpy()
     in_head, tail = concurrently(
         users.sparkSession,
-        lambda: materialize(_scan_head(users, head, lowest_ids)),
+        lambda: materialize(_scan_head(users, head, lowest_ids, packed=True)),
         lambda: materialize(tail.selectExpr("id", "vector", f"{_band('length', longest)} AS cell")),
     )
 
-    lists = in_head.groupBy(F.col("user_id").alias("id")).agg(*named(lowest="min(rating)", listed="count(*)"))
-    floor = "if(listed = wanted, lowest, double('-inf')) AS floor"
-    needed = f"try_divide(floor - {double(TIE_MARGIN)}, {length('vector')}) AS needed_length"
+    needed_length = f"try_divide(floor - {double(TIE_MARGIN)}, {length('vector')})"
     unsettled = (
-        users.join(lists, "id")
-        .selectExpr("*", floor)
-        .selectExpr("*", needed)
-        .where(f"listed < wanted OR needed_length <= {longest}")
+        in_head.withColumn("needed_length", F.expr(needed_length))
+        .where(f"floor = double('-inf') OR needed_length <= {longest}")
         .selectExpr("id", "vector", "wanted", "floor", f"sequence(0, {_band('needed_length', longest)}) AS cells")
     )
     in_tail = scan_tiles(materialize(unsettled), tail, limits, by_distance=False)
-    return in_head, in_tail.toDF("user_id", "product_id", "rating")
+    return unpacked(merged(in_head.drop("vector").union(in_tail)))
 
 
-def _scan_head(users: DataFrame, head: pa.Table, lowest_ids: np.ndarray) -> DataFrame:
-    """Rank the head for every user. An all-zero user rates everything 0 and gets the ``lowest_ids``."""
+def _scan_head(users: DataFrame, head: pa.Table, lowest_ids: np.ndarray, packed: bool) -> DataFrame:
+    """Rank the head for every user: as finished rows, or as ``packed`` lists beside the user's vector."""
     shared = users.sparkSession.sparkContext.broadcast((head, lowest_ids))
 
     def rank_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, tie_winners = Block.of(shared.value[0]), shared.value[1]
-        for batch in batches:
-            block = Block.of(batch)
-            found = scan_longest_first(block, products, batch["wanted"].to_numpy(), tie_winners)
-            columns = [block.ids[found.queries], found.ids, found.scores, found.ranks()]
-            yield pa.record_batch(columns, ["user_id", "product_id", "rating", "rank"])
-
-    spread = users.repartition(task_slots(users.sparkSession), "id")
-    return spread.mapInArrow(rank_head, "user_id bigint, product_id bigint, rating double, rank int")
+        for batch in in_pieces(batches):
+            block, wanted = Block.of(batch), batch["wanted"].to_numpy()
+            found = scan_longest_first(block, products, wanted, tie_winners)
+            if packed:
+                yield found.pack(block.ids, wanted).append_column("vector", to_lists(block.vectors))
+            else:
+                yield found.rows(block.ids)
+
+    schema = f"{PACKED_LISTS}, vector array<double>" if packed else MATCH_ROWS
+    return users.repartition(task_slots(users.sparkSession), "id").mapInArrow(rank_head, schema)
 
 
 def _band(size: str, longest: str) -> str:

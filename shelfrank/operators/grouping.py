@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.columns import named
 from shelfrank.functions.vectors import distance, is_zero
 from shelfrank.kernels.geometry import smallest_connected, spanning_links
-from shelfrank.kernels.matching import Block
+from shelfrank.kernels.scans import Block
 from shelfrank.operators.cells import Cells
 from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.tiles import apply_to_tiles
-from shelfrank.operators.vectors import vector_size
+from shelfrank.operators.vectors import SAME_VECTOR, vector_size, with_fingerprint
 from shelfrank.settings import SearchLimits
 from shelfrank.workspace import materialize
 
@@ -41,10 +41,11 @@ def substitute_groups(vectors: DataFrame, radius: float = 0.1, limits: SearchLim
     def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return pa.table(spanning_links(Block.of(left), Block.of(right), radius), ["node", "parent"])
 
-    roots = connected_components(apply_to_tiles(visitors, residents, link_tile, _LINKS, limits), limits.broadcast_rows)
+    roots = connected_components(apply_to_tiles(visitors, residents, link_tile, _LINKS, limits), limits.task_links)
 
     labels = points.join(roots.toDF("id", "root"), "id", "left").selectExpr("vector", "coalesce(root, id) AS root")
-    labelled = join_skewed(vectors.selectExpr("product_id", "norm_vector AS vector"), labels, "vector", "left")
+    products = with_fingerprint(vectors.selectExpr("product_id", "norm_vector AS vector"))
+    labelled = join_skewed(products, with_fingerprint(labels), SAME_VECTOR, "left")
     members = materialize(labelled.selectExpr("product_id", "coalesce(root, product_id) AS group_id"))
     sizes = members.groupBy("group_id").agg(*named(group_size="count(*)")).where("group_size > 1")
     sized = join_skewed(members, sizes, "group_id", "left")

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import at_nine_decimals, double, named
-from shelfrank.kernels.matching import Block, scan_others
+from shelfrank.functions.columns import double, named
+from shelfrank.kernels.scans import Block, scan_others
 from shelfrank.operators.cells import Cells
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.joins import as_lookup, join_skewed, only_listed
 from shelfrank.operators.ordering import top_per_group
-from shelfrank.operators.ranking import best_first
-from shelfrank.operators.tiles import scan_tiles
+from shelfrank.operators.tiles import MATCH_ROWS, merged, scan_tiles, unpacked
+from shelfrank.operators.vectors import SAME_VECTOR, with_fingerprint
 from shelfrank.settings import Ranking, SearchLimits
 from shelfrank.workspace import concurrently, materialize, task_slots
 
@@ -48,7 +48,8 @@ def nearest_others(
     small = vectors.count() <= limits.broadcast_rows
     items = items if small else materialize(items)
     queries = items if anchors is None else only_listed(items, anchors.selectExpr("anchor_id AS id"), "id")
-    return _search_broadcast(queries, items, k) if small else _search_cells(queries, items, k, reach, limits)
+    found = _search_broadcast(queries, items, k) if small else _search_cells(queries, items, k, reach, limits)
+    return found.selectExpr("id AS anchor_id", "product_id", "abs(score) AS distance", "rank")
 
 
 def nearest_products(
@@ -118,44 +119,32 @@ def _search_broadcast(queries: DataFrame, items: DataFrame, k: int) -> DataFrame
         products = Block.of(shared.value)
         for batch in batches:
             anchors = Block.of(batch)
-            found = scan_others(anchors, products, k)
-            columns = [anchors.ids[found.queries], found.ids, -found.scores, found.ranks()]
-            yield pa.record_batch(columns, ["anchor_id", "product_id", "distance", "rank"])
+            yield scan_others(anchors, products, k).rows(anchors.ids)
 
-    schema = "anchor_id bigint, product_id bigint, distance double, rank int"
-    return queries.repartition(task_slots(spark), "id").mapInArrow(rank_neighbours, schema)
+    return queries.repartition(task_slots(spark), "id").mapInArrow(rank_neighbours, MATCH_ROWS)
 
 
 def _search_cells(queries: DataFrame, items: DataFrame, k: int, reach: float, limits: SearchLimits) -> DataFrame:
     # Equal anchors search once, for one more than k since each will find itself. Of equal items no
     # more than that can enter a list. A mass of copies therefore adds no work on either side.
     wanted, point = k + 1, items.columns[1:]
+    distinct = queries.groupBy(point).agg(*named(id="min(id)", copies="count(*)", wanted=f"{wanted}L"))
+    useful = top_per_group(with_fingerprint(items), SAME_VECTOR, "id", wanted).select(items.columns)
     cells = Cells.fit(items, limits)
     searchers, placed = concurrently(
-        queries.sparkSession,
-        lambda: materialize(cells.place(queries.groupBy(point).agg(*named(id="min(id)", wanted=f"{wanted}L")))),
-        lambda: materialize(cells.place(top_per_group(items, ["vector"], "id", wanted).drop("rank"))),
+        queries.sparkSession, lambda: materialize(cells.place(distinct)), lambda: materialize(cells.place(useful))
     )
 
-    def best(found: DataFrame) -> DataFrame:
-        return materialize(top_per_group(found, ["query_id"], best_first("score"), wanted))
-
     at_home = searchers.selectExpr("id", *point, "wanted", "double('-inf') AS floor", "array(cell) AS cells")
-    near = best(scan_tiles(at_home, placed, limits, by_distance=True))
-
-    cuts = near.where(f"rank = {wanted}").selectExpr("query_id AS id", "score")
-    floor = "coalesce(score, double('-inf'))"
-    bounded = searchers.join(cuts, "id", "left").selectExpr(
-        *searchers.columns, f"{floor} AS floor", f"-{floor} * {double(reach)} AS radius"
-    )
-    abroad = materialize(cells.around(bounded).drop("cell", "radius"))
-    found = best(near.drop("rank").union(scan_tiles(abroad, placed, limits, by_distance=True)))
-
-    stand_ins = searchers.selectExpr("id AS query_id", "vector")
-    anchors = join_skewed(queries.selectExpr("id AS anchor_id", "vector"), stand_ins, "vector")
-    lists = (
-        join_skewed(anchors, found, "query_id")
-        .where("product_id != anchor_id")
-        .selectExpr("anchor_id", "product_id", "abs(score) AS distance")
-    )
-    return top_per_group(lists, ["anchor_id"], f"{at_nine_decimals('distance')}, product_id", k)
+    near = materialize(scan_tiles(at_home, placed, limits, by_distance=True))
+
+    floors = near.groupBy("id").agg(*named(floor="max(floor)"))
+    bounded = searchers.join(floors, "id", "left").fillna({"floor": float("-inf")})
+    abroad = cells.around(bounded.withColumn("radius", F.expr(f"-floor * {double(reach)}")))
+    far = scan_tiles(materialize(abroad.select(at_home.columns)), placed, limits, by_distance=True)
+    lists = merged(near.union(far)).selectExpr("id AS searcher", "matches")
+
+    stand_ins = with_fingerprint(searchers.where("copies > 1").selectExpr("id AS stand_in", "vector"))
+    anchors = join_skewed(with_fingerprint(queries), stand_ins, SAME_VECTOR, "left")
+    anchors = anchors.selectExpr("id", "coalesce(stand_in, id) AS searcher")
+    return unpacked(join_skewed(anchors, lists.hint("merge"), "searcher"), others=k)

@@ -1,18 +1,27 @@
-"""Bring query vectors and item vectors together in tiles of bounded size."""
+"""Bring query vectors and item vectors together in tiles of bounded size, and merge what they find.
+
+A query's matches stay packed in one row until the search is over. Shuffles and stored tables then
+hold a row per list instead of a row per match.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
-from shelfrank.kernels.matching import Block, scan
+from shelfrank.kernels.arrays import in_pieces
+from shelfrank.kernels.matches import Matches, merge_lists
+from shelfrank.kernels.scans import Block, scan
 from shelfrank.settings import SearchLimits
 from shelfrank.workspace import materialize
 
+PACKED_LISTS = "id bigint, wanted bigint, floor double, matches binary"
+MATCH_ROWS = "id bigint, product_id bigint, score double, rank int"
+
 _TILE = ("cell", "item_part", "query_part")
 
 
@@ -35,21 +44,47 @@ def apply_to_tiles(
     # One row per cell, and every caller bounds the number of its cells.
     splits = F.broadcast(materialize(splits))
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         part = f"int(pmod(xxhash64(id), {own}_parts)) AS {own}_part"
         copies = f"explode(sequence(0, {other}_parts - 1)) AS {other}_part"
-        return rows.join(splits, "cell").selectExpr(*(f"{c} AS {c}" for c in rows.columns), part, copies).groupBy(*_TILE)
+        # The aliases keep the two sides apart when they come from the same table.
+        own_columns = [f"{column} AS {column}" for column in rows.columns]
+        return rows.join(splits, "cell").selectExpr(*own_columns, part, copies).groupBy(*_TILE)
 
     return tiled(visits, "query", "item").cogroup(tiled(items, "item", "query")).applyInArrow(work, schema)
 
 
 def scan_tiles(queries: DataFrame, items: DataFrame, limits: SearchLimits, by_distance: bool) -> DataFrame:
-    """Per query and tile, the ``wanted`` best items that reach its ``floor``: (query_id, product_id, score)."""
+    """Per query and tile, the packed list of the ``wanted`` best items that reach the query's ``floor``."""
 
     def best_in_tile(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        block = Block.of(query_rows)
-        wanted, floors = query_rows["wanted"].to_numpy(), query_rows["floor"].to_numpy()
-        found = scan(block, Block.of(item_rows), wanted, floors, by_distance)
-        return pa.table({"query_id": block.ids[found.queries], "product_id": found.ids, "score": found.scores})
+        block, wanted = Block.of(query_rows), query_rows["wanted"].to_numpy()
+        found = scan(block, Block.of(item_rows), wanted, query_rows["floor"].to_numpy(), by_distance)
+        return pa.table(found.pack(block.ids, wanted))
+
+    return apply_to_tiles(queries, items, best_in_tile, PACKED_LISTS, limits)
+
+
+def merged(lists: DataFrame) -> DataFrame:
+    """One packed list per query from any number of them. A query's lists are merged as they stream past."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in in_pieces(batches):
+            lists_so_far = merge_lists(pa.concat_batches([*unfinished, batch])).cast(batch.schema)
+            yield lists_so_far[:-1]
+            unfinished = [lists_so_far[-1:]]
+        yield from unfinished
+
+    return lists.repartition("id").sortWithinPartitions("id").mapInArrow(merge, PACKED_LISTS)
+
+
+def unpacked(lists: DataFrame, others: int | None = None) -> DataFrame:
+    """Packed lists as ``MATCH_ROWS``. With ``others``, only that many matches apart from the query itself."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            ids, found = batch["id"].to_numpy(), Matches.unpack(batch)
+            yield (found if others is None else found.others(ids, others)).rows(ids)
 
-    return apply_to_tiles(queries, items, best_in_tile, "query_id bigint, product_id bigint, score double", limits)
+    return lists.select("id", "matches").mapInArrow(unpack, MATCH_ROWS)

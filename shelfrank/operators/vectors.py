@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import length
 
+# The key that brings equal vectors together. Sorts compare the fingerprint first, which is much cheaper.
+SAME_VECTOR = ("fingerprint", "vector")
+
+
+def with_fingerprint(points: DataFrame) -> DataFrame:
+    """Add the hash of ``vector`` that ``SAME_VECTOR`` starts with."""
+    return points.withColumn("fingerprint", F.xxhash64("vector"))
+
 
 def vector_size(rows: DataFrame, column: str) -> int:
     """The common number of values in an array column, read from one row; 0 without rows."""

@@ -157,12 +157,13 @@ class SearchLimits:
     """Size bounds of vector searches. They decide how the work is divided, never its result."""
 
     broadcast_rows: int = 100_000
-    cell_rows: int = 1024
+    cell_rows: int = 2048
     max_cells: int = 4096
     tile_rows: int = 16_384
+    task_links: int = 1_000_000
 
     def __post_init__(self) -> None:
-        _require_positive(self, "broadcast_rows", "cell_rows", "max_cells", "tile_rows")
+        _require_positive(self, "broadcast_rows", "cell_rows", "max_cells", "tile_rows", "task_links")
 
 
 @dataclass(frozen=True)

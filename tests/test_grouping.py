@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, by_key, event, event_table, factor_t
 
 def test_groups_do_not_depend_on_cells_and_tiles(spark, odd_dir):
     vectors = unit_vectors(read_table(spark, odd_dir, "product_factors"))
-    groups = grouping.substitute_groups(vectors, limits=SearchLimits(broadcast_rows=1, cell_rows=3, tile_rows=2))
+    groups = grouping.substitute_groups(vectors, limits=SearchLimits(cell_rows=3, tile_rows=2, task_links=1))
     assert_same_rows(groups, stated(odd_dir, "substitute_groups"))
 
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from shelfrank.jobs.precompute import write_neighbour_table
-from shelfrank.kernels.matching import Block, scan, scan_longest_first
+from shelfrank.kernels.scans import Block, scan, scan_longest_first
 from shelfrank.operators import candidates, neighbours
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.vectors import unit_vectors
