@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.event_log import EventLog
 from shelfrank.jobs.ingestion import Intake, accepted_events
 from shelfrank.jobs.profiling import profile_files
+from shelfrank.jobs.refresh import LiveTables
 from shelfrank.jobs.serving import Recommender, serve
 from shelfrank.jobs.training import train
 from shelfrank.plans.listing import all_queries
@@ -30,8 +30,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return intake.report().orderBy("file_name", "outcome")
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return EventLog(spark, args.log_dir).merge(accepted_events(read_event_lines(spark, args.csv_path))).orderBy("day")
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    delivery = accepted_events(read_event_lines(spark, args.csv_path))
+    return LiveTables(spark, args.tables_dir).take_delivery(delivery).orderBy("day")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -67,8 +68,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("profile", _profile, "report on CSV event files before any cleaning", "csv_path")
     command("ingest", _ingest, "load new CSV files into an event table and a quarantine", "csv_path", "intake_dir")
-    command("merge", _merge, "merge CSV files into an event log, skipping resent events", "csv_path", "log_dir")
-    training = command("train", _train, "train on CSV event files and store what serving needs", "csv_path", "model_dir")
+    command("refresh", _refresh, "merge CSV files into an event log and update its features", "csv_path", "tables_dir")
+    training = command("train", _train, "train on CSV files and store what serving needs", "csv_path", "model_dir")
     training.add_argument("--tune", action="store_true", help="choose the model's settings by cross-validation")
     command("serve", _serve, "answer a Parquet table of requests", "model_dir", "requests_path", "output_path")
     one = command("recommend", _recommend, "print the list for a user, a product or both", "model_dir")

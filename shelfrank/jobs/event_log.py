@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,14 @@ class EventLog:
 
     def append(self, events: DataFrame, name: str | None = None) -> None:
         """Store events as they are. A busy day is split over several tasks and files."""
-        self._table.append(_with_day(events).hint("rebalance", "day"), name)
+        self._table.append(_with_day(events).hint("rebalance", "day"), name or uuid4().hex)
+
+    def changes(self) -> list[str]:
+        """The names of the appends and merges so far, oldest first."""
+        return self._table.names()
 
     def inserted_by(self, name: str) -> DataFrame:
-        """The events that the merge called ``name`` added."""
+        """The events that the change called ``name`` added."""
         return self._table.read_change(name).drop("day")
 
     def merge(self, delivery: DataFrame, name: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from shelfrank.operators.cleaning import clean_for_features
 from shelfrank.operators.features import user_features
 from shelfrank.operators.feedback import interaction_matrix
 from shelfrank.operators.joins import only_listed
@@ -26,22 +27,26 @@ class LogFeatures:
     smoothing: Smoothing = Smoothing()
     feedback: Feedback = Feedback()
 
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return clean_for_features(self.events)
+
     @cached_property
     def products(self) -> DataFrame:
-        return materialize(product_table(self.events, self.smoothing))
+        return materialize(product_table(self.events, self.cleaned, self.smoothing))
 
     @cached_property
     def users(self) -> DataFrame:
-        return user_features(self.events, self.products)
+        return user_features(self.cleaned, self.products)
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return interaction_matrix(self.events, self.products, self.feedback)
+        return interaction_matrix(self.cleaned, self.products, self.feedback)
 
     def of_users(self, users: DataFrame) -> LogFeatures:
         """The same features for just the listed ``user_id`` values, with their interactions stored for reuse."""
-        narrowed = replace(self, events=only_listed(self.events, users, "user_id"))
-        narrowed.products = self.products
+        narrowed = replace(self)
+        narrowed.cleaned, narrowed.products = only_listed(self.cleaned, users, "user_id"), self.products
         narrowed.interactions = materialize(narrowed.interactions)
         return narrowed
 

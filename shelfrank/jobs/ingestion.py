@@ -73,7 +73,7 @@ class Intake:
 
     def _complete_report(self) -> None:
         """Count what each load has stored, also for a load that was stopped before it could report."""
-        reported = {commit.name for commit in self._report.history()}
-        for load in (commit.name for commit in self._lines.history() if commit.name not in reported):
-            outcomes = self._lines.read_change(load).groupBy("file_name", *named(outcome="coalesce(reason, 'accepted')"))
+        for load in set(self._lines.names()) - set(self._report.names()):
+            stored = self._lines.read_change(load)
+            outcomes = stored.groupBy("file_name", *named(outcome="coalesce(reason, 'accepted')"))
             self._report.append(outcomes.agg(*named(line_count="count(*)")), load)

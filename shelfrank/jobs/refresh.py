@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.jobs.event_log import EventLog
 from shelfrank.operators import features, feedback
 from shelfrank.operators.cleaning import CART_KEY, dedup_carts
 from shelfrank.operators.joins import join_skewed, only_listed
@@ -33,6 +34,10 @@ class ProductLedger:
     def read(self) -> DataFrame:
         return self._features.read()
 
+    def applied(self) -> list[str]:
+        """The deliveries that have been taken in completely."""
+        return self._features.names()
+
     def changed_by(self, name: str) -> DataFrame:
         """The rows that the delivery called ``name`` inserted or updated."""
         return self._features.read_change(name)
@@ -51,8 +56,11 @@ class ProductLedger:
             lambda: self._carts.upsert(dedup_carts(carts.unionByName(self._carts.read_keys(carts))), name),
             lambda: self._tallies.upsert(features.merge_tallies(tallies), name),
         )
-        cart_tallies = features.tally(only_listed(self._carts.read(), events, "product_id"))
-        self._features.upsert(features.product_features(cart_tallies.unionByName(self._tallies.read_keys(events))), name)
+        changes = (table.read_change(name).select("product_id") for table in (self._carts, self._tallies))
+        touched = DataFrame.union(*changes)
+        cart_tallies = features.tally(only_listed(self._carts.read(), touched, "product_id"))
+        all_tallies = cart_tallies.unionByName(self._tallies.read_keys(touched))
+        self._features.upsert(features.product_features(all_tallies), name)
 
 
 class PairLedger:
@@ -67,6 +75,10 @@ class PairLedger:
         self._carts = KeyedTable(spark, f"{folder}/cart_times", schemas.CART_TIMES, CART_KEY)
         self._sums = KeyedTable(spark, f"{folder}/sums", schemas.AGED_PAIRS, feedback.PAIR)
 
+    def applied(self) -> list[str]:
+        """The deliveries that have been taken in completely."""
+        return self._carts.names()
+
     def read(self, catalogue: DataFrame | None = None) -> DataFrame:
         """The interaction matrix of a catalogue, or of all products, aged to its latest event."""
         sums = self._sums.read()
@@ -90,3 +102,29 @@ class PairLedger:
         # The sums go first: they must be computed from the cart times as they were before.
         self._sums.upsert(feedback.merge_pair_sums(sums, self.settings), name)
         self._carts.upsert(winners, name)
+
+
+class LiveTables:
+    """An event log in ``folder``, with the product features and the interaction matrix that follow it."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Feedback = Feedback()):
+        self.spark = spark
+        self.log = EventLog(spark, f"{folder}/events")
+        self.products = ProductLedger(spark, f"{folder}/products")
+        self.pairs = PairLedger(spark, f"{folder}/pairs", settings)
+
+    def take_delivery(self, delivery: DataFrame) -> DataFrame:
+        """Merge typed events into the log, bring both ledgers up to it, and return the report of the merge."""
+        report = self.log.merge(delivery)
+        concurrently(self.spark, lambda: self._follow(self.products), lambda: self._follow(self.pairs))
+        return report
+
+    def interactions(self) -> DataFrame:
+        """The current interaction matrix."""
+        return self.pairs.read(self.products.catalogue())
+
+    def _follow(self, ledger: ProductLedger | PairLedger) -> None:
+        applied = set(ledger.applied())
+        for name in self.log.changes():
+            if name not in applied:
+                ledger.apply(self.log.inserted_by(name), name)

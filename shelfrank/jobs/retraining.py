@@ -56,12 +56,11 @@ class WarmStart:
     def losses(self) -> DataFrame:
         """The whole loss after each finished iteration: (round_no, loss)."""
         finished = self.products.spark.range(1, len(self.products.history()) + 1, numPartitions=1)
-        parts = finished.selectExpr("int(id) AS round_no", "0D AS loss").union(self.products.read().select("round_no", "loss"))
+        zeros = finished.selectExpr("int(id) AS round_no", "0D AS loss")
+        parts = self.products.read().select("round_no", "loss").union(zeros)
         return parts.groupBy("round_no").agg(*named(loss="sum(loss)"))
 
     def model(self) -> FactorModel:
         """The factors that the last completed ``run`` ended with."""
-        products = self.products.read_change(self.users.history()[-1].name)
-        return FactorModel(
-            self.users.read().selectExpr("id AS user_id", "features"), products.selectExpr("id AS product_id", "features")
-        )
+        users, products = self.users.read(), self.products.read_change(self.users.names()[-1])
+        return FactorModel.from_solved(users, products)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import ranking
 from shelfrank.operators.candidates import user_candidates
 from shelfrank.operators.factorization import FactorModel
+from shelfrank.operators.feedback import PAIR
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.joins import join_skewed, only_listed
 from shelfrank.operators.neighbours import nearest_others
@@ -49,8 +50,8 @@ class Recommender:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, settings: Ranking = Ranking()) -> Recommender:
         """Open the output folder of a training run."""
-        store = ModelStore(spark, model_dir)
-        return cls(store.read_model(), store.read_vectors(), store.read_index(), FeatureStore(spark, model_dir), settings)
+        store, features = ModelStore(spark, model_dir), FeatureStore(spark, model_dir)
+        return cls(store.read_model(), store.read_vectors(), store.read_index(), features, settings)
 
     def user_signals(self, users: DataFrame) -> DataFrame:
         """The candidates of each ``user_id`` with everything that their score is made of."""
@@ -62,7 +63,7 @@ class Recommender:
 
         def seen() -> DataFrame:
             # Stored, so that Spark can tell whether these users' pairs are few enough to broadcast.
-            return materialize(only_listed(self.features.interactions.select("user_id", "product_id"), users, "user_id"))
+            return materialize(only_listed(self.features.interactions.select(*PAIR), users, "user_id"))
 
         if not self.settings.exclude_seen:
             return signals()

@@ -22,6 +22,16 @@ def fit_centres(sample: np.ndarray, count: int, passes: int = 6) -> np.ndarray:
     return centres
 
 
+def pick_leaders(sample: np.ndarray, centres: np.ndarray, spacing: float) -> np.ndarray:
+    """The rows of ``sample`` nearest to the centres, thinned until they are ``spacing`` apart. Dense spots go first."""
+    rows = np.unique(home_cells(centres, sample))
+    close = _squared_distances(sample[rows], sample[rows]) <= spacing**2
+    kept = np.zeros(len(rows), dtype=bool)
+    for candidate in np.argsort(-close.sum(axis=1), kind="stable"):
+        kept[candidate] = not (close[candidate] & kept).any()
+    return rows[kept]
+
+
 def home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of the centre nearest to each point."""
     cells = np.empty(len(points), dtype=np.int32)

@@ -13,6 +13,9 @@ from shelfrank.kernels.matches import Matches, positions_in_runs
 # Scores within this gap may be equal at nine decimals, where the smaller id decides.
 TIE_MARGIN = 2e-9
 
+# Scores below this are 0 at nine decimals.
+NEGLIGIBLE = 4e-10
+
 _SCORES_AT_ONCE = 1 << 22
 
 # Taken off the score of an item that shares no bucket with the query.
@@ -69,27 +72,47 @@ def scan(queries: Block, items: Block, wanted: np.ndarray, floors: np.ndarray, b
     return Matches.joined(parts)
 
 
-def scan_longest_first(queries: Block, items: Block, wanted: np.ndarray, lowest_ids: np.ndarray) -> Matches:
-    """Each query's ``wanted`` highest dot products among items that are sorted by falling length.
+class Head(NamedTuple):
+    """Items for a search by dot product: sorted by falling length, and beside them those with the lowest ids."""
 
-    A dot product is at most the product of the lengths, so a query leaves the scan once the
-    remaining items are too short to enter its list. For an all-zero query everything ties, and
-    it gets the sorted ``lowest_ids`` without a scan if there are enough of them.
-    """
-    lengths, floors = np.linalg.norm(queries.vectors, axis=1), np.full(len(wanted), -np.inf)
-    indifferent = (lengths == 0) & (wanted <= len(lowest_ids))
-    tied = np.repeat(np.arange(len(wanted)), wanted * indifferent)
-    found = Matches(tied, lowest_ids[positions_in_runs(tied)], np.zeros(len(tied)))
-    start, stop = 0, max(1024, 16 * int(wanted.mean()))
-    while start < len(items.ids):
-        ceilings = lengths * np.linalg.norm(items.vectors[start])
-        hopeful = np.flatnonzero(~indifferent & (ceilings >= floors - TIE_MARGIN))
-        more = scan(queries.take(hopeful), items.take(slice(start, stop)), wanted[hopeful], floors[hopeful], False)
-        if len(more.ids):
-            found = Matches.joined([found, more._replace(queries=hopeful[more.queries])]).best(wanted)
-            floors = found.floors(wanted)
-        start, stop = stop, 4 * stop
-    return found
+    items: Block
+    copy_numbers: np.ndarray
+    lowest_ids: Block
+
+    @classmethod
+    def of(cls, items: Block, lowest_ids: Block) -> Head:
+        items = items.take(np.lexsort((items.ids, -np.linalg.norm(items.vectors, axis=1))))
+        differs = (items.vectors != np.roll(items.vectors, 1, axis=0)).any(axis=1)
+        return cls(items, positions_in_runs(np.cumsum(differs)), lowest_ids.take(np.argsort(lowest_ids.ids)))
+
+    def best_for(self, queries: Block, wanted: np.ndarray) -> Matches:
+        """Each query's ``wanted`` highest dot products.
+
+        A dot product is at most the product of the lengths, so a query leaves the scan once the
+        remaining items are too short to enter its list. Mass ties are settled without scoring
+        them: late copies of a vector cannot enter any list, and a query for which every score is
+        0 at nine decimals gets the lowest ids.
+        """
+        useful = self.copy_numbers < wanted.max()
+        items = self.items if useful.all() else self.items.take(useful)
+        if not len(items.ids):
+            return Matches.joined([])
+        lengths, floors = np.linalg.norm(queries.vectors, axis=1), np.full(len(wanted), -np.inf)
+        indifferent = (lengths * np.linalg.norm(items.vectors[0]) < NEGLIGIBLE) & (wanted <= len(self.lowest_ids.ids))
+        tied = np.repeat(np.arange(len(wanted)), wanted * indifferent)
+        winners = self.lowest_ids.take(positions_in_runs(tied))
+        found = Matches(tied, winners.ids, np.einsum("ij,ij->i", queries.vectors[tied], winners.vectors))
+
+        start, stop = 0, max(1024, 16 * int(wanted.mean()))
+        while start < len(items.ids):
+            ceilings = lengths * np.linalg.norm(items.vectors[start])
+            hopeful = np.flatnonzero(~indifferent & (ceilings >= floors - TIE_MARGIN))
+            more = scan(queries.take(hopeful), items.take(slice(start, stop)), wanted[hopeful], floors[hopeful], False)
+            if len(more.ids):
+                found = Matches.joined([found, more._replace(queries=hopeful[more.queries])]).best(wanted)
+                floors = found.floors(wanted)
+            start, stop = stop, 4 * stop
+        return found
 
 
 def scan_others(anchors: Block, items: Block, k: int) -> Matches:

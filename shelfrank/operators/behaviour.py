@@ -16,7 +16,8 @@ from shelfrank.workspace import materialize
 
 def session_funnel(events: DataFrame) -> DataFrame:
     """Per user and session: time span, counts, breadth, revenue and the furthest step reached."""
-    cleaned = clean_events(events.where("user_id IS NOT NULL AND user_session IS NOT NULL"), ["price"])
+    visits = events.where("user_id IS NOT NULL AND user_session IS NOT NULL")
+    cleaned = clean_events(visits.drop("category_id", "category_code", "brand"))
     totals = named(
         **funnel.TIME_SPAN,
         **funnel.COUNTS,
@@ -31,7 +32,7 @@ def session_funnel(events: DataFrame) -> DataFrame:
 def daily_category_funnel(events: DataFrame) -> DataFrame:
     """Per UTC day and category: counts, users, and purchases per view that day and over the trailing week."""
     days = (
-        clean_events(events, ["category_id"])
+        clean_events(events.drop("category_code", "brand"))
         .where("event_time IS NOT NULL")
         .groupBy(*named(day=utc_day("event_time")), "category_id")
         .agg(*named(**funnel.COUNTS, users="count(DISTINCT user_id)"))
@@ -89,7 +90,8 @@ def _with_later_views(carts: DataFrame, views: DataFrame) -> DataFrame:
         .withColumn("hour", F.expr("floor(unix_seconds(event_time) / 3600)"))
     )
     # Read backwards in time, a cart comes before the views of the same instant and so leaves them out.
-    in_hour = f"sum(views) OVER (PARTITION BY {', '.join(slot)} ORDER BY event_time DESC, views ROWS UNBOUNDED PRECEDING)"
+    backwards = "ORDER BY event_time DESC, views ROWS UNBOUNDED PRECEDING"
+    in_hour = f"sum(views) OVER (PARTITION BY {', '.join(slot)} {backwards})"
     timeline = materialize(timeline.withColumn("later_in_hour", F.expr(in_hour)))
     after_hour = "sum(views) OVER (PARTITION BY user_id, product_id ORDER BY hour DESC) - views"
     hours = timeline.groupBy(slot).agg(*named(views="sum(views)")).select(*slot, *named(after_hour=after_hour))

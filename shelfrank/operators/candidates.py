@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +17,20 @@ from pyspark.sql import functions as F
 from shelfrank.functions.columns import double, named
 from shelfrank.functions.vectors import length
 from shelfrank.kernels.arrays import in_pieces, to_lists
-from shelfrank.kernels.scans import TIE_MARGIN, Block, scan_longest_first
+from shelfrank.kernels.scans import NEGLIGIBLE, TIE_MARGIN, Block, Head
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.ranking import exclude_seen
 from shelfrank.operators.tiles import MATCH_ROWS, PACKED_LISTS, merged, scan_tiles, unpacked
+from shelfrank.operators.vectors import SAME_VECTOR, with_fingerprint
 from shelfrank.settings import Ranking, SearchLimits
-from shelfrank.workspace import concurrently, materialize, task_slots
+from shelfrank.workspace import materialize, task_slots
 
 _BANDS_PER_HALVING = 8
 _LAST_BAND = 127
+_LATE_COPIES = -1
+
+# Up to this length Spark cuts a group before the shuffle. Longer lists are exact too, only slower.
+_USUAL_LENGTH = 1000
 
 
 def user_candidates(
@@ -61,46 +65,55 @@ def unseen_candidates(
 
 def _search(users: DataFrame, product_factors: DataFrame, limits: SearchLimits) -> DataFrame:
     """The ranked list of the ``wanted`` length for each row of (id, vector, wanted)."""
-    products = product_factors.selectExpr("product_id AS id", "features AS vector", f"{length('features')} AS length")
-    head = products.orderBy(F.desc("length"), "id").limit(limits.broadcast_rows + 1).toArrow()
-    if head.num_rows <= limits.broadcast_rows:
-        found = _scan_head(users, head, np.sort(head["id"].to_numpy()), packed=False)
+    products = product_factors.selectExpr("product_id AS id", "features AS vector")
+    if products.count() <= limits.broadcast_rows:
+        everything = products.toArrow()
+        found = _scan_head(users, everything, everything, packed=False)
     else:
-        found = _scan_head_and_tail(users, products, head, limits)
+        found = _scan_head_and_tail(users, products, limits)
     return found.toDF("user_id", "product_id", "rating", "rank")
 
 
-def _scan_head_and_tail(users: DataFrame, products: DataFrame, head: pa.Table, limits: SearchLimits) -> DataFrame:
-    """Search a catalogue whose tail begins with the last row of ``head``."""
-    head, (first_of_tail,) = head[:-1], head[-1:].to_pylist()
-    longest = double(first_of_tail["length"])
-    tail = products.where(f"length < {longest} OR (length = {longest} AND id >= {first_of_tail['id']})")
-    lowest_ids = products.select("id").orderBy("id").limit(limits.broadcast_rows).toArrow()["id"].to_numpy()
-    in_head, tail = concurrently(
-        users.sparkSession,
-        lambda: materialize(_scan_head(users, head, lowest_ids, packed=True)),
-        lambda: materialize(tail.selectExpr("id", "vector", f"{_band('length', longest)} AS cell")),
-    )
+def _scan_head_and_tail(users: DataFrame, products: DataFrame, limits: SearchLimits) -> DataFrame:
+    # Later copies of a vector matter only to lists of unusual length, and must not crowd the head.
+    usual = min(_USUAL_LENGTH, limits.broadcast_rows)
+    early = top_per_group(with_fingerprint(products), SAME_VECTOR, "id", usual)
+    early = materialize(early.selectExpr("id", "vector", f"{length('vector')} AS length"))
+    head = _longest(early, limits.broadcast_rows)
+    in_head = materialize(_scan_head(users, head, products.orderBy("id").limit(usual).toArrow(), packed=True))
+
+    longest, edge, last_id = double(head["length"][0].as_py()), double(head["length"][-1].as_py()), head["id"][-1]
+    shorter = early.where(f"length < {edge} OR (length = {edge} AND id > {last_id})")
+    late_copies = products.join(early.select("id"), "id", "left_anti").withColumn("cell", F.lit(_LATE_COPIES))
+    tail = materialize(shorter.selectExpr("id", "vector", f"{_band('length', edge)} AS cell").union(late_copies))
 
-    needed_length = f"try_divide(floor - {double(TIE_MARGIN)}, {length('vector')})"
+    unusual, needed_length = f"wanted > {usual}", f"try_divide(floor - {double(TIE_MARGIN)}, length)"
+    bands = f"sequence(if({unusual}, {_LATE_COPIES}, 0), {_band(needed_length, edge)})"
     unsettled = (
-        in_head.withColumn("needed_length", F.expr(needed_length))
-        .where(f"floor = double('-inf') OR needed_length <= {longest}")
-        .selectExpr("id", "vector", "wanted", "floor", f"sequence(0, {_band('needed_length', longest)}) AS cells")
+        in_head.withColumn("length", F.expr(length("vector")))
+        .where(f"{unusual} OR (length * {longest} >= {double(NEGLIGIBLE)} AND {needed_length} <= {edge})")
+        .selectExpr("id", "vector", "wanted", "floor", f"{bands} AS cells")
     )
     in_tail = scan_tiles(materialize(unsettled), tail, limits, by_distance=False)
     return unpacked(merged(in_head.drop("vector").union(in_tail)))
 
 
-def _scan_head(users: DataFrame, head: pa.Table, lowest_ids: np.ndarray, packed: bool) -> DataFrame:
+def _longest(products: DataFrame, count: int) -> pa.Table:
+    """The ``count`` longest products. A sketch first narrows them to a few times that, so the cut merges few rows."""
+    share = count / products.count()
+    (short,) = products.approxQuantile("length", [max(1 - 3 * share, 0.0)], min(share, 0.01))
+    return products.where(f"length >= {double(short)}").orderBy(F.desc("length"), "id").limit(count).toArrow()
+
+
+def _scan_head(users: DataFrame, longest: pa.Table, lowest_ids: pa.Table, packed: bool) -> DataFrame:
     """Rank the head for every user: as finished rows, or as ``packed`` lists beside the user's vector."""
-    shared = users.sparkSession.sparkContext.broadcast((head, lowest_ids))
+    shared = users.sparkSession.sparkContext.broadcast((longest, lowest_ids))
 
     def rank_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, tie_winners = Block.of(shared.value[0]), shared.value[1]
+        head = Head.of(*map(Block.of, shared.value))
         for batch in in_pieces(batches):
             block, wanted = Block.of(batch), batch["wanted"].to_numpy()
-            found = scan_longest_first(block, products, wanted, tie_winners)
+            found = head.best_for(block, wanted)
             if packed:
                 yield found.pack(block.ids, wanted).append_column("vector", to_lists(block.vectors))
             else:

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from shelfrank.kernels.arrays import to_matrix
-from shelfrank.kernels.geometry import cells_in_reach, fit_centres, home_cells
+from shelfrank.kernels.arrays import to_lists, to_matrix
+from shelfrank.kernels.geometry import cells_in_reach, fit_centres, home_cells, pick_leaders
+from shelfrank.kernels.scans import Block
 from shelfrank.settings import SearchLimits
 from shelfrank.workspace import task_slots
 
@@ -29,13 +29,16 @@ class Cells:
     @classmethod
     def fit(cls, points: DataFrame, limits: SearchLimits) -> Cells:
         """Place centres on a bounded sample of (id, vector) rows. The sample affects speed only."""
-        total = points.count()
-        count = min(math.ceil(total / limits.cell_rows), limits.max_cells)
-        share = count * _SAMPLE_PER_CELL / max(total, 1)
-        lottery = F.pmod(F.xxhash64("id", F.lit("centres")), F.lit(1 << 40)) / (1 << 40)
-        drawn = points.select("vector", lottery.alias("lot")).where(F.col("lot") < 2 * share)
-        sample = drawn.orderBy("lot").limit(count * _SAMPLE_PER_CELL).toArrow()
-        return cls(fit_centres(to_matrix(sample["vector"]), count))
+        return cls(_sample_and_centres(points, limits)[1])
+
+    @classmethod
+    def around_leaders(cls, points: DataFrame, spacing: float, limits: SearchLimits) -> tuple[Cells, DataFrame]:
+        """Cells whose centres are points themselves, ``spacing`` apart, and those as (cell, leader, centre)."""
+        sample, centres = _sample_and_centres(points, limits)
+        leaders = sample.take(pick_leaders(sample.vectors, centres, spacing))
+        columns = [np.arange(len(leaders.ids), dtype=np.int32), leaders.ids, to_lists(leaders.vectors)]
+        table = points.sparkSession.createDataFrame(pa.table(columns, ["cell", "leader", "centre"]))
+        return cls(leaders.vectors), table
 
     def place(self, points: DataFrame) -> DataFrame:
         """Add the ``cell`` of each ``vector``."""
@@ -60,5 +63,14 @@ class Cells:
         return _spread(placed).mapInArrow(add_cells, schema)
 
 
+def _sample_and_centres(points: DataFrame, limits: SearchLimits) -> tuple[Block, np.ndarray]:
+    total = points.count()
+    count = min(math.ceil(total / limits.cell_rows), limits.max_cells)
+    size = count * _SAMPLE_PER_CELL
+    drawn = points.selectExpr("id", "vector", f"pmod(xxhash64(id, 'centres'), {max(total, 1)}) AS lot")
+    sample = Block.of(drawn.where(f"lot < {2 * size}").orderBy("lot", "id").limit(size).toArrow())
+    return sample, fit_centres(sample.vectors, count)
+
+
 def _spread(points: DataFrame) -> DataFrame:
     return points.repartition(task_slots(points.sparkSession), "id")

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.columns import assigned, first_by, named
 from shelfrank.functions.parsing import FIELD_READERS
+from shelfrank.workspace import materialize
 
 CART_KEY = ("product_id", "user_id", "user_session")
 
-# Which of a session's repeated carts is kept: the first in this order.
+# Which of a session's repeated carts is kept: the first in this order. Callers may drop
+# columns from its end, since those only break ties between rows that are otherwise equal.
 CART_PRECEDENCE = ("event_time", "price", "category_id", "category_code", "brand")
 
 
@@ -26,7 +26,9 @@ def judge_events(text: DataFrame) -> DataFrame:
     The reason is ``field_count`` or the first field that has text but no readable value. Empty
     fields and unknown event types are no fault.
     """
-    typed = text.withColumns(assigned(**{f"typed_{field}": read(field) for field, read in FIELD_READERS.items()}))
+    values = ", ".join(f"{read(field)} AS typed_{field}" for field, read in FIELD_READERS.items())
+    # The generator keeps a filter on the reason from reading every field a second time.
+    typed = text.selectExpr("*", f"inline(array(struct({values})))")
     faults = " ".join(f"WHEN {field} IS NOT NULL AND typed_{field} IS NULL THEN '{field}'" for field in FIELD_READERS)
     columns = [f"typed_{name} AS {name}" if name in FIELD_READERS else name for name in text.columns]
     reason = f"CASE WHEN wrong_field_count THEN 'field_count' {faults} END AS reason"
@@ -44,18 +46,16 @@ def dedup_carts(events: DataFrame) -> DataFrame:
     return kept.selectExpr(*(f"kept.{name}" if name in order else name for name in events.columns), "copies")
 
 
-def clean_events(events: DataFrame, needed: Collection[str] = CART_PRECEDENCE) -> DataFrame:
-    """Drop the events without a type and collapse repeated carts; all other repeats stay.
+def clean_events(events: DataFrame) -> DataFrame:
+    """Drop the events without a type and collapse repeated carts; all other repeats stay."""
+    return events.where("event_type != 'cart'").union(dedup_carts(events).drop("copies"))
 
-    The result has the type, the product, the user, the session and at least the ``needed`` columns.
-    Naming fewer lets the scan skip columns that could only break ties between equal outputs.
-    """
-    return DataFrame.union(*cleaned_parts(events, needed))
 
+def clean_for_features(events: DataFrame) -> DataFrame:
+    """``clean_events`` for work that reads the result several times, without the brand.
 
-def cleaned_parts(events: DataFrame, needed: Collection[str] = CART_PRECEDENCE) -> tuple[DataFrame, DataFrame]:
-    """The two halves of ``clean_events``: the events that pass as they are, and the kept carts."""
-    last_needed = max(CART_PRECEDENCE.index(column) for column in ("event_time", *needed))
-    wanted = {"event_type", *CART_KEY, *CART_PRECEDENCE[: last_needed + 1]}
-    events = events.selectExpr(*(column for column in events.columns if column in wanted))
-    return events.where("event_type != 'cart'"), dedup_carts(events).drop("copies")
+    Only the kept carts, a small share of the log, are stored. All other events are read from the
+    log itself, each time with just the columns and filters that are needed.
+    """
+    events = events.drop("brand")
+    return events.where("event_type != 'cart'").union(materialize(dedup_carts(events).drop("copies")))

@@ -37,10 +37,18 @@ class FactorModel:
     users: DataFrame
     products: DataFrame
 
+    @classmethod
+    def from_solved(cls, users: DataFrame, products: DataFrame, *kept: str) -> FactorModel:
+        """A model from two results of ``BlockedMatrix.finish``, with any ``kept`` expressions as further columns."""
+        return cls(
+            users.selectExpr(f"id AS {USER}", "features", *kept),
+            products.selectExpr(f"id AS {PRODUCT}", "features", *kept),
+        )
+
     @cached_property
     def rank(self) -> int:
-        """The number of factors per id; 0 for a model without products."""
-        return vector_size(self.products, "features")
+        """The number of factors per id; 0 for an empty model."""
+        return vector_size(self.products, "features") or vector_size(self.users, "features")
 
     def factors(self, side: str) -> DataFrame:
         """The table whose id column is ``side``."""
@@ -71,7 +79,9 @@ def pair_lottery(seed: int) -> str:
     return f"(shiftrightunsigned(xxhash64({seed}L, user_id, product_id), 11) / {double(2**53)})"
 
 
-def holdout_split(matrix: DataFrame, test_share: float = Training.test_share, seed: int = Factorization.seed) -> DataFrame:
+def holdout_split(
+    matrix: DataFrame, test_share: float = Training.test_share, seed: int = Factorization.seed
+) -> DataFrame:
     """Add ``split``, which is 'test' for a random ``test_share`` of the pairs and 'train' for the rest."""
     return matrix.withColumn("split", F.expr(f"if({pair_lottery(seed)} < {double(test_share)}, 'test', 'train')"))
 
@@ -86,7 +96,9 @@ def single_variant(matrix: DataFrame) -> DataFrame:
     return matrix.selectExpr(USER, PRODUCT, "array(interaction) AS strengths")
 
 
-def fit(matrix: DataFrame, settings: Factorization = Factorization(), limits: BlockLimits = BlockLimits()) -> FactorModel:
+def fit(
+    matrix: DataFrame, settings: Factorization = Factorization(), limits: BlockLimits = BlockLimits()
+) -> FactorModel:
     """Fit factors for every user and product of a stored interaction matrix, from a random start."""
     (model,) = fit_trials(single_variant(matrix), [as_trial(settings)], settings.iterations, limits)
     return FactorModel(model.users.drop("trial"), model.products.drop("trial"))
@@ -110,10 +122,7 @@ def fit_trials(
                 mail = materialize(mail)
         users = materialize(blocked.finish(USER, mail).drop("loss"))
         products = materialize(blocked.finish(PRODUCT, blocked.start(USER, users)).drop("loss"))
-        trial = f"trial + {first} AS trial"
-        yield FactorModel(
-            users.selectExpr(trial, f"id AS {USER}", "features"), products.selectExpr(trial, f"id AS {PRODUCT}", "features")
-        )
+        yield FactorModel.from_solved(users, products, f"trial + {first} AS trial")
 
 
 def holdout_predictions(matrix: DataFrame, settings: Factorization = Factorization()) -> DataFrame:
@@ -141,7 +150,7 @@ def fold_in(
     positive = matrix.select(USER, PRODUCT, "interaction").where("interaction > 0")
     of_newcomers = join_skewed(positive, model.factors(side).select(side), side, "left_anti")
     usable = materialize(join_skewed(of_newcomers, fixed.select(other), other, "left_semi"))
-    pairs, known, rank = concurrently(matrix.sparkSession, usable.count, fixed.count, lambda: vector_size(fixed, "features"))
+    pairs, known, rank = concurrently(matrix.sparkSession, usable.count, fixed.count, lambda: model.rank)
     trial = as_trial(settings)._replace(rank=rank or settings.rank)
     blocked = BlockedMatrix(single_variant(usable), max(pairs, known), [trial], limits, np.float64)
     solved = blocked.finish(side, blocked.start(other, fixed.selectExpr("0 AS trial", f"{other} AS id", "features")))

@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, first_by, named
-from shelfrank.operators.cleaning import clean_events, cleaned_parts
 from shelfrank.operators.joins import join_skewed
 from shelfrank.sources import schemas
 from shelfrank.workspace import materialize
 
 TALLY_KEY = ("product_id", "category_id", "category_code")
-TALLIED_COLUMNS = ("price", "category_id", "category_code")
 
 
 def tally(cleaned: DataFrame, *finer: str) -> DataFrame:
@@ -26,12 +24,6 @@ def tally(cleaned: DataFrame, *finer: str) -> DataFrame:
     return cleaned.groupBy(*TALLY_KEY, *finer).agg(*sums)
 
 
-def tally_log(events: DataFrame, *finer: str) -> DataFrame:
-    """Clean a raw event log and tally it. Carts get tallies of their own, so that nothing waits for them."""
-    others, carts = cleaned_parts(events, TALLIED_COLUMNS)
-    return tally(others, *finer).union(tally(carts, *finer))
-
-
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """Add up tallies that were taken from different events."""
     sums = {**funnel.SUMMED_COUNTS, "price_sum": "sum(price_sum)", "priced_events": "sum(priced_events)"}
@@ -52,9 +44,9 @@ def product_features(tallies: DataFrame) -> DataFrame:
     return described.selectExpr(*schemas.PRODUCT_FEATURES.names)
 
 
-def catalogue(events: DataFrame) -> DataFrame:
+def catalogue(cleaned: DataFrame) -> DataFrame:
     """The stored features of the products that have a category. Only their events feed later stages."""
-    return materialize(product_features(tally_log(events)).where("category_id IS NOT NULL"))
+    return materialize(product_features(tally(cleaned)).where("category_id IS NOT NULL"))
 
 
 def category_funnel(tallies: DataFrame) -> DataFrame:
@@ -79,13 +71,13 @@ def category_average_price(tallies_by_price: DataFrame) -> DataFrame:
     return debuts.where("category_id IS NOT NULL").groupBy("category_id").agg(*named(average_price="avg(price)"))
 
 
-def category_features(events: DataFrame) -> DataFrame:
+def category_features(cleaned: DataFrame) -> DataFrame:
     """Funnel and average price of every category in which some product first appeared."""
-    tallies = materialize(tally_log(events, "price"))
+    tallies = materialize(tally(cleaned, "price"))
     return category_funnel(tallies).join(category_average_price(tallies), "category_id")
 
 
-def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
+def user_features(cleaned: DataFrame, prices: DataFrame) -> DataFrame:
     """Per user: counts, breadth, price habits, time span and rates, over the products in ``prices``.
 
     Events are first summed per user and product. Distinct products then need no second pass, a
@@ -110,8 +102,7 @@ def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
         avg_relative_price_purchased=_mean_relative_price("purchases"),
         **funnel.MERGED_TIME_SPAN,
     )
-    cleaned = clean_events(events.where("user_id IS NOT NULL"), ["price"])
-    pairs = cleaned.groupBy("user_id", "product_id").agg(*pair_sums)
+    pairs = cleaned.where("user_id IS NOT NULL").groupBy("user_id", "product_id").agg(*pair_sums)
     priced = join_skewed(pairs, prices.select("product_id", "relative_price"), "product_id")
     return priced.groupBy("user_id").agg(*totals).withColumns(assigned(**funnel.USER_RATES))
 

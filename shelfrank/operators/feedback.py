@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, double, named
 from shelfrank.functions.times import days_between, decay, utc_day, utc_midnight
-from shelfrank.operators.cleaning import clean_events
 from shelfrank.operators.joins import join_skewed
 from shelfrank.settings import Feedback
 
@@ -38,9 +37,9 @@ def with_recency(events: DataFrame, now: Column, feedback: Feedback = Feedback()
     return events.withColumn("now", now).withColumns(aged).drop("now")
 
 
-def decayed_interactions(events: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:
-    """From a raw log to the decayed views, carts and purchases of every user and catalogued product."""
-    weighted = with_recency(_user_events(events), latest_time(catalogue), feedback)
+def decayed_interactions(cleaned: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:
+    """The decayed views, carts and purchases of every user and catalogued product."""
+    weighted = with_recency(cleaned.where("user_id IS NOT NULL"), latest_time(catalogue), feedback)
     return catalogued(weighted.groupBy(*PAIR).agg(*named(**_sums_by_step("recency_coef"))), catalogue)
 
 
@@ -49,15 +48,15 @@ def with_strength(pairs: DataFrame, feedback: Feedback = Feedback()) -> DataFram
     return pairs.withColumn("interaction", F.expr(_strength(feedback, *funnel.STEPS)))
 
 
-def interaction_matrix(events: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:
+def interaction_matrix(cleaned: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:
     """The input of the model. A pair with only uncounted event types stays, with strength 0."""
-    return with_strength(decayed_interactions(events, catalogue, feedback), feedback)
+    return with_strength(decayed_interactions(cleaned, catalogue, feedback), feedback)
 
 
-def strength_variants(events: DataFrame, catalogue: DataFrame, variants: Sequence[Feedback]) -> DataFrame:
+def strength_variants(cleaned: DataFrame, catalogue: DataFrame, variants: Sequence[Feedback]) -> DataFrame:
     """The pairs of ``interaction_matrix`` with an array of ``strengths``, one per variant, from a single pass."""
     strengths = (_strength(variant, **_sums_by_step(decay("recency", variant.half_life_days))) for variant in variants)
-    aged = with_recency(_user_events(events), latest_time(catalogue))
+    aged = with_recency(cleaned.where("user_id IS NOT NULL"), latest_time(catalogue))
     return catalogued(aged.groupBy(*PAIR).agg(*named(strengths=f"array({', '.join(strengths)})")), catalogue)
 
 
@@ -87,10 +86,6 @@ def matrix_at(sums: DataFrame, now: Column, feedback: Feedback = Feedback()) ->
     return with_strength(_aged(sums, now, feedback).drop("aged_to"), feedback)
 
 
-def _user_events(events: DataFrame) -> DataFrame:
-    return clean_events(events.where("user_id IS NOT NULL"), [])
-
-
 def _strength(feedback: Feedback, views: str, carts: str, purchases: str) -> str:
     total = (
         f"{double(feedback.view_weight)} * {views} + {double(feedback.cart_weight)} * {carts}"

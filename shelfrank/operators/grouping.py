@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import named
+from shelfrank.functions.columns import double, named
 from shelfrank.functions.vectors import distance, is_zero
 from shelfrank.kernels.geometry import smallest_connected, spanning_links
 from shelfrank.kernels.scans import Block
@@ -25,23 +25,15 @@ _LINKS = "node bigint, parent bigint"
 def substitute_groups(vectors: DataFrame, radius: float = 0.1, limits: SearchLimits = SearchLimits()) -> DataFrame:
     """Group products that chains of distances up to ``radius`` connect: (product_id, group_id, group_size).
 
-    Equal vectors are collapsed first. Each remaining vector is compared only with the cells within
-    ``radius`` of it, and a tile reports at most one link per product, however dense it is. All-zero
-    vectors have no direction and link to nothing.
+    Equal vectors are collapsed first. All-zero vectors have no direction and link to nothing.
     """
-    directed = vectors.where(f"NOT {is_zero('features')}").selectExpr("product_id", "norm_vector AS vector")
-    cells = Cells.fit(directed.toDF("id", "vector"), limits)
-    distinct = directed.groupBy("vector").agg(*named(id="min(product_id)")).withColumn("radius", F.lit(float(radius)))
-    points = materialize(cells.around(cells.place(distinct)))
-
-    # Two linked vectors are each within reach of the other's cell, so one direction is enough.
-    visitors = points.selectExpr("id", "vector", "array_append(filter(cells, other -> other > cell), cell) AS cells")
-    residents = points.select("id", "vector", "cell")
-
-    def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.table(spanning_links(Block.of(left), Block.of(right), radius), ["node", "parent"])
-
-    roots = connected_components(apply_to_tiles(visitors, residents, link_tile, _LINKS, limits), limits.task_links)
+    directed = vectors.where(f"NOT {is_zero('features')}").selectExpr("product_id AS id", "norm_vector AS vector")
+    cells, leaders = Cells.around_leaders(directed, radius / 2, limits)
+    distinct = directed.groupBy("vector").agg(*named(id="min(id)", radius=double(radius)))
+    in_core = f"{distance('vector', 'centre', cells.centres.shape[1])} <= radius AS in_core"
+    placed = cells.around(cells.place(distinct)).join(F.broadcast(leaders), "cell")
+    points = materialize(placed.selectExpr("id", "vector", "cell", "cells", "leader", in_core))
+    roots = connected_components(_links(points, radius, limits), limits.task_links)
 
     labels = points.join(roots.toDF("id", "root"), "id", "left").selectExpr("vector", "coalesce(root, id) AS root")
     products = with_fingerprint(vectors.selectExpr("product_id", "norm_vector AS vector"))
@@ -93,7 +85,27 @@ def product_clusters(vectors: DataFrame, clusters: int = 20, seed: int = 42) ->
     return members.join(F.broadcast(centres), "cluster_no").selectExpr("product_id", "cluster_no", gap)
 
 
+def _links(points: DataFrame, radius: float, limits: SearchLimits) -> DataFrame:
+    """Few links that connect the same points as all pairs within ``radius`` would.
+
+    The *core* of a cell is within ``radius`` of its leader and so connected through it. Its points
+    are never compared with each other, however many near copies it holds. Otherwise a point meets
+    the core and the rim of the cells in its reach, and a tile reports at most one link per point.
+    """
+    to_leaders = points.where("in_core AND id != leader").selectExpr("greatest(id, leader)", "least(id, leader)")
+    residents = points.selectExpr("id", "vector", "2 * cell + int(in_core) AS cell")
+    # Two linked points are each within reach of the other's cell, so one direction is enough.
+    abroad = "flatten(transform(filter(cells, other -> other > cell), other -> array(2 * other, 2 * other + 1)))"
+    visitors = points.selectExpr("id", "vector", f"array_append({abroad}, 2 * cell) AS cells")
+
+    def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.table(spanning_links(Block.of(left), Block.of(right), radius), ["node", "parent"])
+
+    return apply_to_tiles(visitors, residents, link_tile, _LINKS, limits).union(to_leaders)
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has one parent and no parent has one of its own."""
     ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
-    return ends.groupBy("id").agg(*named(parents="sum(is_child)", n="count(*)")).where("parents > 0 AND n > 1").isEmpty()
+    degrees = ends.groupBy("id").agg(*named(parents="sum(is_child)", links="count(*)"))
+    return degrees.where("parents > 0 AND links > 1").isEmpty()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import at_nine_decimals, named
 from shelfrank.functions.vectors import distance
-from shelfrank.operators.cleaning import clean_events
 from shelfrank.operators.feedback import catalogued, decayed_interactions
 from shelfrank.operators.joins import join_skewed, only_listed
 from shelfrank.operators.ordering import rank_large_groups
@@ -16,28 +15,27 @@ from shelfrank.settings import Feedback
 
 
 def interaction_history(
-    users: DataFrame, events: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()
+    users: DataFrame, cleaned: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()
 ) -> DataFrame:
     """The decayed sums of each listed user per product, ranked by purchases."""
-    pairs = decayed_interactions(only_listed(events, users, "user_id"), catalogue, feedback)
+    pairs = decayed_interactions(only_listed(cleaned, users, "user_id"), catalogue, feedback)
     return rank_large_groups(pairs, "user_id", [F.expr(at_nine_decimals("purchases")).desc(), "product_id"])
 
 
-def session_products(users: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def session_products(users: DataFrame, cleaned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Product, session and category code of every cleaned event that a listed user had in a session."""
-    own = only_listed(events.where("user_session IS NOT NULL"), users, "user_id")
-    cleaned = catalogued(clean_events(own, ["category_code"]), catalogue)
-    return cleaned.select("user_id", "product_id", "user_session", "category_code")
+    own = only_listed(cleaned.where("user_session IS NOT NULL"), users, "user_id")
+    return catalogued(own, catalogue).select("user_id", "product_id", "user_session", "category_code")
 
 
-def category_counts(users: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_counts(users: DataFrame, cleaned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The rows of ``session_products`` counted per user and category code."""
-    return session_products(users, events, catalogue).groupBy("user_id", "category_code").agg(*named(events="count(*)"))
+    touched = session_products(users, cleaned, catalogue)
+    return touched.groupBy("user_id", "category_code").agg(*named(events="count(*)"))
 
 
-def category_codes(products: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_codes(products: DataFrame, cleaned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The category code on every cleaned event of each listed product."""
-    cleaned = clean_events(events, ["category_code"])
     return catalogued(cleaned, only_listed(catalogue, products, "product_id")).select("product_id", "category_code")
 
 

@@ -107,7 +107,8 @@ def _bucket_mates(anchors: DataFrame, products: DataFrame, tables: int) -> DataF
 
     key = ["subset", "agreed"]
     sizes = by_subset(products.groupBy("buckets").count(), "buckets").groupBy(key).agg(*named(products="sum(count)"))
-    terms = join_skewed(by_subset(anchors.select("anchor_buckets").distinct(), "anchor_buckets"), sizes.hint("merge"), key)
+    wanted = by_subset(anchors.select("anchor_buckets").distinct(), "anchor_buckets")
+    terms = join_skewed(wanted, sizes.hint("merge"), key)
     return terms.groupBy("anchor_buckets").agg(*named(mates="sum(if(bit_count(subset) % 2 = 1, products, -products))"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import at_nine_decimals, named
 from shelfrank.functions.sketches import distinct_sketch
-from shelfrank.operators.cleaning import clean_events
 from shelfrank.operators.feedback import catalogued
 from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.ordering import rank_lists, top_overall
@@ -27,35 +26,34 @@ def top_interactions(matrix: DataFrame, k: int = 20) -> DataFrame:
     return top_overall(matrix, [F.expr(at_nine_decimals("interaction")).desc(), "user_id", "product_id"], k)
 
 
-def popular_products(events: DataFrame, catalogue: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` catalogued products with the most visits in a raw log."""
-    return _most_visited(events, catalogue, "unique_combinations", _VISITS, k)
+def popular_products(cleaned: DataFrame, catalogue: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` catalogued products with the most visits."""
+    return _most_visited(cleaned, catalogue, "unique_combinations", _VISITS, k)
 
 
-def approx_popular_products(events: DataFrame, catalogue: DataFrame, k: int = 50) -> DataFrame:
+def approx_popular_products(cleaned: DataFrame, catalogue: DataFrame, k: int = 50) -> DataFrame:
     """As ``popular_products``, but tasks exchange one sketch per product instead of every visit."""
     estimate = f"hll_sketch_estimate({distinct_sketch('user_id', 'user_session')})"
-    return _most_visited(events, catalogue, "estimate", estimate, k)
+    return _most_visited(cleaned, catalogue, "estimate", estimate, k)
 
 
-def popular_by_category(events: DataFrame, catalogue: DataFrame, k: int = 5) -> DataFrame:
+def popular_by_category(cleaned: DataFrame, catalogue: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most visited products under each category that events name. Ties share a rank and all stay."""
-    cleaned = clean_events(events, ["category_id"])
     visits = cleaned.groupBy("category_id", "product_id").agg(*named(unique_combinations=_VISITS))
     rank = "rank() OVER (PARTITION BY category_id ORDER BY unique_combinations DESC) AS rank"
     return catalogued(visits, catalogue).selectExpr(*visits.columns, rank).where(f"rank <= {k}")
 
 
-def cold_start(requests: DataFrame, known_users: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def cold_start(requests: DataFrame, known_users: DataFrame, cleaned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Answer the requests of guests and of users outside ``known_users`` with popular products.
 
     A request gets the list of its anchor's category if that offers anything but the anchor itself,
     and the shop-wide list otherwise.
     """
     by_category, overall = concurrently(
-        events.sparkSession,
-        lambda: materialize(popular_by_category(events, catalogue).where("category_id IS NOT NULL").drop("rank")),
-        lambda: materialize(popular_products(events, catalogue).drop("rank")),
+        cleaned.sparkSession,
+        lambda: materialize(popular_by_category(cleaned, catalogue).where("category_id IS NOT NULL").drop("rank")),
+        lambda: materialize(popular_products(cleaned, catalogue).drop("rank")),
     )
     offers = by_category.groupBy("category_id").agg(*named(lowest="min(product_id)", highest="max(product_id)"))
     anchors_with_list = (
@@ -75,7 +73,6 @@ def cold_start(requests: DataFrame, known_users: DataFrame, events: DataFrame, c
     return rank_lists(listed, ["request_id"], "unique_combinations DESC, product_id")
 
 
-def _most_visited(events: DataFrame, catalogue: DataFrame, name: str, measure: str, k: int) -> DataFrame:
-    # Repeated carts share their visit, so they need not be collapsed first.
-    visits = events.where("event_type IS NOT NULL").groupBy("product_id").agg(*named(**{name: measure}))
+def _most_visited(cleaned: DataFrame, catalogue: DataFrame, name: str, measure: str, k: int) -> DataFrame:
+    visits = cleaned.groupBy("product_id").agg(*named(**{name: measure}))
     return top_overall(catalogued(visits, catalogue), [F.desc(name), "product_id"], k)

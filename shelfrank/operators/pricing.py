@@ -35,27 +35,17 @@ def exact_quartiles(products: DataFrame, accuracy: int = SKETCH_ACCURACY) -> Dat
 
     No category is ever sorted whole. A sketch gives a narrow bracket that surely holds each
     quartile. Moving all prices outside the bracket onto its edges changes no position inside it,
-    and leaves only a sliver of distinct prices to be counted in order.
+    and leaves only a sliver of distinct prices for the exact aggregate to count.
     """
     prices = products.where("category_id IS NOT NULL AND price IS NOT NULL").select("category_id", "price")
     margin = 2 / accuracy
-    edges = [min(max(share + side, 0), 1) for share in QUARTILES.values() for side in (-margin, margin)]
-    brackets = prices.groupBy("category_id").agg(*named(n="count(*)", edges=_sketch(edges, accuracy)))
-
-    clamped = ", ".join(
-        f"'{name}', ceil(n * {double(share)}), least(greatest(price, edges[{2 * i}]), edges[{2 * i + 1}])"
+    edges = [min(max(share + side, 0), 1) for side in (-margin, margin) for share in QUARTILES.values()]
+    brackets = prices.groupBy("category_id").agg(*named(edges=_sketch(edges, accuracy)))
+    picks = {
+        name: f"percentile_disc({share}) WITHIN GROUP (ORDER BY least(greatest(price, edges[{i}]), edges[{i + 3}]))"
         for i, (name, share) in enumerate(QUARTILES.items())
-    )
-    counted = (
-        join_skewed(prices, brackets, "category_id")
-        .selectExpr("category_id", f"stack({len(QUARTILES)}, {clamped}) AS (quartile, position, price)")
-        .groupBy("category_id", "quartile", "position", "price")
-        .count()
-        .repartition("category_id")
-        .withColumn("reached", F.expr("sum(count) OVER (PARTITION BY category_id, quartile ORDER BY price)"))
-    )
-    picks = {name: f"min(price) FILTER (WHERE quartile = '{name}' AND reached >= position)" for name in QUARTILES}
-    return counted.groupBy("category_id").agg(*named(**picks))
+    }
+    return join_skewed(prices, brackets, "category_id").groupBy("category_id").agg(*named(**picks))
 
 
 def with_relative_price(products: DataFrame) -> DataFrame:

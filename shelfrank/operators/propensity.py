@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.columns import named
 from shelfrank.functions.times import SECONDS_PER_DAY, days_between
 from shelfrank.operators import features, pricing
+from shelfrank.operators.cleaning import clean_for_features
 from shelfrank.operators.feedback import catalogued, latest_time
 from shelfrank.workspace import concurrently, materialize
 
@@ -45,9 +46,10 @@ def purchase_propensity(events: DataFrame, horizon_days: int = 7, folds: int = 3
 
 def labelled_users(events: DataFrame, horizon_days: int) -> DataFrame:
     """The users seen up to ``horizon_days`` before the log ends: (user_id, inputs, purchased)."""
-    catalogue = features.catalogue(events)
+    cleaned = clean_for_features(events)
+    catalogue = features.catalogue(cleaned)
     cutoff = F.timestamp_micros(F.unix_micros(latest_time(catalogue)) - horizon_days * SECONDS_PER_DAY * 10**6)
-    before = events.where(F.col("event_time") <= cutoff)
+    before = cleaned.where(F.col("event_time") <= cutoff)
     prices = materialize(pricing.with_relative_price(features.catalogue(before)).select("product_id", "relative_price"))
     users = features.user_features(before, prices).withColumn("cutoff", cutoff)
 

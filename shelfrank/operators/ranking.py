@@ -82,7 +82,9 @@ def blend(
     return scored.withColumn("paired_score", F.expr(paired))
 
 
-def deal_lists(requests: DataFrame, user_lists: DataFrame, similar_lists: DataFrame, context_lists: DataFrame) -> DataFrame:
+def deal_lists(
+    requests: DataFrame, user_lists: DataFrame, similar_lists: DataFrame, context_lists: DataFrame
+) -> DataFrame:
     """Give each distinct request the ranked list that fits the ids it has."""
     calls = requests.select("request_id", "user_id", "anchor_id").distinct()
     kinds = [

@@ -31,12 +31,12 @@ def smooth_products(products: DataFrame, categories: DataFrame, smoothing: Smoot
     return _shrink(with_prior, {"views": smoothing.product_views, "carts": smoothing.product_carts}, smoothing)
 
 
-def product_table(events: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
-    """From a raw event log to the table that ranking reads: features, smoothed rates, relative price.
+def product_table(events: DataFrame, cleaned: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
+    """The table that ranking reads: features, smoothed rates, relative price.
 
-    The shop-wide prior is taken from the raw events, so it counts repeated carts.
+    The shop-wide prior is taken from the raw ``events``, so it counts repeated carts.
     """
-    tallies = materialize(features.tally_log(events))
+    tallies = materialize(features.tally(cleaned))
     categories = smooth_categories(features.category_funnel(tallies), global_rates(events), smoothing)
     return smooth_products(pricing.with_relative_price(features.product_features(tallies)), categories, smoothing)
 

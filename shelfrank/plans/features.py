@@ -14,17 +14,17 @@ from shelfrank.workspace import materialize
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category, funnel counts, mean price, time span and conversion rates."""
-    return features.product_features(features.tally_log(Shop(spark, data_dir).events))
+    return features.product_features(features.tally(_cleaned(spark, data_dir)))
 
 
 def category_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's mean over the prices at which its products first appeared."""
-    return features.category_average_price(features.tally_log(Shop(spark, data_dir).events, "price"))
+    return features.category_average_price(features.tally(_cleaned(spark, data_dir), "price"))
 
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's code, size, funnel counts, conversion rates and average product price."""
-    return features.category_features(Shop(spark, data_dir).events)
+    return features.category_features(_cleaned(spark, data_dir))
 
 
 def category_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned events of all categorised products, each with its product's relative price."""
-    prices = materialize(relative_price(spark, data_dir).select("product_id", "relative_price"))
-    return pricing.attach_relative_price(clean_events(Shop(spark, data_dir).events), prices)
+    shop = Shop(spark, data_dir)
+    return pricing.attach_relative_price(clean_events(shop.events), _relative_prices(shop))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's funnel counts, breadth, price habits, time span and conversion rates."""
-    prices = materialize(relative_price(spark, data_dir).select("product_id", "relative_price"))
-    return features.user_features(Shop(spark, data_dir).events, prices)
+    shop = Shop(spark, data_dir)
+    return features.user_features(shop.cleaned, _relative_prices(shop))
 
 
 def global_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +56,13 @@ def global_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category rates, pulled toward the shop-wide ones where a category is thinly observed."""
-    events = Shop(spark, data_dir).events
-    categories = features.category_features(events).select("category_id", *funnel.STEPS, *funnel.RATES)
-    return smoothing.smooth_categories(categories, smoothing.global_rates(events))
+    categories = category_features(spark, data_dir).select("category_id", *funnel.STEPS, *funnel.RATES)
+    return smoothing.smooth_categories(categories, global_rates(spark, data_dir))
 
 
 def smooth_product_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table that ranking reads: features, relative price and rates pulled toward the category's."""
-    return smoothing.product_table(Shop(spark, data_dir).events)
+    return smoothing.product_table(Shop(spark, data_dir).events, _cleaned(spark, data_dir))
 
 
 def feature_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def event_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those events with their age and a weight that halves every 20 days."""
     shop = Shop(spark, data_dir)
-    events = feedback.catalogued(clean_events(shop.events, []), shop.catalogue)
+    events = feedback.catalogued(shop.cleaned, shop.catalogue)
     events = events.select("user_id", "product_id", "event_type", "event_time")
     return feedback.with_recency(events, feedback.latest_time(shop.catalogue))
 
@@ -94,9 +93,18 @@ def recency_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 def decayed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decayed views, carts and purchases of every user and product."""
     shop = Shop(spark, data_dir)
-    return feedback.decayed_interactions(shop.events, shop.catalogue)
+    return feedback.decayed_interactions(shop.cleaned, shop.catalogue)
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One time-decayed strength per user and product: the input of the model."""
     return Shop(spark, data_dir).matrix
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned log for a query that reads it only once."""
+    return clean_events(Shop(spark, data_dir).events.drop("brand"))
+
+
+def _relative_prices(shop: Shop) -> DataFrame:
+    return materialize(pricing.with_relative_price(shop.catalogue).select("product_id", "relative_price"))

@@ -119,7 +119,7 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_feedback_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare event weights and half-lives by how well their models rank the purchases in the delivery."""
     shop = Shop(spark, data_dir)
-    return tuning.tune_feedback(shop.events, shop.delivered_events, shop.catalogue)
+    return tuning.tune_feedback(shop.events, shop.delivered_events)
 
 
 def _strengths(shop: Shop) -> DataFrame:

@@ -14,11 +14,12 @@ from shelfrank.workspace import materialize
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served top ten against what users did next in the delivery, beside the popularity list."""
     shop = Shop(spark, data_dir)
-    recommender = _with_request_history(shop)
-    seen = recommender.features.interactions
-    relevant = evaluation.next_products(shop.delivered_events, shop.events, seen)
-    popular = popularity.popular_products(shop.events, recommender.features.products)
-    return evaluation.backtest(recommender.for_users(shop.requests), popular, seen, relevant)
+    everyone = LogFeatures(shop.events)
+    requested = everyone.of_users(shop.requests)
+    lists = Recommender(shop.model, shop.vectors, None, requested).for_users(shop.requests)
+    popular = popularity.popular_products(everyone.cleaned, everyone.products)
+    relevant = evaluation.next_products(shop.delivered_events, shop.events, requested.interactions)
+    return evaluation.backtest(lists, popular, requested.interactions, relevant)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +44,10 @@ def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reason for each top recommendation: the most similar product seen, and the history in its category."""
     shop = Shop(spark, data_dir)
-    recommender = _with_request_history(shop)
-    shown = recommender.for_users(shop.requests).where(f"rank <= {evaluation.SHOWN}")
-    shown = materialize(shown.select("user_id", "product_id", "rank"))
-    return history.explain(shown, recommender.features.interactions, shop.vectors, recommender.features.products)
+    requested = LogFeatures(shop.events).of_users(shop.requests)
+    lists = Recommender(shop.model, shop.vectors, None, requested).for_users(shop.requests)
+    shown = materialize(lists.where(f"rank <= {evaluation.SHOWN}").select("user_id", "product_id", "rank"))
+    return history.explain(shown, requested.interactions, shop.vectors, requested.products)
 
 
 def neighbour_category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,3 @@ def neighbour_category_agreement(spark: SparkSession, data_dir: str) -> DataFram
     shop = Shop(spark, data_dir)
     recommender = shop.recommender()
     return evaluation.category_agreement(recommender.similar(shop.requests), recommender.features.products)
-
-
-def _with_request_history(shop: Shop) -> Recommender:
-    """The model in service, with the interactions of the requested users at hand for more than ranking."""
-    return Recommender(shop.model, shop.vectors, None, LogFeatures(shop.events).of_users(shop.requests))

@@ -82,4 +82,4 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popular products for the requests of guests and of users that the model does not know."""
     shop = Shop(spark, data_dir)
-    return popularity.cold_start(shop.requests, shop.model.users, shop.events, shop.catalogue)
+    return popularity.cold_start(shop.requests, shop.model.users, shop.cleaned, shop.catalogue)

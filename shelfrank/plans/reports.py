@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import behaviour, history, popularity, pricing, smoothing
+from shelfrank.operators import behaviour, history, popularity, pricing
+from shelfrank.plans.features import smooth_product_rates
 from shelfrank.plans.shop import Shop
 
 
 def top_purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most purchased products with their features."""
-    return popularity.top_purchased_products(smoothing.product_table(Shop(spark, data_dir).events))
+    return popularity.top_purchased_products(smooth_product_rates(spark, data_dir))
 
 
 def top_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,43 +22,43 @@ def top_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 products that draw the most visits."""
     shop = Shop(spark, data_dir)
-    return popularity.popular_products(shop.events, shop.catalogue)
+    return popularity.popular_products(shop.cleaned, shop.catalogue)
 
 
 def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same list from estimated instead of exact numbers of visits."""
     shop = Shop(spark, data_dir)
-    return popularity.approx_popular_products(shop.events, shop.catalogue)
+    return popularity.approx_popular_products(shop.cleaned, shop.catalogue)
 
 
 def popular_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products that draw the most visits in each category, keeping ties."""
     shop = Shop(spark, data_dir)
-    return popularity.popular_by_category(shop.events, shop.catalogue)
+    return popularity.popular_by_category(shop.cleaned, shop.catalogue)
 
 
 def user_interaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested user's decayed history, most purchased first."""
     shop = Shop(spark, data_dir)
-    return history.interaction_history(shop.requests, shop.events, shop.catalogue)
+    return history.interaction_history(shop.requests, shop.cleaned, shop.catalogue)
 
 
 def user_session_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and category codes that each requested user touched, session by session."""
     shop = Shop(spark, data_dir)
-    return history.session_products(shop.requests, shop.events, shop.catalogue)
+    return history.session_products(shop.requests, shop.cleaned, shop.catalogue)
 
 
 def user_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested user's events per category code, to compare tastes with recommendations."""
     shop = Shop(spark, data_dir)
-    return history.category_counts(shop.requests, shop.events, shop.catalogue)
+    return history.category_counts(shop.requests, shop.cleaned, shop.catalogue)
 
 
 def product_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category code on every event of each viewed product."""
     shop = Shop(spark, data_dir)
-    return history.category_codes(shop.requests.selectExpr("anchor_id AS product_id"), shop.events, shop.catalogue)
+    return history.category_codes(shop.requests.selectExpr("anchor_id AS product_id"), shop.cleaned, shop.catalogue)
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

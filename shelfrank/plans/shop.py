@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from shelfrank.jobs.features import LogFeatures
 from shelfrank.jobs.ingestion import accepted_events
 from shelfrank.jobs.serving import Recommender
 from shelfrank.operators import features, feedback
-from shelfrank.operators.cleaning import type_events
+from shelfrank.operators.cleaning import clean_for_features, type_events
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.vectors import unit_vectors
@@ -46,15 +46,19 @@ class Shop:
     def requests(self) -> DataFrame:
         return self.table("rec_requests")
 
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return clean_for_features(self.events)
+
     @cached_property
     def catalogue(self) -> DataFrame:
         """The log's products that have a category."""
-        return features.catalogue(self.events)
+        return features.catalogue(self.cleaned)
 
     @property
     def matrix(self) -> DataFrame:
         """The log's interaction matrix."""
-        return feedback.interaction_matrix(self.events, self.catalogue)
+        return feedback.interaction_matrix(self.cleaned, self.catalogue)
 
     @property
     def delivered_lines(self) -> DataFrame:
@@ -97,7 +101,6 @@ class Shop:
         self, settings: Ranking = Ranking(), tables: Sequence[str] = tuple(FeatureStore.TABLES)
     ) -> Recommender:
         """The model in service as it runs in production: on feature ``tables`` that are published, then loaded."""
-        store, index = concurrently(
-            self.spark, lambda: LogFeatures(self.events).publish(self.new_folder("features"), tables), lambda: self.index
-        )
+        publish = partial(LogFeatures(self.events).publish, self.new_folder("features"), tables)
+        store, index = concurrently(self.spark, publish, lambda: self.index)
         return Recommender(self.model, self.vectors, index, store, settings)

@@ -10,16 +10,14 @@ import re
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _dependencies(name: str) -> dict[str, list[str]]:
-    first_line = _text(name).splitlines()[0]
-    direct = [used.strip() for used in first_line.removeprefix(_USES).split(",")] if first_line.startswith(_USES) else []
+    uses = re.match(r"-- uses: (.+)", _text(name))
+    direct = uses[1].split(", ") if uses else []
     graph = {name: direct}
     for used in direct:
         graph |= _dependencies(used)

@@ -1,13 +1,12 @@
 -- uses: read_events_csv, typed_events
-WITH cells AS (
-    FROM read_events_csv UNPIVOT INCLUDE NULLS (content FOR item IN (COLUMNS(*)))
-)
-SELECT 'nulls' AS measure, item, count(*) FILTER (content IS NULL) AS value FROM cells GROUP BY item
+SELECT 'nulls' AS measure, item, value
+FROM (SELECT count(*) - count(COLUMNS(*)) AS "\0" FROM read_events_csv) UNPIVOT (value FOR item IN (COLUMNS(*)))
 UNION ALL
 SELECT 'events', event_type, count(*) FROM read_events_csv GROUP BY event_type
 UNION ALL
-SELECT 'distinct', item, count(DISTINCT content) FROM cells
-WHERE item IN ('product_id', 'category_id', 'category_code', 'user_id', 'user_session') GROUP BY item
+SELECT 'distinct', item, value
+FROM (SELECT count(DISTINCT COLUMNS('.*_id|category_code|user_session')) AS "\0" FROM read_events_csv)
+UNPIVOT (value FOR item IN (COLUMNS(*)))
 UNION ALL
 SELECT 'consistency', 'single_category', count(product_id)
 FROM (SELECT product_id FROM read_events_csv GROUP BY product_id HAVING count(DISTINCT category_id) = 1)

@@ -45,9 +45,9 @@ class CommitTable:
         """All finished commits, oldest first."""
         return [Commit.parse(folder) for folder in folders.finished_outputs(self.spark, self.path)]
 
-    def has(self, name: str) -> bool:
-        """Whether the change called ``name`` has been applied."""
-        return any(commit.name == name for commit in self.history())
+    def names(self) -> list[str]:
+        """The named changes that have been applied, oldest first."""
+        return [commit.name for commit in self.history() if commit.name]
 
     def read(self) -> DataFrame:
         """The current rows."""

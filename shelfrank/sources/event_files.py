@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
 from shelfrank.sources import schemas
-from shelfrank.workspace import task_slots
 
 # Quotes are doubled inside a quoted field; a backslash is an ordinary character.
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -52,12 +51,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def export_archive(archive: DataFrame, folder: str) -> None:
     """Write archived lines out as CSV files, each with a header, into a new folder.
 
-    Lines are spread evenly over the files, so one huge delivery is written by many tasks.
+    Every task writes the lines it has read, so nothing is shuffled and one huge delivery becomes
+    many files.
     """
-    pieces = task_slots(archive.sparkSession)
     # A CSV reader takes a line of tabs for blank; in quotes it stays the record that it is.
-    record = r"""if(line RLIKE r'^[\x00-\x20]+\z', concat('"', line, '"'), line) AS line"""
-    lines = data_lines(archive).repartition(pieces).selectExpr(record)
-    starts_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
-    text = lines.selectExpr(f"if({starts_file}, concat('{HEADER}\\n', line), line) AS value")
+    record = r"""if(line RLIKE r'^[\x00-\x20]+\z', concat('"', line, '"'), line)"""
+    # The lower 33 bits of this id count the rows of a partition.
+    header = f"if(monotonically_increasing_id() % {2**33} = 0, '{HEADER}\\n', '')"
+    text = data_lines(archive).selectExpr(f"concat({header}, {record}) AS value")
     text.write.option("maxRecordsPerFile", 0).text(folder)

@@ -24,7 +24,8 @@ class ModelStore:
     @property
     def paths(self) -> dict[str, str]:
         """Where each table that must not be overwritten lies."""
-        return {name: f"{self.folder}/{name}.parquet" for name in ("user_factors", "product_factors", "product_vectors")}
+        tables = ("user_factors", "product_factors", "product_vectors")
+        return {name: f"{self.folder}/{name}.parquet" for name in tables}
 
     def write_model(self, model: FactorModel) -> None:
         def write(side: str):

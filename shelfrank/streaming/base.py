@@ -69,7 +69,7 @@ def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     """Write the changed rows of a streaming aggregate, one commit per batch."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        if table.has(str(batch_id)):
+        if str(batch_id) in table.names():
             # A replayed batch has to run all the same, or the state would miss it.
             changed.write.format("noop").mode("append").save()
         else:

@@ -27,7 +27,8 @@ class ProductFunnel(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         events = stream.where("product_id IS NOT NULL").select("event_type", *CART_KEY)
-        cleaned = events.where("event_type != 'cart'").union(first_arrivals(events.where("event_type = 'cart'"), CART_KEY))
+        carts = first_arrivals(events.where("event_type = 'cart'"), CART_KEY)
+        cleaned = events.where("event_type != 'cart'").union(carts)
         counts = cleaned.groupBy("product_id").agg(*named(**funnel.COUNTS))
         return upsert_into(self.table, counts.withColumns(assigned(**funnel.CATALOGUE_RATES)))
 

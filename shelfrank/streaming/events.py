@@ -18,7 +18,8 @@ class IngestEvents(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         routed = ingestion.route_lines(data_lines(stream))
-        return routed.writeStream.format("parquet").partitionBy(*ingestion.LAYOUT).option("path", f"{self.folder}/lines")
+        sink = routed.writeStream.format("parquet").option("path", f"{self.folder}/lines")
+        return sink.partitionBy(*ingestion.LAYOUT)
 
     def read(self) -> DataFrame:
         return ingestion.event_rows(self._lines()).drop("day")

@@ -21,7 +21,10 @@ class ServeRequests(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         requests = first_arrivals(stream.select("request_id", "user_id", "anchor_id"), ["request_id"])
-        return self.for_each_batch(requests, lambda batch, name: self.table.append(self.recommender.answer(batch), name))
+        return self.for_each_batch(requests, self._answer)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _answer(self, requests: DataFrame, name: str) -> None:
+        self.table.append(self.recommender.answer(requests), name)

@@ -45,7 +45,7 @@ def events(count, first_day, days, seed, products=PRODUCTS[:60]):
     rng = random.Random(seed)
 
     def one():
-        time = START + timedelta(hours=24 * first_day + 12 * rng.randrange(2 * days), microseconds=rng.choice([0, 0, 1]))
+        time = START + timedelta(days=first_day + rng.randrange(2 * days) / 2, microseconds=rng.choice([0, 0, 1]))
         product = rng.choice([products[0], rng.choice([None, *products[:8]]), rng.choice(products)])
         category = rng.choice([(product or 0) % 4] * 6 + [7, None])
         price = None if product == 9 else rng.choice(PRICES)

@@ -6,8 +6,9 @@ import pytest
 
 from shelfrank.jobs.event_log import EventLog
 from shelfrank.jobs.ingestion import Intake
-from shelfrank.jobs.refresh import PairLedger, ProductLedger
+from shelfrank.jobs.refresh import LiveTables
 from shelfrank.operators import features, feedback
+from shelfrank.operators.cleaning import clean_events
 from shelfrank.sources.commits import CommitTable
 from tests.support import assert_same_rows, day, event, event_table, table, tuples
 
@@ -17,12 +18,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_before_writing(folder_name):
-    """Expect the block to be stopped just as it would commit to the table in ``folder_name``."""
+def stopped_before_writing(*folder_names):
+    """Expect the block to be stopped just as it would commit to a table in one of these folders."""
     commit = CommitTable._commit
 
     def stop_or_commit(self, *args, **kwargs):
-        if self.path.endswith(folder_name):
+        if self.path.endswith(folder_names):
             raise Stopped
         commit(self, *args, **kwargs)
 
@@ -82,18 +83,16 @@ DELIVERIES = [
 
 
 def test_refreshed_tables_equal_a_rebuild_from_all_events(spark, tmp_path):
-    products, pairs = ProductLedger(spark, str(tmp_path / "p")), PairLedger(spark, str(tmp_path / "i"))
+    tables = LiveTables(spark, str(tmp_path))
     for number, rows in enumerate(DELIVERIES):
         delivery = event_table(spark, rows)
         if number == 1:
-            with stopped_before_writing("features"):
-                products.apply(delivery, "1")
-            with stopped_before_writing("cart_times"):
-                pairs.apply(delivery, "1")
-        for ledger in (products, pairs) * (1 + number // 2):
-            ledger.apply(delivery, str(number))
-
-        everything = event_table(spark, sum(DELIVERIES[: number + 1], []))
-        assert_same_rows(products.read(), features.product_features(features.tally_log(everything)))
-        rebuilt = feedback.interaction_matrix(everything, features.catalogue(everything))
-        assert_same_rows(pairs.read(products.catalogue()), rebuilt)
+            with stopped_before_writing("features", "cart_times"):
+                tables.take_delivery(delivery)
+        tables.take_delivery(delivery)
+        for ledger in (tables.products, tables.pairs):
+            ledger.apply(delivery, tables.log.changes()[-1])
+
+        everything = clean_events(event_table(spark, sum(DELIVERIES[: number + 1], [])))
+        assert_same_rows(tables.products.read(), features.product_features(features.tally(everything)))
+        assert_same_rows(tables.interactions(), feedback.interaction_matrix(everything, features.catalogue(everything)))

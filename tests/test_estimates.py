@@ -5,7 +5,6 @@ import pytest
 from pytest import approx
 
 from shelfrank.operators import propensity, tuning
-from shelfrank.operators.features import catalogue
 from shelfrank.plans import models, profile, reports
 from shelfrank.settings import Factorization, Feedback
 from tests.support import assert_same_rows, by_key, duckdb_result, event, event_table, stated, tuples
@@ -74,7 +73,7 @@ def test_the_search_prefers_the_signal_that_predicts_purchases(spark):
     events, candidates = event_table(spark, events), [Feedback(1, 0, 0), Feedback(0, 1, 0)]
 
     settings = Factorization(rank=6, iterations=3)
-    report = tuning.tune_feedback(events, event_table(spark, later), catalogue(events), candidates, settings)
+    report = tuning.tune_feedback(events, event_table(spark, later), candidates, settings)
     by_views, by_carts = tuples(report, "cart_weight", "users", "is_best", "hit_rate")
     assert by_views[:3] == (0, 60, False) and by_carts[:3] == (1, 60, True)
     assert by_carts[3] > 0.9 > by_views[3]

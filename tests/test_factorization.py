@@ -21,6 +21,7 @@ from tests.support import assert_same_rows, by_key, factor_table, table, tuples
 
 SMALL = Factorization(rank=4, reg_param=0.05, alpha=2.0, iterations=2)
 SPLIT_FINELY = BlockLimits(task_pairs=50, hot_pairs=12)
+FEW_AT_ONCE = BlockLimits(task_pairs=140, hot_pairs=25)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,8 @@ def test_solutions_meet_the_conditions_of_a_non_negative_minimum(seed, size, cou
 
 
 def test_a_fit_does_not_depend_on_blocks_or_hot_ids(matrix):
-    whole, split = (tuples(factorization.fit(matrix, SMALL, limits).stacked()) for limits in (BlockLimits(), SPLIT_FINELY))
+    whole = tuples(factorization.fit(matrix, SMALL).stacked())
+    split = tuples(factorization.fit(matrix, SMALL, SPLIT_FINELY).stacked())
     assert [row[:2] for row in whole] == [row[:2] for row in split] and len(whole) == 70
     np.testing.assert_allclose([row[2] for row in split], [row[2] for row in whole], atol=1e-5)
     without_interest = {("user", -15 * 2**58), ("product", 7 * 2**40)}
@@ -138,12 +140,13 @@ def test_the_split_is_a_fifth_and_ignores_row_order(spark, sample_dir):
 def test_held_out_pairs_are_rated_well_above_chance(spark, sample_dir, sample):
     rows = models.als_holdout_predictions(spark, sample_dir).toPandas()
     errors = rows.prediction - rows.interaction
-    assert rows.rmse.unique() == approx([np.sqrt((errors**2).mean())]) and rows.mae.unique() == approx([errors.abs().mean()])
+    assert rows.rmse.unique() == approx([np.sqrt((errors**2).mean())])
+    assert rows.mae.unique() == approx([errors.abs().mean()])
     assert rows.prediction.min() >= 0
     assert rows.prediction[rows.interaction > 0].mean() > 3 * (sample[2] > 0).mean()
 
 
-@pytest.mark.parametrize("limits", [BlockLimits(), BlockLimits(task_pairs=140, hot_pairs=25)], ids=["together", "in turns"])
+@pytest.mark.parametrize("limits", [BlockLimits(), FEW_AT_ONCE], ids=["together", "in turns"])
 def test_cross_validation_scores_each_fold_like_a_separate_fit(matrix, limits):
     grid, base = SearchGrid(ranks=(2, 4), reg_params=(0.05,), alphas=(0.0, 2.0), folds=2), replace(SMALL, iterations=1)
     errors = {row[:4]: row[4:] for row in tuples(tuning.cross_validate(matrix, grid, base, limits))}

@@ -45,7 +45,7 @@ def test_rates_are_smoothed_twice_and_stay_null_without_views(tables):
 
 
 def test_the_prior_can_stand_in_for_a_missing_rate(tables):
-    products = smoothing.product_table(tables.events, Smoothing(prior_fills_gaps=True))
+    products = smoothing.product_table(tables.events, tables.cleaned, Smoothing(prior_fills_gaps=True))
     assert by_key(products, "product_id", "purchase_per_view")[20] == approx(0.286071, abs=1e-6)
 
 
@@ -60,16 +60,17 @@ def test_interactions_age_to_the_last_event_of_a_categorised_product(tables):
 
 
 def test_a_product_without_a_complete_visit_stays_on_the_chart(tables):
-    chart = popularity.popular_products(tables.events, tables.products)
+    chart = popularity.popular_products(tables.cleaned, tables.products)
     assert tuples(chart) == [(10, 3, 1), (11, 2, 2), (12, 1, 3), (13, 0, 6), (20, 1, 4), (21, 1, 5)]
 
 
 def test_strength_variants_equal_their_own_matrices(tables):
     variants = [Feedback(), Feedback(view_weight=1, half_life_days=3, cap=0.2)]
-    together = feedback.strength_variants(tables.events, tables.products, variants)
+    together = feedback.strength_variants(tables.cleaned, tables.products, variants)
     for position, variant in enumerate(variants):
-        alone = feedback.interaction_matrix(tables.events, tables.products, variant).select(*feedback.PAIR, "interaction")
-        assert_same_rows(together.selectExpr(*feedback.PAIR, f"strengths[{position}] AS interaction"), alone)
+        alone = feedback.interaction_matrix(tables.cleaned, tables.products, variant)
+        picked = together.selectExpr(*feedback.PAIR, f"strengths[{position}] AS interaction")
+        assert_same_rows(picked, alone.select(picked.columns))
 
 
 def test_the_strength_is_capped(spark):

@@ -30,6 +30,18 @@ def test_a_chain_across_many_cells_is_one_group(spark):
     assert tuples(groups) == sorted((member, chain.min(), len(chain)) for chain in chains for member in chain)
 
 
+def test_a_mass_of_near_copies_and_its_surroundings_match_brute_force(spark):
+    rng = np.random.default_rng(1)
+    factors = np.vstack([rng.normal(1, spread, (200, 4)) for spread in (0.001, 0.15, 0.6)]).clip(min=0.01)
+    vectors = unit_vectors(factor_table(spark, "product_id", rng.permutation(600), factors))
+    points = np.array([vector for _, vector in tuples(vectors, "product_id", "norm_vector")])
+    linked, smallest = np.linalg.norm(points[:, None] - points, axis=2) <= 0.1, np.arange(600)
+    for _ in range(100):
+        smallest = np.where(linked, smallest, 600).min(axis=1)
+    groups = grouping.substitute_groups(vectors, limits=SearchLimits(cell_rows=20, tile_rows=50))
+    assert tuples(groups, "product_id", "group_id") == list(enumerate(smallest))
+
+
 def test_components_converge_without_a_finishing_task(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 130)), (901, 900), (901, 900)]
@@ -69,6 +81,6 @@ def test_co_views_do_not_depend_on_which_visits_count_as_long(spark, short_visit
         for anchor, counts in partners.items()
         for rank, other in enumerate(sorted(counts, key=lambda product: (-counts[product], product))[:4], start=1)
     ]
-    views = [event(product=product, user=n % 7, session=str(n // 7)) for n, visit in enumerate(visits) for product in visit]
+    views = [event(product=p, user=n % 7, session=str(n // 7)) for n, visit in enumerate(visits) for p in visit]
     found = coviews.viewed_together(event_table(spark, views * 2), 4, short_visit, few_long_visits)
     assert tuples(found) == sorted(expected)

@@ -42,7 +42,10 @@ def test_user_scores_take_a_missing_habit_as_the_median(user_lists):
 
 @pytest.mark.parametrize(
     "follow, expected",
-    [(False, {2: 0.713863, 3: 0.610157, 4: 0.191315, 5: None}), (True, {2: 0.691863, 3: 0.602157, 4: 0.169315, 5: None})],
+    [
+        (False, {2: 0.713863, 3: 0.610157, 4: 0.191315, 5: None}),
+        (True, {2: 0.691863, 3: 0.602157, 4: 0.169315, 5: None}),
+    ],
 )
 def test_similar_scores_drop_the_anchor_but_keep_its_twin(neighbours, products, follow, expected):
     scored = ranking.score_similar(neighbours, products, Ranking(follow_anchor_price=follow))
@@ -51,7 +54,8 @@ def test_similar_scores_drop_the_anchor_but_keep_its_twin(neighbours, products,
 
 def test_a_missing_user_score_is_filled_from_the_lowest_one(blended):
     own = blended.where("user_id = 7")
-    assert by_key(own, "product_id", "paired_score") == approx({2: 0.569431, 3: 0.452579, 4: 0.228407, 5: None}, abs=1e-6)
+    expected = {2: 0.569431, 3: 0.452579, 4: 0.228407, 5: None}
+    assert by_key(own, "product_id", "paired_score") == approx(expected, abs=1e-6)
     assert tuples(own, "rank", "product_id") == [(1, 2), (2, 3), (3, 4), (4, 5)]
 
 

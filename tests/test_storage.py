@@ -25,7 +25,8 @@ PAIRS = schemas.schema_of(key=schemas.LONG, value=schemas.TEXT)
 
 
 def test_csv_loses_nothing(spark, tmp_path):
-    texts = [None, "", " ", " a, b ", 'say "hi"', '"', "back\\", "\\N", "null", "two\nlines", "cr\r\nlf", "#x", "größe 𝔘"]
+    texts = [None, "", " ", " a, b ", 'say "hi"', '"', "back\\", "\\N", "null", "#x", "größe 𝔘"]
+    texts += ["two\nlines", "cr\r\nlf"]
     rows = [(2**63 - 1 - n, text, [0.1 + 0.2, 1e-300, None][n % 3], day(n / 7)) for n, text in enumerate(texts)]
     schema = schemas.schema_of(id=schemas.LONG, text=schemas.TEXT, rate=schemas.DOUBLE, time=schemas.TIME)
     original, path = table(spark, [*rows, (0, None, None, None)], schema), str(tmp_path / "table")
@@ -55,8 +56,8 @@ def test_an_unfinished_change_is_invisible_and_can_be_repeated(spark, tmp_path):
 
 def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     keyed, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=3), []
-    changes = [[(1, "a"), (1, "b"), (None, "c"), (2, "d")], [(1, "e")], [(1, "f"), (1, "g")], [], [(None, "h"), (3, "i")]]
-    for rows in changes:
+    first = [(1, "a"), (1, "b"), (None, "c"), (2, "d")]
+    for rows in (first, [(1, "e")], [(1, "f"), (1, "g")], [], [(None, "h"), (3, "i")]):
         opened_before, rows_before = keyed.read(), set(expected)
         keyed.upsert(table(spark, rows, PAIRS))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
@@ -68,7 +69,8 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
 def test_serving_a_pair_again_replaces_only_its_list(spark, tmp_path):
     def serve(lists):
         rows = [(*pair, product, 0.0, 0.0, 0.0, rank) for pair in lists for rank, product in enumerate(lists[pair], 1)]
-        stored.write(table(spark, list(lists), "user_id long, anchor_id long"), table(spark, rows, schemas.CONTEXT_LISTS))
+        requests = table(spark, list(lists), "user_id long, anchor_id long")
+        stored.write(requests, table(spark, rows, schemas.CONTEXT_LISTS))
 
     stored = ContextLists(spark, str(tmp_path))
     serve({(1, 1): [5, 6], (1, 2): [7], (2, 1): [8]})
@@ -94,7 +96,8 @@ def test_mllib_models_predict_and_hash_alike_once_imported(spark, odd_dir, tmp_p
     assert by_key(predicted, key, "prediction") == approx(by_key(als.transform(pairs), key, "prediction"), abs=1e-6)
 
     vectors = Shop(spark, odd_dir).vectors.withColumn("point", array_to_vector("norm_vector"))
-    lsh = BucketedRandomProjectionLSH(inputCol="point", outputCol="hashes", numHashTables=3, bucketLength=0.2).fit(vectors)
+    lsh = BucketedRandomProjectionLSH(inputCol="point", outputCol="hashes", numHashTables=3, bucketLength=0.2)
+    lsh = lsh.fit(vectors)
     lsh.save(str(tmp_path / "lsh"))
     for row in mllib_models.read_lsh_model(spark, str(tmp_path / "lsh")).with_buckets(lsh.transform(vectors)).collect():
         assert row.buckets == [bucket[0] for bucket in row.hashes]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from shelfrank.jobs.precompute import write_neighbour_table
-from shelfrank.kernels.scans import Block, scan, scan_longest_first
+from shelfrank.kernels.scans import Block, Head, scan
 from shelfrank.operators import candidates, neighbours
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.vectors import unit_vectors
@@ -18,6 +18,7 @@ from tests import odd_shop
 from tests.support import assert_same_rows, factor_table, table, tuples
 
 PARTITIONED = SearchLimits(broadcast_rows=20, cell_rows=25, tile_rows=16)
+NARROW_INDEX = HashIndex.draw(6, Hashing(tables=2, bucket_length=0.05))
 both_ways = pytest.mark.parametrize("limits", [SearchLimits(), PARTITIONED], ids=["broadcast", "partitioned"])
 
 PRODUCT_IDS = np.random.default_rng(0).permutation(300) * 2**33 - 2**40
@@ -61,12 +62,13 @@ def test_lists_of_unseen_products_do_not_run_short(spark, users, products, limit
     seen = np.random.default_rng(3).random(ratings.shape) < np.linspace(0, 1, len(USERS))[:, None] ** 3
     pairs = [(int(user), int(PRODUCT_IDS[product])) for user, product in np.argwhere(seen)]
     expected = [row for u, known in enumerate(seen) for row in best(u, ratings[u, ~known], PRODUCT_IDS[~known], 10)]
-    found = candidates.unseen_candidates(users, products, table(spark, pairs, "user_id long, product_id long"), 10, limits)
+    seen_pairs = table(spark, pairs, "user_id long, product_id long")
+    found = candidates.unseen_candidates(users, products, seen_pairs, 10, limits)
     assert_same_rows(found, table(spark, expected, found.schema))
 
 
 @both_ways
-@pytest.mark.parametrize("index", [None, HashIndex.draw(6, Hashing(tables=2, bucket_length=0.05))], ids=["exact", "hashed"])
+@pytest.mark.parametrize("index", [None, NARROW_INDEX], ids=["exact", "hashed"])
 def test_neighbours_are_the_nearest(spark, products, limits, index):
     points = unit(PRODUCTS)
     buckets = np.zeros((len(points), 1))
@@ -134,8 +136,8 @@ def test_screening_in_single_precision_loses_no_near_tie(queries, items, k, by_d
 
 def test_leaving_the_scan_early_loses_nothing():
     items, queries = odd_shop.vectors(30_000, seed=4).astype(float), odd_shop.vectors(60, seed=5).astype(float)
-    ids, wanted = np.argsort(-np.linalg.norm(items, axis=1)), np.arange(1, 61)
-    found = scan_longest_first(Block(np.arange(60), queries, None), Block(ids, items[ids], None), wanted, np.sort(ids))
+    products, wanted = Block(np.arange(len(items)), items, None), np.arange(1, 61)
+    found = Head.of(products, products).best_for(Block(np.arange(60), queries, None), wanted)
     for number, query in enumerate(queries):
         expected = best(number, items @ query, np.arange(len(items)), wanted[number])
         assert found.ids[found.queries == number].tolist() == [row[1] for row in expected]
