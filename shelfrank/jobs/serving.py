@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from types import SimpleNamespace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,11 @@ class Recommender:
         store, features = ModelStore(spark, model_dir), FeatureStore(spark, model_dir)
         return cls(store.read_model(), store.read_vectors(), store.read_index(), features, settings)
 
+    def opened(self) -> Recommender:
+        """This recommender with all its feature tables opened now, rather than on first use."""
+        tables = SimpleNamespace(**{name: getattr(self.features, name) for name in FeatureStore.TABLES})
+        return replace(self, features=tables)
+
     def user_signals(self, users: DataFrame) -> DataFrame:
         """The candidates of each ``user_id`` with everything that their score is made of."""
         factors, products = only_listed(self.model.users, users, "user_id"), self.features.products

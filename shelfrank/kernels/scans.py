@@ -17,6 +17,7 @@ TIE_MARGIN = 2e-9
 NEGLIGIBLE = 4e-10
 
 _SCORES_AT_ONCE = 1 << 22
+_RESCORED_AT_ONCE = 1 << 13
 
 # Taken off the score of an item that shares no bucket with the query.
 _OUT_OF_REACH = np.float32(1e30)
@@ -49,14 +50,7 @@ def scan(queries: Block, items: Block, wanted: np.ndarray, floors: np.ndarray, b
     """
     if not len(queries.ids) or not len(items.ids):
         return Matches.joined([])
-    left, right, cuts = queries.vectors, items.vectors, floors - TIE_MARGIN
-    if by_distance:
-        # The distance falls as q.p - |p|^2 / 2 rises, which is a dot product with one more term.
-        cuts = ((left**2).sum(axis=1) - cuts**2) / 2
-        left = np.column_stack([left, np.ones(len(left))])
-        right = np.column_stack([right, -(right**2).sum(axis=1) / 2])
-    largest = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
-    margins = TIE_MARGIN + largest * (left.shape[1] + 2) * np.finfo(np.float32).eps
+    left, right, cuts, margins = (_as_nearness if by_distance else _as_products)(queries.vectors, items.vectors, floors)
     left, right = left.astype(np.float32), np.ascontiguousarray(right.T, dtype=np.float32)
 
     parts = []
@@ -65,10 +59,12 @@ def scan(queries: Block, items: Block, wanted: np.ndarray, floors: np.ndarray, b
         if items.buckets is not None:
             rough -= _in_other_buckets(queries.buckets[run], items.buckets) * _OUT_OF_REACH
         bars = np.maximum(cuts[run], _reached_by(rough, wanted[run])).clip(min=-_OUT_OF_REACH / 2) - margins[run]
-        rows, columns = np.divmod(np.flatnonzero(rough > bars[:, None].astype(np.float32)), rough.shape[1])
-        mine, theirs = queries.vectors[rows + run.start], items.vectors[columns]
-        scores = -np.linalg.norm(mine - theirs, axis=1) if by_distance else np.einsum("ij,ij->i", mine, theirs)
-        parts.append(Matches(rows + run.start, items.ids[columns], scores).best(wanted))
+        rows, columns = np.divmod(np.flatnonzero(rough >= bars[:, None].astype(np.float32)), rough.shape[1])
+        rows, scores = rows + run.start, np.empty(len(rows))
+        for part in slices(len(rows), _RESCORED_AT_ONCE):
+            mine, theirs = queries.vectors[rows[part]], items.vectors[columns[part]]
+            scores[part] = -np.linalg.norm(mine - theirs, axis=1) if by_distance else _row_dots(mine, theirs)
+        parts.append(Matches(rows, items.ids[columns], scores).best(wanted))
     return Matches.joined(parts)
 
 
@@ -101,7 +97,7 @@ class Head(NamedTuple):
         indifferent = (lengths * np.linalg.norm(items.vectors[0]) < NEGLIGIBLE) & (wanted <= len(self.lowest_ids.ids))
         tied = np.repeat(np.arange(len(wanted)), wanted * indifferent)
         winners = self.lowest_ids.take(positions_in_runs(tied))
-        found = Matches(tied, winners.ids, np.einsum("ij,ij->i", queries.vectors[tied], winners.vectors))
+        found = Matches(tied, winners.ids, _row_dots(queries.vectors[tied], winners.vectors))
 
         start, stop = 0, max(1024, 16 * int(wanted.mean()))
         while start < len(items.ids):
@@ -125,6 +121,35 @@ def scan_others(anchors: Block, items: Block, k: int) -> Matches:
     return found.take(positions[source[rows], columns])._replace(queries=rows).others(anchors.ids, k)
 
 
+def _as_products(queries: np.ndarray, items: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The two matrices to multiply, and per query its floor and the margin for ties and rounding."""
+    largest = np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
+    return queries, items, floors, TIE_MARGIN + _rounding(largest, queries.shape[1])
+
+
+def _as_nearness(queries: np.ndarray, items: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same for distances, which fall as q.p - |p|^2 / 2 rises: a dot product with one more term.
+
+    Measured from the middle of the items, single precision can tell apart even a tight cluster.
+    """
+    middle = items.mean(axis=0)
+    queries, items = queries - middle, items - middle
+    lengths, halves = np.linalg.norm(queries, axis=1), _row_dots(items, items) / 2
+    farthest = lengths + np.sqrt(2 * halves.max()) + TIE_MARGIN
+    margins = TIE_MARGIN * farthest + _rounding(farthest**2 / 2, queries.shape[1] + 1)
+    left, right = np.column_stack([queries, np.ones(len(queries))]), np.column_stack([items, -halves])
+    return left, right, (lengths**2 - floors**2) / 2, margins
+
+
+def _rounding(largest: np.ndarray, terms: int) -> np.ndarray:
+    """How far two single-precision sums of that many terms and that size can drift apart."""
+    return largest * (terms + 3) * np.finfo(np.float32).eps
+
+
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
 def _reached_by(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Per row, a value that at least ``wanted`` scores reach, read from the maxima of a few stripes."""
     rows, columns = scores.shape

@@ -58,7 +58,9 @@ class BlockedMatrix:
         limits: BlockLimits = BlockLimits(),
         precision: type = np.float32,
     ):
-        self.spark, self.trials, self.precision = pairs.sparkSession, list(trials), precision
+        self.spark, self.precision = pairs.sparkSession, precision
+        self.variants = sorted({trial.variant for trial in trials})
+        self.trials = [trial._replace(variant=self.variants.index(trial.variant)) for trial in trials]
         tasks = max(1, min(task_slots(self.spark), rows * len(trials) // _MIN_TASK_PAIRS))
         self.teams = min(len(trials), tasks)
         team_rows = rows * math.ceil(len(trials) / self.teams)
@@ -155,7 +157,7 @@ class BlockedMatrix:
             f"bigint({side}) AS id",
             f"bigint({other}) AS other",
             f"{self._block_of(other)} AS other_block",
-            "strengths",
+            f"array({', '.join(f'strengths[{variant}]' for variant in self.variants)}) AS strengths",
         )
         grouped = self._by_task(self._tasks(blocks)).cogroup(self._by_task(rows))
         packed = materialize(grouped.applyInArrow(pack, "block bigint, pairs binary"))

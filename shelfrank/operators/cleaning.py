@@ -41,6 +41,7 @@ def dedup_carts(events: DataFrame) -> DataFrame:
     Null equals null in the key. The choice is an aggregate, so repeats collapse before the shuffle.
     """
     order = [column for column in CART_PRECEDENCE if column in events.columns]
+    order += [column for column in events.columns if column not in ("event_type", *CART_KEY, *order)]
     groups = events.where("event_type = 'cart'").groupBy("event_type", *CART_KEY)
     kept = groups.agg(*named(kept=first_by(order), copies="count(*)"))
     return kept.selectExpr(*(f"kept.{name}" if name in order else name for name in events.columns), "copies")

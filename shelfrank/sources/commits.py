@@ -43,7 +43,7 @@ class CommitTable:
 
     def history(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        return [Commit.parse(folder) for folder in folders.finished_outputs(self.spark, self.path)]
+        return [Commit.parse(folder) for folder in folders.finished_outputs(self.spark, self.path, "commit=")]
 
     def names(self) -> list[str]:
         """The named changes that have been applied, oldest first."""

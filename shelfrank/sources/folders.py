@@ -41,8 +41,11 @@ def make_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
     return remove
 
 
-def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that Spark has written to the end."""
+def finished_outputs(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that start with ``prefix`` and are written to the end."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    file_system, pattern = _resolve(spark, f"{literal_parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    file_system, pattern = _resolve(spark, f"{literal_parent}/{prefix}*/_SUCCESS")
+    markers = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
+    # One call for the whole listing, instead of several for each folder.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(markers)
+    return sorted(re.findall(r"([^/]+)/_SUCCESS[,}]", listing))

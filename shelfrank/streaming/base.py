@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.sources.commits import KeyedTable
-from shelfrank.workspace import materialize, scratch_scope
+from shelfrank.workspace import materialize, scratch_scope, task_slots
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +43,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, with the keywords of ``DataStreamWriter.trigger`` if any."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_configured(self.spark, _STATE_STORE):
+        # The state keeps the width that it starts with, and adaptive execution cannot correct it.
+        width = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
+        with _unless_configured(self.spark, _STATE_STORE | width):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

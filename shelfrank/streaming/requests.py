@@ -16,7 +16,7 @@ class ServeRequests(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, recommender: Recommender):
         super().__init__(spark, folder)
-        self.recommender = recommender
+        self.recommender = recommender.opened()
         self.table = CommitTable(spark, f"{folder}/answers", schemas.ANSWERS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

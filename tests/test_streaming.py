@@ -69,6 +69,6 @@ def test_every_cart_is_passed_on_once(spark, run_with_a_crash, odd_dir):
 
 
 def test_every_request_is_answered_once(spark, run_with_a_crash, odd_dir):
-    recommender = Shop(spark, odd_dir).deployed_recommender()
+    recommender = Shop(spark, odd_dir).recommender()
     job = run_with_a_crash(lambda session, folder: ServeRequests(session, folder, recommender), "rec_requests")
     assert_same_rows(job.read(), stated(odd_dir, "request_answers"))
