@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from types import SimpleNamespace
 from typing import Protocol
@@ -61,11 +62,12 @@ class Recommender:
 
     def user_signals(self, users: DataFrame) -> DataFrame:
         """The candidates of each ``user_id`` with everything that their score is made of."""
-        factors, products = only_listed(self.model.users, users, "user_id"), self.features.products
 
         def signals() -> DataFrame:
+            factors = only_listed(self.model.users, users, "user_id")
             candidates = user_candidates(factors, self.model.products, self.settings.candidates, self.limits)
-            return ranking.with_user_signals(candidates, products, only_listed(self.features.users, users, "user_id"))
+            habits = only_listed(self.features.users, users, "user_id")
+            return ranking.with_user_signals(candidates, self.features.products, habits)
 
         def seen() -> DataFrame:
             # Stored, so that Spark can tell whether these users' pairs are few enough to broadcast.
@@ -73,37 +75,44 @@ class Recommender:
 
         if not self.settings.exclude_seen:
             return signals()
-        return ranking.exclude_seen(*concurrently(users.sparkSession, signals, seen))
+        return ranking.exclude_seen(*self._side_by_side(signals, seen))
 
     def for_users(self, users: DataFrame) -> DataFrame:
         """The ranked list of each ``user_id``."""
-        scored = ranking.score_for_users(self.user_signals(users), self.settings.user_weights)
-        return ranking.rank_by_score(scored, ["user_id"])
+        return ranking.rank_by_score(self._user_scores(users), ["user_id"])
 
     def similar(self, anchors: DataFrame) -> DataFrame:
         """The ranked list of each ``anchor_id``. Without an index, all products compete."""
-        neighbours = nearest_others(anchors, self.vectors, self.settings.neighbours - 1, self.index, limits=self.limits)
-        scored = ranking.score_similar(neighbours, self.features.products, self.settings)
-        return ranking.rank_by_score(scored, ["anchor_id"])
+        return ranking.rank_by_score(self._similar_scores(anchors), ["anchor_id"])
 
     def in_context(self, requests: DataFrame) -> DataFrame:
         """The ranked list of each (user_id, anchor_id)."""
         complete = requests.select(CONTEXT).dropna()
-        return self._blend(complete, *self._both_lists(complete))
+        scores = self._side_by_side(lambda: self._user_scores(complete), lambda: self._similar_scores(complete))
+        return self._blend(complete, *scores)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """For each ``request_id``, the kind of list that fits its ids: (request_id, product_id, kind, score, rank)."""
-        user_lists, similar_lists = self._both_lists(requests)
-        return ranking.deal_lists(requests, user_lists, similar_lists, self._blend(requests, user_lists, similar_lists))
+        """For each ``request_id``, the kind of list that fits its ids: (request_id, product_id, kind, score, rank).
 
-    def _both_lists(self, requests: DataFrame) -> list[DataFrame]:
-        """Each user's and each anchor's list, computed once however many requests share it."""
+        Each user's and each anchor's list is computed once, however many requests share it.
+        """
         kept = ["product_id", "recommendation_score", "rank"]
-        return concurrently(
-            requests.sparkSession,
+        user_lists, similar_lists = self._side_by_side(
             lambda: materialize(self.for_users(requests).select("user_id", *kept)),
             lambda: materialize(self.similar(requests).select("anchor_id", *kept)),
         )
+        return ranking.deal_lists(requests, user_lists, similar_lists, self._blend(requests, user_lists, similar_lists))
+
+    def _user_scores(self, users: DataFrame) -> DataFrame:
+        return ranking.score_for_users(self.user_signals(users), self.settings.user_weights)
+
+    def _similar_scores(self, anchors: DataFrame) -> DataFrame:
+        neighbours = nearest_others(anchors, self.vectors, self.settings.neighbours - 1, self.index, limits=self.limits)
+        return ranking.score_similar(neighbours, self.features.products, self.settings)
+
+    def _side_by_side(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Run steps concurrently, once the product table that they all read has been opened."""
+        return concurrently(self.features.products.sparkSession, *steps)
 
     def _blend(self, requests: DataFrame, user_lists: DataFrame, similar_lists: DataFrame) -> DataFrame:
         pairs = requests.select(CONTEXT).dropna().distinct()

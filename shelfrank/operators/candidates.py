@@ -19,7 +19,7 @@ from shelfrank.functions.vectors import length
 from shelfrank.kernels.arrays import in_pieces, to_lists
 from shelfrank.kernels.scans import NEGLIGIBLE, TIE_MARGIN, Block, Head
 from shelfrank.operators.ordering import top_per_group
-from shelfrank.operators.ranking import exclude_seen
+from shelfrank.operators.ranking import best_first, exclude_seen
 from shelfrank.operators.tiles import MATCH_ROWS, PACKED_LISTS, merged, scan_tiles, unpacked
 from shelfrank.operators.vectors import SAME_VECTOR, with_fingerprint
 from shelfrank.settings import Ranking, SearchLimits
@@ -41,7 +41,7 @@ def user_candidates(
 ) -> DataFrame:
     """Each user's ``k`` best-rated products: (user_id, product_id, rating, rank). Ties go to the smaller id."""
     users = user_factors.selectExpr("user_id AS id", "features AS vector", f"{k}L AS wanted")
-    return _search(users, product_factors, limits)
+    return _search(users, product_factors, limits, merge=True)
 
 
 def unseen_candidates(
@@ -53,28 +53,31 @@ def unseen_candidates(
 ) -> DataFrame:
     """Each user's ``k`` best-rated products outside their ``seen`` pairs, a stored table.
 
-    A user's list is retrieved longer by the number of seen products, so it cannot run short.
+    A user's list is retrieved longer by the number of seen products, so it cannot run short. Its
+    parts are never put together, since a crawler's list can be as long as the catalogue.
     """
     counts = seen.groupBy("user_id").agg(*named(seen="count(*)"))
     users = user_factors.join(counts, "user_id", "left").selectExpr(
         "user_id AS id", "features AS vector", f"{k} + coalesce(seen, 0) AS wanted"
     )
-    unseen = exclude_seen(_search(users, product_factors, limits).withColumnRenamed("rank", "place"), seen)
-    return top_per_group(unseen, ["user_id"], "place", k).drop("place")
+    found = _search(users, product_factors, limits, merge=False).drop("rank")
+    return top_per_group(exclude_seen(found, seen), ["user_id"], best_first("rating"), k)
 
 
-def _search(users: DataFrame, product_factors: DataFrame, limits: SearchLimits) -> DataFrame:
-    """The ranked list of the ``wanted`` length for each row of (id, vector, wanted)."""
+def _search(users: DataFrame, product_factors: DataFrame, limits: SearchLimits, merge: bool) -> DataFrame:
+    """The ``wanted`` best products for each row of (id, vector, wanted); without ``merge``, a superset of them."""
     products = product_factors.selectExpr("product_id AS id", "features AS vector")
     if products.count() <= limits.broadcast_rows:
         everything = products.toArrow()
         found = _scan_head(users, everything, everything, packed=False)
     else:
-        found = _scan_head_and_tail(users, products, limits)
+        lists = _scan_head_and_tail(users, products, limits)
+        found = unpacked(merged(lists) if merge else lists)
     return found.toDF("user_id", "product_id", "rating", "rank")
 
 
 def _scan_head_and_tail(users: DataFrame, products: DataFrame, limits: SearchLimits) -> DataFrame:
+    """Each user's packed list within the head, and one for every tile of the tail that can add to it."""
     # Later copies of a vector matter only to lists of unusual length, and must not crowd the head.
     usual = min(_USUAL_LENGTH, limits.broadcast_rows)
     early = top_per_group(with_fingerprint(products), SAME_VECTOR, "id", usual)
@@ -95,7 +98,7 @@ def _scan_head_and_tail(users: DataFrame, products: DataFrame, limits: SearchLim
         .selectExpr("id", "vector", "wanted", "floor", f"{bands} AS cells")
     )
     in_tail = scan_tiles(materialize(unsettled), tail, limits, by_distance=False)
-    return unpacked(merged(in_head.drop("vector").union(in_tail)))
+    return in_head.drop("vector").union(in_tail)
 
 
 def _longest(products: DataFrame, count: int) -> pa.Table:

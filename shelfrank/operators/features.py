@@ -44,11 +44,19 @@ def product_features(tallies: DataFrame) -> DataFrame:
     return described.selectExpr(*schemas.PRODUCT_FEATURES.names)
 
 
-def catalogue(cleaned: DataFrame) -> DataFrame:
+def categorised_products(cleaned: DataFrame) -> DataFrame:
     """The stored features of the products that have a category. Only their events feed later stages."""
     return materialize(product_features(tally(cleaned)).where("category_id IS NOT NULL"))
 
 
+def catalogue(cleaned: DataFrame) -> DataFrame:
+    """Just (product_id, category_id, last_date) of ``categorised_products``, from a narrower scan."""
+    spans = cleaned.where("product_id IS NOT NULL").groupBy("product_id", "category_id").agg(*named(**funnel.TIME_SPAN))
+    category = f"{first_by(['first_date', 'category_id'])}.category_id"
+    products = spans.groupBy("product_id").agg(*named(category_id=category, last_date="max(last_date)"))
+    return materialize(products.where("category_id IS NOT NULL"))
+
+
 def category_funnel(tallies: DataFrame) -> DataFrame:
     """Per category, over the events logged under it: earliest code, size, counts and rates."""
     totals = named(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import double, named
 from shelfrank.functions.scores import RELATIVE_PRICE_BOUND
+from shelfrank.operators.features import categorised_products
 from shelfrank.operators.joins import join_skewed
+from shelfrank.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -59,6 +61,11 @@ def with_relative_price(products: DataFrame) -> DataFrame:
     return compared.selectExpr(*products.columns, f"{clipped} AS relative_price")
 
 
+def relative_prices(cleaned: DataFrame) -> DataFrame:
+    """A stored table of (product_id, relative_price) for the categorised products of a cleaned log."""
+    return materialize(with_relative_price(categorised_products(cleaned)).select("product_id", "relative_price"))
+
+
 def attach_relative_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the product's relative price to each row. Rows of other products drop out."""
     return join_skewed(rows, prices.select("product_id", "relative_price"), "product_id")

@@ -50,8 +50,7 @@ def labelled_users(events: DataFrame, horizon_days: int) -> DataFrame:
     catalogue = features.catalogue(cleaned)
     cutoff = F.timestamp_micros(F.unix_micros(latest_time(catalogue)) - horizon_days * SECONDS_PER_DAY * 10**6)
     before = cleaned.where(F.col("event_time") <= cutoff)
-    prices = materialize(pricing.with_relative_price(features.catalogue(before)).select("product_id", "relative_price"))
-    users = features.user_features(before, prices).withColumn("cutoff", cutoff)
+    users = features.user_features(before, pricing.relative_prices(before)).withColumn("cutoff", cutoff)
 
     purchases = catalogued(events.where("event_type = 'purchase'").where(F.col("event_time") > cutoff), catalogue)
     buyers = purchases.groupBy("user_id").agg(*named(bought="count(*)"))

@@ -62,6 +62,14 @@ def score_similar(neighbours: DataFrame, products: DataFrame, settings: Ranking
     return known.join(anchor_prices, "anchor_id").selectExpr("anchor_id", "product_id", "distance", *SIGNALS, score)
 
 
+def one_per_group(lists: DataFrame, key: Sequence[str], groups: DataFrame) -> DataFrame:
+    """Keep only the best-ranked product of each ``group_id`` in every list, and close the gaps in the ranks."""
+    grouped = join_skewed(lists, groups.select("product_id", "group_id"), "product_id", "left")
+    best = f"min(rank) OVER (PARTITION BY {', '.join(key)}, coalesce(group_id, product_id))"
+    kept = grouped.withColumn("best", F.expr(best)).where("rank = best")
+    return rank_lists(kept, key, "best").select(lists.columns)
+
+
 def blend(
     pairs: DataFrame, similar_lists: DataFrame, user_lists: DataFrame, settings: Ranking = Ranking()
 ) -> DataFrame:

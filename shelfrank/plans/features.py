@@ -9,7 +9,6 @@ from shelfrank.jobs.features import LogFeatures
 from shelfrank.operators import features, feedback, pricing, smoothing
 from shelfrank.operators.cleaning import clean_events
 from shelfrank.plans.shop import Shop
-from shelfrank.workspace import materialize
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +33,20 @@ def category_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cheap or dear each product is within its category, in a way that outliers do not distort."""
-    return pricing.with_relative_price(Shop(spark, data_dir).catalogue.select("product_id", "category_id", "price"))
+    products = features.categorised_products(_cleaned(spark, data_dir))
+    return pricing.with_relative_price(products.select("product_id", "category_id", "price"))
 
 
 def enrich_relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned events of all categorised products, each with its product's relative price."""
-    shop = Shop(spark, data_dir)
-    return pricing.attach_relative_price(clean_events(shop.events), _relative_prices(shop))
+    prices = pricing.relative_prices(_cleaned(spark, data_dir))
+    return pricing.attach_relative_price(clean_events(Shop(spark, data_dir).events), prices)
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's funnel counts, breadth, price habits, time span and conversion rates."""
     shop = Shop(spark, data_dir)
-    return features.user_features(shop.cleaned, _relative_prices(shop))
+    return features.user_features(shop.cleaned, pricing.relative_prices(shop.cleaned))
 
 
 def global_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,3 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned log for a query that reads it only once."""
     return clean_events(Shop(spark, data_dir).events.drop("brand"))
-
-
-def _relative_prices(shop: Shop) -> DataFrame:
-    return materialize(pricing.with_relative_price(shop.catalogue).select("product_id", "relative_price"))

@@ -7,13 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import precompute
-from shelfrank.jobs.serving import serve_in_context
-from shelfrank.operators import candidates, popularity, ranking
+from shelfrank.jobs.features import LogFeatures
+from shelfrank.jobs.serving import Recommender, serve_in_context
+from shelfrank.operators import candidates, factorization, grouping, popularity, ranking
 from shelfrank.operators.joins import only_listed
 from shelfrank.plans.shop import Shop
 from shelfrank.settings import Ranking
 from shelfrank.sources import schemas
 from shelfrank.sources.feature_store import read_csv, write_csv
+from shelfrank.workspace import concurrently
 
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,14 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.deployed_recommender().for_users(shop.requests)
 
 
+def recommend_for_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists for the requested users that the model lacks, from factors folded in from their own events."""
+    shop = Shop(spark, data_dir)
+    requested = LogFeatures(shop.events).of_users(shop.requests)
+    newcomers = factorization.fold_in(requested.interactions, shop.model, "user_id")
+    return Recommender(replace(shop.model, users=newcomers), shop.vectors, None, requested).for_users(shop.requests)
+
+
 def rerank_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact neighbours of each viewed product, scored by closeness, conversion and price fit."""
     shop = Shop(spark, data_dir)
@@ -52,6 +62,15 @@ def recommend_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.deployed_recommender(tables=["products"]).similar(shop.requests)
 
 
+def recommend_similar_varied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those lists with only the best product of each group of substitutes, so that no two entries look alike."""
+    shop = Shop(spark, data_dir)
+    lists, groups = concurrently(
+        spark, lambda: shop.recommender().similar(shop.requests), lambda: grouping.substitute_groups(shop.vectors)
+    )
+    return ranking.one_per_group(lists, ["anchor_id"], groups)
+
+
 def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for users viewing a product in which the products they have seen keep their personal score too."""
     shop = Shop(spark, data_dir)

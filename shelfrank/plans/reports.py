@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import behaviour, history, popularity, pricing
+from shelfrank.operators import behaviour, features, history, popularity, pricing
 from shelfrank.plans.features import smooth_product_rates
 from shelfrank.plans.shop import Shop
 
@@ -83,4 +83,5 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How conversion changes as products get dearer than the rest of their category."""
-    return behaviour.conversion_by_price_band(pricing.with_relative_price(Shop(spark, data_dir).catalogue))
+    products = features.categorised_products(Shop(spark, data_dir).cleaned)
+    return behaviour.conversion_by_price_band(pricing.with_relative_price(products))

@@ -52,7 +52,7 @@ class Shop:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        """The log's products that have a category."""
+        """The log's products that have a category, with that and their last event's time."""
         return features.catalogue(self.cleaned)
 
     @property

@@ -12,12 +12,13 @@ from pytest import approx
 from shelfrank.jobs.retraining import WarmStart
 from shelfrank.kernels.least_squares import minimise
 from shelfrank.operators import factorization, tuning
-from shelfrank.plans import models
+from shelfrank.plans import models, recommendations
 from shelfrank.plans.shop import Shop
+from shelfrank.plans.sql import statement
 from shelfrank.settings import BlockLimits, Factorization, SearchGrid
 from shelfrank.workspace import materialize
 from tests import dense_als
-from tests.support import assert_same_rows, by_key, factor_table, table, tuples
+from tests.support import assert_same_rows, by_key, duckdb_result, factor_table, table, tuples
 
 SMALL = Factorization(rank=4, reg_param=0.05, alpha=2.0, iterations=2)
 SPLIT_FINELY = BlockLimits(task_pairs=50, hot_pairs=12)
@@ -129,6 +130,14 @@ def test_folding_in_minimises_against_every_stored_factor(spark, odd_dir, side):
         np.testing.assert_allclose(features, expected, atol=1e-9)
 
 
+def test_new_users_are_served_as_if_their_folded_factors_were_stored(spark, odd_dir, tmp_path):
+    models.fold_in_new_users(spark, odd_dir).drop("pairs").write.parquet(str(tmp_path / "folded"))
+    sql = f"WITH user_factors AS (FROM '{tmp_path}/folded/*.parquet') FROM ({statement('recommend_for_users')})"
+    expected = duckdb_result(odd_dir, sql)
+    assert expected.num_rows
+    assert_same_rows(recommendations.recommend_for_new_users(spark, odd_dir), expected)
+
+
 def test_the_split_is_a_fifth_and_ignores_row_order(spark, sample_dir):
     split = materialize(models.holdout_split(spark, sample_dir))
     sizes = by_key(split.groupBy("split").count(), "split", "count")
