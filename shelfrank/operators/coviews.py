@@ -1,12 +1,14 @@
 """Products that are viewed in the same visit: similarity without a model.
 
 Listing every pair of a visit is affordable only while visits are short; a crawler's visit may hold
-the whole catalogue. Long visits still count in full, but in another way. A product that occurs in
-only a few of them carries their ids, so the long visits of two such products are counted by
-intersecting two short lists. Of all the products that share the same long visits with an anchor
-and nothing else, only those with the smallest ids can win the tie, and only these are proposed.
-What remains to be paired directly are the short visits and the *regulars*: the products that
-occur in many long visits.
+the whole catalogue. Long visits still count in full, but in another way. Every product *carries*
+the ids of its few longest ones, so what two products share of those is the intersection of two
+short lists. Of all the products that share the same carried visits with an anchor and nothing else,
+only the smallest ids can win the tie, and only they are proposed. The very longest visits are
+carried by all their products and so never give rise to pairs.
+
+What remains to be paired directly are the short visits, and the *overflow*: the views in long
+visits that a product has too many of to carry.
 """
 
 from __future__ import annotations
@@ -22,32 +24,30 @@ from shelfrank.workspace import materialize
 VISIT = ["user_id", "user_session"]
 
 
-def viewed_together(events: DataFrame, k: int = 10, short_visit: int = 64, few_long_visits: int = 6) -> DataFrame:
+def viewed_together(events: DataFrame, k: int = 10, short_visit: int = 64, carried_visits: int = 6) -> DataFrame:
     """For every product, the ``k`` others that share the most visits with it. The counts are exact.
 
-    ``short_visit`` and ``few_long_visits`` only divide the work; they never change the result.
+    ``short_visit`` and ``carried_visits`` only divide the work; they never change the result.
     """
     views = materialize(events.where("event_type = 'view'").select(*VISIT, "product_id").dropna().distinct())
     long_visits = views.groupBy(VISIT).agg(*named(size="count(*)")).where(f"size > {short_visit}")
     long_visits = materialize(long_visits.withColumn("visit", F.monotonically_increasing_id()))
+    short_views = join_skewed(views, long_visits, VISIT, "left_anti")
     long_views = join_skewed(views, long_visits, VISIT).select("visit", "size", "product_id")
-    first_visits = top_per_group(long_views, ["product_id"], "visit", few_long_visits + 1)
-    carried = first_visits.groupBy("product_id").agg(*named(long_visits="sort_array(collect_list(visit))"))
-    occasional = materialize(carried.where(f"size(long_visits) <= {few_long_visits}"))
+    longest = top_per_group(long_views, ["product_id"], "size DESC, visit", carried_visits)
+    carriers = materialize(longest.groupBy("product_id").agg(*named(carried="sort_array(collect_list(visit))")))
 
-    direct = _pairs_in_short_visits(join_skewed(views, long_visits, VISIT, "left_anti")).unionByName(
-        _pairs_with_regulars(long_views, occasional, short_visit)
-    )
+    direct = _pairs_in_short_visits(short_views).unionByName(_pairs_with_overflow(long_views, carriers, short_visit))
     candidates = (
         direct.withColumn("visits", F.lit(1))
-        .unionByName(_tie_winners(occasional, k).withColumn("visits", F.lit(0)))
+        .unionByName(_tie_winners(carriers, k).withColumn("visits", F.lit(0)))
         .where("anchor_id != product_id")
         .groupBy("anchor_id", "product_id")
         .agg(*named(visits="sum(visits)"))
     )
-    shared = "coalesce(array_size(array_intersect(anchor_visits, long_visits)), 0)"
-    candidates = join_skewed(candidates, occasional, "product_id", "left")
-    candidates = join_skewed(candidates, occasional.toDF("anchor_id", "anchor_visits"), "anchor_id", "left")
+    candidates = join_skewed(candidates, carriers, "product_id", "left")
+    candidates = join_skewed(candidates, carriers.toDF("anchor_id", "anchor_carried"), "anchor_id", "left")
+    shared = "coalesce(array_size(array_intersect(anchor_carried, carried)), 0)"
     counted = candidates.selectExpr("anchor_id", "product_id", f"visits + {shared} AS visits")
     return top_per_group(counted, ["anchor_id"], "visits DESC, product_id", k)
 
@@ -59,24 +59,27 @@ def _pairs_in_short_visits(views: DataFrame) -> DataFrame:
     return anchored.selectExpr("anchor_id", "explode(products) AS product_id")
 
 
-def _pairs_with_regulars(long_views: DataFrame, occasional: DataFrame, tile_size: int) -> DataFrame:
-    """Each regular with the products of its long visits, both ways round, a tile of the visit at a time."""
+def _pairs_with_overflow(long_views: DataFrame, carriers: DataFrame, tile_size: int) -> DataFrame:
+    """Each overflowing view with the products of its visit, both ways, a tile of the visit at a time."""
     tiles = f"int(ceil(size / {tile_size}))"
-    flagged = join_skewed(long_views, occasional, "product_id", "left").withColumn("regular", F.isnull("long_visits"))
-    partners = flagged.selectExpr("visit", f"int(pmod(xxhash64(product_id), {tiles})) AS tile", "product_id", "regular")
-    regulars = flagged.where("regular").selectExpr(
-        "visit", f"explode(sequence(0, {tiles} - 1)) AS tile", "product_id AS regular_id"
+    flagged = join_skewed(long_views, carriers, "product_id").selectExpr(
+        "visit", "size", "product_id", "NOT array_contains(carried, visit) AS overflows"
+    )
+    partners = flagged.selectExpr("*", f"int(pmod(xxhash64(product_id), {tiles})) AS tile")
+    overflow = flagged.where("overflows").selectExpr(
+        "visit", f"explode(sequence(0, {tiles} - 1)) AS tile", "product_id AS overflow_id"
     )
-    forward = "struct(regular_id AS anchor_id, product_id)"
-    backward = "struct(product_id AS anchor_id, regular_id AS product_id)"
-    met = regulars.join(partners.hint("merge"), ["visit", "tile"])
-    return met.selectExpr(f"inline(if(regular, array({forward}), array({forward}, {backward})))")
+    forward = "struct(overflow_id AS anchor_id, product_id)"
+    backward = "struct(product_id AS anchor_id, overflow_id AS product_id)"
+    met = join_skewed(overflow, partners.hint("merge"), ["visit", "tile"])
+    # A partner that overflows too lists the backward pair itself.
+    return met.selectExpr(f"inline(if(overflows, array({forward}), array({forward}, {backward})))")
 
 
-def _tie_winners(occasional: DataFrame, k: int) -> DataFrame:
-    """For each product and each subset of its long visits, the smallest ids that occur in all of them."""
-    numbered = occasional.selectExpr("*", "explode(sequence(1, shiftleft(1, size(long_visits)) - 1)) AS bits")
-    subsets = numbered.selectExpr("product_id", "filter(long_visits, (visit, i) -> bit_get(bits, i) = 1) AS subset")
+def _tie_winners(carriers: DataFrame, k: int) -> DataFrame:
+    """For each product and each subset of its carried visits, the smallest ids that carry all of them."""
+    numbered = carriers.selectExpr("*", "explode(sequence(1, shiftleft(1, size(carried)) - 1)) AS bits")
+    subsets = numbered.selectExpr("product_id", "filter(carried, (visit, i) -> bit_get(bits, i) = 1) AS subset")
     # One more than k, since the anchor may be among them.
     winners = top_per_group(subsets, ["subset"], "product_id", k + 1).drop("rank")
     return join_skewed(subsets.toDF("anchor_id", "subset"), winners.hint("merge"), "subset").drop("subset")

@@ -56,7 +56,7 @@ def explain(recommendations: DataFrame, matrix: DataFrame, vectors: DataFrame, p
     gap = distance("norm_vector", "seen_vector", vector_size(vectors, "norm_vector"))
     nearest = f"min(struct({at_nine_decimals('gap')}, seen_id, gap)) FILTER (WHERE gap IS NOT NULL)"
     reasons = (
-        join_skewed(history, listed, "user_id")
+        join_skewed(history, listed.hint("merge"), "user_id")
         .withColumn("gap", F.expr(gap))
         .groupBy("user_id", "product_id")
         .agg(*named(nearest=nearest, same_category="count_if(seen_category = category_id)"))

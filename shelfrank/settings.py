@@ -154,7 +154,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """Size bounds of vector searches. They decide how the work is divided, never its result."""
+    """Size bounds of vector searches. They decide how the work is divided, never what an exact search finds."""
 
     broadcast_rows: int = 100_000
     cell_rows: int = 2048

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import joins, ordering
+from shelfrank.operators import coviews, joins, ordering
 from shelfrank.plans.listing import all_queries
 from tests.support import assert_same_rows, configured, stated
 
@@ -75,3 +75,12 @@ def test_scans_skip_what_the_matrix_does_not_need(spark, odd_dir, plan_of):
 def test_a_line_is_split_once_however_it_is_filtered(spark, odd_dir, plan_of):
     typed = all_queries()["typed_events"](spark, odd_dir).where("price > 0 AND user_id > 0")
     assert plan_of(typed).count("from_csv") == 1
+
+
+def test_visits_of_the_whole_catalogue_are_counted_without_their_pairs(spark):
+    # Three visits of 100,000 products each would have thirty billion pairs.
+    views = spark.range(300_000).selectExpr(
+        "'view' AS event_type", "id % 3 AS user_id", "'crawl' AS user_session", "id DIV 3 AS product_id"
+    )
+    summary = coviews.viewed_together(views, k=2).selectExpr("count(*)", "min(visits)", "max(product_id)")
+    assert tuple(summary.first()) == (200_000, 3, 2)
