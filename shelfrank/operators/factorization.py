@@ -111,8 +111,9 @@ def fit_trials(
 
     Each result holds several models, told apart by ``trial``: their position in ``trials``.
     """
-    rows = pairs.count()
-    at_once = max(1, task_slots(pairs.sparkSession) * limits.task_pairs // max(rows, 1))
+    rows, slots = pairs.count(), task_slots(pairs.sparkSession)
+    per_slot = limits.task_pairs / max(rows, 1)
+    at_once = slots * int(per_slot) or max(1, int(slots * per_slot))
     for first in range(0, len(trials), at_once):
         blocked = BlockedMatrix(pairs, rows, trials[first : first + at_once], limits)
         mail = blocked.start(PRODUCT)

@@ -8,6 +8,7 @@ from pytest import approx
 
 from shelfrank.jobs.features import LogFeatures
 from shelfrank.operators import cleaning, features, feedback, popularity, pricing, smoothing
+from shelfrank.plans import features as plans
 from shelfrank.settings import Feedback, Smoothing
 from shelfrank.sources.shop import read_table
 from tests.support import assert_same_rows, by_key, event, event_table, table, tuples
@@ -102,6 +103,15 @@ def test_cleaning_twice_or_in_another_order_changes_nothing(spark, odd_dir):
     assert_same_rows(cleaning.clean_events(cleaning.clean_events(events.repartition(7))), cleaning.clean_events(events))
 
 
+def test_a_smoothed_rate_lies_between_the_raw_rate_and_its_prior(spark, odd_dir):
+    priors = by_key(plans.smooth_category_rates(spark, odd_dir), "category_id", "purchase_per_cart")
+    smoothed = by_key(plans.smooth_product_rates(spark, odd_dir), "product_id", "purchase_per_cart")
+    raw = plans.product_features(spark, odd_dir).where("category_id IS NOT NULL")
+    for product, category, rate in tuples(raw, "product_id", "category_id", "purchase_per_cart"):
+        low, high = sorted([rate, priors[category]])
+        assert low - 1e-12 <= smoothed[product] <= high + 1e-12
+
+
 def priced_categories(spark, sizes):
     """Products with many tied prices, and the sorted prices of each category."""
     rng = random.Random(1)

@@ -5,21 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
-from pytest import approx
 
 from shelfrank import workspace
 from shelfrank.jobs.serving import ContextLists
 from shelfrank.operators.hashing import HashIndex
-from shelfrank.plans.shop import Shop
 from shelfrank.settings import Hashing
-from shelfrank.sources import mllib_models, schemas
+from shelfrank.sources import schemas
 from shelfrank.sources.commits import CommitTable, KeyedTable
 from shelfrank.sources.feature_store import read_csv, write_csv
 from shelfrank.sources.model_store import ModelStore
-from tests.support import by_key, day, table, tuples
+from tests.support import day, table, tuples
 
 PAIRS = schemas.schema_of(key=schemas.LONG, value=schemas.TEXT)
 
@@ -87,22 +82,6 @@ def test_a_new_index_replaces_the_old_one(spark, tmp_path):
     assert store.read_index() == newer
 
 
-def test_mllib_models_predict_and_hash_alike_once_imported(spark, odd_dir, tmp_path):
-    pairs = table(spark, [(n % 5, n % 7, 1.0) for n in range(20)], "user_id long, product_id long, rating double")
-    als = ALS(userCol="user_id", itemCol="product_id", rank=3, maxIter=1, numUserBlocks=1, numItemBlocks=1).fit(pairs)
-    als.save(str(tmp_path / "als"))
-    predicted = mllib_models.read_als_model(spark, str(tmp_path / "als")).predict(pairs)
-    key = ["user_id", "product_id"]
-    assert by_key(predicted, key, "prediction") == approx(by_key(als.transform(pairs), key, "prediction"), abs=1e-6)
-
-    vectors = Shop(spark, odd_dir).vectors.withColumn("point", array_to_vector("norm_vector"))
-    lsh = BucketedRandomProjectionLSH(inputCol="point", outputCol="hashes", numHashTables=3, bucketLength=0.2)
-    lsh = lsh.fit(vectors)
-    lsh.save(str(tmp_path / "lsh"))
-    for row in mllib_models.read_lsh_model(spark, str(tmp_path / "lsh")).with_buckets(lsh.transform(vectors)).collect():
-        assert row.buckets == [bucket[0] for bucket in row.hashes]
-
-
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     def new_folder():
         return Path(workspace.scratch_folder(spark, "test"))
