@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -56,6 +57,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return write_table(rows, f"{scratch_folder(spark or rows.sparkSession, 'table')}/rows", spark)
 
 
+def build_table(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``steps`` returns, and free the disk that was needed to get there.
+
+    The shuffle files of each step go as soon as it ends, and its scratch tables once the result
+    is written. A chain of such jobs therefore needs no more room than the largest of them.
+    """
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope():
+            return write_table(steps(), path, spark)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+
+
 def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and open that. Fails if ``path`` exists."""
     rows.write.parquet(path)
