@@ -8,14 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -28,7 +29,7 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def make_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
     """Make a folder that did not exist before. It goes when the result is called or the application ends."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
@@ -44,7 +45,7 @@ def make_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
 def finished_outputs(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that start with ``prefix`` and are written to the end."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    file_system, pattern = _resolve(spark, f"{literal_parent}/{prefix}*/_SUCCESS")
+    file_system, pattern = resolve(spark, f"{literal_parent}/{prefix}*/_SUCCESS")
     markers = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
     # One call for the whole listing, instead of several for each folder.
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(markers)
