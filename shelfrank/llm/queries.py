@@ -10,6 +10,7 @@ from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.expressions import fold
 from shelfrank.llm.identifiers import IDENTIFIERS
 from shelfrank.llm.language_id import LanguageIdentifier
+from shelfrank.llm.language_model import BigramModel
 from shelfrank.llm.mixing import Curriculum, Schedule, plan_mix
 from shelfrank.llm.near_duplicates import Similarity, find_near_duplicates
 from shelfrank.llm.privacy import find_personal_data
@@ -45,6 +46,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity. A tenth is held out of training, to compare models on."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 10).eqNullSafe(0)
+    model = BigramModel.fit(docs.where(~held_out))
+    counts = ["n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens")]
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "perplexity")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the curriculum takes, and when it first and last uses them."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), CURRICULUM)
