@@ -1,18 +1,26 @@
-"""CSV event files, in a folder or archived as a table of (file_name, line_no, line)."""
+"""CSV event files, in a folder or archived as a table of (file_name, line_no, line).
+
+Spark's CSV reader stops at a line with too many fields and takes a line of tabs for blank. No line
+may stop a job or get lost here, so files are read as text and split with SQL functions.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
 from shelfrank.sources import schemas
 
-# Quotes are doubled inside a quoted field; a backslash is an ordinary character.
-DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 HEADER = ",".join(schemas.EVENT_COLUMNS)
 
-_FILE_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
+# A field and its comma, capturing it without the quotes that wrap it. Inside those, quotes are doubled.
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"(?={_QUOTED}",))?((?<="){_QUOTED}|[^,]*+)"?,'
 
 
 def read_event_text(spark: SparkSession, path: str) -> DataFrame:
@@ -20,18 +28,12 @@ def read_event_text(spark: SparkSession, path: str) -> DataFrame:
 
     A badly formed line is never lost: missing fields are null and surplus fields are ignored.
     """
-    return spark.read.schema(schemas.EVENT_TEXT).options(**DIALECT, **_FILE_OPTIONS).csv(path)
+    return split_lines(_read_lines(spark, path)).select(*schemas.EVENT_COLUMNS)
 
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     """The same lines as ``read_event_text``, unsplit: (file_name, line)."""
-    # The CSV source, unlike the text source, can skip the header of a file that several tasks
-    # share. It is given a separator that lines lack; a line that has it is kept as a bad record.
-    whole_lines = {"sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "unsplit"}
-    schema = schemas.schema_of(line=schemas.TEXT, unsplit=schemas.TEXT)
-    rows = spark.read.schema(schema).options(**whole_lines, **_FILE_OPTIONS).csv(path)
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return rows.select(*named(file_name=file_name, line="coalesce(unsplit, line)"))
+    return _read_lines(spark, path, *named(file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))"))
 
 
 def data_lines(archive: DataFrame) -> DataFrame:
@@ -41,22 +43,43 @@ def data_lines(archive: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the nine text fields of each ``line``, and ``wrong_field_count``. Works on streams too."""
-    schema = schemas.schema_of(**dict.fromkeys((*schemas.EVENT_COLUMNS, "malformed"), schemas.TEXT))
-    fields = F.from_csv("line", schema.simpleString(), {**DIALECT, "columnNameOfCorruptRecord": "malformed"})
-    # As a generator the line is parsed once, however many filters and projections use its fields.
-    split = lines.select("*", F.inline(F.array(fields)))
-    return split.withColumn("wrong_field_count", F.expr("malformed IS NOT NULL")).drop("malformed")
+    width = len(schemas.EVENT_COLUMNS)
+    minding_quotes = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD))
+    fields = F.when(F.col("line").contains('"'), minding_quotes).otherwise(F.split("line", ",", width + 1))
+    # As a generator the line is split once, however many filters and projections use its fields.
+    split = lines.select("*", F.explode(F.array(fields)).alias("fields"))
+    values = {
+        name: f"""nullif(replace(get(fields, {position}), '""', '"'), '')"""
+        for position, name in enumerate(schemas.EVENT_COLUMNS)
+    }
+    return split.select("*", *named(**values, wrong_field_count=f"size(fields) != {width}")).drop("fields")
 
 
 def export_archive(archive: DataFrame, folder: str) -> None:
-    """Write archived lines out as CSV files, each with a header, into a new folder.
+    """Write archived lines out unchanged as CSV files, each with a header, into a new folder.
 
     Every task writes the lines it has read, so nothing is shuffled and one huge delivery becomes
     many files.
     """
-    # A CSV reader takes a line of tabs for blank; in quotes it stays the record that it is.
-    record = r"""if(line RLIKE r'^[\x00-\x20]+\z', concat('"', line, '"'), line)"""
-    # The lower 33 bits of this id count the rows of a partition.
+    # The lower 33 bits of this id count the rows of a partition. The generator keeps Spark from
+    # numbering a table of literal rows before it has been partitioned.
     header = f"if(monotonically_increasing_id() % {2**33} = 0, '{HEADER}\\n', '')"
-    text = data_lines(archive).selectExpr(f"concat({header}, {record}) AS value")
+    text = data_lines(archive).selectExpr("explode(array(line)) AS line").selectExpr(f"concat({header}, line) AS value")
     text.write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def _read_lines(spark: SparkSession, path: str, *carried: Column) -> DataFrame:
+    """Each ``line`` that is neither blank nor the first of its file. Several tasks may share a large file."""
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            openings = np.append(previous, batch["opening"].to_numpy())
+            yield batch.drop_columns("opening").filter((openings[1:] == 0) | (openings[1:] == openings[:-1]))
+            previous = openings[-1]
+
+    # Names the file on all lines of its first split, so a header is where that name changes.
+    opening = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)"
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = text.select(*carried, *named(line="make_valid_utf8(value)", opening=opening))
+    return lines.mapInArrow(drop_headers, lines.drop("opening").schema).where("trim(line) != ''")

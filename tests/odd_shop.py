@@ -25,6 +25,8 @@ DAMAGED_LINES = [
     "",
     "   ",
     "\t",
+    "x," * 100_000,
+    '"a,b",' * 30_000,
     HEADER,
     ",,,,,,,,",
     "#not a comment,view",

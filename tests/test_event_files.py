@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from shelfrank.functions.parsing import parse_id, parse_price, parse_time
+from shelfrank.jobs.ingestion import Intake
 from shelfrank.operators.cleaning import judge_events
 from shelfrank.sources import event_files, schemas
 from shelfrank.sources.event_files import HEADER
@@ -64,6 +65,22 @@ def test_files_and_lines_split_alike(spark, tmp_path):
     assert tuples(event_files.read_event_text(spark, str(tmp_path))) == sorted(fields)
 
 
+def test_no_line_stops_the_reader_or_gets_lost(spark, tmp_path):
+    lines = ["\t", "1," * 100_000, '"a,""b""",' * 100_000, "\x1f" * 100_000]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "blank header.csv").write_bytes("\n".join(["", *lines, ""]).encode() + b"bad \xff")
+    fields = [("\t", *[None] * 8), ("1",) * 9, ('a,"b"',) * 9, (lines[3], *[None] * 8), ("bad \ufffd", *[None] * 8)]
+    assert tuples(event_files.read_event_text(spark, str(tmp_path / "csv"))) == sorted(fields)
+
+    intake = Intake(spark, str(tmp_path / "intake"))
+    intake.load(event_files.read_event_lines(spark, str(tmp_path / "csv")))
+    assert by_key(intake.quarantine(), "line", "reason") == dict.fromkeys([*lines, "bad \ufffd"], "field_count")
+
+    archive = table(spark, [("a.csv", *numbered) for numbered in enumerate([HEADER, *lines], 1)], schemas.EVENT_LINES)
+    event_files.export_archive(archive, str(tmp_path / "export"))
+    assert tuples(event_files.read_event_lines(spark, str(tmp_path / "export")), "line") == sorted(zip(lines))
+
+
 def test_a_file_shared_by_several_tasks_loses_only_its_header(spark, tmp_path):
     (tmp_path / "big.csv").write_text("\n".join([HEADER] * 501))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
