@@ -17,7 +17,7 @@ from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.tiles import apply_to_tiles
 from shelfrank.operators.vectors import SAME_VECTOR, vector_size, with_fingerprint
 from shelfrank.settings import SearchLimits
-from shelfrank.workspace import materialize
+from shelfrank.workspace import Relay, materialize
 
 _LINKS = "node bigint, parent bigint"
 
@@ -51,17 +51,18 @@ def connected_components(links: DataFrame, task_links: int) -> DataFrame:
     star; long chains halve each time. Once no more than ``task_links`` links are left, one task
     finishes them.
     """
-    links = materialize(links)
+    relay = Relay()
+    links = relay.store(links)
     while links.count() > task_links:
         if _are_stars(links):
             return links
         both_ways = links.union(links.select("parent", "node"))
         lowest = both_ways.groupBy("node").agg(*named(lowest="least(min(parent), node)")).toDF("parent", "lowest")
-        links = materialize(join_skewed(links, lowest, "parent").selectExpr("node", "lowest AS parent"))
+        links = relay.store(join_skewed(links, lowest, "parent").selectExpr("node", "lowest AS parent"))
 
         lowest = links.groupBy("node").agg(*named(lowest="min(parent)"))
         adopted = join_skewed(links, lowest, "node").where("parent != lowest").select("parent", "lowest")
-        links = materialize(lowest.union(adopted).toDF("node", "parent").distinct())
+        links = relay.store(lowest.union(adopted).toDF("node", "parent").distinct())
 
     def finish(rows: pa.Table) -> pa.Table:
         return pa.table(smallest_connected(rows["node"].to_numpy(), rows["parent"].to_numpy()), ["node", "parent"])

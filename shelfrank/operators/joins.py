@@ -24,11 +24,18 @@ def join_skewed(
     renamed = {column: f"lookup_{column}" for column in ([key] if isinstance(key, str) else key)}
     terms = [f"{column} <=> {other}" for column, other in renamed.items()]
     if not nulls_match:
-        terms += [f"{other} IS NOT NULL" for other in renamed.values()]
+        # For inner and semi joins, Spark moves these tests on both sides down to the scans.
+        terms += [f"{column} IS NOT NULL" for column in (*renamed, *renamed.values())]
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def join_around_nulls(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` join for stored ``rows`` whose key is often null. Those rows bypass the shuffle."""
+    joined = join_skewed(rows.where(f"{key} IS NOT NULL"), lookup, key, how)
+    return joined.unionByName(rows.where(f"{key} IS NULL"), allowMissingColumns=True)
+
+
 def only_listed(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` occurs in ``ids``, however often. Null matches nothing."""
     return join_skewed(rows, ids.selectExpr(column).distinct(), column, "left_semi")

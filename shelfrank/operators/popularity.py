@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.columns import at_nine_decimals, named
 from shelfrank.functions.sketches import distinct_sketch
 from shelfrank.operators.feedback import catalogued
-from shelfrank.operators.joins import join_skewed
+from shelfrank.operators.joins import join_around_nulls, join_skewed
 from shelfrank.operators.ordering import rank_lists, top_overall
 from shelfrank.workspace import concurrently, materialize
 
@@ -63,8 +63,8 @@ def cold_start(requests: DataFrame, known_users: DataFrame, cleaned: DataFrame,
     )
 
     calls = requests.select("request_id", "user_id", "anchor_id").distinct()
-    cold = join_skewed(calls, known_users.select("user_id"), "user_id", "left_anti")
-    routed = join_skewed(cold, anchors_with_list, "anchor_id", "left")
+    cold = materialize(join_around_nulls(calls, known_users.select("user_id"), "user_id", "left_anti"))
+    routed = join_around_nulls(cold, anchors_with_list, "anchor_id", "left")
     # The shop-wide list is filed under the null category, which is what unrouted requests have.
     lists = by_category.unionByName(overall, allowMissingColumns=True)
     answers = join_skewed(routed, lists, "category_id", nulls_match=True).where("NOT product_id <=> anchor_id")

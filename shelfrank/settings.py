@@ -45,6 +45,19 @@ class Feedback:
             raise ValueError("Feedback weights must not be negative")
 
 
+@dataclass(frozen=True)
+class Screening:
+    """A crawler views so many products within ``view_hours``; a bulk buyer buys one so often in ``purchase_hours``."""
+
+    crawler_products: int = 100
+    view_hours: int = 1
+    bulk_purchases: int = 50
+    purchase_hours: int = 24
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "crawler_products", "view_hours", "bulk_purchases", "purchase_hours")
+
+
 @dataclass(frozen=True)
 class Factorization:
     """One non-negative model of implicit feedback, fitted by alternating least squares."""
@@ -158,12 +171,13 @@ class SearchLimits:
 
     broadcast_rows: int = 100_000
     cell_rows: int = 2048
-    max_cells: int = 4096
+    coarse_cells: int = 4096
+    max_cells: int = 500_000
     tile_rows: int = 16_384
     task_links: int = 1_000_000
 
     def __post_init__(self) -> None:
-        _require_positive(self, "broadcast_rows", "cell_rows", "max_cells", "tile_rows", "task_links")
+        _require_positive(self, "broadcast_rows", "cell_rows", "coarse_cells", "max_cells", "tile_rows", "task_links")
 
 
 @dataclass(frozen=True)
@@ -173,6 +187,7 @@ class BlockLimits:
     task_pairs: int = 2_000_000
     hot_pairs: int = 250_000
     max_hot_ids: int = 20_000
+    direct_blocks: int = 8
 
     def __post_init__(self) -> None:
-        _require_positive(self, "task_pairs", "hot_pairs", "max_hot_ids")
+        _require_positive(self, "task_pairs", "hot_pairs", "max_hot_ids", "direct_blocks")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
@@ -33,11 +35,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder under the shared root. It lasts until its scope or the application ends."""
+    return _removable_folder(spark, purpose)[0]
+
+
+def _removable_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
     folder = f"{shared_root(spark)}/shelfrank-{purpose}-{uuid4().hex}"
     remove = folders.make_temporary(spark, folder)
     if (scope := _scope.get()) is not None:
         scope.callback(remove)
-    return folder
+    return folder, remove
 
 
 @contextmanager
@@ -73,6 +79,38 @@ def build_table(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFram
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
 
 
+class Relay:
+    """Stores the steps of an iteration in which each table is read only to compute the next one."""
+
+    def __init__(self) -> None:
+        self._remove_last: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and then removes the table that this relay stored before."""
+        folder, remove = _removable_folder(rows.sparkSession, "table")
+        stored = write_table(rows, f"{folder}/rows")
+        self._remove_last()
+        self._remove_last = remove
+        return stored
+
+
+@dataclass(frozen=True)
+class DerivedTables:
+    """Named tables that can be derived again at any time. Those that ``folder`` holds are read from there.
+
+    The others are computed: into ``folder`` if they are to be kept, and else into scratch space.
+    """
+
+    folder: str | None = None
+    keep: bool = False
+
+    def get(self, spark: SparkSession, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{self.folder}/{name}.parquet"
+        if self.folder and folders.exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+        return write_table(derive(), path) if self.keep else materialize(derive())
+
+
 def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and open that. Fails if ``path`` exists."""
     rows.write.parquet(path)
@@ -84,6 +122,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame, key: str, count: int, per_task: int) -> DataFrame:
+    """Deal about ``count`` rows that each take much work to tasks of ``per_task``, and to no fewer than run at once."""
+    return rows.repartition(max(task_slots(rows.sparkSession), math.ceil(count / per_task)), key)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
