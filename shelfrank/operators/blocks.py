@@ -2,6 +2,8 @@
 
 Each step is one ``cogroup``: a block of users meets the factors of just the products it has pairs
 with, is solved, and mails its own factors to the product blocks that need them. Then the sides swap.
+Every block also needs the Gram matrix of the other side. A few blocks mail each other their shares
+of it; among more, the shares are summed once and each block gets the sum.
 
 MLlib's ``ALS`` minimises the same loss, but cannot do what the shop needs around it:
 
@@ -16,18 +18,20 @@ MLlib's ``ALS`` minimises the same loss, but cannot do what the shop needs aroun
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from shelfrank.kernels.alternation import Message, PairBlock, Trial
-from shelfrank.kernels.arrays import to_lists, to_matrix
+from shelfrank.kernels.arrays import slices, to_lists, to_matrix
 from shelfrank.settings import BlockLimits
-from shelfrank.workspace import concurrently, materialize, task_slots
+from shelfrank.workspace import Relay, concurrently, materialize, task_slots
 
 USER, PRODUCT = "user_id", "product_id"
 OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
@@ -47,7 +51,8 @@ class BlockedMatrix:
 
     ``strengths`` is an array with one value per variant. ``rows`` is the number of pairs, or of the
     factors to start from if those are more. Factors are mailed and returned in ``precision``; all
-    arithmetic is in double precision.
+    arithmetic is in double precision. The pairs are indexed and stored once, however many ``turns``
+    the trials take.
     """
 
     def __init__(
@@ -58,16 +63,34 @@ class BlockedMatrix:
         limits: BlockLimits = BlockLimits(),
         precision: type = np.float32,
     ):
-        self.spark, self.precision = pairs.sparkSession, precision
-        self.variants = sorted({trial.variant for trial in trials})
-        self.trials = [trial._replace(variant=self.variants.index(trial.variant)) for trial in trials]
-        tasks = max(1, min(task_slots(self.spark), rows * len(trials) // _MIN_TASK_PAIRS))
-        self.teams = min(len(trials), tasks)
-        team_rows = rows * math.ceil(len(trials) / self.teams)
+        self.spark, self.limits, self.precision, self._relay = pairs.sparkSession, limits, precision, Relay()
+        self.trials = dict(enumerate(trials))
+        slots, per_slot = task_slots(self.spark), limits.task_pairs / max(rows, 1)
+        self.at_once = min(len(trials), slots * int(per_slot) or max(1, int(slots * per_slot)))
+        tasks = max(1, min(slots, rows * self.at_once // _MIN_TASK_PAIRS))
+        self.teams = min(self.at_once, tasks)
+        team_rows = rows * math.ceil(self.at_once / self.teams)
         self.blocks = max(tasks // self.teams, math.ceil(team_rows / limits.task_pairs))
         self.hot = self._per_side(partial(self._hot_ids, pairs, rows, limits))
         self.packed = self._per_side(partial(self._pack, pairs))
 
+    @property
+    def variants(self) -> list[int]:
+        return sorted({trial.variant for trial in self.trials.values()})
+
+    @property
+    def stores_mail(self) -> bool:
+        """Whether there are too many blocks for each to mail its share of the Gram matrix to all others."""
+        return self.blocks > self.limits.direct_blocks
+
+    def turns(self) -> Iterator[BlockedMatrix]:
+        """This matrix with as many of its trials at a time as the cluster has room for. They keep their numbers."""
+        for run in slices(len(self.trials), self.at_once):
+            turn = copy(self)
+            turn.trials = dict(list(self.trials.items())[run])
+            turn.teams, turn._relay = min(self.teams, len(turn.trials)), Relay()
+            yield turn
+
     def start(self, side: str, factors: DataFrame | None = None) -> DataFrame:
         """The first mail, sent by ``side`` from rows of (trial, id, features) or from random factors."""
         precision = self.precision
@@ -108,29 +131,51 @@ class BlockedMatrix:
 
         value = "float" if precision is np.float32 else "double"
         schema = f"trial int, id bigint, features array<{value}>, loss double"
-        return self.packed[side].cogroup(self._by_task(mail)).applyInArrow(solve, schema)
+        return self._offered(side).cogroup(self._by_task(mail)).applyInArrow(solve, schema)
 
     def _send(self, side: str, rows: DataFrame, factors_of: _FactorSource) -> DataFrame:
-        open_task = self._task_opener()
+        open_task, gram_copies = self._task_opener(), 1 if self.stores_mail else self.blocks
 
         def send(packed: pa.Table, received: pa.Table) -> pa.Table:
             block, trials, first_task = open_task(packed)
             outbox = []
             for number, trial in trials:
-                messages = block.messages(trial, *factors_of(block, received, number, trial))
-                outbox += [(task, number, *message) for task, message in enumerate(messages, first_task)]
+                ids, factors = factors_of(block, received, number, trial)
+                messages = [*block.messages(trial, ids, factors), *enumerate([Message.gram_of(factors)] * gram_copies)]
+                outbox += [(first_task + receiver, number, *message) for receiver, message in messages]
             return pa.table(list(map(list, zip(*outbox))), schema=_MAIL)
 
-        return self.packed[side].cogroup(self._by_task(rows)).applyInArrow(send, _MAIL_SCHEMA)
+        mail = self._offered(side).cogroup(self._by_task(rows)).applyInArrow(send, _MAIL_SCHEMA)
+        return self._with_summed_grams(self._relay.store(mail)) if self.stores_mail else mail
+
+    def _with_summed_grams(self, mail: DataFrame) -> DataFrame:
+        """Replace the shares of the Gram matrix, addressed to each team's first task, by their sum for all tasks."""
+
+        def add_up(shares: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(share.as_buffer()) for share in shares["gram"])
+            return pa.Table.from_pylist([shares[:1].to_pylist()[0] | Message(gram=total.tobytes())._asdict()], _MAIL)
+
+        shares = mail.where("length(gram) > 0").select("task", "trial", "gram")
+        sums = shares.groupBy("trial").applyInArrow(add_up, _MAIL_SCHEMA)
+        copies = sums.withColumn("task", F.expr(f"explode(sequence(task, task + {self.blocks - 1}))"))
+        return mail.where("length(gram) = 0").union(copies)
+
+    def _offered(self, side: str) -> GroupedData:
+        """A copy of each block of ``side`` for every team, with the strengths that the trials use."""
+        tasks = f"explode(sequence(int(block), {self.teams * self.blocks - 1}, {self.blocks})) AS task"
+        strengths = f"array({', '.join(f'variant_{variant}' for variant in self.variants)}) AS strengths"
+        return self._by_task(self.packed[side].selectExpr(tasks, "pairs", strengths))
 
     def _task_opener(self) -> Callable[[pa.Table], tuple[PairBlock, list[tuple[int, Trial]], int]]:
         """A function that gives a task its block, its numbered trials and the first task of its team."""
-        trials, teams, blocks = list(enumerate(self.trials)), self.teams, self.blocks
+        variants, teams, blocks = self.variants, self.teams, self.blocks
+        trials = [(n, trial._replace(variant=variants.index(trial.variant))) for n, trial in self.trials.items()]
 
         def open_task(packed: pa.Table):
             (row,) = packed.to_pylist()
             team = row["task"] // blocks
-            return PairBlock.unpack(row["pairs"]), trials[team::teams], team * blocks
+            own = [(number, trial) for number, trial in trials if number % teams == team]
+            return PairBlock.unpack(row["pairs"], row["strengths"]), own, team * blocks
 
         return open_task
 
@@ -142,15 +187,16 @@ class BlockedMatrix:
         busy = pairs.groupBy(side).count().where(f"count > {threshold}")
         return dict(busy.selectExpr(side, self._block_of(side)).collect())
 
-    def _pack(self, pairs: DataFrame, side: str) -> GroupedData:
-        """Store each block of ``side`` as one indexed row, and offer a copy of it to every team."""
-        other = OTHER_SIDE[side]
+    def _pack(self, pairs: DataFrame, side: str) -> DataFrame:
+        """Store each block of ``side`` as one indexed row."""
+        other, parts = OTHER_SIDE[side], ["pairs", *(f"variant_{variant}" for variant in self.variants)]
         own_hot, other_hot, blocks = self.hot[side], np.array(list(self.hot[other]), np.int64), self.blocks
 
         def pack(block_row: pa.Table, rows: pa.Table) -> pa.Table:
             number = block_row["task"][0].as_py()
             hot_here = np.array([hot_id for hot_id, home in own_hot.items() if home == number], np.int64)
-            return pa.table({"block": [number], "pairs": [PairBlock.index(rows, hot_here, other_hot, blocks).pack()]})
+            packed = PairBlock.index(rows, hot_here, other_hot, blocks, len(parts) - 1).pack()
+            return pa.table([[value] for value in (number, *packed)], ["block", *parts])
 
         rows = pairs.where(f"NOT {self._is_hot(side)} OR {self._is_hot(other)}").selectExpr(
             f"{self._block_of(side)} AS task",
@@ -160,9 +206,7 @@ class BlockedMatrix:
             f"array({', '.join(f'strengths[{variant}]' for variant in self.variants)}) AS strengths",
         )
         grouped = self._by_task(self._tasks(blocks)).cogroup(self._by_task(rows))
-        packed = materialize(grouped.applyInArrow(pack, "block bigint, pairs binary"))
-        tasks = f"explode(sequence(int(block), {self.teams * blocks - 1}, {blocks})) AS task"
-        return self._by_task(packed.selectExpr(tasks, "pairs"))
+        return materialize(grouped.applyInArrow(pack, ", ".join(["block bigint", *(f"{part} binary" for part in parts)])))
 
     def _per_side(self, work: Callable[[str], object]) -> dict:
         return dict(zip(OTHER_SIDE, concurrently(self.spark, *(partial(work, side) for side in OTHER_SIDE))))

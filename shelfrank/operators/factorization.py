@@ -22,7 +22,7 @@ from shelfrank.operators.blocks import OTHER_SIDE, PRODUCT, USER, BlockedMatrix
 from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.vectors import vector_size
 from shelfrank.settings import BlockLimits, Factorization, Training
-from shelfrank.workspace import concurrently, materialize, task_slots
+from shelfrank.workspace import Relay, concurrently, materialize
 
 ERRORS = {"rmse": "sqrt(avg(pow(prediction - interaction, 2)))", "mae": "avg(abs(prediction - interaction))"}
 
@@ -111,19 +111,19 @@ def fit_trials(
 
     Each result holds several models, told apart by ``trial``: their position in ``trials``.
     """
-    rows, slots = pairs.count(), task_slots(pairs.sparkSession)
-    per_slot = limits.task_pairs / max(rows, 1)
-    at_once = slots * int(per_slot) or max(1, int(slots * per_slot))
-    for first in range(0, len(trials), at_once):
-        blocked = BlockedMatrix(pairs, rows, trials[first : first + at_once], limits)
-        mail = blocked.start(PRODUCT)
-        for finished in range(1, iterations):
-            mail = blocked.step(PRODUCT, blocked.step(USER, mail))
-            if finished % _ITERATIONS_PER_CHECKPOINT == 0:
-                mail = materialize(mail)
-        users = materialize(blocked.finish(USER, mail).drop("loss"))
-        products = materialize(blocked.finish(PRODUCT, blocked.start(USER, users)).drop("loss"))
-        yield FactorModel.from_solved(users, products, f"trial + {first} AS trial")
+    return (fit_turn(turn, iterations) for turn in BlockedMatrix(pairs, pairs.count(), trials, limits).turns())
+
+
+def fit_turn(blocked: BlockedMatrix, iterations: int) -> FactorModel:
+    """Fit the trials of one of ``BlockedMatrix.turns`` from a random start."""
+    mail, relay = blocked.start(PRODUCT), Relay()
+    for finished in range(1, iterations):
+        mail = blocked.step(PRODUCT, blocked.step(USER, mail))
+        if finished % _ITERATIONS_PER_CHECKPOINT == 0 and not blocked.stores_mail:
+            mail = relay.store(mail)
+    users = relay.store(blocked.finish(USER, mail).drop("loss"))
+    products = materialize(blocked.finish(PRODUCT, blocked.start(USER, users)).drop("loss"))
+    return FactorModel.from_solved(users, products, "trial")
 
 
 def holdout_predictions(matrix: DataFrame, settings: Factorization = Factorization()) -> DataFrame:

@@ -53,6 +53,23 @@ def test_propensity_ranks_and_is_calibrated(spark, sample_dir):
     assert users.probability.mean() == approx(users.purchased.mean(), rel=0.15)
 
 
+def test_no_user_is_scored_by_a_model_that_saw_their_label(spark):
+    past = [event(user % 3, product=user % 5, user=user) for user in range(30) for _ in range(1 + user % 4)]
+    future = [event(10), *(event(9, "purchase", user=user) for user in range(1, 30, 3))]
+    before, after = (
+        by_key(propensity.purchase_propensity(event_table(spark, past + future + more)), "user_id", "probability")
+        for more in ([], [event(9, "purchase", user=0)])
+    )
+    assert after[0] == approx(before[0], abs=1e-9) and after != approx(before, abs=1e-3)
+
+
+def test_every_way_of_weighing_events_is_measured_on_the_same_buyers(spark, odd_dir):
+    report = models.tune_feedback_weights(spark, odd_dir).toPandas()
+    assert len(report.drop_duplicates(["view_weight", "cart_weight", "half_life_days"])) == len(report) == 8
+    assert report.users.nunique() == 1 and report.ndcg_at_10[report.is_best].tolist() == [report.ndcg_at_10.max()]
+    assert report.ndcg_at_10.between(0, 1, "right").all() and report.ndcg_at_10.nunique() > 1
+
+
 def test_nothing_after_the_cutoff_reaches_the_propensity_features(spark):
     past = [event(at, product=at + 1, price=10 * at, user=at % 2) for at in range(4)] + [event(None, user=5)]
     future = [event(3.5, "purchase", price=900, user=1), event(9, "purchase", user=7), event(9, "cart", 2, user=0)]

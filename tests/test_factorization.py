@@ -1,6 +1,7 @@
 """The distributed factorisation against dense arithmetic, MLlib and held-out pairs."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from pyspark.ml.recommendation import ALS
 from pytest import approx
 
 from shelfrank.jobs.retraining import WarmStart
-from shelfrank.kernels.least_squares import minimise
-from shelfrank.operators import factorization, tuning
+from shelfrank.kernels import least_squares
+from shelfrank.operators import blocks, factorization, tuning
+from shelfrank.operators.blocks import BlockedMatrix
 from shelfrank.plans import models, recommendations
 from shelfrank.plans.shop import Shop
 from shelfrank.plans.sql import statement
@@ -47,7 +49,7 @@ def test_solutions_meet_the_conditions_of_a_non_negative_minimum(seed, size, cou
     rng = np.random.default_rng(seed)
     rows = rng.normal(0.5, 1, (count, rng.integers(1, 30), size + 1))
     systems = rows.transpose(0, 2, 1) @ rows
-    x, minima = minimise(systems, ridge * np.eye(size))
+    x, minima = least_squares.minimise(systems, ridge * np.eye(size))
 
     slopes = np.einsum("nij,nj->ni", systems[:, :size, :size], x) + ridge * x - systems[:, size, :size]
     assert (x >= 0).all() and (slopes > -1e-7).all() and (np.abs(slopes[x > 0]) < 1e-7).all()
@@ -167,6 +169,54 @@ def test_cross_validation_scores_each_fold_like_a_separate_fit(matrix, limits):
         assert errors[settings.rank, 0.05, settings.alpha, fold] == approx((alone.scored_pairs, alone.rmse), rel=1e-5)
 
 
+def test_a_search_packs_once_and_each_fit_reads_its_own_tests_and_cleans_up(spark, matrix, monkeypatch):
+    shared, packed, turns = Path(spark.conf.get("spark.checkpoint.dir")), [], []
+    pack, score = BlockedMatrix._pack, tuning._score_trials
+
+    def watched_score(tests, *others):
+        turns.append((tests.count(), len(list(shared.iterdir()))))
+        return score(tests, *others)
+
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 1)
+    monkeypatch.setattr(BlockedMatrix, "_pack", lambda *args: packed.append(args[-1]) or pack(*args))
+    monkeypatch.setattr(tuning, "_score_trials", watched_score)
+    before, grid = set(shared.iterdir()), SearchGrid(ranks=(2,), reg_params=(0.05,), alphas=(0.0, 2.0), folds=2)
+    errors = tuning.cross_validate(matrix, grid, replace(SMALL, iterations=1), BlockLimits(task_pairs=200))
+
+    assert sorted(packed) == ["product_id", "user_id"] and set(shared.iterdir()) == before
+    assert [tests for tests, _ in turns] == [row.scored_pairs for row in errors.collect()]
+    assert len({folders for _, folders in turns}) == 1
+
+
+@pytest.mark.parametrize("task_pairs", [20, 5])
+def test_many_blocks_get_one_gram_matrix_each_and_no_empty_mail(matrix, task_pairs):
+    pairs, trials = factorization.single_variant(matrix), [factorization.as_trial(SMALL)]
+    split, whole = (BlockedMatrix(pairs, pairs.count(), trials, BlockLimits(size)) for size in (task_pairs, 1000))
+    mail = split.step("user_id", split.start("product_id"))
+    sizes = mail.selectExpr("sum(length(gram))", "min(length(gram) + length(ids) + length(hot_ids))").first()
+    assert split.blocks > 10 and sizes[0] == split.blocks * SMALL.rank**2 * 8 and sizes[1] > 0
+    expected = tuples(whole.finish("product_id", whole.step("user_id", whole.start("product_id"))), "id", "features")
+    solved = tuples(split.finish("product_id", mail), "id", "features")
+    assert solved == [(number, approx(features, abs=1e-5)) for number, features in expected]
+
+
+def test_long_runs_are_summed_in_chunks(monkeypatch):
+    rng, counts = np.random.default_rng(0), np.array([0, 1, 8, 9, 100])
+    runs = np.cumsum(counts) - counts, counts, rng.integers(0, 30, 118), rng.random(118)
+    arguments = *runs, least_squares.with_padding(rng.random((30, 4))), 0.1
+    whole = least_squares.normal_equations(*arguments)
+    monkeypatch.setattr(least_squares, "_PAIRS_AT_ONCE", 8)
+    np.testing.assert_allclose(least_squares.normal_equations(*arguments), whole)
+
+
+def test_the_test_pairs_have_no_influence_on_their_predictions(matrix):
+    split = factorization.holdout_split(matrix)
+    falsified = split.selectExpr("user_id", "product_id", "if(split = 'test', 2 - interaction, interaction) AS interaction")
+    honest, other = (factorization.holdout_predictions(pairs, SMALL) for pairs in (matrix, falsified))
+    assert_same_rows(*(rows.select("user_id", "product_id", "prediction") for rows in (honest, other)))
+    assert honest.first().rmse != other.first().rmse
+
+
 def test_exactly_one_setting_is_best(spark):
     folds = [(5, 0.1, 1.0, 0.3), (5, 0.1, 1.0, 0.1), (10, 0.1, 1.0, 0.2), (2, 0.1, 1.0, None), (3, 0.1, 1.0, 0.25)]
     compared = tuning.compare_settings(table(spark, folds, "rank long, reg_param double, alpha double, rmse double"))
