@@ -1,85 +1,106 @@
 """Products that are viewed in the same visit: similarity without a model.
 
 Listing every pair of a visit is affordable only while visits are short; a crawler's visit may hold
-the whole catalogue. Long visits still count in full, but in another way. Every product *carries*
-the ids of its few longest ones, so what two products share of those is the intersection of two
-short lists. Of all the products that share the same carried visits with an anchor and nothing else,
-only the smallest ids can win the tie, and only they are proposed. The very longest visits are
-carried by all their products and so never give rise to pairs.
-
-What remains to be paired directly are the short visits, and the *overflow*: the views in long
-visits that a product has too many of to carry.
+the whole catalogue. Long visits still count in full, but their pairs are never listed. Products that
+occur in exactly the same long visits form a *cohort*, named after its smallest id, and only the
+smallest ids of a cohort can win a tie. What cohorts share is counted in tiles of bounded size. A tile
+returns each cohort's best partners, and the counts for the pairs that short visits have proposed.
 """
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
+from shelfrank.kernels.overlaps import shared_visits
 from shelfrank.operators.joins import join_skewed
 from shelfrank.operators.ordering import top_per_group
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, spread
 
 VISIT = ["user_id", "user_session"]
 
+_COHORTS = ["anchor", "partner"]
+_TILE_ROWS_PER_COHORT = 1000
+
 
-def viewed_together(events: DataFrame, k: int = 10, short_visit: int = 64, carried_visits: int = 6) -> DataFrame:
+def viewed_together(events: DataFrame, k: int = 10, short_visit: int = 64, tile_cohorts: int = 1024) -> DataFrame:
     """For every product, the ``k`` others that share the most visits with it. The counts are exact.
 
-    ``short_visit`` and ``carried_visits`` only divide the work; they never change the result.
+    ``short_visit`` and ``tile_cohorts`` only divide the work; they never change the result.
     """
     views = materialize(events.where("event_type = 'view'").select(*VISIT, "product_id").dropna().distinct())
-    long_visits = views.groupBy(VISIT).agg(*named(size="count(*)")).where(f"size > {short_visit}")
+    long_visits = views.groupBy(VISIT).count().where(f"count > {short_visit}")
     long_visits = materialize(long_visits.withColumn("visit", F.monotonically_increasing_id()))
-    short_views = join_skewed(views, long_visits, VISIT, "left_anti")
-    long_views = join_skewed(views, long_visits, VISIT).select("visit", "size", "product_id")
-    longest = top_per_group(long_views, ["product_id"], "size DESC, visit", carried_visits)
-    carriers = materialize(longest.groupBy("product_id").agg(*named(carried="sort_array(collect_list(visit))")))
-
-    direct = _pairs_in_short_visits(short_views).unionByName(_pairs_with_overflow(long_views, carriers, short_visit))
+    long_views = join_skewed(views, long_visits, VISIT).select("visit", "product_id")
+    cohorts = materialize(_cohorts(long_views))
+    as_anchors, as_partners = cohorts.toDF("anchor_id", "anchor"), cohorts.toDF("product_id", "partner")
+
+    short = _pairs_in_short_visits(join_skewed(views, long_visits, VISIT, "left_anti"))
+    short = join_skewed(short, as_anchors, "anchor_id", "left")
+    short = materialize(join_skewed(short, as_partners, "product_id", "left"))
+    members = join_skewed(long_views, cohorts.where("product_id = cohort"), "product_id").select("visit", "cohort")
+    shared = materialize(_count_in_tiles(materialize(members), short.select(_COHORTS).dropna(), k + 1, tile_cohorts))
+
+    # One more than k throughout, since the anchor may be among them.
+    smallest = top_per_group(as_partners, ["partner"], "product_id", k + 1).drop("rank")
+    winners = top_per_group(join_skewed(shared, smallest, "partner"), ["anchor"], "shared DESC, product_id", k + 1)
+    proposed = join_skewed(as_anchors, winners, "anchor").select("anchor_id", "product_id", "shared")
+    completed = join_skewed(short.dropna(), shared, _COHORTS, "left")
     candidates = (
-        direct.withColumn("visits", F.lit(1))
-        .unionByName(_tie_winners(carriers, k).withColumn("visits", F.lit(0)))
-        .where("anchor_id != product_id")
-        .groupBy("anchor_id", "product_id")
-        .agg(*named(visits="sum(visits)"))
+        short.where("anchor IS NULL OR partner IS NULL")
+        .select("anchor_id", "product_id", "visits")
+        .union(completed.selectExpr("anchor_id", "product_id", "visits + coalesce(shared, 0)"))
+        .union(proposed.where("anchor_id != product_id"))
     )
-    candidates = join_skewed(candidates, carriers, "product_id", "left")
-    candidates = join_skewed(candidates, carriers.toDF("anchor_id", "anchor_carried"), "anchor_id", "left")
-    shared = "coalesce(array_size(array_intersect(anchor_carried, carried)), 0)"
-    counted = candidates.selectExpr("anchor_id", "product_id", f"visits + {shared} AS visits")
-    return top_per_group(counted, ["anchor_id"], "visits DESC, product_id", k)
+    # A pair is there at most twice, so this cut keeps the best k.
+    order = "visits DESC, product_id"
+    best = top_per_group(candidates, ["anchor_id"], order, 2 * k).groupBy("anchor_id", "product_id")
+    return top_per_group(best.agg(*named(visits="max(visits)")), ["anchor_id"], order, k)
 
 
 def _pairs_in_short_visits(views: DataFrame) -> DataFrame:
-    """Each view with the other products of its visit, whose number is bounded."""
+    """The ``visits`` of each pair. A view has a bounded number of others in its visit."""
     baskets = views.groupBy(VISIT).agg(*named(products="collect_list(product_id)")).where("size(products) > 1")
     anchored = baskets.selectExpr("explode(products) AS anchor_id", "products")
-    return anchored.selectExpr("anchor_id", "explode(products) AS product_id")
+    pairs = anchored.selectExpr("anchor_id", "explode(products) AS product_id").where("anchor_id != product_id")
+    return pairs.groupBy("anchor_id", "product_id").agg(*named(visits="count(*)"))
 
 
-def _pairs_with_overflow(long_views: DataFrame, carriers: DataFrame, tile_size: int) -> DataFrame:
-    """Each overflowing view with the products of its visit, both ways, a tile of the visit at a time."""
-    tiles = f"int(ceil(size / {tile_size}))"
-    flagged = join_skewed(long_views, carriers, "product_id").selectExpr(
-        "visit", "size", "product_id", "NOT array_contains(carried, visit) AS overflows"
-    )
-    partners = flagged.selectExpr("*", f"int(pmod(xxhash64(product_id), {tiles})) AS tile")
-    overflow = flagged.where("overflows").selectExpr(
-        "visit", f"explode(sequence(0, {tiles} - 1)) AS tile", "product_id AS overflow_id"
-    )
-    forward = "struct(overflow_id AS anchor_id, product_id)"
-    backward = "struct(product_id AS anchor_id, overflow_id AS product_id)"
-    met = join_skewed(overflow, partners.hint("merge"), ["visit", "tile"])
-    # A partner that overflows too lists the backward pair itself.
-    return met.selectExpr(f"inline(if(overflows, array({forward}), array({forward}, {backward})))")
-
-
-def _tie_winners(carriers: DataFrame, k: int) -> DataFrame:
-    """For each product and each subset of its carried visits, the smallest ids that carry all of them."""
-    numbered = carriers.selectExpr("*", "explode(sequence(1, shiftleft(1, size(carried)) - 1)) AS bits")
-    subsets = numbered.selectExpr("product_id", "filter(carried, (visit, i) -> bit_get(bits, i) = 1) AS subset")
-    # One more than k, since the anchor may be among them.
-    winners = top_per_group(subsets, ["subset"], "product_id", k + 1).drop("rank")
-    return join_skewed(subsets.toDF("anchor_id", "subset"), winners.hint("merge"), "subset").drop("subset")
+def _cohorts(long_views: DataFrame) -> DataFrame:
+    """(product_id, cohort). Sets of visits are compared by 128-bit fingerprints, so none has to be gathered."""
+    halves = {half: f"bit_xor(xxhash64(visit, '{half}'))" for half in ("high", "low")}
+    products = long_views.groupBy("product_id").agg(*named(**halves))
+    names = products.groupBy(*halves).agg(*named(cohort="min(product_id)"))
+    return join_skewed(products, names, list(halves)).select("product_id", "cohort")
+
+
+def _count_in_tiles(members: DataFrame, wanted: DataFrame, k: int, tile_cohorts: int) -> DataFrame:
+    """(anchor, partner, shared) for each cohort's ``k`` best partners and for the ``wanted`` pairs.
+
+    Anchors are dealt into strips. A strip receives the members of each visit that it touches once,
+    and is cut by partner into as many tiles as that takes.
+    """
+    strips = max(1, math.ceil(members.select("cohort").distinct().count() / tile_cohorts))
+    strip = f"pmod(xxhash64(anchor), {strips}) AS strip"
+    anchors, wanted = members.toDF("visit", "anchor").selectExpr("*", strip), wanted.distinct().selectExpr("*", strip)
+    touched = anchors.select("strip", "visit").distinct()
+    reached = join_skewed(members.toDF("visit", "partner"), touched, "visit")
+    reached = reached.unionByName(wanted, allowMissingColumns=True)
+
+    loads = join_skewed(touched, members.groupBy("visit").count(), "visit").select("strip", "count")
+    parts = f"ceil(sum(count) / {tile_cohorts * _TILE_ROWS_PER_COHORT})"
+    splits = materialize(loads.union(wanted.groupBy("strip").count()).groupBy("strip").agg(*named(parts=parts)))
+    rows = join_skewed(reached, splits, "strip").withColumn("part", F.expr("pmod(xxhash64(partner, 'part'), parts)"))
+    copies = join_skewed(anchors, splits, "strip").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    rows = rows.unionByName(copies, allowMissingColumns=True)
+    rows = rows.selectExpr(f"part * {strips} + strip AS tile", "visit", *_COHORTS)
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        return shared_visits(tile, k)
+
+    tiles = spread(rows, "tile", splits.agg(F.sum("parts")).first()[0] or 0, per_task=1).groupBy("tile")
+    return tiles.applyInArrow(count_tile, "anchor bigint, partner bigint, shared bigint")

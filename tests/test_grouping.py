@@ -69,10 +69,12 @@ def test_fewer_directions_than_clusters(spark):
     assert labels.keys() == {0, 1, 2} and labels[0] == labels[1] != labels[2]
 
 
-@pytest.mark.parametrize("short_visit, carried_visits", [(1, 1), (3, 2), (8, 6), (1000, 6)])
-def test_co_views_do_not_depend_on_which_visits_count_as_long(spark, short_visit, carried_visits):
+@pytest.mark.parametrize("short_visit, tile_cohorts", [(1, 30), (3, 20), (8, 1024), (1000, 6)])
+def test_co_views_do_not_depend_on_which_visits_count_as_long(spark, monkeypatch, short_visit, tile_cohorts):
+    monkeypatch.setattr(coviews, "_TILE_ROWS_PER_COHORT", 10)
     rng = random.Random(2)
     visits = [rng.sample(range(120), size) for size in [120, 90, 40, 30, 12, 9, 9, *rng.choices(range(1, 6), k=50)]]
+    visits += [range(first, first + 70) for first in range(90, 150, 5)]
     partners = defaultdict(Counter)
     for anchor, other in (pair for visit in visits for pair in permutations(visit, 2)):
         partners[anchor][other] += 1
@@ -82,5 +84,5 @@ def test_co_views_do_not_depend_on_which_visits_count_as_long(spark, short_visit
         for rank, other in enumerate(sorted(counts, key=lambda product: (-counts[product], product))[:4], start=1)
     ]
     views = [event(product=p, user=n % 7, session=str(n // 7)) for n, visit in enumerate(visits) for p in visit]
-    found = coviews.viewed_together(event_table(spark, views * 2), 4, short_visit, carried_visits)
+    found = coviews.viewed_together(event_table(spark, views * 2), 4, short_visit, tile_cohorts)
     assert tuples(found) == sorted(expected)
