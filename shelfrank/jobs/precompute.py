@@ -4,25 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfrank.operators.candidates import unseen_candidates
+from shelfrank.operators.candidates import CandidateSearch
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.feedback import PAIR
 from shelfrank.operators.neighbours import nearest_others
 from shelfrank.settings import Ranking, SearchLimits
 from shelfrank.workspace import materialize, write_table
 
-# Visiting only the cells within half the search radius still finds about 99% of the true neighbours.
-CATALOGUE_REACH = 0.5
+# The cells that each product or user visits at most, whatever the size of the catalogue.
+PROBES = 32
 
 
 def write_neighbour_table(
-    vectors: DataFrame, output_path: str, k: int = Ranking.neighbours - 1, limits: SearchLimits = SearchLimits()
+    vectors: DataFrame,
+    output_path: str,
+    k: int = Ranking.neighbours - 1,
+    probes: int = PROBES,
+    limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """Store ``k`` close neighbours of every product in a new table, and return that table."""
-    return write_table(nearest_others(None, vectors, k, reach=CATALOGUE_REACH, limits=limits), output_path)
+    return write_table(nearest_others(None, vectors, k, probes=probes, limits=limits), output_path)
 
 
-def write_user_table(model: FactorModel, interactions: DataFrame, output_path: str, k: int = 10) -> DataFrame:
-    """Store the ``k`` best-rated unseen products of every user in a new table, and return that table."""
+def write_user_table(
+    model: FactorModel,
+    interactions: DataFrame,
+    output_path: str,
+    k: int = 10,
+    probes: int = PROBES,
+    limits: SearchLimits = SearchLimits(),
+) -> DataFrame:
+    """Store ``k`` highly rated unseen products of every user in a new table, and return that table."""
     seen = materialize(interactions.select(*PAIR))
-    return write_table(unseen_candidates(model.users, model.products, seen, k), output_path)
+    return write_table(CandidateSearch(model.products, probes, limits).best_unseen(model.users, seen, k), output_path)

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from types import SimpleNamespace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import ranking
-from shelfrank.operators.candidates import user_candidates
+from shelfrank.operators.candidates import CandidateSearch
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.feedback import PAIR
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.joins import join_skewed, only_listed
-from shelfrank.operators.neighbours import nearest_others
+from shelfrank.operators.neighbours import NeighbourSearch
 from shelfrank.settings import Ranking, SearchLimits
 from shelfrank.sources import folders, schemas
 from shelfrank.sources.commits import KeyedTable
 from shelfrank.sources.feature_store import FeatureStore
 from shelfrank.sources.model_store import ModelStore
-from shelfrank.workspace import concurrently, materialize, write_table
+from shelfrank.workspace import DerivedTables, concurrently, materialize, write_table
 
 CONTEXT = ["user_id", "anchor_id"]
 
@@ -39,7 +40,8 @@ class Recommender:
     """Ranks products for users, for viewed products and for users who are viewing a product.
 
     Every method takes a table of ids and answers all of them in one plan. Null, unknown and
-    repeated ids add no rows, and no list depends on what else was asked for.
+    repeated ids add no rows, and no list depends on what else was asked for. The catalogue is
+    laid out for searching once, or taken from ``layouts`` where training has stored it.
     """
 
     model: FactorModel
@@ -48,24 +50,40 @@ class Recommender:
     features: FeatureTables
     settings: Ranking = Ranking()
     limits: SearchLimits = SearchLimits()
+    layouts: DerivedTables = DerivedTables()
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str, settings: Ranking = Ranking()) -> Recommender:
+    def load(
+        cls, spark: SparkSession, model_dir: str, settings: Ranking = Ranking(), limits: SearchLimits = SearchLimits()
+    ) -> Recommender:
         """Open the output folder of a training run."""
         store, features = ModelStore(spark, model_dir), FeatureStore(spark, model_dir)
-        return cls(store.read_model(), store.read_vectors(), store.read_index(), features, settings)
+        return cls(store.read_model(), store.read_vectors(), store.read_index(), features, settings, limits, store.layouts)
+
+    @cached_property
+    def candidates(self) -> CandidateSearch:
+        return CandidateSearch(self.model.products, limits=self.limits, tables=self.layouts)
+
+    @cached_property
+    def neighbours(self) -> NeighbourSearch:
+        return NeighbourSearch(self.vectors, self.index, limits=self.limits, tables=self.layouts)
 
     def opened(self) -> Recommender:
-        """This recommender with all its feature tables opened now, rather than on first use."""
-        tables = SimpleNamespace(**{name: getattr(self.features, name) for name in FeatureStore.TABLES})
-        return replace(self, features=tables)
+        """This recommender made ready for many calls: its CSV tables are parsed and its searches set up now."""
+        products, users = self._side_by_side(
+            lambda: materialize(self.features.products), lambda: materialize(self.features.users)
+        )
+        tables = SimpleNamespace(products=products, users=users, interactions=self.features.interactions)
+        ready = replace(self, features=tables)
+        ready._side_by_side(lambda: ready.candidates, lambda: ready.neighbours)
+        return ready
 
     def user_signals(self, users: DataFrame) -> DataFrame:
         """The candidates of each ``user_id`` with everything that their score is made of."""
 
         def signals() -> DataFrame:
             factors = only_listed(self.model.users, users, "user_id")
-            candidates = user_candidates(factors, self.model.products, self.settings.candidates, self.limits)
+            candidates = self.candidates.best_rated(factors, self.settings.candidates)
             habits = only_listed(self.features.users, users, "user_id")
             return ranking.with_user_signals(candidates, self.features.products, habits)
 
@@ -87,19 +105,25 @@ class Recommender:
 
     def in_context(self, requests: DataFrame) -> DataFrame:
         """The ranked list of each (user_id, anchor_id)."""
+        return self.context_sheets(requests).select(schemas.CONTEXT_LISTS.names)
+
+    def context_sheets(self, requests: DataFrame) -> DataFrame:
+        """The lists of ``in_context`` with all that their scores are made of."""
         complete = requests.select(CONTEXT).dropna()
         scores = self._side_by_side(lambda: self._user_scores(complete), lambda: self._similar_scores(complete))
         return self._blend(complete, *scores)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """For each ``request_id``, the kind of list that fits its ids: (request_id, product_id, kind, score, rank).
+        """For each ``request_id``, the kind of list that fits its ids: (request_id, product_id, kind, score, rank)."""
+        return self.answer_in_detail(requests).select(schemas.ANSWERS.names)
+
+    def answer_in_detail(self, requests: DataFrame) -> DataFrame:
+        """The rows of ``answer`` with the request's user and anchor, and the parts of the score that its kind has.
 
         Each user's and each anchor's list is computed once, however many requests share it.
         """
-        kept = ["product_id", "recommendation_score", "rank"]
         user_lists, similar_lists = self._side_by_side(
-            lambda: materialize(self.for_users(requests).select("user_id", *kept)),
-            lambda: materialize(self.similar(requests).select("anchor_id", *kept)),
+            lambda: materialize(self.for_users(requests)), lambda: materialize(self.similar(requests))
         )
         return ranking.deal_lists(requests, user_lists, similar_lists, self._blend(requests, user_lists, similar_lists))
 
@@ -107,7 +131,7 @@ class Recommender:
         return ranking.score_for_users(self.user_signals(users), self.settings.user_weights)
 
     def _similar_scores(self, anchors: DataFrame) -> DataFrame:
-        neighbours = nearest_others(anchors, self.vectors, self.settings.neighbours - 1, self.index, limits=self.limits)
+        neighbours = self.neighbours.nearest_others(anchors, self.settings.neighbours - 1)
         return ranking.score_similar(neighbours, self.features.products, self.settings)
 
     def _side_by_side(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:

@@ -40,8 +40,10 @@ def home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return cells
 
 
-def cells_in_reach(points: np.ndarray, homes: np.ndarray, radii: np.ndarray, centres: np.ndarray) -> pa.Array:
-    """For each point, the other cells that can hold a point within its radius.
+def cells_in_reach(
+    points: np.ndarray, homes: np.ndarray, radii: np.ndarray, centres: np.ndarray, most: int | None = None
+) -> pa.Array:
+    """For each point, the other cells that can hold a point within its radius, among its ``most`` nearest.
 
     Such a cell lies beyond the plane halfway between its centre and the point's own, so it is out
     of reach whenever that plane is.
@@ -53,11 +55,21 @@ def cells_in_reach(points: np.ndarray, homes: np.ndarray, radii: np.ndarray, cen
         spans = np.sqrt(np.maximum(_squared_distances(centres[homes[run]], centres), 0)) + 1e-6
         near = distances - distances[own][:, None] <= 2 * spans * (radii[run, None] + 1e-6)
         near[own] = False
+        if most is not None and most + 1 < len(centres):
+            np.put_along_axis(near, np.argpartition(distances, most + 1, axis=1)[:, most + 1 :], False, axis=1)
         cells.append(np.nonzero(near)[1].astype(np.int32))
         sizes.append(near.sum(axis=1))
     return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes), dtype=np.int32), np.concatenate(cells))
 
 
+def best_rated_cells(points: np.ndarray, centres: np.ndarray, most: int) -> np.ndarray:
+    """For each point, the ``most`` cells whose centres have the highest dot product with it."""
+    cells = np.empty((len(points), min(most, len(centres))), dtype=np.int32)
+    for run in slices(len(points), _DISTANCES_AT_ONCE // len(centres)):
+        cells[run] = np.argpartition(-points[run] @ centres.T, cells.shape[1] - 1, axis=1)[:, : cells.shape[1]]
+    return cells
+
+
 def spanning_links(left: Block, right: Block, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same ids as all pairs within ``radius``, at nine decimals, would."""
     nodes = parents = np.empty(0, np.int64)

@@ -121,6 +121,12 @@ def scan_others(anchors: Block, items: Block, k: int) -> Matches:
     return found.take(positions[source[rows], columns])._replace(queries=rows).others(anchors.ids, k)
 
 
+def count_mates(query_buckets: np.ndarray, item_buckets: np.ndarray) -> np.ndarray:
+    """For each query, the number of items that share a bucket with it."""
+    runs = slices(len(query_buckets), _SCORES_AT_ONCE // len(item_buckets))
+    return np.concatenate([(~_in_other_buckets(query_buckets[run], item_buckets)).sum(axis=1) for run in runs])
+
+
 def _as_products(queries: np.ndarray, items: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
     """The two matrices to multiply, and per query its floor and the margin for ties and rounding."""
     largest = np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()

@@ -9,6 +9,7 @@ length, and a user visits only the bands that could still beat the last entry of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,30 +19,130 @@ from shelfrank.functions.columns import double, named
 from shelfrank.functions.vectors import length
 from shelfrank.kernels.arrays import in_pieces, to_lists
 from shelfrank.kernels.scans import NEGLIGIBLE, TIE_MARGIN, Block, Head
+from shelfrank.operators.cells import Cells
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.ranking import best_first, exclude_seen
 from shelfrank.operators.tiles import MATCH_ROWS, PACKED_LISTS, merged, scan_tiles, unpacked
 from shelfrank.operators.vectors import SAME_VECTOR, with_fingerprint
 from shelfrank.settings import Ranking, SearchLimits
-from shelfrank.workspace import materialize, task_slots
+from shelfrank.workspace import DerivedTables, materialize, spread
 
 _BANDS_PER_HALVING = 8
 _LAST_BAND = 127
 _LATE_COPIES = -1
+_HEAD = -2
 
 # Up to this length Spark cuts a group before the shuffle. Longer lists are exact too, only slower.
 _USUAL_LENGTH = 1000
 
 
+class CandidateSearch:
+    """A catalogue laid out once for any number of searches. ``tables`` may hold that layout already.
+
+    With ``probes`` the head has the size of one cell, the rest is divided into cells, and a user
+    visits only that many of them: those whose centres they rate highest. That trades a little recall
+    for work that is bounded even if all lengths are equal, and it does so at every size.
+    """
+
+    def __init__(
+        self,
+        product_factors: DataFrame,
+        probes: int | None = None,
+        limits: SearchLimits = SearchLimits(),
+        tables: DerivedTables = DerivedTables(),
+    ):
+        spark, self.probes, self.limits, self._tail = product_factors.sparkSession, probes, limits, None
+        products = product_factors.selectExpr("product_id AS id", "features AS vector")
+        size = limits.broadcast_rows if probes is None else limits.cell_rows
+        if products.count() <= size:
+            self._shared = spark.sparkContext.broadcast((products.toArrow(),) * 2)
+            return
+
+        # Later copies of a vector matter only to lists of unusual length, and must not crowd the head.
+        self._usual = min(_USUAL_LENGTH, size)
+        banded = tables.get(spark, f"banded-{size}", lambda: _banded(products, size, self._usual))
+        lowest_ids = tables.get(spark, f"lowest-{size}", lambda: products.orderBy("id").limit(self._usual))
+        head = banded.where(f"cell = {_HEAD}").toArrow()
+        self._head_lengths, self._tail = head["length"].to_numpy(), banded.where(f"cell != {_HEAD}").drop("length")
+        self._shared = spark.sparkContext.broadcast((head, lowest_ids.toArrow()))
+
+    def best_rated(self, user_factors: DataFrame, k: int) -> DataFrame:
+        """Each user's ``k`` best-rated products: (user_id, product_id, rating, rank). Ties go to the smaller id."""
+        users = user_factors.selectExpr("user_id AS id", "features AS vector", f"{k}L AS wanted")
+        return self._search(users, merge=True)
+
+    def best_unseen(self, user_factors: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """Each user's ``k`` best-rated products outside their ``seen`` pairs, a stored table.
+
+        A user's list is retrieved longer by the number of seen products, so it cannot run short. Its
+        parts are never put together, since a crawler's list can be as long as the catalogue.
+        """
+        counts = seen.groupBy("user_id").agg(*named(seen="count(*)"))
+        users = user_factors.join(counts, "user_id", "left").selectExpr(
+            "user_id AS id", "features AS vector", f"{k} + coalesce(seen, 0) AS wanted"
+        )
+        found = self._search(users, merge=False).drop("rank")
+        return top_per_group(exclude_seen(found, seen), ["user_id"], best_first("rating"), k)
+
+    def _search(self, users: DataFrame, merge: bool) -> DataFrame:
+        """The ``wanted`` best products for each row of (id, vector, wanted); without ``merge``, a superset of them."""
+        found = self._scan_head(users)
+        if self._tail is not None:
+            in_head = materialize(found)
+            lists = in_head.drop("vector").union(self._scan_tail(in_head))
+            found = unpacked(merged(lists) if merge else lists)
+        return found.toDF("user_id", "product_id", "rating", "rank")
+
+    def _scan_head(self, users: DataFrame) -> DataFrame:
+        """Rank the head for every user: as finished rows, or if there is a tail as packed lists beside the vector."""
+        shared, packed = self._shared, self._tail is not None
+
+        def rank_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            head = Head.of(*map(Block.of, shared.value))
+            for batch in in_pieces(batches):
+                block, wanted = Block.of(batch), batch["wanted"].to_numpy()
+                found = head.best_for(block, wanted)
+                if packed:
+                    yield found.pack(block.ids, wanted).append_column("vector", to_lists(block.vectors))
+                else:
+                    yield found.rows(block.ids)
+
+        schema = f"{PACKED_LISTS}, vector array<double>" if packed else MATCH_ROWS
+        return spread(users, "id", users.count(), self.limits.tile_rows).mapInArrow(rank_head, schema)
+
+    def _scan_tail(self, in_head: DataFrame) -> DataFrame:
+        """A packed list for every user whom the head has not settled, from each tile that they visit."""
+        longest, edge = double(self._head_lengths.max()), double(self._head_lengths.min())
+        unusual, needed_length = f"wanted > {self._usual}", f"try_divide(floor - {double(TIE_MARGIN)}, length)"
+        bands = f"sequence(if({unusual}, {_LATE_COPIES}, 0), {_band(needed_length, edge)})"
+        unsettled = materialize(
+            in_head.withColumn("length", F.expr(length("vector")))
+            .where(f"{unusual} OR (length * {longest} >= {double(NEGLIGIBLE)} AND {needed_length} <= {edge})")
+            .selectExpr("id", "vector", "wanted", "floor", f"{bands} AS cells")
+        )
+        if self.probes is None or self._probed_tail is None:
+            return scan_tiles(unsettled, self._tail, self.limits, by_distance=False)
+        # A few cells might not fill a list of unusual length, so those users still visit the bands.
+        cells, placed = self._probed_tail
+        probing = materialize(cells.best_rated(unsettled.where(f"NOT {unusual}").drop("cells"), self.probes))
+        exact = scan_tiles(unsettled.where(unusual), self._tail, self.limits, by_distance=False)
+        return exact.union(scan_tiles(probing, placed, self.limits, by_distance=False))
+
+    @cached_property
+    def _probed_tail(self) -> tuple[Cells, DataFrame] | None:
+        early = self._tail.where(f"cell != {_LATE_COPIES}").drop("cell")
+        cells = Cells.fit(early, self.limits)
+        return (cells, materialize(cells.place(early))) if len(cells.centres) else None
+
+
 def user_candidates(
     user_factors: DataFrame,
     product_factors: DataFrame,
     k: int = Ranking.candidates,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """Each user's ``k`` best-rated products: (user_id, product_id, rating, rank). Ties go to the smaller id."""
-    users = user_factors.selectExpr("user_id AS id", "features AS vector", f"{k}L AS wanted")
-    return _search(users, product_factors, limits, merge=True)
+    """One exact ``CandidateSearch.best_rated``."""
+    return CandidateSearch(product_factors, limits=limits).best_rated(user_factors, k)
 
 
 def unseen_candidates(
@@ -51,54 +152,20 @@ def unseen_candidates(
     k: int = 10,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """Each user's ``k`` best-rated products outside their ``seen`` pairs, a stored table.
+    """One exact ``CandidateSearch.best_unseen``."""
+    return CandidateSearch(product_factors, limits=limits).best_unseen(user_factors, seen, k)
 
-    A user's list is retrieved longer by the number of seen products, so it cannot run short. Its
-    parts are never put together, since a crawler's list can be as long as the catalogue.
-    """
-    counts = seen.groupBy("user_id").agg(*named(seen="count(*)"))
-    users = user_factors.join(counts, "user_id", "left").selectExpr(
-        "user_id AS id", "features AS vector", f"{k} + coalesce(seen, 0) AS wanted"
-    )
-    found = _search(users, product_factors, limits, merge=False).drop("rank")
-    return top_per_group(exclude_seen(found, seen), ["user_id"], best_first("rating"), k)
-
-
-def _search(users: DataFrame, product_factors: DataFrame, limits: SearchLimits, merge: bool) -> DataFrame:
-    """The ``wanted`` best products for each row of (id, vector, wanted); without ``merge``, a superset of them."""
-    products = product_factors.selectExpr("product_id AS id", "features AS vector")
-    if products.count() <= limits.broadcast_rows:
-        everything = products.toArrow()
-        found = _scan_head(users, everything, everything, packed=False)
-    else:
-        lists = _scan_head_and_tail(users, products, limits)
-        found = unpacked(merged(lists) if merge else lists)
-    return found.toDF("user_id", "product_id", "rating", "rank")
-
-
-def _scan_head_and_tail(users: DataFrame, products: DataFrame, limits: SearchLimits) -> DataFrame:
-    """Each user's packed list within the head, and one for every tile of the tail that can add to it."""
-    # Later copies of a vector matter only to lists of unusual length, and must not crowd the head.
-    usual = min(_USUAL_LENGTH, limits.broadcast_rows)
+
+def _banded(products: DataFrame, head_rows: int, usual: int) -> DataFrame:
+    """The products with their ``length`` and, as ``cell``, their place: the head, a band or the late copies."""
     early = top_per_group(with_fingerprint(products), SAME_VECTOR, "id", usual)
     early = materialize(early.selectExpr("id", "vector", f"{length('vector')} AS length"))
-    head = _longest(early, limits.broadcast_rows)
-    in_head = materialize(_scan_head(users, head, products.orderBy("id").limit(usual).toArrow(), packed=True))
-
-    longest, edge, last_id = double(head["length"][0].as_py()), double(head["length"][-1].as_py()), head["id"][-1]
-    shorter = early.where(f"length < {edge} OR (length = {edge} AND id > {last_id})")
+    head = _longest(early.drop("vector"), head_rows)
+    edge, last_id = double(head["length"][-1].as_py()), head["id"][-1]
+    place = f"if(length > {edge} OR (length = {edge} AND id <= {last_id}), {_HEAD}, {_band('length', edge)})"
     late_copies = products.join(early.select("id"), "id", "left_anti").withColumn("cell", F.lit(_LATE_COPIES))
-    tail = materialize(shorter.selectExpr("id", "vector", f"{_band('length', edge)} AS cell").union(late_copies))
-
-    unusual, needed_length = f"wanted > {usual}", f"try_divide(floor - {double(TIE_MARGIN)}, length)"
-    bands = f"sequence(if({unusual}, {_LATE_COPIES}, 0), {_band(needed_length, edge)})"
-    unsettled = (
-        in_head.withColumn("length", F.expr(length("vector")))
-        .where(f"{unusual} OR (length * {longest} >= {double(NEGLIGIBLE)} AND {needed_length} <= {edge})")
-        .selectExpr("id", "vector", "wanted", "floor", f"{bands} AS cells")
-    )
-    in_tail = scan_tiles(materialize(unsettled), tail, limits, by_distance=False)
-    return in_head.drop("vector").union(in_tail)
+    banded = early.withColumn("cell", F.expr(place)).unionByName(late_copies, allowMissingColumns=True)
+    return banded.sortWithinPartitions("cell")
 
 
 def _longest(products: DataFrame, count: int) -> pa.Table:
@@ -108,24 +175,6 @@ def _longest(products: DataFrame, count: int) -> pa.Table:
     return products.where(f"length >= {double(short)}").orderBy(F.desc("length"), "id").limit(count).toArrow()
 
 
-def _scan_head(users: DataFrame, longest: pa.Table, lowest_ids: pa.Table, packed: bool) -> DataFrame:
-    """Rank the head for every user: as finished rows, or as ``packed`` lists beside the user's vector."""
-    shared = users.sparkSession.sparkContext.broadcast((longest, lowest_ids))
-
-    def rank_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = Head.of(*map(Block.of, shared.value))
-        for batch in in_pieces(batches):
-            block, wanted = Block.of(batch), batch["wanted"].to_numpy()
-            found = head.best_for(block, wanted)
-            if packed:
-                yield found.pack(block.ids, wanted).append_column("vector", to_lists(block.vectors))
-            else:
-                yield found.rows(block.ids)
-
-    schema = f"{PACKED_LISTS}, vector array<double>" if packed else MATCH_ROWS
-    return users.repartition(task_slots(users.sparkSession), "id").mapInArrow(rank_head, schema)
-
-
 def _band(size: str, longest: str) -> str:
     """The band of a length: 0 for the longest, and the last band for all that are close to 0."""
     steps = f"floor({_BANDS_PER_HALVING} * log2(try_divide({longest}, {size})))"

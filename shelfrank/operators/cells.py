@@ -1,76 +1,111 @@
-"""Partition vectors into cells, so that a search by distance visits only the cells around it."""
+"""Partition vectors into cells, so that a search visits only the cells around it."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
 from shelfrank.kernels.arrays import to_lists, to_matrix
-from shelfrank.kernels.geometry import cells_in_reach, fit_centres, home_cells, pick_leaders
+from shelfrank.kernels.geometry import best_rated_cells, cells_in_reach, fit_centres, home_cells, pick_leaders
 from shelfrank.kernels.scans import Block
 from shelfrank.settings import SearchLimits
-from shelfrank.workspace import task_slots
+from shelfrank.workspace import spread
 
 _SAMPLE_PER_CELL = 32
+_TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A bounded number of centres; every vector belongs to the nearest one."""
+    """Up to ``SearchLimits.max_cells`` centres; every vector belongs to the nearest one."""
 
     centres: np.ndarray
 
     @classmethod
     def fit(cls, points: DataFrame, limits: SearchLimits) -> Cells:
-        """Place centres on a bounded sample of (id, vector) rows. The sample affects speed only."""
-        return cls(_sample_and_centres(points, limits)[1])
+        """Place one centre for about every ``cell_rows`` of the (id, vector) rows, from a sample of them.
+
+        Up to ``coarse_cells`` are fitted at once. If more are needed, each of those divides its own
+        part of the sample in a task, so cells keep their size as the catalogue grows.
+        """
+        total = points.count()
+        count = min(math.ceil(total / limits.cell_rows), limits.max_cells)
+        coarse = cls(_sample_and_centres(points, total, min(count, limits.coarse_cells))[1])
+        if count <= limits.coarse_cells:
+            return coarse
+        per_cell = _SAMPLE_PER_CELL * min(1, total / (count * _SAMPLE_PER_CELL))
+
+        def divide(sample: pa.Table) -> pa.Table:
+            vectors = to_matrix(sample.sort_by([("lot", "ascending"), ("id", "ascending")])["vector"])
+            return pa.table({"centre": to_lists(fit_centres(vectors, max(1, round(len(sample) / per_cell))))})
+
+        sample = coarse.place(_drawn(points, total, count * _SAMPLE_PER_CELL))
+        return cls.from_table(sample.groupBy("cell").applyInArrow(divide, "centre array<double>"))
+
+    @classmethod
+    def from_table(cls, centres: DataFrame) -> Cells:
+        """Cells around the rows of ``centre``, numbered in the order of those vectors."""
+        return cls(np.unique(to_matrix(centres.toArrow()["centre"], 1), axis=0))
 
     @classmethod
     def around_leaders(cls, points: DataFrame, spacing: float, limits: SearchLimits) -> tuple[Cells, DataFrame]:
         """Cells whose centres are points themselves, ``spacing`` apart, and those as (cell, leader, centre)."""
-        sample, centres = _sample_and_centres(points, limits)
+        total = points.count()
+        sample, centres = _sample_and_centres(points, total, min(math.ceil(total / limits.cell_rows), limits.coarse_cells))
         leaders = sample.take(pick_leaders(sample.vectors, centres, spacing))
         columns = [np.arange(len(leaders.ids), dtype=np.int32), leaders.ids, to_lists(leaders.vectors)]
         table = points.sparkSession.createDataFrame(pa.table(columns, ["cell", "leader", "centre"]))
         return cls(leaders.vectors), table
 
+    def to_table(self) -> pa.Table:
+        return pa.table({"centre": to_lists(self.centres)})
+
     def place(self, points: DataFrame) -> DataFrame:
         """Add the ``cell`` of each ``vector``."""
         centres = self.centres
+        return _with_column(points, "cell", IntegerType(), lambda rows: home_cells(to_matrix(rows["vector"]), centres))
+
+    def around(self, placed: DataFrame, most: int | None = None) -> DataFrame:
+        """Add ``cells``: those beside its own ``cell`` within ``radius`` of each vector, or the ``most`` nearest."""
+        centres = self.centres
 
-        def add_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("cell", pa.array(home_cells(to_matrix(batch["vector"]), centres)))
+        def in_reach(rows: pa.RecordBatch) -> pa.Array:
+            homes, radii = rows["cell"].to_numpy(), rows["radius"].to_numpy()
+            return cells_in_reach(to_matrix(rows["vector"]), homes, radii, centres, most)
 
-        return _spread(points).mapInArrow(add_cell, StructType(list(points.schema)).add("cell", IntegerType()))
+        return _with_column(placed, "cells", ArrayType(IntegerType()), in_reach)
 
-    def around(self, placed: DataFrame) -> DataFrame:
-        """Add ``cells``: those beside its own ``cell`` that come within ``radius`` of each vector."""
+    def best_rated(self, points: DataFrame, most: int) -> DataFrame:
+        """Add ``cells``: the ``most`` whose centres have the highest dot product with each ``vector``."""
         centres = self.centres
 
-        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                homes, radii = batch["cell"].to_numpy(), batch["radius"].to_numpy()
-                yield batch.append_column("cells", cells_in_reach(to_matrix(batch["vector"]), homes, radii, centres))
+        def best(rows: pa.RecordBatch) -> pa.Array:
+            return to_lists(best_rated_cells(to_matrix(rows["vector"]), centres, most))
 
-        schema = StructType(list(placed.schema)).add("cells", ArrayType(IntegerType()))
-        return _spread(placed).mapInArrow(add_cells, schema)
+        return _with_column(points, "cells", ArrayType(IntegerType()), best)
 
 
-def _sample_and_centres(points: DataFrame, limits: SearchLimits) -> tuple[Block, np.ndarray]:
-    total = points.count()
-    count = min(math.ceil(total / limits.cell_rows), limits.max_cells)
-    size = count * _SAMPLE_PER_CELL
-    drawn = points.selectExpr("id", "vector", f"pmod(xxhash64(id, 'centres'), {max(total, 1)}) AS lot")
-    sample = Block.of(drawn.where(f"lot < {2 * size}").orderBy("lot", "id").limit(size).toArrow())
-    return sample, fit_centres(sample.vectors, count)
+def _with_column(points: DataFrame, name: str, kind: DataType, values: Callable[[pa.RecordBatch], object]) -> DataFrame:
+    def add_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column(name, pa.array(values(batch))) for batch in batches)
+
+    dealt = spread(points, "id", points.count(), _TASK_ROWS)
+    return dealt.mapInArrow(add_column, StructType(list(points.schema)).add(name, kind))
+
 
+def _drawn(points: DataFrame, total: int, size: int) -> DataFrame:
+    """About ``size`` of the points, each with the ``lot`` that it drew."""
+    lots = points.selectExpr("id", "vector", f"pmod(xxhash64(id, 'centres'), {max(total, 1)}) AS lot")
+    return lots.where(f"lot < {size}")
 
-def _spread(points: DataFrame) -> DataFrame:
-    return points.repartition(task_slots(points.sparkSession), "id")
+
+def _sample_and_centres(points: DataFrame, total: int, count: int) -> tuple[Block, np.ndarray]:
+    size = count * _SAMPLE_PER_CELL
+    sample = Block.of(_drawn(points, total, 2 * size).orderBy("lot", "id").limit(size).toArrow())
+    return sample, fit_centres(sample.vectors, count)

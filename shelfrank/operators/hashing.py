@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +41,11 @@ class HashIndex:
         bucket_length = rows[0].bucket_length if rows and "bucket_length" in rows[0] else Hashing.bucket_length
         return cls({row.table_id: tuple(row.direction) for row in rows}, bucket_length)
 
+    @property
+    def name(self) -> str:
+        """A fingerprint that tells the buckets of this index from those of another."""
+        return hashlib.sha256(repr((self.directions, self.bucket_length)).encode()).hexdigest()[:16]
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The index as rows of (table_id, direction, bucket_length)."""
         return spark.range(1, numPartitions=1).selectExpr(

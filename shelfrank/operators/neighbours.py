@@ -9,23 +9,104 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import double, named
-from shelfrank.kernels.scans import Block, scan_others
+from shelfrank.functions.columns import named
+from shelfrank.kernels.arrays import to_matrix
+from shelfrank.kernels.scans import Block, count_mates, scan_others
 from shelfrank.operators.cells import Cells
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.joins import as_lookup, join_skewed, only_listed
-from shelfrank.operators.ordering import top_per_group
-from shelfrank.operators.tiles import MATCH_ROWS, merged, scan_tiles, unpacked
+from shelfrank.operators.ordering import rank_large_groups
+from shelfrank.operators.tiles import MATCH_ROWS, apply_to_tiles, merged, scan_tiles, unpacked
 from shelfrank.operators.vectors import SAME_VECTOR, with_fingerprint
 from shelfrank.settings import Ranking, SearchLimits
-from shelfrank.workspace import concurrently, materialize, task_slots
+from shelfrank.workspace import DerivedTables, materialize, spread
 
-# Counting candidates takes one group per subset of the hash tables.
-MAX_COUNTED_TABLES = 12
+# Up to this many hash tables, candidates are counted with one group per subset of them.
+_SUBSET_TABLES = 8
+
+
+class NeighbourSearch:
+    """A catalogue laid out once for any number of searches. ``tables`` may hold that layout already.
+
+    With an ``index`` only products that share a bucket with the anchor compete; buckets act as a
+    filter on the search and are never joined on, since one of them can hold a large part of the
+    catalogue. With ``probes`` an anchor visits at most that many cells beside its own, which trades
+    a little recall for bounded work. Such a search uses cells however small the catalogue is.
+    """
+
+    def __init__(
+        self,
+        vectors: DataFrame,
+        index: HashIndex | None = None,
+        probes: int | None = None,
+        limits: SearchLimits = SearchLimits(),
+        tables: DerivedTables = DerivedTables(),
+    ):
+        self.spark, self.probes, self.limits, self._shared = vectors.sparkSession, probes, limits, None
+        items = index.with_buckets(vectors) if index else vectors
+        self._items = items.selectExpr("product_id AS id", "norm_vector AS vector", *(["buckets"] if index else []))
+        self._point, self._size = self._items.columns[1:], vectors.count()
+        if not self._size or (probes is None and self._size <= limits.broadcast_rows):
+            self._shared = self.spark.sparkContext.broadcast(self._items.toArrow())
+            return
+
+        def centres() -> DataFrame:
+            points = materialize(_distinct(self._items, ["vector"]))
+            return self.spark.createDataFrame(Cells.fit(points, limits).to_table())
+
+        layout = f"{limits.cell_rows}-{limits.coarse_cells}-{limits.max_cells}"
+        self._cells = Cells.from_table(tables.get(self.spark, f"centres-{layout}", centres))
+        self._items = tables.get(self.spark, f"placed-{layout}-{index.name if index else 'all'}", self._placed)
+
+    def nearest_others(self, anchors: DataFrame | None, k: int) -> DataFrame:
+        """The ``k`` other products nearest to each ``anchor_id``, or to every product."""
+        queries = self._items
+        if anchors is not None:
+            queries = only_listed(queries, anchors.selectExpr("anchor_id AS id"), "id")
+        found = self._search_cells(queries, k) if self._shared is None else self._search_broadcast(queries, k)
+        return found.selectExpr("id AS anchor_id", "product_id", "abs(score) AS distance", "rank")
+
+    def _placed(self) -> DataFrame:
+        """The products with their ``cell``, and their ``rank`` by id among those with the same vector."""
+        numbered = rank_large_groups(self._items, "vector", ["id"])
+        return self._cells.place(materialize(numbered)).repartitionByRange("cell", "id").sortWithinPartitions("cell")
+
+    def _search_broadcast(self, queries: DataFrame, k: int) -> DataFrame:
+        shared = self._shared
+
+        def rank_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products = Block.of(shared.value)
+            for batch in batches:
+                anchors = Block.of(batch)
+                yield scan_others(anchors, products, k).rows(anchors.ids)
+
+        return spread(queries, "id", self._size, self.limits.tile_rows).mapInArrow(rank_neighbours, MATCH_ROWS)
+
+    def _search_cells(self, queries: DataFrame, k: int) -> DataFrame:
+        # Equal anchors search once, for one more than k since each will find itself. Of equal items no
+        # more than that can enter a list. A mass of copies therefore adds no work on either side.
+        wanted, point, limits = k + 1, self._point, self.limits
+        searchers = materialize(_distinct(queries, [*point, "cell"]).withColumn("wanted", F.expr(f"{wanted}L")))
+        placed = self._items.where(f"rank <= {wanted}").drop("rank")
+
+        at_home = searchers.selectExpr("id", *point, "wanted", "double('-inf') AS floor", "array(cell) AS cells")
+        near = materialize(scan_tiles(at_home, placed, limits, by_distance=True))
+
+        floors = near.groupBy("id").agg(*named(floor="max(floor)"))
+        bounded = searchers.join(floors, "id", "left").fillna({"floor": float("-inf")})
+        abroad = self._cells.around(bounded.withColumn("radius", F.expr("-floor")), self.probes)
+        far = scan_tiles(materialize(abroad.select(at_home.columns)), placed, limits, by_distance=True)
+        lists = merged(near.union(far)).selectExpr("id AS searcher", "matches")
+
+        stand_ins = with_fingerprint(searchers.where("copies > 1").selectExpr("id AS stand_in", "vector", "cell"))
+        anchors = join_skewed(with_fingerprint(queries), stand_ins, [*SAME_VECTOR, "cell"], "left")
+        anchors = anchors.selectExpr("id", "coalesce(stand_in, id) AS searcher")
+        return unpacked(join_skewed(anchors, lists.hint("merge"), "searcher"), others=k)
 
 
 def nearest_others(
@@ -33,23 +114,11 @@ def nearest_others(
     vectors: DataFrame,
     k: int,
     index: HashIndex | None = None,
-    reach: float = 1.0,
+    probes: int | None = None,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """The ``k`` other products nearest to each ``anchor_id``: (anchor_id, product_id, distance, rank).
-
-    Without ``anchors`` every product is one. With an ``index`` only products that share a bucket
-    with the anchor compete; buckets act as a filter on the search and are never joined on, since
-    one of them can hold a large part of the catalogue. A ``reach`` below 1 skips the cells that lie
-    beyond that fraction of the search radius, which trades a little recall for much less work.
-    """
-    items = index.with_buckets(vectors) if index else vectors
-    items = items.selectExpr("product_id AS id", "norm_vector AS vector", *(["buckets"] if index else []))
-    small = vectors.count() <= limits.broadcast_rows
-    items = items if small else materialize(items)
-    queries = items if anchors is None else only_listed(items, anchors.selectExpr("anchor_id AS id"), "id")
-    found = _search_broadcast(queries, items, k) if small else _search_cells(queries, items, k, reach, limits)
-    return found.selectExpr("id AS anchor_id", "product_id", "abs(score) AS distance", "rank")
+    """One ``NeighbourSearch``: (anchor_id, product_id, distance, rank). Without ``anchors`` every product is one."""
+    return NeighbourSearch(vectors, index, probes, limits).nearest_others(anchors, k)
 
 
 def nearest_products(
@@ -97,8 +166,8 @@ def _bucket_mates(anchors: DataFrame, products: DataFrame, tables: int) -> DataF
     By inclusion and exclusion this is a signed sum, over the subsets of the tables, of the products
     that agree in the whole subset. Those are plain group counts, so no candidate is ever listed.
     """
-    if tables > MAX_COUNTED_TABLES:
-        raise ValueError(f"Candidates can be counted for at most {MAX_COUNTED_TABLES} hash tables")
+    if tables > _SUBSET_TABLES:
+        return _bucket_mates_in_tiles(anchors, products)
     subsets = f"explode(slice(sequence(0, {2**tables - 1}), 2, {2**tables})) AS subset"
 
     def by_subset(signatures: DataFrame, column: str) -> DataFrame:
@@ -112,40 +181,19 @@ def _bucket_mates(anchors: DataFrame, products: DataFrame, tables: int) -> DataF
     return terms.groupBy("anchor_buckets").agg(*named(mates="sum(if(bit_count(subset) % 2 = 1, products, -products))"))
 
 
-def _search_broadcast(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(items.toArrow())
-
-    def rank_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = Block.of(shared.value)
-        for batch in batches:
-            anchors = Block.of(batch)
-            yield scan_others(anchors, products, k).rows(anchors.ids)
-
-    return queries.repartition(task_slots(spark), "id").mapInArrow(rank_neighbours, MATCH_ROWS)
+def _bucket_mates_in_tiles(anchors: DataFrame, products: DataFrame) -> DataFrame:
+    """The same by comparing blocks of anchors with blocks of products, for more tables than have few subsets."""
 
+    def count_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+        mine, theirs = (to_matrix(rows["buckets"], dtype=np.int64) for rows in (queries, items))
+        return pa.table({"anchor_buckets": queries["buckets"], "mates": count_mates(mine, theirs)})
 
-def _search_cells(queries: DataFrame, items: DataFrame, k: int, reach: float, limits: SearchLimits) -> DataFrame:
-    # Equal anchors search once, for one more than k since each will find itself. Of equal items no
-    # more than that can enter a list. A mass of copies therefore adds no work on either side.
-    wanted, point = k + 1, items.columns[1:]
-    distinct = queries.groupBy(point).agg(*named(id="min(id)", copies="count(*)", wanted=f"{wanted}L"))
-    useful = top_per_group(with_fingerprint(items), SAME_VECTOR, "id", wanted).select(items.columns)
-    cells = Cells.fit(items, limits)
-    searchers, placed = concurrently(
-        queries.sparkSession, lambda: materialize(cells.place(distinct)), lambda: materialize(cells.place(useful))
-    )
-
-    at_home = searchers.selectExpr("id", *point, "wanted", "double('-inf') AS floor", "array(cell) AS cells")
-    near = materialize(scan_tiles(at_home, placed, limits, by_distance=True))
+    wanted = anchors.selectExpr("xxhash64(anchor_buckets) AS id", "anchor_buckets AS buckets", "array(0) AS cells")
+    offered = products.selectExpr("product_id AS id", "buckets", "0 AS cell")
+    schema = "anchor_buckets array<bigint>, mates bigint"
+    counts = apply_to_tiles(materialize(wanted.distinct()), offered, count_tile, schema, SearchLimits())
+    return counts.groupBy("anchor_buckets").agg(*named(mates="sum(mates)"))
 
-    floors = near.groupBy("id").agg(*named(floor="max(floor)"))
-    bounded = searchers.join(floors, "id", "left").fillna({"floor": float("-inf")})
-    abroad = cells.around(bounded.withColumn("radius", F.expr(f"-floor * {double(reach)}")))
-    far = scan_tiles(materialize(abroad.select(at_home.columns)), placed, limits, by_distance=True)
-    lists = merged(near.union(far)).selectExpr("id AS searcher", "matches")
 
-    stand_ins = with_fingerprint(searchers.where("copies > 1").selectExpr("id AS stand_in", "vector"))
-    anchors = join_skewed(with_fingerprint(queries), stand_ins, SAME_VECTOR, "left")
-    anchors = anchors.selectExpr("id", "coalesce(stand_in, id) AS searcher")
-    return unpacked(join_skewed(anchors, lists.hint("merge"), "searcher"), others=k)
+def _distinct(points: DataFrame, columns: list[str]) -> DataFrame:
+    return points.groupBy(columns).agg(*named(id="min(id)", copies="count(*)"))

@@ -13,6 +13,7 @@ from shelfrank.functions.columns import at_nine_decimals, double
 from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.operators.ordering import rank_lists
 from shelfrank.settings import Ranking, ScoreWeights
+from shelfrank.sources import schemas
 
 SIGNALS = ("purchase_per_view", "relative_price")
 
@@ -79,11 +80,11 @@ def blend(
     in this pair's list. If the lists have nothing in common it gets 0, which keeps the anchor's order.
     """
     personal = user_lists.selectExpr("user_id", "product_id", "recommendation_score AS personal")
-    offered = join_skewed(pairs, similar_lists.select("anchor_id", "product_id", "recommendation_score"), "anchor_id")
+    offered = join_skewed(pairs, similar_lists.drop("rank"), "anchor_id")
     lowest = "min(personal) OVER (PARTITION BY user_id, anchor_id)"
     user_score = f"coalesce(personal, {double(settings.missing_user_factor)} * {lowest}, 0D)"
     scored = join_skewed(offered, personal, ["user_id", "product_id"], "left").selectExpr(
-        "user_id", "anchor_id", "product_id", "recommendation_score", f"{user_score} AS recommendation_score_user"
+        *offered.columns, f"{user_score} AS recommendation_score_user"
     )
     share = double(settings.user_share)
     paired = f"(1 - {share}) * recommendation_score + {share} * recommendation_score_user"
@@ -100,8 +101,6 @@ def deal_lists(
         ("similar", join_skewed(calls.where("user_id IS NULL"), similar_lists, "anchor_id"), "recommendation_score"),
         ("context", join_skewed(calls, context_lists, ["user_id", "anchor_id"]), "paired_score"),
     ]
-    answers = (
-        rows.selectExpr("request_id", "product_id", f"'{kind}' AS kind", f"{score} AS score", "rank")
-        for kind, rows, score in kinds
-    )
-    return reduce(DataFrame.union, answers)
+    answers = (rows.selectExpr("*", f"'{kind}' AS kind", f"{score} AS score") for kind, rows, score in kinds)
+    united = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), answers)
+    return united.select(schemas.DETAILED_ANSWERS.names)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.operators.candidates import CandidateSearch
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.hashing import HashIndex
+from shelfrank.operators.neighbours import NeighbourSearch
+from shelfrank.operators.vectors import unit_vectors
+from shelfrank.settings import SearchLimits
 from shelfrank.sources import schemas
 from shelfrank.sources.commits import CommitTable
 from shelfrank.sources.shop import read_table
-from shelfrank.workspace import concurrently
+from shelfrank.workspace import DerivedTables, concurrently, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,25 @@ class ModelStore:
         tables = ("user_factors", "product_factors", "product_vectors")
         return {name: f"{self.folder}/{name}.parquet" for name in tables}
 
+    @property
+    def layouts(self) -> DerivedTables:
+        """The cells, buckets and length bands of a catalogue that is too large to be broadcast."""
+        return DerivedTables(f"{self.folder}/search")
+
+    def write_all(self, model: FactorModel, index: HashIndex, limits: SearchLimits = SearchLimits()) -> None:
+        """Store a model with its vectors and its index, laid out so that serving need not go over the catalogue."""
+        concurrently(
+            self.spark,
+            lambda: self.write_model(model),
+            lambda: self.write_vectors(unit_vectors(model.products)),
+            lambda: self.write_index(index),
+        )
+        if model.products.count() > limits.broadcast_rows:
+            kept = replace(self.layouts, keep=True)
+            with scratch_scope():
+                CandidateSearch(self.read_model().products, limits=limits, tables=kept)
+                NeighbourSearch(self.read_vectors(), self.read_index(), limits=limits, tables=kept)
+
     def write_model(self, model: FactorModel) -> None:
         def write(side: str):
             factors = model.factors(f"{side}_id").selectExpr(f"{side}_id", "CAST(features AS ARRAY<FLOAT>)")

@@ -46,7 +46,6 @@ _SPAN = {"first_date": TIME, "last_date": TIME}
 EVENT_COLUMNS = tuple(_EVENT)
 
 EVENTS = schema_of(**_EVENT)
-EVENT_TEXT = schema_of(**dict.fromkeys(_EVENT, TEXT))
 EVENT_LINES = schema_of(file_name=TEXT, line_no=LONG, line=TEXT)
 EVENTS_BY_DAY = schema_of(**_EVENT, day=DATE)
 JUDGED_LINES = schema_of(file_name=TEXT, line_no=LONG, line=TEXT, reason=TEXT, **_EVENT, table=TEXT, day=DATE)
@@ -91,6 +90,13 @@ CONTEXT_LISTS = schema_of(
 )
 ANSWERS = schema_of(request_id=LONG, product_id=LONG, kind=TEXT, score=DOUBLE, rank=INT)
 
+_LISTED = {"user_id": LONG, "anchor_id": LONG, "rank": INT, "product_id": LONG}
+_SCORE_PARTS = dict.fromkeys(
+    ("distance", "purchase_per_view", "relative_price", "recommendation_score", "recommendation_score_user"), DOUBLE
+)
+CONTEXT_SHEETS = schema_of(**_LISTED, **_SCORE_PARTS, paired_score=DOUBLE)
+DETAILED_ANSWERS = schema_of(request_id=LONG, kind=TEXT, **_LISTED, score=DOUBLE, rating=DOUBLE, **_SCORE_PARTS)
+
 PRODUCT_FUNNEL = schema_of(product_id=LONG, **_COUNTS, **_RATES)
 DAILY_ACTIVITY = schema_of(day=DATE, events=LONG, users=LONG, sessions=LONG)
 TRENDING = schema_of(period_start=TIME, product_id=LONG, points=LONG, rank=INT)

@@ -6,16 +6,22 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from shelfrank.jobs.precompute import write_neighbour_table
+from shelfrank.jobs.features import LogFeatures
+from shelfrank.jobs.precompute import write_neighbour_table, write_user_table
+from shelfrank.jobs.serving import Recommender
 from shelfrank.kernels.scans import Block, Head, scan
 from shelfrank.operators import candidates, neighbours
+from shelfrank.operators.cells import Cells
+from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.vectors import unit_vectors
 from shelfrank.plans import similarity
+from shelfrank.plans.shop import Shop
 from shelfrank.settings import Hashing, SearchLimits
+from shelfrank.sources.model_store import ModelStore
 from shelfrank.sources.shop import read_table
 from tests import odd_shop
-from tests.support import assert_same_rows, factor_table, table, tuples
+from tests.support import assert_same_rows, by_key, factor_table, stated, table, tuples
 
 PARTITIONED = SearchLimits(broadcast_rows=20, cell_rows=25, tile_rows=16)
 NARROW_INDEX = HashIndex.draw(6, Hashing(tables=2, bucket_length=0.05))
@@ -97,8 +103,11 @@ def test_the_neighbour_table_misses_little(spark, sample_dir, tmp_path):
     everything = np.array(list(points.values()))
     cuts = {anchor: np.sort(np.linalg.norm(everything - point, axis=1))[49] for anchor, point in points.items()}
 
-    limits = SearchLimits(broadcast_rows=20, cell_rows=100)
-    partitioned = write_neighbour_table(unit_vectors(factors), str(tmp_path / "table"), limits=limits)
+    partitioned, small_enough_to_broadcast = (
+        write_neighbour_table(unit_vectors(factors), f"{tmp_path}/{rows}", probes=8, limits=SearchLimits(rows, 50))
+        for rows in (20, 100_000)
+    )
+    assert_same_rows(partitioned, small_enough_to_broadcast)
     for found in (similarity.similar_products_catalog(spark, sample_dir), partitioned):
         rows = tuples(found)
         assert len({row[:2] for row in rows if row[0] != row[1]}) == len(rows) == 49 * len(ids)
@@ -106,6 +115,55 @@ def test_the_neighbour_table_misses_little(spark, sample_dir, tmp_path):
         assert np.mean([gap <= cuts[anchor] + 1e-9 for anchor, _, gap, _ in rows]) > 0.97
 
 
+def test_the_user_table_misses_little_without_rating_all_products_of_equal_length(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    items, tastes = unit(rng.random((6000, 6)) ** 3).astype(np.float32), rng.random((100, 6)).astype(np.float32) ** 3
+    ratings, seen = tastes.astype(float) @ items.T, rng.random((100, 6000)) < 0.002
+    seen[0] = ratings[0] > np.sort(ratings[0])[20]
+    pairs = table(spark, np.argwhere(seen).tolist(), "user_id long, product_id long")
+    model = FactorModel(
+        factor_table(spark, "user_id", range(100), tastes), factor_table(spark, "product_id", range(6000), items)
+    )
+    rows = tuples(write_user_table(model, pairs, f"{tmp_path}/lists", probes=6, limits=SearchLimits(cell_rows=100)))
+    cuts = np.sort(np.where(seen, -1, ratings), axis=1)[:, -10]
+    assert len({row[:2] for row in rows if not seen[row[:2]]}) == len(rows) == 1000
+    assert np.mean([rating >= cuts[user] - 1e-9 for user, _, rating, _ in rows]) >= 0.9
+
+
+def test_cells_keep_their_size_beyond_the_coarse_ones(spark):
+    points = factor_table(spark, "id", range(8000), np.random.default_rng(0).random((8000, 4))).toDF("id", "vector")
+    cells = Cells.fit(points, SearchLimits(cell_rows=100, coarse_cells=4))
+    sizes = [size for _, size in tuples(cells.place(points).groupBy("cell").count())]
+    assert 70 < len(sizes) < 90 and max(sizes) < 300
+
+
+def test_candidates_are_counted_for_any_number_of_hash_tables(spark, products):
+    index = HashIndex.draw(6, Hashing(tables=13, bucket_length=0.01))
+    buckets = np.floor(unit(PRODUCTS) @ np.array(list(index.directions.values())).T / index.bucket_length)
+    expected = dict(zip(PRODUCT_IDS, (buckets[:, None] == buckets).any(axis=2).sum(axis=1) - 1))
+    recall = neighbours.index_recall(products.selectExpr("product_id AS anchor_id"), unit_vectors(products), index)
+    assert by_key(recall, "anchor_id", "candidates") == expected
+
+
+def test_serving_takes_the_layout_that_training_stored(spark, odd_dir, tmp_path, monkeypatch):
+    shop = Shop(spark, odd_dir)
+    ModelStore(spark, str(tmp_path)).write_all(shop.model, shop.index, PARTITIONED)
+    LogFeatures(shop.events).publish(str(tmp_path))
+    for owner, step in [(Cells, "fit"), (Cells, "place"), (HashIndex, "with_buckets"), (candidates, "_banded")]:
+        monkeypatch.delattr(owner, step)
+    recommender = Recommender.load(spark, str(tmp_path), limits=PARTITIONED)
+    assert_same_rows(recommender.answer(shop.requests), stated(odd_dir, "request_answers"))
+
+
+def test_an_opened_recommender_neither_parses_nor_collects_the_catalogue_again(spark, odd_dir, monkeypatch):
+    shop = Shop(spark, odd_dir)
+    recommender = shop.deployed_recommender().opened()
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    lists = recommender.in_context(shop.requests)
+    assert_same_rows(lists, stated(odd_dir, "recommend_in_context"))
+    assert not [path for path in lists.inputFiles() if ".csv" in path]
+
+
 def test_a_new_index_is_repeatable_and_holds_every_product(spark, odd_dir):
     points = unit(np.array([row[1] for row in tuples(read_table(spark, odd_dir, "product_factors"))]))
     directions = HashIndex.draw(15).directions
