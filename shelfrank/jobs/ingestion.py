@@ -56,7 +56,7 @@ class Intake:
         """Load the (file_name, line) rows of all files that are not in the report yet."""
         self._complete_report()
         new_lines = lines.join(self._report.read().select("file_name"), "file_name", "left_anti")
-        self._lines.append(route_lines(new_lines), uuid4().hex)
+        self._lines.append(route_lines(new_lines).hint("rebalance", *LAYOUT), uuid4().hex)
         self._complete_report()
 
     def events(self) -> DataFrame:

@@ -19,17 +19,20 @@ from shelfrank.operators.joins import join_skewed, only_listed
 from shelfrank.settings import Feedback
 from shelfrank.sources import schemas
 from shelfrank.sources.commits import KeyedTable
-from shelfrank.workspace import concurrently
+from shelfrank.workspace import concurrently, materialize, scratch_scope
+
+# A delivery reads and compacts only the buckets of its keys. Give a large shop about one for each gigabyte.
+BUCKETS = 8
 
 
 class ProductLedger:
     """The product features of all the events applied so far. Only products with new events are rewritten."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.spark = spark
-        self._carts = KeyedTable(spark, f"{folder}/carts", schemas.EVENTS, CART_KEY)
-        self._tallies = KeyedTable(spark, f"{folder}/tallies", schemas.PRODUCT_TALLIES, ["product_id"])
-        self._features = KeyedTable(spark, f"{folder}/features", schemas.PRODUCT_FEATURES, ["product_id"])
+        self._carts = KeyedTable(spark, f"{folder}/carts", schemas.EVENTS, CART_KEY, buckets, ["product_id"])
+        self._tallies = KeyedTable(spark, f"{folder}/tallies", schemas.PRODUCT_TALLIES, ["product_id"], buckets)
+        self._features = KeyedTable(spark, f"{folder}/features", schemas.PRODUCT_FEATURES, ["product_id"], buckets)
 
     def read(self) -> DataFrame:
         return self._features.read()
@@ -58,7 +61,7 @@ class ProductLedger:
         )
         changes = (table.read_change(name).select("product_id") for table in (self._carts, self._tallies))
         touched = DataFrame.union(*changes)
-        cart_tallies = features.tally(only_listed(self._carts.read(), touched, "product_id"))
+        cart_tallies = features.tally(only_listed(self._carts.read_buckets(touched), touched, "product_id"))
         all_tallies = cart_tallies.unionByName(self._tallies.read_keys(touched))
         self._features.upsert(features.product_features(all_tallies), name)
 
@@ -70,10 +73,10 @@ class PairLedger:
     without a category are kept too, since a late event can still give them one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Feedback = Feedback()):
+    def __init__(self, spark: SparkSession, folder: str, settings: Feedback = Feedback(), buckets: int = BUCKETS):
         self.settings = settings
-        self._carts = KeyedTable(spark, f"{folder}/cart_times", schemas.CART_TIMES, CART_KEY)
-        self._sums = KeyedTable(spark, f"{folder}/sums", schemas.AGED_PAIRS, feedback.PAIR)
+        self._carts = KeyedTable(spark, f"{folder}/cart_times", schemas.CART_TIMES, CART_KEY, buckets)
+        self._sums = KeyedTable(spark, f"{folder}/sums", schemas.AGED_PAIRS, feedback.PAIR, buckets)
 
     def applied(self) -> list[str]:
         """The deliveries that have been taken in completely."""
@@ -86,13 +89,14 @@ class PairLedger:
             return feedback.matrix_at(sums, sums.agg(F.max("aged_to")).scalar(), self.settings)
         return feedback.matrix_at(feedback.catalogued(sums, catalogue), feedback.latest_time(catalogue), self.settings)
 
+    @scratch_scope()
     def apply(self, events: DataFrame, name: str) -> None:
         """Take in a stored table of new raw events."""
         events = events.select(*CART_KEY, "event_type", "event_time").dropna(subset=["event_type", *feedback.PAIR])
         carts = dedup_carts(events)
-        known = self._carts.read().selectExpr(*CART_KEY, "event_time AS known_time", "true AS known")
+        known = self._carts.read_buckets(carts).selectExpr(*CART_KEY, "event_time AS known_time", "true AS known")
         earlier = "known IS NULL OR event_time < known_time OR (known_time IS NULL AND event_time IS NOT NULL)"
-        winners = join_skewed(carts, known, CART_KEY, "left", nulls_match=True).where(earlier)
+        winners = materialize(join_skewed(carts, known, CART_KEY, "left", nulls_match=True).where(earlier))
 
         # A winning cart counts, and takes back the one it displaces. Other carts only mark the pair as seen.
         swaps = winners.selectExpr(*feedback.PAIR, "event_type", "stack(2, event_time, 1, known_time, -1)")
@@ -107,11 +111,11 @@ class PairLedger:
 class LiveTables:
     """An event log in ``folder``, with the product features and the interaction matrix that follow it."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Feedback = Feedback()):
+    def __init__(self, spark: SparkSession, folder: str, settings: Feedback = Feedback(), buckets: int = BUCKETS):
         self.spark = spark
         self.log = EventLog(spark, f"{folder}/events")
-        self.products = ProductLedger(spark, f"{folder}/products")
-        self.pairs = PairLedger(spark, f"{folder}/pairs", settings)
+        self.products = ProductLedger(spark, f"{folder}/products", buckets)
+        self.pairs = PairLedger(spark, f"{folder}/pairs", settings, buckets)
 
     def take_delivery(self, delivery: DataFrame) -> DataFrame:
         """Merge typed events into the log, bring both ledgers up to it, and return the report of the merge."""

@@ -8,12 +8,13 @@ deleted or overwritten. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,50 +71,97 @@ class CommitTable:
             return
         number = history[-1].number + 1 if history else 1
         label = f"{number:010d}-{'full' if full else 'part'}-{uuid4().hex[:8]}-{quote(name or '', safe='')}"
-        writer = rows.selectExpr(*self.schema.names).write.partitionBy(self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/commit={label}")
+        writer = self._writer(rows.selectExpr(*self.schema.names))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/commit={label}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet").partitionBy(self.partition_by)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("commit", "string"))
+        schema = StructType(list(self.schema)).add("commit", "string")
+        reader = self.spark.read.schema(schema)
         if not commits:
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        paths = (f"{self.path}/{commit.folder}" for commit in commits)
+        return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
 
 
 class KeyedTable(CommitTable):
     """A table in which the rows of a key are replaced together. Null is a key value like any other.
 
-    An update writes only the changed keys. Every ``compact_after`` updates the table is written
-    whole, so that reading never has to reconcile more than that many commits.
+    Rows are hashed into ``buckets`` by their key, or by the part of it in ``bucket_by``. An update
+    writes only the changed keys, and a lookup reads only their buckets. A bucket is written whole
+    after ``compact_after`` updates to it, so that reading never has to reconcile more commits than
+    that; here a ``full`` commit supersedes only the buckets that it has. A table keeps the number of
+    buckets that it was first written with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path, schema)
-        self.key, self.compact_after = list(key), compact_after
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        buckets: int = 1,
+        bucket_by: Sequence[str] = (),
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, path, schema, ["bucket"])
+        self.key, self.bucket_by, self.compact_after = list(key), list(bucket_by or key), compact_after
+        self.buckets = next((int(bucket.split("of")[1]) for bucket in self._live_parts()), buckets)
 
     def read(self) -> DataFrame:
         """For every key, the rows of the last commit that has it."""
-        live = _live(self.history())
-        base = self._scan(live[:1]).drop("commit")
-        if len(live) <= 1:
-            return base
-        changes = self._scan(live[1:])
-        if len(live) > 2:
-            age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
-            changes = changes.withColumn("age", age).where("age = 1").drop("age")
-        untouched = join_skewed(base, changes.select(self.key), self.key, "left_anti", nulls_match=True)
-        return untouched.union(changes.drop("commit"))
+        return self._reconcile(self._live_parts().values())
+
+    def read_buckets(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets that ``rows`` fall in."""
+        parts = self._live_parts()
+        if len(parts) > 1:
+            touched = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+            parts = {bucket: commits for bucket, commits in parts.items() if bucket in touched}
+        return self._reconcile(parts.values())
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        return join_skewed(self.read(), keys.select(self.key).distinct(), self.key, "left_semi", nulls_match=True)
+        wanted = keys.select(self.key).distinct()
+        return join_skewed(self.read_buckets(keys), wanted, self.key, "left_semi", nulls_match=True)
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Replace or insert the keys of ``rows``, unless a change called ``name`` has been applied before."""
-        history = self.history()
-        self._commit(rows, name, history, full=False)
-        if len(_live(history)) >= self.compact_after:
-            self.replace(self.read())
+        self._commit(rows, name, self.history(), full=False)
+        if due := [commits for commits in self._live_parts().values() if len(commits) > self.compact_after]:
+            self.replace(self._reconcile(due))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        placed = rows.withColumn("bucket", self._bucket())
+        return super()._writer(placed.hint("rebalance", "bucket") if self.buckets > 1 else placed)
+
+    def _bucket(self) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        return F.concat(F.pmod(F.xxhash64(*typed), F.lit(self.buckets)).cast("string"), F.lit(f"of{self.buckets}"))
+
+    def _live_parts(self) -> dict[str, list[Commit]]:
+        """Each bucket's folders from its last full one on, oldest first."""
+        history, written, parts = self.history(), defaultdict(list), {}
+        for folder, bucket in folders.matching(self.spark, self.path, "commit=*/bucket=*"):
+            written[folder].append(bucket.removeprefix("bucket="))
+        for commit in history:
+            for bucket in written[commit.folder]:
+                earlier = [] if commit.full else parts.get(bucket, [])
+                parts[bucket] = [*earlier, commit._replace(folder=f"{commit.folder}/bucket={bucket}")]
+        return parts
+
+    def _reconcile(self, buckets: Collection[list[Commit]]) -> DataFrame:
+        base, depth = self._scan([commits[0] for commits in buckets]).drop("commit"), max(map(len, buckets), default=0)
+        if depth <= 1:
+            return base
+        changes = self._scan([commit for commits in buckets for commit in commits[1:]])
+        if depth > 2:
+            age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
+            changes = changes.withColumn("age", age).where("age = 1").drop("age")
+        untouched = join_skewed(base, changes.select(self.key), self.key, "left_anti", nulls_match=True)
+        return untouched.union(changes.drop("commit"))
 
 
 def _live(history: list[Commit]) -> list[Commit]:

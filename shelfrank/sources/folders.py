@@ -44,9 +44,14 @@ def make_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
 
 def finished_outputs(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that start with ``prefix`` and are written to the end."""
+    return [folder for folder, _ in matching(spark, parent, f"{prefix}*/_SUCCESS")]
+
+
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[tuple[str, str]]:
+    """The sorted (folder, entry) that a glob ``pattern`` of two levels finds in ``parent``."""
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    file_system, pattern = resolve(spark, f"{literal_parent}/{prefix}*/_SUCCESS")
-    markers = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
+    file_system, glob = resolve(spark, f"{literal_parent}/{pattern}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
     # One call for the whole listing, instead of several for each folder.
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(markers)
-    return sorted(re.findall(r"([^/]+)/_SUCCESS[,}]", listing))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(r"([^/]+)/([\w=]+)(?:,(?=[\w+.-]+:/)|}$)", listing))

@@ -26,6 +26,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A cluster may have almost no executors at the moment when a stream first starts.
+_LEAST_CLUSTER_WIDTH = 256
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and output lie in ``folder``. Started again, it resumes where it stopped."""
@@ -45,7 +48,8 @@ class StreamJob(ABC):
         """Run in the background, with the keywords of ``DataStreamWriter.trigger`` if any."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # The state keeps the width that it starts with, and adaptive execution cannot correct it.
-        width = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
+        least = 1 if self.spark.sparkContext.master.startswith("local") else _LEAST_CLUSTER_WIDTH
+        width = {"spark.sql.shuffle.partitions": str(max(task_slots(self.spark), least))}
         with _unless_configured(self.spark, _STATE_STORE | width):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, named
 from shelfrank.functions.times import utc_day
-from shelfrank.jobs.refresh import PairLedger
+from shelfrank.jobs.refresh import BUCKETS, PairLedger
 from shelfrank.operators.cleaning import CART_KEY
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.settings import Feedback
@@ -59,9 +59,9 @@ class DailyActivity(StreamJob):
 class Interactions(StreamJob):
     """Time-decayed strengths per user and product. A cart that arrives late can displace a counted one."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Feedback = Feedback()):
+    def __init__(self, spark: SparkSession, folder: str, settings: Feedback = Feedback(), buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self.ledger = PairLedger(spark, f"{folder}/pairs", settings)
+        self.ledger = PairLedger(spark, f"{folder}/pairs", settings, buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         events = stream.where("event_time IS NOT NULL").select("event_time", "event_type", *CART_KEY)

@@ -17,7 +17,8 @@ class IngestEvents(StreamJob):
     """Loads a stream of (file_name, line_no, line) into an event table and a quarantine."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        routed = ingestion.route_lines(data_lines(stream))
+        # Regrouped, so that late lines do not make every task write a file for every day.
+        routed = ingestion.route_lines(data_lines(stream)).repartitionByRange(*ingestion.LAYOUT, "file_name", "line_no")
         sink = routed.writeStream.format("parquet").option("path", f"{self.folder}/lines")
         return sink.partitionBy(*ingestion.LAYOUT)
 

@@ -7,9 +7,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
 from shelfrank.plans.sql import statement
 from shelfrank.sources import schemas
+from shelfrank.sources.commits import CommitTable
 from shelfrank.sources.shop import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -104,3 +106,22 @@ def configured(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_writing(*folder_names):
+    """Expect the block to be stopped just as it would commit to a table in one of these folders."""
+    commit = CommitTable._commit
+
+    def stop_or_commit(self, *args, **kwargs):
+        if self.path.endswith(folder_names):
+            raise Stopped
+        commit(self, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CommitTable, "_commit", stop_or_commit)
+        yield

@@ -1,35 +1,13 @@
 """Loading, merging and refreshing: repeated and interrupted runs end where a single clean run does."""
 
-from contextlib import contextmanager
-
-import pytest
+import pyarrow.parquet as pq
 
 from shelfrank.jobs.event_log import EventLog
 from shelfrank.jobs.ingestion import Intake
-from shelfrank.jobs.refresh import LiveTables
+from shelfrank.jobs.refresh import LiveTables, PairLedger, ProductLedger
 from shelfrank.operators import features, feedback
 from shelfrank.operators.cleaning import clean_events
-from shelfrank.sources.commits import CommitTable
-from tests.support import assert_same_rows, day, event, event_table, table, tuples
-
-
-class Stopped(Exception):
-    """Stands in for a job that is killed."""
-
-
-@contextmanager
-def stopped_before_writing(*folder_names):
-    """Expect the block to be stopped just as it would commit to a table in one of these folders."""
-    commit = CommitTable._commit
-
-    def stop_or_commit(self, *args, **kwargs):
-        if self.path.endswith(folder_names):
-            raise Stopped
-        commit(self, *args, **kwargs)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(CommitTable, "_commit", stop_or_commit)
-        yield
+from tests.support import assert_same_rows, day, event, event_table, stopped_before_writing, table, tuples
 
 
 def test_a_file_is_loaded_once_even_after_a_stop(spark, tmp_path):
@@ -96,3 +74,16 @@ def test_refreshed_tables_equal_a_rebuild_from_all_events(spark, tmp_path):
         everything = clean_events(event_table(spark, sum(DELIVERIES[: number + 1], [])))
         assert_same_rows(tables.products.read(), features.product_features(features.tally(everything)))
         assert_same_rows(tables.interactions(), feedback.interaction_matrix(everything, features.catalogue(everything)))
+
+
+def test_a_delivery_for_one_key_never_opens_the_other_buckets(spark, tmp_path):
+    ledgers = ProductLedger(spark, f"{tmp_path}/products"), PairLedger(spark, f"{tmp_path}/pairs")
+    log = [event(1, kind, product=n, user=n) for n in range(60) for kind in ("view", "cart")]
+    for ledger in ledgers:
+        ledger.apply(event_table(spark, log), "log")
+    others = [path for path in tmp_path.rglob("*.parquet") if 7 not in pq.read_table(path)["product_id"].to_pylist()]
+    for path in others:
+        path.write_text("made unreadable for this test")
+    for ledger in ledgers:
+        ledger.apply(event_table(spark, [event(0, kind, product=7, user=7) for kind in ("view", "cart")]), "one key")
+    assert len(others) >= 30 and tuples(ledgers[0].changed_by("one key"), "product_id", "views", "carts") == [(7, 2, 1)]
