@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.jobs import precompute
 from shelfrank.jobs.features import LogFeatures
 from shelfrank.jobs.serving import Recommender, serve_in_context
+from shelfrank.jobs.sheets import export_sheets
 from shelfrank.operators import candidates, factorization, grouping, popularity, ranking
 from shelfrank.operators.joins import only_listed
 from shelfrank.plans.shop import Shop
@@ -85,15 +86,22 @@ def recommend_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request, export the answers as CSV for spreadsheet users, and read the export back."""
+    """Export every request's answer as CSV, with its user, anchor and the parts of its scores, and read that back."""
     shop = Shop(spark, data_dir)
     path = f"{shop.new_folder('answers')}/answers.csv"
-    write_csv(shop.deployed_recommender().answer(shop.requests).sortWithinPartitions("request_id", "rank"), path)
-    return read_csv(spark, path, schemas.ANSWERS)
+    answers = shop.deployed_recommender().answer_in_detail(shop.requests)
+    write_csv(answers.repartition("request_id").sortWithinPartitions("request_id", "rank"), path)
+    return read_csv(spark, path, schemas.DETAILED_ANSWERS)
+
+
+def export_context_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export one readable CSV sheet for each user who is viewing a product, and read the export back."""
+    shop = Shop(spark, data_dir)
+    return export_sheets(shop.deployed_recommender(), shop.requests, shop.new_folder("sheets"))
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of the ten best-rated unseen products for every user of the model."""
+    """A stored table of ten highly rated unseen products for every user of the model."""
     shop = Shop(spark, data_dir)
     return precompute.write_user_table(shop.model, shop.matrix, f"{shop.new_folder('lists')}/lists.parquet")
 

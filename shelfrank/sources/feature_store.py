@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.sources import schemas
@@ -26,9 +26,14 @@ _LOSSLESS_CSV = {
 _NULL_MARKER = "\x00null\x00"
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of CSV with a header in every file, which ``read_csv`` reads back exactly."""
+    return rows.write.format("csv").options(**_LOSSLESS_CSV)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table as CSV with a header. Fails if ``path`` exists."""
-    rows.write.options(**_LOSSLESS_CSV).csv(path)
+    csv_writer(rows).save(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from shelfrank import workspace
 from shelfrank.jobs.serving import ContextLists
+from shelfrank.jobs.sheets import SheetTable
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.settings import Hashing
 from shelfrank.sources import schemas
@@ -49,10 +50,11 @@ def test_an_unfinished_change_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert tuples(log.read()) == [(1, "kept")]
 
 
-def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
-    keyed, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=3), []
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, buckets):
+    keyed, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], buckets, compact_after=3), []
     first = [(1, "a"), (1, "b"), (None, "c"), (2, "d")]
-    for rows in (first, [(1, "e")], [(1, "f"), (1, "g")], [], [(None, "h"), (3, "i")]):
+    for rows in (first, [(1, "e")], [(1, "f"), (1, "g")], [], [(None, "h"), (3, "i")], [(1, "j")]):
         opened_before, rows_before = keyed.read(), set(expected)
         keyed.upsert(table(spark, rows, PAIRS))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
@@ -61,6 +63,33 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     assert any(commit.full for commit in keyed.history())
 
 
+def test_one_key_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"], 8).upsert(table(spark, [(n, "old") for n in range(200)], PAIRS))
+    reopened = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    for value in ("newer", "newest"):
+        change = table(spark, [(7, value)], PAIRS)
+        reopened.upsert(change)
+        assert tuples(reopened.read_keys(change)) == [(7, value)]
+        assert len({Path(path).parent.name for path in reopened.read_keys(change).inputFiles()}) == 1
+    assert len(list(tmp_path.glob("*-full-*/bucket=*"))) == 1
+    assert dict(tuples(reopened.read())) == dict.fromkeys(range(200), "old") | {7: "newest"}
+
+
+def test_exporting_a_pair_again_replaces_only_its_sheet(spark, tmp_path):
+    def export(lists):
+        rows = [(*pair, rank, 2**62 + rank, *[0.1 + 0.2] * 5, None) for pair in lists for rank in lists[pair]]
+        requests = table(spark, list(lists), "user_id long, anchor_id long")
+        sheets.write(requests, table(spark, rows, schemas.CONTEXT_SHEETS))
+
+    sheets = SheetTable(spark, str(tmp_path))
+    export({(1, 1): [1, 2], (1, 2): [3, 1, 2], (2, 1): [1]})
+    export({(1, 1): [1], (2, 1): []})
+    assert tuples(sheets.read(), "user_id", "anchor_id", "rank") == [(1, 1, 1), (1, 2, 1), (1, 2, 2), (1, 2, 3)]
+    files = [path.read_text() for path in (tmp_path / sheets.history()[-1].folder).glob("*.csv")]
+    sheet = "".join(f"1,2,{rank},{2**62 + rank},{'0.30000000000000004,' * 5}\n" for rank in (1, 2, 3))
+    assert all(text.startswith("user_id,anchor_id,rank") for text in files) and any(sheet in text for text in files)
+
+
 def test_serving_a_pair_again_replaces_only_its_list(spark, tmp_path):
     def serve(lists):
         rows = [(*pair, product, 0.0, 0.0, 0.0, rank) for pair in lists for rank, product in enumerate(lists[pair], 1)]
@@ -94,6 +123,21 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
     assert str(outside.parent) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_built_table_outlives_the_steps_that_led_to_it(spark):
+    shared, relay = Path(spark.conf.get("spark.checkpoint.dir")), workspace.Relay()
+    before = set(shared.iterdir())
+
+    def steps():
+        rows = spark.range(3)
+        for _ in range(3):
+            rows = relay.store(rows.selectExpr("id + 1 AS id"))
+        assert len(set(shared.iterdir()) - before) == 2
+        return rows
+
+    assert tuples(workspace.build_table(spark, steps)) == [(3,), (4,), (5,)]
+    assert len(set(shared.iterdir()) - before) == 1 and spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
