@@ -8,16 +8,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.jobs.event_log import unseen_events
 from shelfrank.jobs.ingestion import Intake, accepted_events
 from shelfrank.jobs.profiling import profile_files
+from shelfrank.jobs.promotion import ModelRegistry
 from shelfrank.jobs.refresh import LiveTables
-from shelfrank.jobs.serving import Recommender, serve
+from shelfrank.jobs.screening import screen_log
+from shelfrank.jobs.serving import serve
+from shelfrank.jobs.sheets import export_sheets
 from shelfrank.jobs.training import train
+from shelfrank.operators.cleaning import type_events
+from shelfrank.operators.drift import population_stability
 from shelfrank.plans.listing import all_queries
 from shelfrank.session import open_session
 from shelfrank.sources import schemas
-from shelfrank.sources.event_files import read_event_lines
-from shelfrank.workspace import write_table
+from shelfrank.sources.event_files import read_event_lines, read_event_text
+from shelfrank.workspace import materialize, write_table
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -39,14 +45,34 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return train(spark, args.csv_path, args.model_dir, tune=args.tune).report
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return screen_log(_read_log(spark, args.log_path), args.output_dir).accounts.where("verdict != 'ordinary'")
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    log, delivery = _read_log(spark, args.log_path), accepted_events(read_event_lines(spark, args.csv_path))
+    return population_stability(log, unseen_events(materialize(delivery), log))
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    later_events = type_events(read_event_text(spark, args.csv_path))
+    compared = _registry(spark, args).retrain(_read_log(spark, args.log_path), later_events)
+    return compared.groupBy("rank", "reg_param", "alpha", "promoted").sum("old_hits", "new_hits")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests_path)
+    return export_sheets(_registry(spark, args).recommender(), requests, args.output_dir)
+
+
 def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests_path)
-    return serve(spark, args.model_dir, requests, args.output_path)
+    return serve(spark, _registry(spark, args).in_service(), requests, args.output_path)
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     request = spark.createDataFrame([(1, None, args.user, args.product)], schemas.REQUESTS)
-    return Recommender.load(spark, args.model_dir).answer(request).drop("request_id").orderBy("rank")
+    return _registry(spark, args).recommender().answer(request).drop("request_id").orderBy("rank")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -54,6 +80,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(result, args.output) if args.output else result
 
 
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.EVENTS).parquet(path).select(*schemas.EVENT_COLUMNS)
+
+
+def _registry(spark: SparkSession, args: argparse.Namespace) -> ModelRegistry:
+    """A model's successors lie in its own folder, so commands that are given that folder follow promotions."""
+    return ModelRegistry(spark, f"{args.model_dir}/successors", args.model_dir)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank", description="Clickstream analytics and product ranking.")
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
@@ -71,6 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "merge CSV files into an event log and update its features", "csv_path", "tables_dir")
     training = command("train", _train, "train on CSV files and store what serving needs", "csv_path", "model_dir")
     training.add_argument("--tune", action="store_true", help="choose the model's settings by cross-validation")
+    command("screen", _screen, "set aside the events of crawlers and bulk buyers", "log_path", "output_dir")
+    command("drift", _drift, "measure how far CSV files have moved from a Parquet log", "log_path", "csv_path")
+    promotion = "tune a model on a Parquet log, and serve it if it predicts later CSV files better"
+    command("retrain", _retrain, promotion, "log_path", "csv_path", "model_dir")
+    command("export", _export, "write CSV sheets for users viewing a product", "model_dir", "requests_path", "output_dir")
     command("serve", _serve, "answer a Parquet table of requests", "model_dir", "requests_path", "output_path")
     one = command("recommend", _recommend, "print the list for a user, a product or both", "model_dir")
     one.add_argument("--user", type=int)

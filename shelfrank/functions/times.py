@@ -5,6 +5,7 @@ from __future__ import annotations
 from shelfrank.functions.columns import double
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_HOUR = 3_600_000_000
 
 # Window frame over a ``day`` column: that day and the six calendar days before it.
 TRAILING_WEEK = "ORDER BY unix_date(day) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW"

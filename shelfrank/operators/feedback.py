@@ -40,7 +40,7 @@ def with_recency(events: DataFrame, now: Column, feedback: Feedback = Feedback()
 def decayed_interactions(cleaned: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:
     """The decayed views, carts and purchases of every user and catalogued product."""
     weighted = with_recency(cleaned.where("user_id IS NOT NULL"), latest_time(catalogue), feedback)
-    return catalogued(weighted.groupBy(*PAIR).agg(*named(**_sums_by_step("recency_coef"))), catalogue)
+    return catalogued(weighted.groupBy(*PAIR).agg(*named(**sums_by_step("recency_coef"))), catalogue)
 
 
 def with_strength(pairs: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:
@@ -55,7 +55,7 @@ def interaction_matrix(cleaned: DataFrame, catalogue: DataFrame, feedback: Feedb
 
 def strength_variants(cleaned: DataFrame, catalogue: DataFrame, variants: Sequence[Feedback]) -> DataFrame:
     """The pairs of ``interaction_matrix`` with an array of ``strengths``, one per variant, from a single pass."""
-    strengths = (_strength(variant, **_sums_by_step(decay("recency", variant.half_life_days))) for variant in variants)
+    strengths = (_strength(variant, **sums_by_step(decay("recency", variant.half_life_days))) for variant in variants)
     aged = with_recency(cleaned.where("user_id IS NOT NULL"), latest_time(catalogue))
     return catalogued(aged.groupBy(*PAIR).agg(*named(strengths=f"array({', '.join(strengths)})")), catalogue)
 
@@ -69,7 +69,7 @@ def daily_pair_sums(signed_events: DataFrame, feedback: Feedback = Feedback()) -
     midnight = utc_midnight("day")
     since_midnight = decay(days_between("event_time", midnight), feedback.half_life_days)
     to_last_event = f"coalesce({decay(days_between(midnight, 'max(event_time)'), feedback.half_life_days)}, 0D)"
-    sums = {step: f"{total} * {to_last_event}" for step, total in _sums_by_step(f"sign * {since_midnight}").items()}
+    sums = {step: f"{total} * {to_last_event}" for step, total in sums_by_step(f"sign * {since_midnight}").items()}
     by_day = signed_events.withColumn("day", F.expr(utc_day("event_time"))).groupBy(*PAIR, "day")
     return by_day.agg(*named(**sums, aged_to="max(event_time)")).drop("day")
 
@@ -100,7 +100,8 @@ def _aged(sums: DataFrame, now: Column, feedback: Feedback) -> DataFrame:
     return sums.withColumn("now", now).withColumns(scaled).drop("now")
 
 
-def _sums_by_step(weight: str) -> dict[str, str]:
+def sums_by_step(weight: str) -> dict[str, str]:
+    """Aggregates: the summed ``weight`` of the views, of the carts and of the purchases."""
     return {
         step: f"coalesce(sum({weight}) FILTER (WHERE event_type = '{event_type}'), 0D)"
         for step, event_type in funnel.STEPS.items()

@@ -1,4 +1,4 @@
-"""Ranks and top-k cuts that never sort an unbounded group in one task."""
+"""Ranks, running totals and top-k cuts that never sort an unbounded group in one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import named
+from shelfrank.functions.columns import assigned, named
 from shelfrank.operators.joins import join_skewed
 from shelfrank.workspace import materialize
 
@@ -44,3 +44,23 @@ def rank_large_groups(rows: DataFrame, key: str, order: Sequence[Column | str])
     numbered = ranged.withColumn("position", F.row_number().over(Window.partitionBy(key, "range_no").orderBy(*order)))
     shifted = join_skewed(numbered, offsets.where("rows_before > 0"), [key, "range_no"], "left", nulls_match=True)
     return shifted.selectExpr(*rows.columns, "int(position + coalesce(rows_before, 0)) AS rank")
+
+
+def accumulate(rows: DataFrame, key: Sequence[str], order: Sequence[str], **functions: str) -> DataFrame:
+    """Replace each named column by its running ``sum`` or ``max`` within its key, in groups of any size.
+
+    As in ``rank_large_groups``, each sorted range runs on its own and takes over what the ranges
+    before it came to. Rows that tie in ``order`` get the same values.
+    """
+    ranged = materialize(rows.repartitionByRange(*key, *order).withColumn("range_no", F.spark_partition_id()))
+    group, totals = [*key, "range_no"], {name: F.expr(f"{function}({name})") for name, function in functions.items()}
+    earlier = Window.partitionBy(*key).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy(group).agg(*(total.alias(name) for name, total in totals.items()))
+    before = {f"carried_{name}": total.over(earlier) for name, total in totals.items()}
+    carried = per_range.withColumns(before).select(*group, *before).dropna(how="all", subset=list(before))
+
+    so_far = Window.partitionBy(*group).orderBy(*order)
+    within = ranged.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    combine = {"sum": "coalesce({0} + carried_{0}, {0}, carried_{0})", "max": "greatest({0}, carried_{0})"}
+    complete = assigned(**{name: combine[function].format(name) for name, function in functions.items()})
+    return join_skewed(within, carried, group, "left", nulls_match=True).withColumns(complete).select(rows.columns)

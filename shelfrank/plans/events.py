@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.event_log import EventLog, unseen_events
+from shelfrank.jobs.event_log import EventLog
 from shelfrank.jobs.ingestion import Intake
 from shelfrank.jobs.refresh import PairLedger, ProductLedger
+from shelfrank.jobs.screening import screen_log
 from shelfrank.operators import cleaning
 from shelfrank.operators.feedback import PAIR
 from shelfrank.plans.shop import Shop
 from shelfrank.sources.event_files import read_event_text
-from shelfrank.workspace import concurrently, materialize
+from shelfrank.workspace import concurrently
 
 
 def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def upsert_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's product features, update them with the delivery, and say how each row changed."""
     shop = Shop(spark, data_dir)
     ledger = ProductLedger(spark, shop.new_folder("products"))
-    new_events, _ = concurrently(spark, lambda: _new_events(shop), lambda: ledger.apply(shop.events, "log"))
+    new_events, _ = concurrently(spark, shop.new_events, lambda: ledger.apply(shop.events, "log"))
     stored = ledger.read().selectExpr("product_id", "true AS stored")
     ledger.apply(new_events, "delivery")
 
@@ -71,7 +72,7 @@ def refresh_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     products, pairs = ProductLedger(spark, shop.new_folder("products")), PairLedger(spark, shop.new_folder("pairs"))
     new_events, *_ = concurrently(
         spark,
-        lambda: _new_events(shop),
+        shop.new_events,
         lambda: products.apply(shop.events, "log"),
         lambda: pairs.apply(shop.events, "log"),
     )
@@ -82,5 +83,9 @@ def refresh_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.join(stored, list(PAIR), "left").selectExpr(*matrix.columns, "stored IS NULL AS is_new")
 
 
-def _new_events(shop: Shop) -> DataFrame:
-    return materialize(unseen_events(materialize(shop.accepted_events), shop.events))
+def screen_abnormal_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the log into a screened one and a quarantine of crawlers and bulk buyers, and report on each account."""
+    shop = Shop(spark, data_dir)
+    log = screen_log(shop.events, shop.new_folder("screening"))
+    stored = log.events.select("user_id").union(log.quarantine.select("user_id"))
+    return stored.groupBy("user_id").count().toDF("user_id", "events").join(log.accounts, "user_id")

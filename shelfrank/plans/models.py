@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.jobs.promotion import ModelRegistry
 from shelfrank.jobs.retraining import WarmStart
 from shelfrank.jobs.serving import serve
 from shelfrank.jobs.training import train
 from shelfrank.operators import factorization, propensity, tuning
 from shelfrank.operators.feedback import PAIR
 from shelfrank.plans.shop import Shop
-from shelfrank.settings import SearchGrid
 from shelfrank.sources.feature_store import FeatureStore
 from shelfrank.sources.model_store import ModelStore
 from shelfrank.workspace import materialize
 
-# The corners of the full grid, for a quick look at which way the settings should move.
-COARSE_GRID = SearchGrid(ranks=(5, 20), reg_params=(0.005, 0.1), alphas=(1.0,), folds=2)
-
 
 def train_from_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the delivered files and return the stored products with their new unit vectors."""
@@ -43,6 +40,12 @@ def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve(spark, model_dir, shop.requests, f"{shop.new_folder('answers')}/answers.parquet")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune a new model on the log, and let it replace the one in service if it predicts the delivery better."""
+    shop = Shop(spark, data_dir)
+    return ModelRegistry(spark, shop.new_folder("models"), data_dir).retrain(shop.events, shop.delivered_events)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction matrix, split at random into 80% for training and 20% for testing."""
     return factorization.holdout_split(_strengths(Shop(spark, data_dir)))
@@ -70,12 +73,12 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of each setting of the coarse grid on each fold of the log's matrix."""
-    return tuning.cross_validate(Shop(spark, data_dir).matrix, COARSE_GRID)
+    """The error of each of the 48 settings on each of five folds of the log's matrix."""
+    return tuning.cross_validate(Shop(spark, data_dir).matrix)
 
 
 def als_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The setting of the coarse grid with the lowest mean error."""
+    """The one of those settings with the lowest mean error."""
     return tuning.compare_settings(als_cross_validate(spark, data_dir)).where("is_best").drop("is_best")
 
 

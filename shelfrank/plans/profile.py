@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.profiling import profile_files
-from shelfrank.operators import profiling
+from shelfrank.operators import drift, profiling
 from shelfrank.plans.shop import Shop
 
 
@@ -57,3 +57,9 @@ def pair_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products logged under several categories, and when each category was in use."""
     return profiling.product_category_conflicts(Shop(spark, data_dir).events)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the delivery's mix of event types, products, categories, brands and prices has moved from the log's."""
+    shop = Shop(spark, data_dir)
+    return drift.population_stability(shop.events, shop.new_events())

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions import funnel
 from shelfrank.jobs.features import LogFeatures
 from shelfrank.jobs.serving import Recommender
-from shelfrank.operators import evaluation, history, popularity
+from shelfrank.operators import evaluation, history, popularity, timelines
+from shelfrank.operators.cleaning import clean_for_features
+from shelfrank.operators.feedback import PAIR
+from shelfrank.operators.joins import only_listed
 from shelfrank.plans.shop import Shop
-from shelfrank.workspace import materialize
+from shelfrank.workspace import concurrently, materialize
 
 
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,18 @@ def neighbour_category_agreement(spark: SparkSession, data_dir: str) -> DataFram
     shop = Shop(spark, data_dir)
     recommender = shop.recommender()
     return evaluation.category_agreement(recommender.similar(shop.requests), recommender.features.products)
+
+
+def attribute_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newly delivered view, cart and purchase, with the latest earlier request that offered its product."""
+    shop = Shop(spark, data_dir)
+    delivered, recommender = concurrently(spark, shop.new_events, shop.deployed_recommender)
+    events = delivered.where(funnel.IS_FUNNEL_EVENT).select("event_time", "event_type", *PAIR, "price")
+    requests = materialize(only_listed(shop.requests, events, "user_id"))
+    return timelines.attribute(events, requests, recommender.answer(requests))
+
+
+def request_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of each request's user and anchor as they stood then, for replays that must not see the future."""
+    shop = Shop(spark, data_dir)
+    return timelines.features_as_of(shop.requests, clean_for_features(shop.events.union(shop.new_events())))

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.jobs.event_log import unseen_events
 from shelfrank.jobs.features import LogFeatures
 from shelfrank.jobs.ingestion import accepted_events
 from shelfrank.jobs.serving import Recommender
@@ -20,7 +21,7 @@ from shelfrank.settings import Ranking
 from shelfrank.sources import event_files, schemas
 from shelfrank.sources.feature_store import FeatureStore
 from shelfrank.sources.shop import read_table
-from shelfrank.workspace import concurrently, scratch_folder
+from shelfrank.workspace import concurrently, materialize, scratch_folder
 
 
 @dataclass
@@ -75,6 +76,10 @@ class Shop:
         """The delivered records that pass validation."""
         return accepted_events(self.delivered_lines)
 
+    def new_events(self) -> DataFrame:
+        """A stored table of the accepted records that the log does not have yet."""
+        return materialize(unseen_events(materialize(self.accepted_events), self.events))
+
     def delivery_as_files(self) -> str:
         """Unpack the archived delivery into a folder of CSV files and return its path."""
         folder = f"{self.new_folder('delivery')}/csv"

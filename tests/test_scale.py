@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import coviews, joins, ordering
 from shelfrank.plans.listing import all_queries
+from shelfrank.plans.shop import Shop
 from tests.support import assert_same_rows, configured, stated
 
 # Settings under which small tables are planned and split the way very large ones are.
@@ -74,13 +75,28 @@ def test_scans_skip_what_the_matrix_does_not_need(spark, odd_dir, plan_of):
 
 def test_a_line_is_split_once_however_it_is_filtered(spark, odd_dir, plan_of):
     typed = all_queries()["typed_events"](spark, odd_dir).where("price > 0 AND user_id > 0")
-    assert plan_of(typed).count("from_csv") == 1
+    assert plan_of(typed).count("split(line") == 1
 
 
-def test_visits_of_the_whole_catalogue_are_counted_without_their_pairs(spark):
-    # Three visits of 100,000 products each would have thirty billion pairs.
-    views = spark.range(300_000).selectExpr(
-        "'view' AS event_type", "id % 3 AS user_id", "'crawl' AS user_session", "id DIV 3 AS product_id"
+def test_guests_are_dropped_at_the_scan_when_users_are_looked_up(spark, odd_dir, plan_of):
+    shop = Shop(spark, odd_dir)
+    plan = plan_of(joins.only_listed(shop.events, shop.requests, "user_id"))
+    assert re.search(r"PushedFilters: \[IsNotNull\(user_id\)\]\nReadSchema: struct<event_time", plan)
+
+
+def test_running_totals_carry_over_from_range_to_range(spark, skewed):
+    rows = skewed.selectExpr("nullif(key, 1) AS key", "id DIV 9 AS at", "nullif(id % 5, 0) AS total", "id % 997 AS best")
+    window = "OVER (PARTITION BY key ORDER BY at)"
+    with configured(spark, AS_IF_LARGE):
+        expected = rows.selectExpr("key", "at", f"sum(total) {window} AS total", f"max(best) {window} AS best")
+        assert_same_rows(ordering.accumulate(rows, ["key"], ["at"], total="sum", best="max"), expected)
+
+
+@pytest.mark.parametrize("crawls", [3, 30])
+def test_visits_of_the_whole_catalogue_are_counted_without_their_pairs(spark, crawls):
+    # Each visit of 100,000 products would have ten billion pairs.
+    views = spark.range(crawls * 100_000).selectExpr(
+        "'view' AS event_type", f"id % {crawls} AS user_id", "'crawl' AS user_session", f"id DIV {crawls} AS product_id"
     )
     summary = coviews.viewed_together(views, k=2).selectExpr("count(*)", "min(visits)", "max(product_id)")
-    assert tuple(summary.first()) == (200_000, 3, 2)
+    assert tuple(summary.first()) == (200_000, crawls, 2)
