@@ -48,20 +48,28 @@ class NeighbourSearch:
         tables: DerivedTables = DerivedTables(),
     ):
         self.spark, self.probes, self.limits, self._shared = vectors.sparkSession, probes, limits, None
-        items = index.with_buckets(vectors) if index else vectors
-        self._items = items.selectExpr("product_id AS id", "norm_vector AS vector", *(["buckets"] if index else []))
-        self._point, self._size = self._items.columns[1:], vectors.count()
-        if not self._size or (probes is None and self._size <= limits.broadcast_rows):
-            self._shared = self.spark.sparkContext.broadcast(self._items.toArrow())
-            return
+        self._point, self._size = ["vector", "buckets"] if index else ["vector"], vectors.count()
+
+        def items() -> DataFrame:
+            hashed = index.with_buckets(vectors) if index else vectors
+            return hashed.selectExpr("product_id AS id", "norm_vector AS vector", *self._point[1:])
 
         def centres() -> DataFrame:
-            points = materialize(_distinct(self._items, ["vector"]))
+            points = materialize(_distinct(items(), ["vector"]))
             return self.spark.createDataFrame(Cells.fit(points, limits).to_table())
 
-        layout = f"{limits.cell_rows}-{limits.coarse_cells}-{limits.max_cells}"
-        self._cells = Cells.from_table(tables.get(self.spark, f"centres-{layout}", centres))
-        self._items = tables.get(self.spark, f"placed-{layout}-{index.name if index else 'all'}", self._placed)
+        def placed() -> DataFrame:
+            """The products with their ``cell``, and their ``rank`` by id among those with the same vector."""
+            numbered = materialize(rank_large_groups(items(), "vector", ["id"]))
+            return self._cells.place(numbered).repartitionByRange("cell", "id").sortWithinPartitions("cell")
+
+        if not self._size or (probes is None and self._size <= limits.broadcast_rows):
+            self._items = items()
+            self._shared = self.spark.sparkContext.broadcast(self._items.toArrow())
+        else:
+            layout = f"{limits.cell_rows}-{limits.coarse_cells}-{limits.max_cells}"
+            self._cells = Cells.from_table(tables.get(self.spark, f"centres-{layout}", centres))
+            self._items = tables.get(self.spark, f"placed-{layout}-{index.name if index else 'all'}", placed)
 
     def nearest_others(self, anchors: DataFrame | None, k: int) -> DataFrame:
         """The ``k`` other products nearest to each ``anchor_id``, or to every product."""
@@ -71,11 +79,6 @@ class NeighbourSearch:
         found = self._search_cells(queries, k) if self._shared is None else self._search_broadcast(queries, k)
         return found.selectExpr("id AS anchor_id", "product_id", "abs(score) AS distance", "rank")
 
-    def _placed(self) -> DataFrame:
-        """The products with their ``cell``, and their ``rank`` by id among those with the same vector."""
-        numbered = rank_large_groups(self._items, "vector", ["id"])
-        return self._cells.place(materialize(numbered)).repartitionByRange("cell", "id").sortWithinPartitions("cell")
-
     def _search_broadcast(self, queries: DataFrame, k: int) -> DataFrame:
         shared = self._shared
 
