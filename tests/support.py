@@ -56,9 +56,9 @@ def by_key(frame, key, value):
     return {row[:-1]: row[-1] for row in tuples(frame, *key, value)}
 
 
-def duckdb_result(data_dir, sql):
+def duckdb_result(data_dir, sql, also=()):
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (*TABLES, *also):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
