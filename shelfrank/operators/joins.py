@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of a few numeric columns that are sent to every executor: under 100 MB.
+# The most that is sent to every executor: rows of a few columns, under 100 MB, and the text in them.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_TEXT_BYTES = 32 << 20
 
 
 def join_skewed(
@@ -45,7 +46,10 @@ def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare a narrow, stored table for a join with rows whose number Spark cannot estimate.
 
     Left to itself, Spark may broadcast the other side, since it assumes that a Python step or an
-    ``explode`` returns no more than it was given. The table is counted instead: if it is small it
+    ``explode`` returns no more than it was given. The table is measured instead: if it is small it
     is broadcast, and otherwise both sides are shuffled.
     """
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table.hint("merge")
+    texts = (F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    rows, *text_bytes = table.agg(F.count("*"), *texts).first()
+    is_small = rows <= BROADCAST_ROWS and sum(filter(None, text_bytes)) <= BROADCAST_TEXT_BYTES
+    return F.broadcast(table) if is_small else table.hint("merge")
