@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     command("drift", _drift, "measure how far CSV files have moved from a Parquet log", "log_path", "csv_path")
     promotion = "tune a model on a Parquet log, and serve it if it predicts later CSV files better"
     command("retrain", _retrain, promotion, "log_path", "csv_path", "model_dir")
-    command("export", _export, "write CSV sheets for users viewing a product", "model_dir", "requests_path", "output_dir")
+    command("export", _export, "write the requests' lists as CSV sheets", "model_dir", "requests_path", "output_dir")
     command("serve", _serve, "answer a Parquet table of requests", "model_dir", "requests_path", "output_path")
     one = command("recommend", _recommend, "print the list for a user, a product or both", "model_dir")
     one.add_argument("--user", type=int)

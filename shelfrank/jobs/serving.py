@@ -58,7 +58,8 @@ class Recommender:
     ) -> Recommender:
         """Open the output folder of a training run."""
         store, features = ModelStore(spark, model_dir), FeatureStore(spark, model_dir)
-        return cls(store.read_model(), store.read_vectors(), store.read_index(), features, settings, limits, store.layouts)
+        model, vectors, index = store.read_model(), store.read_vectors(), store.read_index()
+        return cls(model, vectors, index, features, settings, limits, store.layouts)
 
     @cached_property
     def candidates(self) -> CandidateSearch:

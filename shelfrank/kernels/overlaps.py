@@ -20,7 +20,8 @@ def shared_visits(tile: pa.Table, k: int) -> pa.Table:
     nothing = np.empty(0, np.int64)
     found = [(nothing,) * 3]
     for anchor, visits in _lists(tile, "anchor", "visit").items():
-        met, counts = _counted(np.concatenate([members.get(visit, nothing) for visit in visits.tolist()]), len(partners))
+        meetings = np.concatenate([members.get(visit, nothing) for visit in visits.tolist()])
+        met, counts = _counted(meetings, len(partners))
         order = met - counts * len(partners)
         kept = np.isin(met, wanted.get(anchor, nothing))
         kept[np.argpartition(order, k)[:k] if len(met) > k else slice(None)] = True

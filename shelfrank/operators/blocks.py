@@ -206,7 +206,8 @@ class BlockedMatrix:
             f"array({', '.join(f'strengths[{variant}]' for variant in self.variants)}) AS strengths",
         )
         grouped = self._by_task(self._tasks(blocks)).cogroup(self._by_task(rows))
-        return materialize(grouped.applyInArrow(pack, ", ".join(["block bigint", *(f"{part} binary" for part in parts)])))
+        schema = ", ".join(["block bigint", *(f"{part} binary" for part in parts)])
+        return materialize(grouped.applyInArrow(pack, schema))
 
     def _per_side(self, work: Callable[[str], object]) -> dict:
         return dict(zip(OTHER_SIDE, concurrently(self.spark, *(partial(work, side) for side in OTHER_SIDE))))

@@ -57,7 +57,8 @@ class Cells:
     def around_leaders(cls, points: DataFrame, spacing: float, limits: SearchLimits) -> tuple[Cells, DataFrame]:
         """Cells whose centres are points themselves, ``spacing`` apart, and those as (cell, leader, centre)."""
         total = points.count()
-        sample, centres = _sample_and_centres(points, total, min(math.ceil(total / limits.cell_rows), limits.coarse_cells))
+        count = min(math.ceil(total / limits.cell_rows), limits.coarse_cells)
+        sample, centres = _sample_and_centres(points, total, count)
         leaders = sample.take(pick_leaders(sample.vectors, centres, spacing))
         columns = [np.arange(len(leaders.ids), dtype=np.int32), leaders.ids, to_lists(leaders.vectors)]
         table = points.sparkSession.createDataFrame(pa.table(columns, ["cell", "leader", "centre"]))

@@ -13,7 +13,10 @@ WITH sides AS (
 ), shares AS (
     SELECT feature, was, now, (was + 0.5::DOUBLE) / sum(was + 0.5) OVER (PARTITION BY feature) AS old_share,
            (now + 0.5::DOUBLE) / sum(now + 0.5) OVER (PARTITION BY feature) AS new_share
-    FROM (SELECT feature, count(*) FILTER (is_old) AS was, count(*) FILTER (NOT is_old) AS now FROM binned GROUP BY feature, bin)
+    FROM (
+        SELECT feature, count(*) FILTER (is_old) AS was, count(*) FILTER (NOT is_old) AS now
+        FROM binned GROUP BY feature, bin
+    )
 )
 SELECT feature, count(*) AS bins, count(*) FILTER (was = 0) AS new_bins, count(*) FILTER (now = 0) AS lost_bins,
        if(sum(was) > 0 AND sum(now) > 0, sum((new_share - old_share) * ln(new_share / old_share)), NULL) AS psi

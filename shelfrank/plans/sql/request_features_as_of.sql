@@ -5,7 +5,8 @@ WITH known AS (
     SELECT DISTINCT * FROM rec_requests
 ), users AS (
     SELECT request_id, count(*) FILTER (event_type = 'view') AS user_views,
-           count(*) FILTER (event_type = 'cart') AS user_carts, count(*) FILTER (event_type = 'purchase') AS user_purchases
+           count(*) FILTER (event_type = 'cart') AS user_carts,
+           count(*) FILTER (event_type = 'purchase') AS user_purchases
     FROM calls c LEFT JOIN known k ON k.user_id = c.user_id AND event_time < requested_at
     WHERE c.user_id IS NOT NULL GROUP BY request_id
 ), anchors AS (

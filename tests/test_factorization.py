@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfrank.jobs.retraining import WarmStart
@@ -211,7 +212,7 @@ def test_long_runs_are_summed_in_chunks(monkeypatch):
 
 def test_the_test_pairs_have_no_influence_on_their_predictions(matrix):
     split = factorization.holdout_split(matrix)
-    falsified = split.selectExpr("user_id", "product_id", "if(split = 'test', 2 - interaction, interaction) AS interaction")
+    falsified = split.withColumn("interaction", F.expr("if(split = 'test', 2 - interaction, interaction)"))
     honest, other = (factorization.holdout_predictions(pairs, SMALL) for pairs in (matrix, falsified))
     assert_same_rows(*(rows.select("user_id", "product_id", "prediction") for rows in (honest, other)))
     assert honest.first().rmse != other.first().rmse

@@ -86,7 +86,7 @@ def test_both_models_are_judged_by_their_exact_lists(spark, odd_dir, run_and_loa
     def lists(model):
         items = tuples(model.products)
         ratings = {user: [(-round(np.dot(x, y), 9), item) for item, y in items] for user, x in tuples(model.users)}
-        return {user: [item for _, item in sorted(own) if (user, item) not in seen][:10] for user, own in ratings.items()}
+        return {user: [item for _, item in sorted(ratings[user]) if (user, item) not in seen][:10] for user in ratings}
 
     old_lists, new_lists, expected = lists(Shop(spark, odd_dir).model), lists(new.model), []
     for user in sorted(dict(relevant)):

@@ -85,7 +85,9 @@ def test_guests_are_dropped_at_the_scan_when_users_are_looked_up(spark, odd_dir,
 
 
 def test_running_totals_carry_over_from_range_to_range(spark, skewed):
-    rows = skewed.selectExpr("nullif(key, 1) AS key", "id DIV 9 AS at", "nullif(id % 5, 0) AS total", "id % 997 AS best")
+    rows = skewed.selectExpr(
+        "nullif(key, 1) AS key", "id DIV 9 AS at", "nullif(id % 5, 0) AS total", "id % 997 AS best"
+    )
     window = "OVER (PARTITION BY key ORDER BY at)"
     with configured(spark, AS_IF_LARGE):
         expected = rows.selectExpr("key", "at", f"sum(total) {window} AS total", f"max(best) {window} AS best")

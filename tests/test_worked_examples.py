@@ -33,7 +33,8 @@ def test_a_cart_is_abandoned_unless_a_purchase_follows_in_any_session(spark):
     log += [event(1, "purchase", 2), event(2, "cart", 2, price=7), event(3, "cart", 2), event(None, "purchase", 2)]
     log += [event(2, "view", 2), event(4, "view", 2), event(4, "view", 2), event(5, "cart", 2, session=None)]
     log += [event(6, "purchase", 2, user=2), event(6, "cart", 3, user=None)]
-    assert tuples(behaviour.abandoned_carts(event_table(spark, log))) == [(1, 2, "s", day(2), 7, 2), (1, 2, None, day(5), 1, 0)]
+    abandoned = behaviour.abandoned_carts(event_table(spark, log))
+    assert tuples(abandoned) == [(1, 2, "s", day(2), 7, 2), (1, 2, None, day(5), 1, 0)]
 
 
 def test_the_trailing_week_counts_calendar_days(spark):
@@ -54,7 +55,7 @@ def test_pairs_with_the_most_carts_come_first_and_those_without_last(spark):
 
 def test_strangers_get_their_anchors_category_or_else_the_whole_shop(spark):
     visitors = {(1, 10): 3, (2, 10): 1, (3, 20): 2}
-    log = event_table(spark, [event(0, "view", *place, user=n) for place, count in visitors.items() for n in range(count)])
+    log = event_table(spark, [event(0, "view", *place, user=n) for place in visitors for n in range(visitors[place])])
     calls = requests(spark, [(1, 0, None, 1), (1, 0, None, 1), (2, 0, 99, 3), (3, 0, None, None), (4, 0, 5, 1)])
     lists = popularity.cold_start(calls, table(spark, [(5,)], "user_id long"), log, features.catalogue(log))
     assert tuples(lists) == [
@@ -77,7 +78,8 @@ def test_the_backtest_averages_over_the_users_who_were_served_and_came_back(spar
 
 def test_the_reason_is_the_nearest_product_that_the_user_cared_for(spark, vectors):
     shown = table(spark, [(1, 2, 1), (2, 2, 1)], f"{PAIRS}, rank int")
-    strengths = table(spark, [(1, 1, 0.1), (1, 3, 0.0), (1, 4, 2.0), (1, 5, 0.1), (2, 5, 0.1)], f"{PAIRS}, interaction double")
+    pairs = [(1, 1, 0.1), (1, 3, 0.0), (1, 4, 2.0), (1, 5, 0.1), (2, 5, 0.1)]
+    strengths = table(spark, pairs, f"{PAIRS}, interaction double")
     categories = table(spark, [(1, 20), (2, 10), (3, 10), (4, 10), (5, 10)], "product_id long, category_id long")
     explained = history.explain(shown, strengths, vectors, categories)
     assert tuples(explained) == [(1, 2, 1, 1, approx(math.sqrt(0.4)), 2), (2, 2, 1, None, None, 1)]
@@ -90,8 +92,8 @@ def test_recall_counts_the_true_neighbours_that_share_a_bucket(spark, vectors):
 
 
 def test_a_burst_counts_from_any_instant_up_to_but_not_including_its_end(spark, tmp_path):
-    crawler = [event(minute * MINUTE, product=product) for minute, product in [(0, 1), (50, 1), (70, 2), (109, 3)]]
-    browser = [event(minute * MINUTE, product=product, user=2) for minute, product in [(50, 1), (70, 2), (70, 2), (110, 3)]]
+    crawler = [event(at * MINUTE, product=product) for at, product in [(0, 1), (50, 1), (70, 2), (109, 3)]]
+    browser = [event(at * MINUTE, product=product, user=2) for at, product in [(50, 1), (70, 2), (70, 2), (110, 3)]]
     buyer = [event(at, "purchase", user=3) for at in (0.6, 0.6, 1.5)] + [event(None, "wishlist", user=3)]
     others = [event(at, "purchase", product, user=4) for at, product in [(0, 1), (0.5, 1), (0.5, 2), (1, 1)]]
     others += [event(user=None), event(None, user=5)]
