@@ -19,6 +19,7 @@ _ARC_HEADERS = {
     1: re.compile(_COMMON + rb" (?P<length>\d{1,15})\r?\n"),
     2: re.compile(_COMMON + rb" (?:\d+|-) \S+ \S+ \d+ \S+ (?P<length>\d{1,15})\r?\n"),
 }
+_TEXT_FIELDS = ("url", "ip", "captured", "content_type")
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?\n\r?\n", re.DOTALL)
 _BYTES_AT_ONCE = 4 << 20
 
@@ -34,7 +35,7 @@ def arc_records(content: bytes) -> Iterator[dict]:
                 block, lost = _read(stream, int(header["length"])), False
                 if describes_file:
                     version = 2 if block.startswith(b"2 ") else 1
-                fields = {name: header[name].decode(errors="replace") for name in ("url", "ip", "captured", "content_type")}
+                fields = {name: header[name].decode(errors="replace") for name in _TEXT_FIELDS}
                 problem = "truncated" if len(block) < int(header["length"]) else None
                 yield {"offset": offset, "version": version, **fields, **_split(block), "problem": problem}
             elif line.strip() and not lost:

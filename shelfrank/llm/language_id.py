@@ -88,7 +88,8 @@ class LanguageIdentifier:
     def keep_identified(self, docs: DataFrame) -> DataFrame:
         """The accepted rows with all their columns. A null ``lang`` is filled with the prediction."""
         accepted = self._predict(docs, F.struct("*")).where("accepted")
-        return accepted.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
+        labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+        return accepted.select(labelled.alias("row")).select("row.*")
 
     def _predict(self, docs: DataFrame, row: Column) -> DataFrame:
         # The size of this broadcast is fixed by ``buckets`` and ``dimensions``.
@@ -102,7 +103,8 @@ class LanguageIdentifier:
                 yield decided.append_column("score", pa.array(chances.max(axis=1)))
 
         prepared = docs.select(row.alias("row"), _has_letter().alias("has_letter"), _letters().alias("text"))
-        scored = prepared.mapInArrow(classify, prepared.drop("text").schema.add("best", "integer").add("score", "double"))
+        schema = prepared.drop("text").schema.add("best", "integer").add("score", "double")
+        scored = prepared.mapInArrow(classify, schema)
         language = F.when(F.col("has_letter"), F.lit(list(self.languages))[F.col("best")]).otherwise(UNDETERMINED)
         score = F.when(language != UNDETERMINED, F.col("score")).otherwise(0.0)
         accepted = (score > 0.5) & (score >= self.min_score)

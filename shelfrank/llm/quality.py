@@ -56,7 +56,7 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per row of ``docs``: doc_id, its counts, ``base_failed``, ``kept`` and the ``outliers`` among its signals.
+    """One row per row of ``docs``: doc_id, its counts, ``base_failed``, ``kept`` and the signals that are outliers.
 
     The texts are read once and never shuffled. A null text is empty and fails; a null language or
     source is a group like any other. Repeated rows each count and get the same verdict, a value on a
@@ -151,7 +151,8 @@ def _words_in_repeats(found: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))))
+        whole = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, whole)))
 
     def count(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))

@@ -70,8 +70,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, loo
 def _read_definition(path: Path) -> str:
     definition = path.read_text(encoding="utf-8")
     parts = json.loads(definition)
-    cutting = parts["pre_tokenizer"] or {}
-    plain_cuts = cutting.get("type") == "ByteLevel" and cutting.get("use_regex", True) and not cutting["add_prefix_space"]
+    cutting = {"use_regex": True} | (parts["pre_tokenizer"] or {})
+    plain_cuts = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= cutting.items()
     greedy_marks = any(token[flag] for token in parts["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
     if not plain_cuts or greedy_marks or parts["normalizer"] or parts["model"].get("dropout"):
         raise ValueError(f"{path} is not a plain byte-level BPE, so its pre-tokens cannot be counted separately")

@@ -32,7 +32,8 @@ def with_clashes(rows):
 def prose(n_words, seed, vocabulary=100_000):
     """Random words of five to seven letters."""
     rng = random.Random(seed)
-    return " ".join("".join(random.Random(n).choices("abcdefghij", k=5 + n % 3)) for n in _draws(rng, n_words, vocabulary))
+    numbers = (rng.randrange(vocabulary) for _ in range(n_words))
+    return " ".join("".join(random.Random(n).choices("abcdefghij", k=5 + n % 3)) for n in numbers)
 
 
 def edited(text, places, seed):
@@ -61,7 +62,3 @@ def run_sql(sql, **tables):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def _draws(rng, count, below):
-    return [rng.randrange(below) for _ in range(count)]

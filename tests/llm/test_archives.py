@@ -53,7 +53,8 @@ def arc_dir(tmp_path_factory):
         ("http://a.test/with space", "20011302000000", HEAD, "text/html; charset=x"),
         ("dns:a.test", "200102030405", b"a.test. IN A 192.0.2.7", "text/dns"),
     )
-    second = arc(2, ("http://b.test/first", "19991231235959", HEAD + TRICKY), *[("http://b.test/", "20020101000000", HEAD)] * 2)
+    twins = [("http://b.test/", "20020101000000", HEAD)] * 2
+    second = arc(2, ("http://b.test/first", "19991231235959", HEAD + TRICKY), *twins)
     (folder / "one.arc").write_bytes(b"".join(first))
     (folder / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     (folder / "empty.arc").write_bytes(b"")
@@ -93,7 +94,7 @@ def test_small_payloads_stay_and_identifiers_are_repeatable(spark, arc_dir, tmp_
 
 
 def test_damage_is_reported_and_the_rest_is_converted(spark, tmp_path):
-    described, good, cut = arc(1, ("http://a.test/", "20010101000000", HEAD + b"ab"), ("http://a.test/cut", "20020101000000", HEAD + b"abcd"))
+    described, good, cut = arc(1, *(("http://a.test/", "20010101000000", HEAD + body) for body in (b"ab", b"abcd")))
     (tmp_path / "arc").mkdir()
     (tmp_path / "arc" / "a.arc").write_bytes(described + b"not a header\nnor this\n" + good + cut[:-3])
     (tmp_path / "arc" / "b.arc.gz").write_bytes(gzip.compress(described) + gzip.compress(good)[:30])
@@ -111,7 +112,8 @@ def test_damage_is_reported_and_the_rest_is_converted(spark, tmp_path):
 
 def test_a_record_of_over_sixteen_megabytes():
     payload = b"x" * (17 << 20)
-    members = [gzip_member(part) for part in arc(2, ("http://a.test/", "20010101000000", HEAD + payload), ("dns:a", "20010101", b""))]
+    parts = arc(2, ("http://a.test/", "20010101000000", HEAD + payload), ("dns:a", "20010101", b""))
+    members = list(map(gzip_member, parts))
     assert all(member.endswith(b"\0") for member in members)
     assert [found["payload"] for found in arc_records(b"".join(members))][1:] == [payload, b""]
 

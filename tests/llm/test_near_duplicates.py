@@ -48,7 +48,8 @@ def test_collisions_estimate_the_similarity_without_bias():
 def test_a_tile_of_near_copies_takes_one_comparison_for_each(monkeypatch):
     texts = pa.array([edited(prose(300, 0), [place], 0) for place in range(100)])
     signed = minhash.signatures(minhash.shingle_sets(texts, 5), 128).tolist()
-    tile = pa.table({"text": texts, "signature": signed, "prefix": signed, "probes": [True] * 100, "attached": [False] * 100})
+    roles = {"probes": [True] * 100, "attached": [False] * 100}
+    tile = pa.table({"text": texts, "signature": signed, "prefix": signed, **roles})
     compared, compare = [], minhash._are_similar
     monkeypatch.setattr(minhash, "_are_similar", lambda *pair: compared.append(pair) or compare(*pair))
     assert len(set(minhash.join_tile(tile, 5, 80, 80))) == 1 and len(compared) == 99

@@ -51,13 +51,16 @@ def test_the_report_lists_what_the_plain_patterns_find(spark, sample_dir):
         base = [":".join(map(str, span)) for span in plain_spans(texts[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in PLAIN]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert [span for span in spans.split(",") if span.startswith(tuple(PLAIN))] == base and bool(spans) == bool(base)
+        assert [span for span in spans.split(",") if span.startswith(tuple(PLAIN))] == base
+        assert bool(spans) == bool(base)
 
 
 def test_spans_of_tangled_texts_and_what_is_left_of_them(spark):
     rng = random.Random(0)
-    parts = ["a@b.c", "@", "x", ".", "_", "𝔘", " ", "-", "+1", "(", "1.2.3.4", "256", "007", "4111 1111 1111 1111", "555"]
-    texts = [*ODD_TEXTS, "é" * 700 + "a@b.c_d@e.f" + "𝔘" * 700, *("".join(rng.choices(parts, k=12)) for _ in range(400))]
+    parts = ["a@b.c", "@", "x", ".", "_", "𝔘", " ", "-", "+1", "("]
+    parts += ["1.2.3.4", "256", "007", "4111 1111 1111 1111", "555"]
+    texts = [*ODD_TEXTS, "é" * 700 + "a@b.c_d@e.f" + "𝔘" * 700]
+    texts += ["".join(rng.choices(parts, k=12)) for _ in range(400)]
     found = tuples(find_personal_data(documents(spark, texts), Privacy(max_disclosure=2)))
     assert {span["kind"] for _, spans, _ in found for span in spans} == set(PLAIN)
     for (_, spans, clean), text in zip(found, texts, strict=True):

@@ -53,7 +53,8 @@ def mixed(spark):
     rows += [(300 + n, compound(n), None, None) for n in range(50)]
     rows += [(400, prose(40, 400), "en", "tiny"), (None, prose(40, 401), "en", "news"), rows[0]]
     rows += [(1000, symbolic(1), "en", "news"), (1001, compound(1), "en", "news"), (1002, prose(40, 1), None, None)]
-    rows += [(1003, compound(2), "en", "tiny"), (1004, prose(40, 2) + "\nmenu" * 4, "en", "news"), (1005, None, "en", None)]
+    rows += [(1003, compound(2), "en", "tiny"), (1004, prose(40, 2) + "\nmenu" * 4, "en", "news")]
+    rows += [(1005, None, "en", None)]
     return table(spark, rows, "doc_id long, text string, lang string, source string")
 
 

@@ -19,6 +19,8 @@ from tests.support import tuples
 NAME = "byte_bpe_50k.json"
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], NAME).read_text(encoding="utf-8")
 TOKENIZER, COUNTER = Tokenizer.from_str(DEFINITION), PreTokenCounter(DEFINITION, 100)
+# White space of doubtful kinds, contractions, and a letter that only recent versions of Unicode have.
+AWKWARD = [" ", "  ", "\n", "\x1c", "\x85", "'s", "'LL", "\U00011db0", "<|endoftext|>"]
 
 
 def measured(text):
@@ -41,7 +43,7 @@ def test_odd_texts_count_alike_in_either_tier(spark, lookup):
     assert tuples(counted) == [(doc_id, *measured(text)) for doc_id, text in zip(ids, texts)]
 
 
-@given(st.lists(st.text() | st.sampled_from([" ", "  ", "\n", "'s", "'LL", "\x1c", "\x85", "\U00011db0", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from(AWKWARD)))
 def test_any_text_is_cut_as_the_library_cuts_it(parts):
     nothing = build_table(np.empty(0, np.uint64), np.empty(0))
     assert COUNTER.count(["".join(parts)], nothing).tolist() == [measured("".join(parts))[1]]
