@@ -81,7 +81,7 @@ def _read_definition(path: Path) -> str:
 def _frequent_lengths(texts: DataFrame, definition: str, lookup: Lookup) -> np.ndarray:
     """The hash table of the first tier. Each sampling task reports at most ``table_size`` hashes."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, seen = PreTokenCounter(definition, 0), Counter()
         for batch in islice(by_size(batches, _BATCH_BYTES), lookup.sample_batches):
             for text in batch["text"].to_pylist():
@@ -91,7 +91,7 @@ def _frequent_lengths(texts: DataFrame, definition: str, lookup: Lookup) -> np.n
         lengths, uses = (np.fromiter(map(of, pieces), np.int64) for of in (counter.length, seen.get))
         yield pa.record_batch({"key": keys, "length": lengths, "uses": uses})
 
-    found = texts.select("text").coalesce(lookup.sample_tasks).mapInArrow(survey, "key long, length long, uses long")
+    found = texts.select("text").coalesce(lookup.sample_tasks).mapInArrow(tally, "key long, length long, uses long")
     merged = found.toArrow().group_by(["key", "length"]).aggregate([("uses", "sum")])
     best = merged.sort_by([("uses_sum", "descending")])[: lookup.table_size]
     return build_table(best["key"].to_numpy().view(np.uint64), best["length"].to_numpy())
