@@ -9,12 +9,13 @@ from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.feedback import PAIR
 from shelfrank.operators.neighbours import nearest_others
 from shelfrank.settings import Ranking, SearchLimits
-from shelfrank.workspace import materialize, write_table
+from shelfrank.workspace import materialize, scratch_scope, write_table
 
 # The cells that each product or user visits at most, whatever the size of the catalogue.
 PROBES = 32
 
 
+@scratch_scope()
 def write_neighbour_table(
     vectors: DataFrame,
     output_path: str,
@@ -26,6 +27,7 @@ def write_neighbour_table(
     return write_table(nearest_others(None, vectors, k, probes=probes, limits=limits), output_path)
 
 
+@scratch_scope()
 def write_user_table(
     model: FactorModel,
     interactions: DataFrame,

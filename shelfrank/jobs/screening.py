@@ -11,7 +11,7 @@ from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.operators.screening import judge_accounts
 from shelfrank.settings import Screening
 from shelfrank.sources import folders
-from shelfrank.workspace import write_table
+from shelfrank.workspace import scratch_scope, write_table
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class ScreenedLog:
     quarantine: DataFrame
 
 
+@scratch_scope()
 def screen_log(events: DataFrame, output_dir: str, screening: Screening = Screening()) -> ScreenedLog:
     """Judge all accounts and write the log with a folder per verdict.
 

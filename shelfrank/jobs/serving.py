@@ -22,7 +22,7 @@ from shelfrank.sources import folders, schemas
 from shelfrank.sources.commits import KeyedTable
 from shelfrank.sources.feature_store import FeatureStore
 from shelfrank.sources.model_store import ModelStore
-from shelfrank.workspace import DerivedTables, concurrently, materialize, write_table
+from shelfrank.workspace import DerivedTables, concurrently, materialize, scratch_scope, write_table
 
 CONTEXT = ["user_id", "anchor_id"]
 
@@ -169,6 +169,7 @@ def serve_in_context(recommender: Recommender, requests: DataFrame, output_dir:
     return stored.read()
 
 
+@scratch_scope()
 def serve(spark: SparkSession, model_dir: str, requests: DataFrame, output_path: str) -> DataFrame:
     """Answer all three kinds of request from a training output into a new table, and return that table."""
     folders.require_absent(spark, output_path)
