@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -14,7 +15,7 @@ _CHUNK_CHARS = 50_000
 _STEP_EXAMPLES = 16
 
 
-@dataclass
+@dataclass(frozen=True)
 class Classifier:
     """``embeddings`` has a row per hash bucket and ``weights`` a column per language.
 
@@ -71,8 +72,8 @@ def train(
     return Classifier(embeddings, weights)
 
 
-def calibrate(model: Classifier, texts: Sequence[str], labels: np.ndarray, max_error: float) -> float:
-    """Fit the model's scaling to unseen texts, and return the lowest score that keeps errors within ``max_error``.
+def calibrate(model: Classifier, texts: Sequence[str], labels: np.ndarray) -> Classifier:
+    """The model with the scaling that fits unseen texts best.
 
     Targets are smoothed as in Platt (1999), so that a sample without mistakes does not yield certainty.
     """
@@ -80,14 +81,16 @@ def calibrate(model: Classifier, texts: Sequence[str], labels: np.ndarray, max_e
     doubt = 1 / (len(texts) + 2)
     targets = (1 - doubt) * np.eye(logits.shape[1])[labels] + doubt / logits.shape[1]
 
-    def loss(scaling: tuple[float, float]) -> float:
-        predicted = Classifier(model.embeddings, model.weights, *scaling).probabilities(texts, logits)
-        return -np.sum(targets * np.log(predicted + 1e-300))
+    def loss(scaled: Classifier) -> float:
+        return -np.sum(targets * np.log(scaled.probabilities(texts, logits) + 1e-300))
 
-    scalings = [(sharpness, half) for sharpness in np.geomspace(0.125, 16, 29) for half in (0, 5, 10, 20, 40, 80)]
-    model.sharpness, model.half_evidence = min(scalings, key=loss)
+    scalings = product(np.geomspace(0.125, 16, 29), (0, 5, 10, 20, 40, 80))
+    return min((Classifier(model.embeddings, model.weights, *scaling) for scaling in scalings), key=loss)
 
-    predicted = model.probabilities(texts, logits)
+
+def lowest_safe_score(model: Classifier, texts: Sequence[str], labels: np.ndarray, max_error: float) -> float:
+    """The lowest score from which on no more than ``max_error`` of the predictions for unseen texts are wrong."""
+    predicted = model.probabilities(texts)
     best_first = np.argsort(-predicted.max(axis=1), kind="stable")
     error_rates = np.cumsum((predicted.argmax(axis=1) != labels)[best_first]) / np.arange(1, len(texts) + 1)
     passing = np.flatnonzero(error_rates <= max_error)

@@ -72,8 +72,10 @@ class LanguageIdentifier:
         min_score = 0.0
         if aside.any():
             random = np.random.default_rng(training.seed)
+            # Excerpts show how doubt grows as texts get shorter. The error rate is that of real documents.
             cases = [*texts[aside], *(subwords.excerpt(text, random) for text in texts[aside])]
-            min_score = subwords.calibrate(classifier, cases, np.tile(labels[aside], 2), training.max_error)
+            classifier = subwords.calibrate(classifier, cases, np.tile(labels[aside], 2))
+            min_score = subwords.lowest_safe_score(classifier, texts[aside], labels[aside], training.max_error)
         return cls(tuple(languages), classifier, min_score)
 
     def predict(self, docs: DataFrame) -> DataFrame:
