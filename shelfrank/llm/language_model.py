@@ -68,9 +68,9 @@ class Grid:
 
     def grouped(self, pieces: DataFrame, copies: int = 1) -> GroupedData:
         """One task for each place, or for each ``copy`` of it. Work follows the entries, not their packed size."""
-        place = F.coalesce(F.col("row") * self.size + F.col("col"), "row", "col")
-        tasks = self.size**2 + copies - 1
-        return pieces.repartitionById(tasks, place + F.col("copy")).groupBy("row", "col", "copy")
+        task = F.coalesce(F.col("row") * self.size + F.col("col"), "row", "col") + F.col("copy")
+        dealt = pieces.withColumn("task", task).repartitionById(self.size**2 + copies - 1, "task")
+        return dealt.groupBy("task", "row", "col", "copy")
 
     def apply(self, work: Callable[[Inbox], Iterable[Piece]], pieces: DataFrame) -> DataFrame:
         """Run ``work`` once on the pieces of each place."""
