@@ -12,10 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.kernels.pieces import Inbox, Piece, pack
+from shelfrank.llm.kernels.pieces import Inbox, Piece, pack, unpack_all
 from shelfrank.llm.kernels.seating import PitmanYor
 from shelfrank.llm.kernels.texts import hashed_words
 
+SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+
 # The token that ends every text, and is the context of every first word.
 _BOUNDARY = 0
 _DISH_BITS = 32
@@ -122,18 +124,18 @@ def address_tokens(batch: pa.RecordBatch, grid: int, rows: range) -> Iterator[Pi
         yield Piece(row, col, "tokens", pack(*coded, keys[np.flatnonzero(runs)], runs[runs > 0]))
 
 
-def score_tokens(inbox: Inbox, samples: Sequence[Sweep]) -> pa.Table:
+def score_tokens(inbox: Inbox, samples: Sequence[Sweep], shards: int) -> Iterator[Piece]:
     """Per text, the sums over its tokens in this cell. Probabilities are averaged over the sampled seatings."""
     model = samples[0]
     known_contexts, known_dishes, known_pairs = (inbox.one(p).cumsum() for p in ("context_keys", "dish_keys", "pairs"))
 
-    def values(part: str) -> np.ndarray:
+    def padded(part: str) -> np.ndarray:
         """With a last entry of 0, for what training never saw."""
         return np.append(inbox.one(part), 0)
 
-    context_counts, dish_counts, customers = map(values, ("context_counts", "dish_counts", "customers"))
-    mean_tables = sum(values(sample.part("pair_tables")) for sample in samples) / len(samples)
-    openness = np.column_stack([model.contexts.openness(values(s.part("context_tables"))) for s in samples])
+    context_counts, dish_counts, customers = map(padded, ("context_counts", "dish_counts", "customers"))
+    mean_tables = sum(padded(sample.part("pair_tables")) for sample in samples) / len(samples)
+    openness = np.column_stack([model.contexts.openness(padded(s.part("context_tables"))) for s in samples])
     parents = np.column_stack([sample.root_probabilities(inbox) for sample in samples])
     unigram = np.log10((dish_counts + _ADDED_COUNT) / (model.n_tokens + _ADDED_COUNT * (model.n_types + 1)))
 
@@ -145,7 +147,17 @@ def score_tokens(inbox: Inbox, samples: Sequence[Sweep]) -> pa.Table:
         chances = model.contexts.predict(customers[pairs], mean_tables[pairs], fresh, context_counts[contexts])
         per_token = (dishes < len(known_dishes)).astype(np.int64), unigram[dishes], np.log10(chances)
         found.append([keys, runs, *(np.add.reduceat(terms, runs.cumsum() - runs) for terms in per_token)])
-    return pa.table(list(map(np.concatenate, zip(*found))), ["key", "n_tokens", "n_known", "base_score", "score"])
+    keys, *sums = (np.concatenate(parts).view(np.int64) for parts in zip(*found))
+    for shard, members in _grouped(keys % shards):
+        yield Piece(shard, None, "sums", pack(keys[members], *(values[members] for values in sums)))
+
+
+def sum_scores(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each text that these results of ``score_tokens`` have a part of."""
+    keys, *sums = unpack_all(pieces)
+    distinct, texts = np.unique(keys, return_inverse=True)
+    totals = [np.bincount(texts, values.view(kind)).astype(kind) for values, kind in zip(sums, SUMS.values())]
+    return pa.record_batch([distinct, *totals], ["key", *SUMS])
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

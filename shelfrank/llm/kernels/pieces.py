@@ -69,3 +69,8 @@ def unpack(data: bytes | pa.Buffer) -> list[np.ndarray]:
             planes[:, position], at = raw[at : at + length], at + length
         arrays.append(planes.view(np.int64).ravel())
     return arrays
+
+
+def unpack_all(pieces: pa.RecordBatch) -> list[np.ndarray]:
+    """The arrays of pieces that all have the same part, joined end to end."""
+    return list(map(np.concatenate, zip(*(unpack(data.as_buffer()) for data in pieces["data"]))))

@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 import xxhash
 
 
-def by_size(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has about ``size`` bytes of ``text``, or one longer text."""
+def by_size(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``size`` bytes in ``column``, or one longer value."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         firsts = np.unique(np.cumsum(lengths) // size, return_index=True)[1].tolist()
         yield from (batch[first:end] for first, end in zip(firsts, [*firsts[1:], len(batch)]))
 

@@ -18,11 +18,11 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.kernels import bigrams
-from shelfrank.llm.kernels.bigrams import Sweep
+from shelfrank.llm.kernels.bigrams import SUMS, Sweep
 from shelfrank.llm.kernels.pieces import PIECES, Inbox, Piece, to_batch
 from shelfrank.llm.kernels.seating import PitmanYor
 from shelfrank.llm.kernels.texts import by_size
@@ -31,7 +31,7 @@ from shelfrank.workspace import build_table, materialize
 
 _BATCH_BYTES = 8 << 20
 _KEYS = ("context_keys", "dish_keys")
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
+_MOST_SHARDS = 4096
 
 
 @dataclass(frozen=True)
@@ -66,19 +66,15 @@ class Grid:
             pieces = pieces.withColumn(side, F.explode(places))
         return pieces
 
-    def grouped(self, pieces: DataFrame, copies: int = 1) -> GroupedData:
-        """One task for each place, or for each ``copy`` of it. Work follows the entries, not their packed size."""
-        task = F.coalesce(F.col("row") * self.size + F.col("col"), "row", "col") + F.col("copy")
-        dealt = pieces.withColumn("task", task).repartitionById(self.size**2 + copies - 1, "task")
-        return dealt.groupBy("task", "row", "col", "copy")
-
-    def apply(self, work: Callable[[Inbox], Iterable[Piece]], pieces: DataFrame) -> DataFrame:
-        """Run ``work`` once on the pieces of each place."""
+    def apply(self, work: Callable[[Inbox], Iterable[Piece]], pieces: DataFrame, copies: int = 1) -> DataFrame:
+        """Run ``work`` in a task of its own on the pieces of each place, or of each ``copy`` of a place."""
 
         def run(arrived: pa.Table) -> pa.Table:
             return pa.table(to_batch(work(Inbox(arrived))))
 
-        return self.grouped(pieces.withColumn("copy", F.lit(0))).applyInArrow(run, PIECES)
+        task = F.coalesce(F.col("row") * self.size + F.col("col"), "row", "col") + (F.col("copy") if copies > 1 else 0)
+        dealt = pieces.withColumn("task", task).repartitionById(self.size**2 + copies - 1, "task")
+        return dealt.groupBy("task", "row", "col").applyInArrow(run, PIECES)
 
 
 @dataclass(frozen=True)
@@ -132,26 +128,26 @@ class BigramModel:
         are ignored. More ``passes`` over the texts need less room for shuffle files.
         """
         keyed = docs.select("doc_id", F.xxhash64("doc_id", F.isnull("text"), "text").alias("key"), "text")
-        sums = [F.sum(name).alias(name) for name in _SUMS]
+        sums = [F.sum(name).alias(name) for name in SUMS]
 
         def steps() -> DataFrame:
             waves = (range(first, self.grid.size, passes) for first in range(min(passes, self.grid.size)))
             parts = [materialize(self._score_rows(keyed, rows).groupBy("key").agg(*sums)) for rows in waves]
             scored = reduce(DataFrame.union, parts).groupBy("key").agg(*sums)
             rows = keyed.groupBy("doc_id", "key").agg(F.count("*").alias("copies")).join(scored, "key")
-            each = [(F.col(name) / F.col("copies")).cast(scored.schema[name].dataType).alias(name) for name in _SUMS]
+            each = [(F.col(name) / F.col("copies")).cast(scored.schema[name].dataType).alias(name) for name in SUMS]
             rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", *each)
             return rows.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
         return build_table(docs.sparkSession, steps)
 
     def _score_rows(self, keyed: DataFrame, rows: range) -> DataFrame:
-        """Per text and cell in these rows of the grid, the sums over its tokens there.
+        """Partial sums per text, over its tokens in these rows of the grid.
 
         A cell that had several times its share of the training tokens, as that of a very common pair
         does, is copied as often, and the tokens are dealt among its copies.
         """
-        grid, samples = self.grid, self.samples
+        grid = self.grid
         share = max(2 * self.train_tokens / grid.size**2, 1)
         busy = _parts(self.pieces, "customers").select("row", "col", F.ceil(F.col("total") / share).alias("copies"))
         busy = busy.where("copies > 1")
@@ -161,12 +157,19 @@ class BigramModel:
         pieces = join_skewed(tokens.union(model), as_lookup(busy), ["row", "col"], "left").fillna({"copies": 1})
         one, every = F.array(F.pmod(F.crc32("data"), "copies")), F.sequence(F.lit(0), F.col("copies") - 1)
         copy = F.explode(F.when(F.col("part") == "tokens", one).otherwise(every).cast("array<int>"))
+        score = partial(bigrams.score_tokens, samples=self.samples, shards=min(grid.size**2, _MOST_SHARDS))
+        sums = grid.apply(score, pieces.withColumn("copy", copy), busy.agg(F.max("copies")).first()[0] or 1)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(bigrams.sum_scores, by_size(batches, _BATCH_BYTES, "data"))
+
+        schema = "key long, n_tokens long, n_known long, base_score double, score double"
+        return _row_by_row(sums).mapInArrow(add_up, schema)
 
-        def run(arrived: pa.Table) -> pa.Table:
-            return bigrams.score_tokens(Inbox(arrived), samples)
 
-        dealt = grid.grouped(pieces.withColumn("copy", copy), busy.agg(F.max("copies")).first()[0] or 1)
-        return dealt.applyInArrow(run, "key long, n_tokens long, n_known long, base_score double, score double")
+def _row_by_row(pieces: DataFrame) -> DataFrame:
+    """Bring pieces of the same ``row`` next to each other. A row that has too many is split over several tasks."""
+    return pieces.hint("rebalance", "row").sortWithinPartitions("row")
 
 
 def _from_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Piece]]) -> DataFrame:
