@@ -202,6 +202,9 @@ def _summed(parts: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarr
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted value in a sorted array, or the array's length."""
-    at = known.searchsorted(wanted)
-    return np.where(known.take(at, mode="clip") == wanted, at, len(known)) if len(known) else at
+    """The position of each wanted value in a sorted array, or the array's length. Searching in order is faster."""
+    positions, order = np.zeros(len(wanted), np.int64), np.argsort(wanted)
+    if len(known):
+        at = known.searchsorted(ordered := wanted[order])
+        positions[order] = np.where(known.take(at, mode="clip") == ordered, at, len(known))
+    return positions

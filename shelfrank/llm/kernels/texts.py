@@ -9,6 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from shelfrank.kernels.arrays import slices
+
+_CACHED_WORDS = 1 << 14
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def by_size(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has about ``size`` bytes in ``column``, or one longer value."""
@@ -25,12 +30,17 @@ def fingerprints(strings: pa.Array) -> np.ndarray:
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with A to Z lowered, and how many of them each text has."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    coded = pieces.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
-    owners = np.repeat(np.arange(len(texts)), pc.list_value_length(pieces).fill_null(0).to_numpy())
-    return fingerprints(coded.dictionary)[codes[is_word]], np.bincount(owners[is_word], minlength=len(texts))
+    lowered = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())).fill_null(""), "", " ")
+    bounds = np.frombuffer(lowered.buffers()[1], np.int32, len(texts) + 1)
+    content = np.append(np.frombuffer(lowered.buffers()[2], np.uint8, bounds[-1]), np.full(8, ord(" "), np.uint8))
+    is_blank = (content == ord(" ")) | (content - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(np.diff(is_blank, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    eights = np.ndarray(len(content) - 7, np.uint64, content, strides=1)
+    hashes = np.empty(len(starts), np.uint64)
+    for run in slices(len(starts), _CACHED_WORDS):
+        hashes[run] = _hash_bytes(eights, starts[run], ends[run] - starts[run])
+    return hashes, np.diff(edges.searchsorted(bounds)) // 2
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -43,3 +53,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of several ranges, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _hash_bytes(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash stretches of bytes, given the eight bytes at every offset: each eight is mixed with how many remain."""
+
+    def mixed(offsets: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return scramble(scramble(eights[offsets] & _FIRST_BYTES.take(remaining, mode="clip")) + remaining.view(np.uint64))
+
+    hashes, long = mixed(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    np.add.at(hashes, owners, mixed(starts[owners] + skipped, lengths[owners] - skipped))
+    return hashes
