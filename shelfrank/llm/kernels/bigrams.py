@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,37 @@ class Sweep:
         return self.root.predict(customers, tables, fresh, self.root_customers)
 
 
-def count_words(batch: pa.RecordBatch, grid: int) -> Iterator[Piece]:
-    keys, counts = np.unique(_tokens(batch)[0], return_counts=True)
+class Tokens(NamedTuple):
+    """The hashes of some tokens and of their contexts, and the keys of their texts."""
+
+    contexts: np.ndarray
+    dishes: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Tokens:
+        """All tokens of rows with ``key`` and ``text``."""
+        words, n_words = hashed_words(batch["text"])
+        dishes = np.insert(words.view(np.int64), n_words.cumsum(), _BOUNDARY)
+        return cls(np.roll(dishes, 1), dishes, np.repeat(batch["key"].to_numpy(), n_words + 1))
+
+    def by_row(self, grid: int, rows: range) -> Iterator[Piece]:
+        """The tokens of each of these rows, to be sorted into cells by another task."""
+        for row, members in _grouped(self.contexts % grid):
+            if row in rows:
+                yield Piece(row, None, "tokens", pack(*(values[members] for values in self)))
+
+    def by_cell(self, grid: int, rows: range) -> Iterator[tuple[int, int, np.ndarray, list[np.ndarray]]]:
+        """Per cell in these rows: its tokens' positions, and their contexts and dishes as distinct hashes and codes."""
+        for cell, members in _grouped(self.contexts % grid * grid + self.dishes % grid):
+            if cell // grid in rows:
+                sides = [pa.array(side[members]).dictionary_encode() for side in (self.contexts, self.dishes)]
+                coded = [np.asarray(part, np.int64) for side in sides for part in (side.dictionary, side.indices)]
+                yield *divmod(cell, grid), members, coded
+
+
+def count_words(tokens: Tokens, grid: int) -> Iterator[Piece]:
+    keys, counts = np.unique(tokens.dishes, return_counts=True)
     for row, members in _grouped(keys % grid):
         yield Piece(row, None, "words", pack(keys[members], counts[members]))
 
@@ -67,8 +97,8 @@ def merge_words(inbox: Inbox) -> Iterator[Piece]:
         yield Piece(*place, f"{role}_counts", pack(counts), int(counts.sum()))
 
 
-def count_pairs(batch: pa.RecordBatch, grid: int) -> Iterator[Piece]:
-    for row, col, _, (context_keys, contexts, dish_keys, dishes) in _by_cell(_tokens(batch)[0], grid, range(grid)):
+def count_pairs(tokens: Tokens, grid: int, rows: range) -> Iterator[Piece]:
+    for row, col, _, (context_keys, contexts, dish_keys, dishes) in tokens.by_cell(grid, rows):
         pairs, counts = np.unique(contexts * len(dish_keys) + dishes, return_counts=True)
         yield Piece(row, col, "counted", pack(context_keys, dish_keys, np.diff(pairs, prepend=0), counts))
 
@@ -115,13 +145,12 @@ def seat_root(inbox: Inbox, last: Sweep) -> Iterator[Piece]:
         yield Piece(inbox.row, inbox.col, last.part(name, ahead=1), pack(values), int(values.sum()))
 
 
-def address_tokens(batch: pa.RecordBatch, grid: int, rows: range) -> Iterator[Piece]:
-    """The tokens whose context lies in one of ``rows``, with the ``key`` of their text."""
-    tokens, lengths = _tokens(batch)
-    owners, keys = np.repeat(np.arange(len(batch)), lengths), batch["key"].to_numpy()
-    for row, col, members, coded in _by_cell(tokens, grid, rows):
-        runs = np.bincount(owners[members])
-        yield Piece(row, col, "tokens", pack(*coded, keys[np.flatnonzero(runs)], runs[runs > 0]))
+def address_tokens(tokens: Tokens, grid: int, rows: range) -> Iterator[Piece]:
+    """Each cell's tokens, with the keys of their texts and the lengths of their runs."""
+    for row, col, members, coded in tokens.by_cell(grid, rows):
+        keys = tokens.keys[members]
+        firsts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+        yield Piece(row, col, "tokens", pack(*coded, keys[firsts], np.diff(firsts, append=len(keys))))
 
 
 def score_tokens(inbox: Inbox, samples: Sequence[Sweep], shards: int) -> Iterator[Piece]:
@@ -160,22 +189,6 @@ def sum_scores(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([distinct, *totals], ["key", *SUMS])
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts end to end, and how many each text has."""
-    words, n_words = hashed_words(batch["text"])
-    return np.insert(words.view(np.int64), n_words.cumsum(), _BOUNDARY), n_words + 1
-
-
-def _by_cell(tokens: np.ndarray, grid: int, rows: range) -> Iterator[tuple[int, int, np.ndarray, list[np.ndarray]]]:
-    """Per cell, the positions of its tokens, and their contexts and dishes each as distinct keys and codes."""
-    contexts, cols = np.roll(tokens, 1), tokens % grid
-    for cell, members in _grouped(np.roll(cols, 1) * grid + cols):
-        if cell // grid in rows:
-            sides = [pa.array(side[members]).dictionary_encode() for side in (contexts, tokens)]
-            coded = [np.asarray(part, np.int64) for side in sides for part in (side.dictionary, side.indices)]
-            yield *divmod(cell, grid), members, coded
-
-
 def _grouped(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each group number that occurs, with its positions in order."""
     sizes = np.bincount(groups)

@@ -59,7 +59,8 @@ def _hash_bytes(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     """Hash stretches of bytes, given the eight bytes at every offset: each eight is mixed with how many remain."""
 
     def mixed(offsets: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        return scramble(scramble(eights[offsets] & _FIRST_BYTES.take(remaining, mode="clip")) + remaining.view(np.uint64))
+        own = eights[offsets] & _FIRST_BYTES.take(remaining, mode="clip")
+        return scramble(scramble(own) + remaining.view(np.uint64))
 
     hashes, long = mixed(starts, lengths), np.flatnonzero(lengths > 8)
     more = (lengths[long] - 1) // 8

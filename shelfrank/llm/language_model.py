@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.kernels import bigrams
-from shelfrank.llm.kernels.bigrams import SUMS, Sweep
-from shelfrank.llm.kernels.pieces import PIECES, Inbox, Piece, to_batch
+from shelfrank.llm.kernels.bigrams import SUMS, Sweep, Tokens
+from shelfrank.llm.kernels.pieces import PIECES, Inbox, Piece, to_batch, unpack_all
 from shelfrank.llm.kernels.seating import PitmanYor
 from shelfrank.llm.kernels.texts import by_size
 from shelfrank.operators.joins import as_lookup, join_skewed
@@ -31,6 +31,7 @@ from shelfrank.workspace import build_table, materialize
 
 _BATCH_BYTES = 8 << 20
 _KEYS = ("context_keys", "dish_keys")
+_LARGEST_DIRECT_GRID = 24
 _MOST_SHARDS = 4096
 
 
@@ -59,6 +60,22 @@ class Grid:
 
     size: int
 
+    def deal(self, texts: DataFrame, work: Callable[..., Iterable[Piece]], rows: range) -> DataFrame:
+        """The pieces that ``work`` makes of the texts' tokens for the cells in ``rows``.
+
+        On a large grid a batch has hardly a token for each cell. Tokens then travel to their row
+        first, where batches for only that row's cells form. The route does not change any result.
+        """
+        work = partial(work, grid=self.size, rows=rows)
+        if self.size <= _LARGEST_DIRECT_GRID:
+            return _from_texts(texts, work)
+
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (to_batch(work(Tokens(*unpack_all(batch)))) for batch in by_size(batches, _BATCH_BYTES, "data"))
+
+        by_row = _from_texts(texts, partial(Tokens.by_row, grid=self.size, rows=rows))
+        return _row_by_row(by_row).mapInArrow(relay, PIECES)
+
     def to_cells(self, pieces: DataFrame) -> DataFrame:
         """Copy the pieces for a whole row or column to each of its cells."""
         for side in ("row", "col"):
@@ -92,14 +109,14 @@ class BigramModel:
         Tokens are the words, with A to Z lowered, and one end per text; a null text is just that end.
         Repeated rows count each time. Without rows, every text is unknown and has probability 1.
         """
-        texts, sweeps = docs.select("text"), []
+        texts, sweeps = docs.select(F.lit(0).alias("key"), "text"), []
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         grid = Grid(math.ceil(math.sqrt(n_bytes / sampling.cell_bytes)))
 
         def steps() -> DataFrame:
             words = _from_texts(texts, partial(bigrams.count_words, grid=grid.size))
             words = materialize(grid.apply(bigrams.merge_words, words))
-            pairs = _from_texts(texts, partial(bigrams.count_pairs, grid=grid.size))
+            pairs = grid.deal(texts, bigrams.count_pairs, range(grid.size))
             pairs = materialize(grid.apply(bigrams.merge_pairs, pairs.union(grid.to_cells(_parts(words, *_KEYS)))))
 
             last = Sweep(sampling.contexts, sampling.root, sampling.seed, *_totals(words, "dish_counts", "dish_keys"))
@@ -152,7 +169,7 @@ class BigramModel:
         busy = _parts(self.pieces, "customers").select("row", "col", F.ceil(F.col("total") / share).alias("copies"))
         busy = busy.where("copies > 1")
 
-        tokens = _from_texts(keyed.select("key", "text"), partial(bigrams.address_tokens, grid=grid.size, rows=rows))
+        tokens = grid.deal(keyed.select("key", "text"), bigrams.address_tokens, rows)
         model = grid.to_cells(self.pieces).where(F.col("row") % rows.step == rows.start)
         pieces = join_skewed(tokens.union(model), as_lookup(busy), ["row", "col"], "left").fillna({"copies": 1})
         one, every = F.array(F.pmod(F.crc32("data"), "copies")), F.sequence(F.lit(0), F.col("copies") - 1)
@@ -172,9 +189,9 @@ def _row_by_row(pieces: DataFrame) -> DataFrame:
     return pieces.hint("rebalance", "row").sortWithinPartitions("row")
 
 
-def _from_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Piece]]) -> DataFrame:
+def _from_texts(texts: DataFrame, work: Callable[[Tokens], Iterable[Piece]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_batch(work(batch)) for batch in by_size(batches, _BATCH_BYTES))
+        return (to_batch(work(Tokens.of(batch))) for batch in by_size(batches, _BATCH_BYTES))
 
     return texts.mapInArrow(run, PIECES)
 

@@ -8,13 +8,17 @@ from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pytest import approx
 
-from shelfrank.llm import queries
+from shelfrank.llm import language_model, queries
 from shelfrank.llm.corpus import read_table
 from shelfrank.llm.kernels.pieces import pack, unpack
 from shelfrank.llm.kernels.seating import PitmanYor
+from shelfrank.llm.kernels.texts import hashed_words
 from shelfrank.llm.language_model import BigramModel, Sampling
 from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, with_clashes
 from tests.support import assert_same_rows, by_key, tuples
@@ -62,8 +66,16 @@ def test_crowded_dishes_get_nearly_the_exact_distribution(rate):
     assert drawn.std() == approx(np.sqrt(chances @ (counts - mean) ** 2), rel=0.25)
 
 
+@given(st.lists(st.none() | st.text("aAb\0é\x08\t\r\x0e ", max_size=40), min_size=1))
+def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
+    hashes, counts = hashed_words(pa.array(["sliced off", *texts], pa.string())[1:])
+    words = [word for text in texts for word in lowered_words(text)]
+    assert counts.tolist() == [len(lowered_words(text)) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_packing_loses_nothing():
-    arrays = [np.array([], np.int64), np.zeros(3, np.int64), np.array([1, 255, 256]), np.array([-(2**63), -1, 2**63 - 1])]
+    arrays = [np.array(values, np.int64) for values in ([], [0, 0], [1, 255, 256], [-(2**63), -1, 2**63 - 1])]
     assert [values.tolist() for values in unpack(pack(*arrays))] == [values.tolist() for values in arrays]
 
 
@@ -98,14 +110,16 @@ def test_a_corpus_without_repeats_has_one_seating_and_so_exact_scores(spark):
     assert tuples(scored, "doc_id", "score") == [(doc_id, approx(score)) for doc_id, score in zip(ids, expected)]
 
 
-def test_probabilities_add_up_even_when_one_pair_fills_a_cell(spark):
+def test_probabilities_add_up_even_when_one_pair_fills_a_cell_and_do_not_depend_on_routes(spark, monkeypatch):
     # With the words a, b and one unknown, the texts of up to eight words hold nearly all the probability.
     rng = random.Random(0)
-    training = documents(spark, [""] * 3000 + [" ".join(rng.choices("aab", k=rng.choice([1, 1, 2]))) for _ in range(600)])
+    short_texts = [" ".join(rng.choices("aab", k=rng.choice([1, 1, 2]))) for _ in range(600)]
+    training = documents(spark, [""] * 3000 + short_texts)
     sampling = replace(QUICK, cell_bytes=100)
     everything = documents(spark, [" ".join(words) for n in range(9) for words in product("ab?", repeat=n)])
     scored = BigramModel.fit(training, sampling).score(everything)
     assert scored.selectExpr("sum(pow(10, score))").first()[0] == approx(1, abs=2e-5)
+    monkeypatch.setattr(language_model, "_LARGEST_DIRECT_GRID", 1)
     assert_same_rows(BigramModel.fit(training.repartition(5), sampling).score(everything, passes=1), scored)
 
 
