@@ -18,8 +18,7 @@ from shelfrank.llm.expressions import let, text_or_empty
 from shelfrank.llm.kernels import subwords
 from shelfrank.llm.kernels.subwords import Classifier
 from shelfrank.llm.kernels.texts import by_size
-from shelfrank.operators.joins import join_skewed
-from shelfrank.operators.ordering import top_per_group
+from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.workspace import materialize
 
 UNDETERMINED = "und"
@@ -31,8 +30,8 @@ _CALIBRATION_EVERY = 5
 class LanguageTraining:
     """How the classifier is fitted.
 
-    The sample has up to ``sample_rows`` different texts, drawn evenly from the languages but at most
-    ``language_rows`` from one, and of each text ``sample_chars`` characters from a random place. A
+    The sample has up to ``sample_rows`` different texts, drawn evenly from the languages and about
+    ``language_rows`` from each, and of each text ``sample_chars`` characters from a random place. A
     fifth of it is set aside for calibration. A prediction is accepted if its score is above one half,
     and high enough that no more than ``max_error`` of the accepted calibration cases were wrong.
     """
@@ -64,7 +63,7 @@ class LanguageIdentifier:
             return cls((UNDETERMINED,), Classifier(np.zeros((1, 1), np.float32), np.zeros((1, 1))), 1.0)
         texts = np.array(sample["text"].to_pylist(), object)
         languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-        aside = sample["rank"].to_numpy() % _CALIBRATION_EVERY == 0
+        aside = (np.arange(len(labels)) - labels.searchsorted(labels) + 1) % _CALIBRATION_EVERY == 0
 
         shape = training.buckets, training.dimensions, len(languages)
         descent = training.epochs, training.learning_rate, training.seed
@@ -123,16 +122,19 @@ def _letters() -> Column:
 
 
 def _sample(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
-    """(lang, rank, text). Rows are chosen by a hash of their text, so that no text is sorted or shuffled for it."""
-    draw = F.xxhash64(F.lit(training.seed), "text").alias("draw")
+    """(lang, place, text), in a random order within each language. Only the sampled texts are shuffled.
+
+    A text's hash, scaled by its language's number of texts, is about its ``place`` in that order.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 1).alias("draw")
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", draw)
-    ranked = top_per_group(usable.select("lang", "draw").distinct(), ["lang"], "draw", training.language_rows)
-    chosen = materialize(ranked.orderBy("rank", "lang").limit(training.sample_rows))
+    sizes = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    placed = join_skewed(usable, as_lookup(sizes), "lang").withColumn("place", F.col("draw") / 2.0**63 * F.col("texts"))
 
     def stretch(letters: Column) -> Column:
-        places = F.greatest(F.length(letters) - training.sample_chars, F.lit(0)) + 1
-        return F.substring(letters, F.pmod("draw", places).cast("int") + 1, training.sample_chars)
+        starts = F.greatest(F.length(letters) - training.sample_chars, F.lit(0)) + 1
+        return F.substring(letters, F.pmod("draw", starts).cast("int") + 1, training.sample_chars)
 
-    rows = join_skewed(usable, F.broadcast(chosen), ["lang", "draw"])
-    sample = rows.select("lang", "rank", let(_letters(), stretch).alias("text")).distinct()
-    return sample.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
+    drawn = placed.where(F.col("place") < training.language_rows)
+    sample = drawn.select("lang", "place", let(_letters(), stretch).alias("text")).distinct()
+    return sample.orderBy("place", "lang").limit(training.sample_rows).toArrow().sort_by("lang")
