@@ -16,10 +16,10 @@ _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def by_size(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has about ``size`` bytes in ``column``, or one longer value."""
+    """Cut batches after each row with which ``column`` reaches another ``size`` bytes."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        firsts = np.unique(np.cumsum(lengths) // size, return_index=True)[1].tolist()
+        firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)[1].tolist()
         yield from (batch[first:end] for first, end in zip(firsts, [*firsts[1:], len(batch)]))
 
 

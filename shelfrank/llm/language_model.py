@@ -13,7 +13,7 @@ a few totals ever leave the executors.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -21,15 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.batches import map_batches
 from shelfrank.llm.kernels import bigrams
 from shelfrank.llm.kernels.bigrams import SUMS, Sweep, Tokens
 from shelfrank.llm.kernels.pieces import PIECES, Inbox, Piece, to_batch, unpack_all
 from shelfrank.llm.kernels.seating import PitmanYor
-from shelfrank.llm.kernels.texts import by_size
 from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.workspace import build_table, materialize
 
-_BATCH_BYTES = 8 << 20
 _KEYS = ("context_keys", "dish_keys")
 _LARGEST_DIRECT_GRID = 24
 _MOST_SHARDS = 4096
@@ -69,12 +68,8 @@ class Grid:
         work = partial(work, grid=self.size, rows=rows)
         if self.size <= _LARGEST_DIRECT_GRID:
             return _from_texts(texts, work)
-
-        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (to_batch(work(Tokens(*unpack_all(batch)))) for batch in by_size(batches, _BATCH_BYTES, "data"))
-
         by_row = _from_texts(texts, partial(Tokens.by_row, grid=self.size, rows=rows))
-        return _row_by_row(by_row).mapInArrow(relay, PIECES)
+        return _map_rows(by_row, lambda pieces: to_batch(work(Tokens(*unpack_all(pieces)))), PIECES)
 
     def to_cells(self, pieces: DataFrame) -> DataFrame:
         """Copy the pieces for a whole row or column to each of its cells."""
@@ -176,24 +171,17 @@ class BigramModel:
         copy = F.explode(F.when(F.col("part") == "tokens", one).otherwise(every).cast("array<int>"))
         score = partial(bigrams.score_tokens, samples=self.samples, shards=min(grid.size**2, _MOST_SHARDS))
         sums = grid.apply(score, pieces.withColumn("copy", copy), busy.agg(F.max("copies")).first()[0] or 1)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(bigrams.sum_scores, by_size(batches, _BATCH_BYTES, "data"))
-
         schema = "key long, n_tokens long, n_known long, base_score double, score double"
-        return _row_by_row(sums).mapInArrow(add_up, schema)
+        return _map_rows(sums, bigrams.sum_scores, schema)
 
 
-def _row_by_row(pieces: DataFrame) -> DataFrame:
-    """Bring pieces of the same ``row`` next to each other. A row that has too many is split over several tasks."""
-    return pieces.hint("rebalance", "row").sortWithinPartitions("row")
+def _map_rows(pieces: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Run ``work`` on batches of pieces that mostly share their ``row``. A busy row is split over several tasks."""
+    return map_batches(pieces.hint("rebalance", "row").sortWithinPartitions("row"), work, schema, "data")
 
 
 def _from_texts(texts: DataFrame, work: Callable[[Tokens], Iterable[Piece]]) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_batch(work(Tokens.of(batch))) for batch in by_size(batches, _BATCH_BYTES))
-
-    return texts.mapInArrow(run, PIECES)
+    return map_batches(texts, lambda batch: to_batch(work(Tokens.of(batch))), PIECES)
 
 
 def _parts(pieces: DataFrame, *names: str) -> DataFrame:

@@ -15,7 +15,6 @@ So no pairs are ever listed, a tile reports at most one link per text, and no li
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -25,14 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import to_lists
+from shelfrank.llm.batches import map_batches
 from shelfrank.llm.expressions import text_or_empty
 from shelfrank.llm.kernels.minhash import join_tile, shingle_sets, signatures
-from shelfrank.llm.kernels.texts import by_size
 from shelfrank.operators.grouping import connected_components
 from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.workspace import build_table, materialize, task_slots
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -104,13 +103,13 @@ def _digested(docs: DataFrame) -> DataFrame:
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """(doc_id, digest, n_shingles, signature, node). ``node`` names a row once the result is stored."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, _BATCH_BYTES):
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
-            yield sized.append_column("signature", to_lists(signatures(sets, similarity.coordinates)))
+    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        sized = batch.drop_columns("text").append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
+        return sized.append_column("signature", to_lists(signatures(sets, similarity.coordinates)))
 
-    signed = _digested(docs).mapInArrow(sign, "doc_id long, digest binary, n_shingles long, signature array<long>")
+    schema = "doc_id long, digest binary, n_shingles long, signature array<long>"
+    signed = map_batches(_digested(docs), sign, schema, size=_BATCH_BYTES)
     return signed.withColumn("node", F.monotonically_increasing_id())
 
 

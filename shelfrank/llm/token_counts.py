@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.batches import map_batches
 from shelfrank.llm.expressions import text_or_empty
 from shelfrank.llm.kernels.pretokens import LONGEST_STORED, PreTokenCounter, build_table
 from shelfrank.llm.kernels.texts import by_size, fingerprints
@@ -54,17 +55,16 @@ def count_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, loo
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "table": table})
     cache_size = lookup.cache_size
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         # A worker keeps a broadcast value between tasks, and with it the cache.
         state = shared.value
         if "counter" not in state:
             state["counter"] = PreTokenCounter(state["definition"], cache_size)
-        for batch in by_size(batches, _BATCH_BYTES):
-            n_tokens = state["counter"].count(batch["text"].to_pylist(), state["table"])
-            yield batch.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(n_tokens))
+        n_tokens = state["counter"].count(batch["text"].to_pylist(), state["table"])
+        return batch.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(n_tokens))
 
     measured = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return measured.mapInArrow(count, measured.drop("text").schema.add("n_tokens", "long"))
+    return map_batches(measured, count, measured.drop("text").schema.add("n_tokens", "long"), size=_BATCH_BYTES)
 
 
 def _read_definition(path: Path) -> str:
