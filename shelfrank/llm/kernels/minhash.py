@@ -48,7 +48,7 @@ def join_tile(tile: pa.Table, width: int, percent: int, min_collisions: int) ->
     found so far are those collisions read from the signatures. Candidates already in the row's
     class are skipped too, so a group of near copies costs about one comparison of sets per row.
     """
-    sets = shingle_sets(tile["text"].combine_chunks(), width)
+    sets = _FullSets(shingle_sets(tile["text"].combine_chunks(), width))
     signed = to_matrix(tile["signature"], dtype=np.int64)
     prefixes = pc.list_flatten(tile["prefix"]).to_numpy()
     bounds = np.cumulative_sum(pc.list_value_length(tile["prefix"]).to_numpy(), include_initial=True)
@@ -63,16 +63,27 @@ def join_tile(tile: pa.Table, width: int, percent: int, min_collisions: int) ->
         merged = np.bincount(posted[ranges(list_starts[own], list_ends[own] - list_starts[own])], minlength=len(tile))
         candidates = np.flatnonzero((merged > 0) & unprobed & (labels != labels[row]))
         collisions = (signed[candidates] == signed[row]).sum(axis=1)
-        likeliest = np.argsort(-collisions)[: np.count_nonzero(collisions >= min_collisions)]
-        for other in candidates[likeliest].tolist():
-            if labels[other] != labels[row] and _are_similar(sets[row], sets[other], percent):
-                labels[labels == labels[other]] = labels[row]
+        matching = candidates[collisions >= min_collisions]
+        if len(matching) and len(confirmed := sets.similar(row, matching, percent)):
+            labels[np.isin(labels, labels[confirmed])] = labels[row]
     return labels
 
 
-def _are_similar(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
-    common = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
-    return 100 * common >= percent * (len(first) + len(second) - common)
+class _FullSets:
+    """A tile's shingle sets, numbered so that one can be intersected with many at once."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        distinct, self._numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self._sizes, self._marked_by = np.array(list(map(len, sets))), np.full(len(distinct), -1, np.int32)
+        self._starts = self._sizes.cumsum() - self._sizes
+
+    def similar(self, row: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those of ``others`` whose intersection with ``row`` is at least ``percent`` of their union."""
+        size, sizes = self._sizes[row], self._sizes[others]
+        self._marked_by[self._numbers[self._starts[row] :][:size]] = row
+        is_shared = self._marked_by[self._numbers[ranges(self._starts[others], sizes)]] == row
+        common = np.add.reduceat(is_shared, sizes.cumsum() - sizes)
+        return others[100 * common >= percent * (size + sizes - common)]
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -32,6 +32,7 @@ from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.workspace import build_table, materialize, task_slots
 
 _BATCH_BYTES = 2 << 20
+_TILES_PER_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,8 @@ class Similarity:
     """Documents are linked if their sets of ``shingle_words``-word runs overlap by ``percent`` of their union.
 
     The match threshold on the ``coordinates`` is set so that a pair at exactly that similarity is
-    missed with a probability under ``miss_rate``. A block has about ``block_rows`` texts, and fewer
-    if they have over ``row_shingles`` shingles; that changes the work, not the result.
+    missed with a probability under ``miss_rate``. A block has up to about ``block_shingles``, and
+    ``block_rows`` texts, or ``visit_rows`` when strays visit it. Those change the work, not the result.
     """
 
     shingle_words: int = 5
@@ -48,7 +49,8 @@ class Similarity:
     coordinates: int = 128
     miss_rate: float = 1e-6
     block_rows: int = 128
-    row_shingles: int = 4000
+    visit_rows: int = 512
+    block_shingles: int = 500_000
 
     @property
     def min_collisions(self) -> int:
@@ -146,40 +148,54 @@ def _near_links(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> D
     prefixes = materialize(_prefixes(signed, similarity))
     texts = materialize(_with_texts(docs, signed, prefixes))
     members = materialize(_neighbourhoods(prefixes).join(texts.select("node", "n_shingles"), "node"))
-    load = F.sum(F.greatest(F.col("n_shingles") / similarity.row_shingles, F.lit(1.0)))
-    n_blocks = F.ceil(load / similarity.block_rows)
-    sizes = materialize(members.groupBy("pivot").agg(n_blocks.alias("blocks")))
+    within = _join_within_blocks(members, texts, similarity)
+    return within.union(_join_strays(within, texts, similarity)).select("doc_id", "parent")
 
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
 
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-    def joined(seats: DataFrame, n_tiles: int) -> DataFrame:
-        return materialize(_join_tiles(join_skewed(seats, texts, "node"), n_tiles, similarity))
-
-    dealt = join_skewed(members, sizes, "pivot").select("pivot", "node", own("blocks").alias("block"))
-    heads = sizes.select("pivot", F.col("pivot").alias("node"), every("blocks").alias("block"))
+def _join_within_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join each block of a neighbourhood with itself and a copy of the pivot."""
+    sizes = materialize(members.groupBy("pivot").agg(_blocks(similarity, similarity.block_rows).alias("blocks")))
+    dealt = join_skewed(members, sizes, "pivot").select("pivot", "node", _own("blocks").alias("block"))
+    heads = sizes.select("pivot", F.col("pivot").alias("node"), _every("blocks").alias("block"))
     roles = {"visit": F.lit(0), "probes": F.lit(True), "attached": F.col("node") == F.col("pivot")}
-    within = joined(dealt.union(heads).withColumns(roles), sizes.agg(F.sum("blocks")).first()[0] or 0)
+    n_tiles = sizes.agg(F.sum("blocks")).first()[0] or 0
+    return _join_tiles(dealt.union(heads).withColumns(roles), texts, n_tiles, similarity)
+
 
-    spread = join_skewed(within.where("node != pivot"), sizes.where("blocks > 1"), "pivot")
-    strays = spread.where("NOT attached")
-    visits = materialize(strays.groupBy("pivot", "blocks").agg(n_blocks.alias("visits")))
-    n_tiles = visits.agg(F.sum(F.col("blocks") * F.col("visits"))).first()[0]
+def _join_strays(within: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """In neighbourhoods of several blocks, let each block of strays visit each block of members."""
+    members, is_stray = within.where("node != pivot"), ~F.col("attached")
+    sizes = members.groupBy("pivot").agg(
+        _blocks(similarity, similarity.block_rows).alias("earlier_blocks"),
+        _blocks(similarity, similarity.visit_rows).alias("blocks"),
+        _blocks(similarity, similarity.visit_rows, is_stray).alias("visits"),
+    )
+    sizes = materialize(sizes.where("earlier_blocks > 1 AND visits > 0"))
+    n_tiles = sizes.agg(F.sum(F.col("blocks") * F.col("visits"))).first()[0]
     if not n_tiles:
-        return within.select("doc_id", "parent")
-    hosts = join_skewed(spread, visits.drop("blocks"), "pivot")
-    guests = hosts.where("NOT attached")
-    hosts = hosts.select("pivot", "node", "attached", own("blocks").alias("block"), every("visits").alias("visit"))
-    guests = guests.select("pivot", "node", "attached", every("blocks").alias("block"), own("visits").alias("visit"))
-    across = joined(hosts.withColumn("probes", F.lit(False)).union(guests.withColumn("probes", F.lit(True))), n_tiles)
-    return within.union(across).select("doc_id", "parent")
+        return within.limit(0)
+    members, seat = join_skewed(members, sizes, "pivot"), ("pivot", "node", "attached")
+    hosts = members.select(*seat, _own("blocks"), _every("visits"), F.lit(False))
+    guests = members.where(is_stray).select(*seat, _every("blocks"), _own("visits"), F.lit(True))
+    return _join_tiles(hosts.union(guests).toDF(*seat, "block", "visit", "probes"), texts, n_tiles, similarity)
+
+
+def _blocks(similarity: Similarity, rows: int, counted: Column | bool = True) -> Column:
+    """Aggregate: how many blocks of up to ``rows`` texts the ``counted`` rows fill."""
+    share = F.greatest(F.col("n_shingles") * rows, F.lit(similarity.block_shingles))
+    return F.ceil(F.sum(F.when(F.lit(counted), share)) / (rows * similarity.block_shingles))
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _every(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
-def _join_tiles(rows: DataFrame, n_tiles: int, similarity: Similarity) -> DataFrame:
-    """Each row's ``parent``, the smallest doc_id of its class in the tile, and whether it is now ``attached``."""
+def _join_tiles(seats: DataFrame, texts: DataFrame, n_tiles: int, similarity: Similarity) -> DataFrame:
+    """Each seat's ``parent``, the smallest doc_id of its class in the tile, and whether it is now ``attached``."""
     settings = similarity.shingle_words, similarity.percent, similarity.min_collisions
 
     def link(tile: pa.Table) -> pa.Table:
@@ -191,7 +207,7 @@ def _join_tiles(rows: DataFrame, n_tiles: int, similarity: Similarity) -> DataFr
         return result.append_column("parent", [smallest[labels]]).append_column("attached", [attached[labels]])
 
     tile = ["pivot", "block", "visit"]
-    width = max(2 * task_slots(rows.sparkSession), n_tiles // 500)
-    needed = rows.select(*tile, "node", "doc_id", "n_shingles", "text", "signature", "prefix", "probes", "attached")
+    width = max(2 * task_slots(seats.sparkSession), n_tiles // _TILES_PER_TASK)
+    rows = join_skewed(seats, texts.drop("digest", "typicality"), "node")
     schema = "pivot long, node long, doc_id long, n_shingles long, parent long, attached boolean"
-    return needed.repartition(width, *tile).groupBy(tile).applyInArrow(link, schema)
+    return materialize(rows.repartition(width, *tile).groupBy(tile).applyInArrow(link, schema))

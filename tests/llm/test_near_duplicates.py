@@ -33,7 +33,7 @@ def test_no_link_is_lost_between_blocks(spark, block_rows):
     texts += [" ".join(words[first : first + 80]) for first in range(0, 120, 8)]
     texts += [prose(103, 2), prose(83, 2), prose(103, 3), prose(82, 3)]
     docs = documents(spark, texts, ids=rng.sample(range(-(2**40), 2**40), len(texts)))
-    found = find_near_duplicates(docs, Similarity(shingle_words=4, block_rows=block_rows))
+    found = find_near_duplicates(docs, Similarity(shingle_words=4, block_rows=block_rows, visit_rows=7))
     assert_same_rows(found, run_sql(statement("near_duplicates"), documents=docs))
 
 
@@ -50,8 +50,8 @@ def test_a_tile_of_near_copies_takes_one_comparison_for_each(monkeypatch):
     signed = minhash.signatures(minhash.shingle_sets(texts, 5), 128).tolist()
     roles = {"probes": [True] * 100, "attached": [False] * 100}
     tile = pa.table({"text": texts, "signature": signed, "prefix": signed, **roles})
-    compared, compare = [], minhash._are_similar
-    monkeypatch.setattr(minhash, "_are_similar", lambda *pair: compared.append(pair) or compare(*pair))
+    compared, compare = [], minhash._FullSets.similar
+    monkeypatch.setattr(minhash._FullSets, "similar", lambda *args: compared.extend(args[2]) or compare(*args))
     assert len(set(minhash.join_tile(tile, 5, 80, 80))) == 1 and len(compared) == 99
 
 
