@@ -89,14 +89,17 @@ def calibrate(model: Classifier, texts: Sequence[str], labels: np.ndarray) -> Cl
 
 
 def lowest_safe_score(model: Classifier, texts: Sequence[str], labels: np.ndarray, max_error: float) -> float:
-    """The lowest score from which on no more than ``max_error`` of the predictions for unseen texts are wrong."""
+    """The lowest score from which on no more than ``max_error`` of the predictions for unseen texts are wrong.
+
+    Mistakes alone are too few to place it, so the errors that the scores imply must stay within the bound too.
+    """
     predicted = model.probabilities(texts)
     best_first = np.argsort(-predicted.max(axis=1), kind="stable")
-    error_rates = np.cumsum((predicted.argmax(axis=1) != labels)[best_first]) / np.arange(1, len(texts) + 1)
-    passing = np.flatnonzero(error_rates <= max_error)
-    if error_rates[-1] <= max_error:
+    scores, wrong = predicted.max(axis=1)[best_first], (predicted.argmax(axis=1) != labels)[best_first]
+    if wrong.mean() <= max_error:
         return 0.0
-    return float(predicted[best_first[passing[-1]]].max()) if len(passing) else 1.0
+    errors = np.maximum(np.cumsum(wrong), np.cumsum(1 - scores))
+    return float(scores[errors <= max_error * np.arange(1, len(texts) + 1)].min(initial=1))
 
 
 def excerpt(text: str, random: np.random.Generator) -> str:

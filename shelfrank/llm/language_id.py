@@ -6,24 +6,24 @@ every whole text without a shuffle. Its scores are calibrated on documents that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.kernels.arrays import slices
 from shelfrank.llm.expressions import let, text_or_empty
 from shelfrank.llm.kernels import subwords
 from shelfrank.llm.kernels.subwords import Classifier
-from shelfrank.llm.kernels.texts import by_size
 from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.workspace import materialize
 
 UNDETERMINED = "und"
-_BATCH_BYTES = 4 << 20
 _CALIBRATION_EVERY = 5
+_TEXTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,7 @@ class LanguageTraining:
     ``language_rows`` from each, and of each text ``sample_chars`` characters from a random place. A
     fifth of it is set aside for calibration. A prediction is accepted if its score is above one half,
     and high enough that no more than ``max_error`` of the accepted calibration cases were wrong.
+    From ``sure_score`` on it always is, so that noisy labels cannot make the model reject everything.
     """
 
     sample_rows: int = 20_000
@@ -44,6 +45,7 @@ class LanguageTraining:
     epochs: int = 10
     learning_rate: float = 0.5
     max_error: float = 0.02
+    sure_score: float = 0.9
     seed: int = 42
 
 
@@ -75,7 +77,19 @@ class LanguageIdentifier:
             cases = [*texts[aside], *(subwords.excerpt(text, random) for text in texts[aside])]
             classifier = subwords.calibrate(classifier, cases, np.tile(labels[aside], 2))
             min_score = subwords.lowest_safe_score(classifier, texts[aside], labels[aside], training.max_error)
-        return cls(tuple(languages), classifier, min_score)
+        return cls(tuple(languages), classifier, min(min_score, training.sure_score))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """Read what ``save`` has written."""
+        stored = spark.read.parquet(path).first()
+        return cls(tuple(stored.languages), Classifier(**np.load(BytesIO(stored.parameters))), stored.min_score)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row."""
+        np.savez_compressed(parameters := BytesIO(), **vars(self.classifier))
+        row = {"languages": self.languages, "parameters": parameters.getvalue(), "min_score": self.min_score}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: (doc_id, lang_pred, score, accepted), from the text alone.
@@ -96,16 +110,17 @@ class LanguageIdentifier:
         # The size of this broadcast is fixed by ``buckets`` and ``dimensions``.
         parameters = docs.sparkSession.sparkContext.broadcast(vars(self.classifier))
 
-        def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            classifier = Classifier(**parameters.value)
-            for batch in by_size(batches, _BATCH_BYTES):
-                chances = classifier.probabilities(batch["text"].to_pylist())
-                decided = batch.drop_columns("text").append_column("best", pa.array(chances.argmax(axis=1), pa.int32()))
-                yield decided.append_column("score", pa.array(chances.max(axis=1)))
-
-        prepared = docs.select(row.alias("row"), _has_letter().alias("has_letter"), _letters().alias("text"))
-        schema = prepared.drop("text").schema.add("best", "integer").add("score", "double")
-        scored = prepared.mapInArrow(classify, schema)
+        # Only the text goes to Python, and only two numbers come back.
+        @F.arrow_udf("best int, score double")
+        def classify(texts: pa.Array) -> pa.Array:
+            classifier, runs = Classifier(**parameters.value), slices(len(texts), _TEXTS_AT_ONCE)
+            chances = np.concatenate([classifier.probabilities(texts[run].to_pylist()) for run in runs])
+            decided = {"best": chances.argmax(axis=1).astype(np.int32), "score": chances.max(axis=1)}
+            return pa.record_batch(decided).to_struct_array()
+
+        # As a generator the model runs once, however many filters and projections use its results.
+        decision = F.inline(F.array(classify(_letters())))
+        scored = docs.select(row.alias("row"), _has_letter().alias("has_letter"), decision)
         language = F.when(F.col("has_letter"), F.lit(list(self.languages))[F.col("best")]).otherwise(UNDETERMINED)
         score = F.when(language != UNDETERMINED, F.col("score")).otherwise(0.0)
         accepted = (score > 0.5) & (score >= self.min_score)

@@ -49,6 +49,12 @@ def test_the_whole_text_counts_and_unknown_scripts_are_rejected(spark, model):
     assert [row[1:] for row in rows[3:]] == [("und", 0, False)] * 3
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    docs = documents(spark, ["abcd wxyz", "klm"])
+    assert tuples(LanguageIdentifier.load(spark, str(tmp_path / "model")).predict(docs)) == tuples(model.predict(docs))
+
+
 def test_scores_are_calibrated_where_two_languages_are_hard_to_tell_apart(spark):
     def corpus(seeds):
         texts = [babble(("aaabbcd", "aabbbcd")[seed % 2], 1 + seed % 31, seed) for seed in seeds]
@@ -73,3 +79,11 @@ def test_too_little_to_learn_from(spark, texts, lang, expected):
     fitted = LanguageIdentifier.fit(documents(spark, texts, langs=(lang,)), SMALL)
     ((_, language, score, accepted),) = tuples(fitted.predict(documents(spark, ["abc"])))
     assert (language, accepted) == (expected, expected != "und") and np.isfinite(score)
+
+
+def test_wrong_labels_do_not_make_it_reject_clear_texts(spark):
+    texts = [babble(("abcd", "wxyz")[seed % 2], 30, seed) for seed in range(1000)]
+    labels = ["aw"[(seed + (seed % 25 == 0)) % 2] for seed in range(1000)]
+    docs = documents(spark, texts, langs=labels)
+    rows = tuples(LanguageIdentifier.fit(docs, SMALL).predict(docs), "doc_id", "lang_pred", "accepted")
+    assert rows == [(seed, "aw"[seed % 2], True) for seed in range(1000)]
