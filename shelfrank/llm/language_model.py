@@ -12,13 +12,14 @@ a few totals ever leave the executors.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import map_batches
@@ -127,6 +128,20 @@ class BigramModel:
 
         return cls(build_table(docs.sparkSession, steps), grid, tuple(sweeps[-sampling.samples :]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BigramModel:
+        """Open what ``save`` has written."""
+        stored = json.loads(spark.read.text(f"{folder}/totals.json").first().value)
+        priors = {level: PitmanYor(**stored["samples"][0][level]) for level in ("contexts", "root")}
+        samples = tuple(Sweep(**sample | priors) for sample in stored["samples"])
+        return cls(spark.read.schema(PIECES).parquet(f"{folder}/pieces.parquet"), Grid(stored["grid"]), samples)
+
+    def save(self, folder: str) -> None:
+        """Keep the model beyond this application. Fails if ``folder`` holds one already."""
+        self.pieces.write.parquet(f"{folder}/pieces.parquet")
+        totals = json.dumps({"grid": self.grid.size, "samples": list(map(asdict, self.samples))})
+        self.pieces.sparkSession.range(1, numPartitions=1).select(F.lit(totals)).write.text(f"{folder}/totals.json")
+
     @property
     def train_tokens(self) -> int:
         return self.samples[0].n_tokens

@@ -93,7 +93,7 @@ def test_the_report_counts_like_a_dictionary_and_beats_the_unigram_model(spark,
     assert sum(row[5] for row in rows if row[1]) < sum(row[6] for row in rows if row[1]) < 0
 
 
-def test_a_corpus_without_repeats_has_one_seating_and_so_exact_scores(spark):
+def test_a_corpus_without_repeats_has_one_seating_and_so_exact_scores(spark, tmp_path):
     training = "a b c d e f g"
     pairs = set(pairwise([None, *tokens(training)]))
 
@@ -104,8 +104,8 @@ def test_a_corpus_without_repeats_has_one_seating_and_so_exact_scores(spark):
 
     texts = [*ODD_TEXTS, "A B c", "g a new b", "a b " * 100_000, "twin", "twin", "no id"]
     ids = [*range(len(texts) - 3), 99, 99, None]
-    model = BigramModel.fit(documents(spark, [training]), replace(QUICK, cell_bytes=2))
-    scored = model.score(with_clashes(documents(spark, texts, ids=ids)))
+    BigramModel.fit(documents(spark, [training]), replace(QUICK, cell_bytes=2)).save(str(tmp_path))
+    scored = BigramModel.load(spark, str(tmp_path)).score(with_clashes(documents(spark, texts, ids=ids)))
     expected = [sum(math.log10(chance(*pair)) for pair in pairwise([None, *tokens(text)])) for text in texts]
     assert tuples(scored, "doc_id", "score") == [(doc_id, approx(score)) for doc_id, score in zip(ids, expected)]
 
