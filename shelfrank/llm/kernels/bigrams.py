@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.kernels.pieces import Inbox, Piece, pack, unpack_all
+from shelfrank.llm.kernels.pieces import SHARE, Inbox, Piece, pack, unpack_all
 from shelfrank.llm.kernels.seating import PitmanYor
 from shelfrank.llm.kernels.texts import hashed_words
 
@@ -22,7 +22,7 @@ SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "sc
 # The token that ends every text, and is the context of every first word.
 _BOUNDARY = 0
 _DISH_BITS = 32
-_MERGED_AT_ONCE = 1 << 20
+_ENTRIES_AT_ONCE = 1 << 20
 _ADDED_COUNT = 0.1
 
 
@@ -68,15 +68,19 @@ class Tokens(NamedTuple):
         dishes = np.insert(words.view(np.int64), n_words.cumsum(), _BOUNDARY)
         return cls(np.roll(dishes, 1), dishes, np.repeat(batch["key"].to_numpy(), n_words + 1))
 
+    def cells(self, grid: int) -> np.ndarray:
+        """The number of each token's cell, counted row by row."""
+        return self.contexts % grid * grid + self.dishes % grid
+
     def by_row(self, grid: int, rows: range) -> Iterator[Piece]:
         """The tokens of each of these rows, to be sorted into cells by another task."""
         for row, members in _grouped(self.contexts % grid):
             if row in rows:
-                yield Piece(row, None, "tokens", pack(*(values[members] for values in self)))
+                yield Piece(row, None, SHARE, pack(*(values[members] for values in self)))
 
     def by_cell(self, grid: int, rows: range) -> Iterator[tuple[int, int, np.ndarray, list[np.ndarray]]]:
         """Per cell in these rows: its tokens' positions, and their contexts and dishes as distinct hashes and codes."""
-        for cell, members in _grouped(self.contexts % grid * grid + self.dishes % grid):
+        for cell, members in _grouped(self.cells(grid)):
             if cell // grid in rows:
                 sides = [pa.array(side[members]).dictionary_encode() for side in (self.contexts, self.dishes)]
                 coded = [np.asarray(part, np.int64) for side in sides for part in (side.dictionary, side.indices)]
@@ -86,12 +90,12 @@ class Tokens(NamedTuple):
 def count_words(tokens: Tokens, grid: int) -> Iterator[Piece]:
     keys, counts = np.unique(tokens.dishes, return_counts=True)
     for row, members in _grouped(keys % grid):
-        yield Piece(row, None, "words", pack(keys[members], counts[members]))
+        yield Piece(row, None, SHARE, pack(keys[members], counts[members]))
 
 
 def merge_words(inbox: Inbox) -> Iterator[Piece]:
     """Every token but a text's last is the context of the next, so contexts and dishes have the same counts."""
-    keys, counts = _summed(inbox.all("words"))
+    keys, counts = _summed(inbox.shares())
     for role, place in (("context", (inbox.row, None)), ("dish", (None, inbox.row))):
         yield Piece(*place, f"{role}_keys", pack(np.diff(keys, prepend=0)), len(keys))
         yield Piece(*place, f"{role}_counts", pack(counts), int(counts.sum()))
@@ -100,7 +104,7 @@ def merge_words(inbox: Inbox) -> Iterator[Piece]:
 def count_pairs(tokens: Tokens, grid: int, rows: range) -> Iterator[Piece]:
     for row, col, _, (context_keys, contexts, dish_keys, dishes) in tokens.by_cell(grid, rows):
         pairs, counts = np.unique(contexts * len(dish_keys) + dishes, return_counts=True)
-        yield Piece(row, col, "counted", pack(context_keys, dish_keys, np.diff(pairs, prepend=0), counts))
+        yield Piece(row, col, SHARE, pack(context_keys, dish_keys, np.diff(pairs, prepend=0), counts))
 
 
 def merge_pairs(inbox: Inbox) -> Iterator[Piece]:
@@ -111,7 +115,7 @@ def merge_pairs(inbox: Inbox) -> Iterator[Piece]:
         contexts, dishes = _find(known_contexts, context_keys)[contexts], _find(known_dishes, dish_keys)[dishes]
         return contexts << _DISH_BITS | dishes, counts
 
-    pairs, customers = _summed(renumbered(*arrays) for arrays in inbox.all("counted"))
+    pairs, customers = _summed(renumbered(*arrays) for arrays in inbox.shares())
     yield Piece(inbox.row, inbox.col, "pairs", pack(np.diff(pairs, prepend=0)))
     yield Piece(inbox.row, inbox.col, "customers", pack(customers), int(customers.sum()))
 
@@ -124,15 +128,15 @@ def seat_contexts(inbox: Inbox, last: Sweep) -> Iterator[Piece]:
         rates = last.contexts.draw_rates(inbox.one(last.part("context_tables")), last.random(inbox.row, None))
         rates = rates[contexts] * last.root_probabilities(inbox)[dishes]
         tables = last.contexts.draw_tables(inbox.one("customers"), rates, last.random(inbox.row, inbox.col))
-    yield Piece(inbox.row, inbox.col, "tables", pack(tables))
-    yield Piece(inbox.row, None, "tables", pack(np.bincount(contexts, tables)))
-    yield Piece(None, inbox.col, "tables", pack(np.bincount(dishes, tables)))
+    yield Piece(inbox.row, inbox.col, SHARE, pack(tables))
+    yield Piece(inbox.row, None, SHARE, pack(np.bincount(contexts, tables)))
+    yield Piece(None, inbox.col, SHARE, pack(np.bincount(dishes, tables)))
 
 
 def seat_root(inbox: Inbox, last: Sweep) -> Iterator[Piece]:
     """Complete a sweep. Each table of a context is a customer of the root, so a column's sums are seated there."""
     sums = np.empty(0, np.int64)
-    for (tables,) in inbox.all("tables"):
+    for (tables,) in inbox.shares():
         sums = np.pad(sums, (0, max(len(tables) - len(sums), 0)))
         sums[: len(tables)] += tables
     if inbox.row is not None:
@@ -145,12 +149,18 @@ def seat_root(inbox: Inbox, last: Sweep) -> Iterator[Piece]:
         yield Piece(inbox.row, inbox.col, last.part(name, ahead=1), pack(values), int(values.sum()))
 
 
+def sample_cells(tokens: Tokens, grid: int, stride: int) -> Iterator[Piece]:
+    """About how many of the tokens each cell would get, judged by one in every ``stride``."""
+    cells, counts = np.unique(Tokens(*(values[::stride] for values in tokens)).cells(grid), return_counts=True)
+    return (Piece(*divmod(cell, grid), SHARE, b"", n * stride) for cell, n in zip(cells.tolist(), counts.tolist()))
+
+
 def address_tokens(tokens: Tokens, grid: int, rows: range) -> Iterator[Piece]:
     """Each cell's tokens, with the keys of their texts and the lengths of their runs."""
     for row, col, members, coded in tokens.by_cell(grid, rows):
         keys = tokens.keys[members]
         firsts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
-        yield Piece(row, col, "tokens", pack(*coded, keys[firsts], np.diff(firsts, append=len(keys))))
+        yield Piece(row, col, SHARE, pack(*coded, keys[firsts], np.diff(firsts, append=len(keys))))
 
 
 def score_tokens(inbox: Inbox, samples: Sequence[Sweep], shards: int) -> Iterator[Piece]:
@@ -168,17 +178,17 @@ def score_tokens(inbox: Inbox, samples: Sequence[Sweep], shards: int) -> Iterato
     parents = np.column_stack([sample.root_probabilities(inbox) for sample in samples])
     unigram = np.log10((dish_counts + _ADDED_COUNT) / (model.n_tokens + _ADDED_COUNT * (model.n_types + 1)))
 
-    found = [[np.empty(0, np.int64)] * 3 + [np.empty(0)] * 2]
-    for context_keys, contexts, dish_keys, dishes, keys, runs in inbox.all("tokens"):
+    def scored(context_keys, contexts, dish_keys, dishes, keys, runs) -> list[np.ndarray]:
         contexts, dishes = _find(known_contexts, context_keys)[contexts], _find(known_dishes, dish_keys)[dishes]
         pairs = _find(known_pairs, contexts << _DISH_BITS | dishes)
         fresh = np.einsum("ij,ij->i", openness.take(contexts, axis=0), parents.take(dishes, axis=0)) / len(samples)
         chances = model.contexts.predict(customers[pairs], mean_tables[pairs], fresh, context_counts[contexts])
         per_token = (dishes < len(known_dishes)).astype(np.int64), unigram[dishes], np.log10(chances)
-        found.append([keys, runs, *(np.add.reduceat(terms, runs.cumsum() - runs) for terms in per_token)])
-    keys, *sums = (np.concatenate(parts).view(np.int64) for parts in zip(*found))
-    for shard, members in _grouped(keys % shards):
-        yield Piece(shard, None, "sums", pack(keys[members], *(values[members] for values in sums)))
+        return [keys, runs, *(np.add.reduceat(terms, runs.cumsum() - runs) for terms in per_token)]
+
+    for keys, *sums in _in_lots(scored(*arrays) for arrays in inbox.shares()):
+        for shard, members in _grouped(keys % shards):
+            yield Piece(shard, None, SHARE, pack(keys[members], *(values[members].view(np.int64) for values in sums)))
 
 
 def sum_scores(pieces: pa.RecordBatch) -> pa.RecordBatch:
@@ -197,21 +207,26 @@ def _grouped(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(present.tolist(), np.split(order, sizes[present].cumsum()))
 
 
-def _summed(parts: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and summed counts of many (keys, counts), merged as they come to keep memory bounded."""
-
-    def merged(waiting: list) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*waiting))
-        distinct, groups = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(groups, counts, len(distinct)).astype(np.int64)
-
-    waiting, unmerged = [(np.empty(0, np.int64),) * 2], 0
+def _in_lots(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Join many short tables of arrays into a few of bounded length."""
+    waiting, length = [], 0
     for part in parts:
         waiting.append(part)
-        unmerged += len(part[0])
-        if unmerged > max(_MERGED_AT_ONCE, len(waiting[0][0])):
-            waiting, unmerged = [merged(waiting)], 0
-    return merged(waiting)
+        length += len(part[0])
+        if length >= _ENTRIES_AT_ONCE:
+            yield list(map(np.concatenate, zip(*waiting)))
+            waiting, length = [], 0
+    if waiting:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
+def _summed(parts: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and summed counts of many (keys, counts), merged as they come."""
+    distinct, totals = np.empty(0, np.int64), np.empty(0)
+    for keys, counts in _in_lots(parts):
+        distinct, groups = np.unique(np.append(distinct, keys), return_inverse=True)
+        totals = np.bincount(groups, np.append(totals, counts))
+    return distinct, totals.astype(np.int64)
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -2,44 +2,57 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+SHARE = None
 PIECES = "row int, col int, part string, data binary, total long"
 _ARROW_TYPES = (pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.int64())
 
 
 class Piece(NamedTuple):
-    """Packed arrays for one cell of a grid. Without ``col`` they are for a whole row, without ``row`` for a column."""
+    """Packed arrays for one cell of a grid. Without ``col`` they are for a whole row, without ``row`` for a column.
+
+    A place gets each named ``part`` once, and any number of pieces that are a ``SHARE`` of its work.
+    """
 
     row: int | None
     col: int | None
-    part: str
+    part: str | None
     data: bytes
     total: int = 0
 
 
 class Inbox:
-    """The pieces that have met at one place of the grid, by part."""
-
-    def __init__(self, pieces: pa.Table) -> None:
-        self.row, self.col = pieces["row"][0].as_py(), pieces["col"][0].as_py()
-        self._parts = defaultdict(list)
-        for part, data in zip(pieces["part"].to_pylist(), pieces["data"]):
-            self._parts[part].append(data.as_buffer())
-
-    def all(self, part: str) -> Iterator[list[np.ndarray]]:
-        """The arrays of each piece of a part, unpacked one piece at a time."""
-        return map(unpack, self._parts[part])
+    """The pieces for one place, named parts first. Those are held; the shares stream past."""
+
+    def __init__(self, row: int | None, col: int | None, pieces: Iterator[Piece]) -> None:
+        self.row, self.col, self._parts, self._shares = row, col, {}, iter(())
+        for piece in pieces:
+            if piece.part is SHARE:
+                self._shares = chain([piece], pieces)
+                break
+            self._parts[piece.part] = piece.data
+
+    @classmethod
+    def of_each_place(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Inbox]:
+        """The inboxes in batches that are sorted by place and part."""
+        rows = (row for batch in batches for row in zip(*batch.select(Piece._fields).columns))
+        pieces = (Piece(*(value.as_py() for value in row)) for row in rows)
+        return (cls(*place, arrived) for place, arrived in groupby(pieces, lambda piece: (piece.row, piece.col)))
+
+    def shares(self) -> Iterator[list[np.ndarray]]:
+        """The arrays of each share. They can be read only once."""
+        return (unpack(piece.data) for piece in self._shares)
 
     def one(self, part: str) -> np.ndarray:
-        """The array of a part that has just one, or an empty array."""
-        return next(self.all(part), [np.empty(0, np.int64)])[0]
+        """The array of a named part, or an empty one."""
+        return unpack(self._parts[part])[0] if part in self._parts else np.empty(0, np.int64)
 
 
 def to_batch(pieces: Iterable[Piece]) -> pa.RecordBatch:
@@ -72,5 +85,5 @@ def unpack(data: bytes | pa.Buffer) -> list[np.ndarray]:
 
 
 def unpack_all(pieces: pa.RecordBatch) -> list[np.ndarray]:
-    """The arrays of pieces that all have the same part, joined end to end."""
+    """The arrays of shares of the same kind, joined end to end."""
     return list(map(np.concatenate, zip(*(unpack(data.as_buffer()) for data in pieces["data"]))))

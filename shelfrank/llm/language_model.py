@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from shelfrank.workspace import build_table, materialize
 _KEYS = ("context_keys", "dish_keys")
 _LARGEST_DIRECT_GRID = 24
 _MOST_SHARDS = 4096
+_PIECES_AT_ONCE = 64
+_LOAD_SAMPLE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -82,12 +85,14 @@ class Grid:
     def apply(self, work: Callable[[Inbox], Iterable[Piece]], pieces: DataFrame, copies: int = 1) -> DataFrame:
         """Run ``work`` in a task of its own on the pieces of each place, or of each ``copy`` of a place."""
 
-        def run(arrived: pa.Table) -> pa.Table:
-            return pa.table(to_batch(work(Inbox(arrived))))
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            results = chain.from_iterable(map(work, Inbox.of_each_place(batches)))
+            while some := list(islice(results, _PIECES_AT_ONCE)):
+                yield to_batch(some)
 
         task = F.coalesce(F.col("row") * self.size + F.col("col"), "row", "col") + (F.col("copy") if copies > 1 else 0)
         dealt = pieces.withColumn("task", task).repartitionById(self.size**2 + copies - 1, "task")
-        return dealt.groupBy("task", "row", "col").applyInArrow(run, PIECES)
+        return dealt.sortWithinPartitions("row", "col", F.asc_nulls_last("part")).mapInArrow(run, PIECES)
 
 
 @dataclass(frozen=True)
@@ -146,20 +151,22 @@ class BigramModel:
     def train_tokens(self) -> int:
         return self.samples[0].n_tokens
 
-    def score(self, docs: DataFrame, passes: int = 2) -> DataFrame:
+    def score(self, docs: DataFrame, passes: int = 2, task_tokens: int = 6_000_000) -> DataFrame:
         """One row per row of ``docs``: (doc_id, n_tokens, n_known, base_score, score, perplexity).
 
         ``score`` is the log10 probability of the whole text, ``base_score`` that under a unigram model
         with 0.1 added to all counts, and ``n_known`` counts the tokens that training saw. A null or
         empty text has one token. Ids may be null, repeated rows get the same result, and other columns
-        are ignored. More ``passes`` over the texts need less room for shuffle files.
+        are ignored. More ``passes`` over the texts need less room for shuffle files, and a task
+        scores up to about ``task_tokens``; neither changes the result.
         """
         keyed = docs.select("doc_id", F.xxhash64("doc_id", F.isnull("text"), "text").alias("key"), "text")
         sums = [F.sum(name).alias(name) for name in SUMS]
 
         def steps() -> DataFrame:
+            busy = self._busy_cells(keyed, task_tokens)
             waves = (range(first, self.grid.size, passes) for first in range(min(passes, self.grid.size)))
-            parts = [materialize(self._score_rows(keyed, rows).groupBy("key").agg(*sums)) for rows in waves]
+            parts = [materialize(self._score_rows(keyed, rows, busy).groupBy("key").agg(*sums)) for rows in waves]
             scored = reduce(DataFrame.union, parts).groupBy("key").agg(*sums)
             rows = keyed.groupBy("doc_id", "key").agg(F.count("*").alias("copies")).join(scored, "key")
             each = [(F.col(name) / F.col("copies")).cast(scored.schema[name].dataType).alias(name) for name in SUMS]
@@ -168,22 +175,21 @@ class BigramModel:
 
         return build_table(docs.sparkSession, steps)
 
-    def _score_rows(self, keyed: DataFrame, rows: range) -> DataFrame:
-        """Partial sums per text, over its tokens in these rows of the grid.
+    def _busy_cells(self, keyed: DataFrame, task_tokens: int) -> DataFrame:
+        """(row, col, copies) for the cells with more tokens than a task should score, as a sample shows them."""
+        estimate = partial(bigrams.sample_cells, grid=self.grid.size, stride=max(1, task_tokens // 100_000))
+        loads = _from_texts(keyed.sample(_LOAD_SAMPLE, seed=0), estimate).groupBy("row", "col")
+        copies = F.ceil(F.sum("total") / _LOAD_SAMPLE / task_tokens).alias("copies")
+        return materialize(loads.agg(copies).where("copies > 1"))
 
-        A cell that had several times its share of the training tokens, as that of a very common pair
-        does, is copied as often, and the tokens are dealt among its copies.
-        """
+    def _score_rows(self, keyed: DataFrame, rows: range, busy: DataFrame) -> DataFrame:
+        """Partial sums per text, over its tokens in these rows. Those of a ``busy`` cell are dealt among its copies."""
         grid = self.grid
-        share = max(2 * self.train_tokens / grid.size**2, 1)
-        busy = _parts(self.pieces, "customers").select("row", "col", F.ceil(F.col("total") / share).alias("copies"))
-        busy = busy.where("copies > 1")
-
         tokens = grid.deal(keyed.select("key", "text"), bigrams.address_tokens, rows)
         model = grid.to_cells(self.pieces).where(F.col("row") % rows.step == rows.start)
         pieces = join_skewed(tokens.union(model), as_lookup(busy), ["row", "col"], "left").fillna({"copies": 1})
         one, every = F.array(F.pmod(F.crc32("data"), "copies")), F.sequence(F.lit(0), F.col("copies") - 1)
-        copy = F.explode(F.when(F.col("part") == "tokens", one).otherwise(every).cast("array<int>"))
+        copy = F.explode(F.when(F.isnull("part"), one).otherwise(every).cast("array<int>"))
         score = partial(bigrams.score_tokens, samples=self.samples, shards=min(grid.size**2, _MOST_SHARDS))
         sums = grid.apply(score, pieces.withColumn("copy", copy), busy.agg(F.max("copies")).first()[0] or 1)
         schema = "key long, n_tokens long, n_known long, base_score double, score double"

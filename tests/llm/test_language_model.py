@@ -117,7 +117,7 @@ def test_probabilities_add_up_even_when_one_pair_fills_a_cell_and_do_not_depend_
     training = documents(spark, [""] * 3000 + short_texts)
     sampling = replace(QUICK, cell_bytes=100)
     everything = documents(spark, [" ".join(words) for n in range(9) for words in product("ab?", repeat=n)])
-    scored = BigramModel.fit(training, sampling).score(everything)
+    scored = BigramModel.fit(training, sampling).score(everything, task_tokens=3000)
     assert scored.selectExpr("sum(pow(10, score))").first()[0] == approx(1, abs=2e-5)
     monkeypatch.setattr(language_model, "_LARGEST_DIRECT_GRID", 1)
     assert_same_rows(BigramModel.fit(training.repartition(5), sampling).score(everything, passes=1), scored)
