@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -56,11 +57,11 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
-def running_totals(numbers: Column) -> Column:
-    """The inclusive prefix sums of a non-empty list, by doubling the stride: n log n steps, not n squared."""
+def running_totals(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The prefix sums, or maxima, of a non-empty list of counts, by doubling the stride: n log n steps."""
 
     def add_earlier(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(sums, lambda value, at: combine(value, F.coalesce(F.get(sums, at - stride), F.lit(0))))
 
     def summed(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))

@@ -101,6 +101,15 @@ def test_disclosure_is_mutual_information_over_information_content(docs):
     ]
 
 
+def test_terms_get_spans_only_outside_identifiers(docs):
+    spans = find_personal_data(docs, Privacy(max_disclosure=0.8)).where("doc_id = 0").first().spans
+    assert [(span.kind, TEXTS[0][span.start : span.end]) for span in spans] == [
+        ("removed", "Quixley"),
+        ("email", "jq@example.org"),
+        ("generalised", "Thornby"),
+    ]
+
+
 @pytest.mark.parametrize("everywhere", [False, True])
 def test_revealing_terms_are_generalised_or_removed_and_the_rest_is_left_alone(docs, everywhere):
     cleaned = sanitise(docs, Privacy(max_disclosure=0.8, everywhere=everywhere))
