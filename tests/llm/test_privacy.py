@@ -95,14 +95,15 @@ def docs(spark):
 
 def test_disclosure_is_mutual_information_over_information_content(docs):
     n = len(TEXTS) + 1
-    assert tuples(revealing_terms(docs, Privacy(max_disclosure=0.8)).where("term RLIKE '^(q|th|z|b)'")) == [
+    revealing = revealing_terms(docs, Privacy(max_disclosure=0.8, min_contexts=2))
+    assert tuples(revealing.where("term RLIKE '^(q|th|z|b)'")) == [
         ("quixley", approx(math.log2(3 * n / (3 * 4)) / math.log2(n / 3)), "[REDACTED]"),
         ("thornby", approx(1), "tho*"),
     ]
 
 
 def test_terms_get_spans_only_outside_identifiers(docs):
-    spans = find_personal_data(docs, Privacy(max_disclosure=0.8)).where("doc_id = 0").first().spans
+    spans = find_personal_data(docs, Privacy(max_disclosure=0.8, min_contexts=2)).where("doc_id = 0").first().spans
     assert [(span.kind, TEXTS[0][span.start : span.end]) for span in spans] == [
         ("removed", "Quixley"),
         ("email", "jq@example.org"),
@@ -112,7 +113,7 @@ def test_terms_get_spans_only_outside_identifiers(docs):
 
 @pytest.mark.parametrize("everywhere", [False, True])
 def test_revealing_terms_are_generalised_or_removed_and_the_rest_is_left_alone(docs, everywhere):
-    cleaned = sanitise(docs, Privacy(max_disclosure=0.8, everywhere=everywhere))
+    cleaned = sanitise(docs, Privacy(max_disclosure=0.8, min_contexts=2, everywhere=everywhere))
     assert_same_rows(cleaned.drop("text"), docs.drop("text"))
     assert by_key(cleaned, "doc_id", "text") == by_key(docs, "doc_id", "text") | {
         0: "write to [REDACTED] the baker at [EMAIL] in tho*",
@@ -123,5 +124,11 @@ def test_revealing_terms_are_generalised_or_removed_and_the_rest_is_left_alone(d
     }
 
 
+def test_by_default_a_name_that_occurs_only_beside_an_address_goes_too(spark):
+    texts = ["please ask Thornby at jq@example.org", *["please ask those at the desk"] * 20]
+    cleaned = by_key(sanitise(documents(spark, texts)), "doc_id", "text")
+    assert list(cleaned.values()) == ["please ask tho* at [EMAIL]", *texts[1:]]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
