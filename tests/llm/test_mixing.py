@@ -8,7 +8,8 @@ from pytest import approx
 from shelfrank.llm import queries
 from shelfrank.llm.corpus import read_table
 from shelfrank.llm.mixing import Curriculum, Schedule, mix, plan_mix, source_targets
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words_of
+from shelfrank.operators import joins
+from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, with_clashes, words_of
 from tests.support import assert_same_rows, by_key, table, tuples
 
 
@@ -62,6 +63,23 @@ def test_odd_rows_and_any_partitioning_give_the_same_plan(spark):
     assert_same_rows(plan_mix(docs.repartition(5), curriculum), plan)
 
 
+def test_runs_too_many_to_broadcast_give_the_same_plan_in_one_shuffle(spark, monkeypatch):
+    docs = documents(spark, ["word " * (n % 7) for n in range(300)], sources=("hot", "hot", "rare", "hot", None))
+    whole = plan_mix(docs, Curriculum(budget=1.5))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    in_short_runs = plan_mix(docs, Curriculum(budget=1.5, run_words=12))
+    plan = physical_plan(in_short_runs)
+    # One shuffle for the rows and one for the runs, and none between the join and the running sum.
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.index("SortMergeJoin") < plan.index("Exchange")
+    assert_same_rows(in_short_runs, whole)
+
+
+@pytest.mark.parametrize("setting", [{"cycle": ()}, {"budget": -1}, {"max_epochs": 0}, {"run_words": 0}])
+def test_impossible_curricula_are_refused(setting):
+    with pytest.raises(ValueError, match="curriculum"):
+        Curriculum(**setting)
+
+
 def test_an_empty_table_and_impossible_schedules(spark):
     assert mix(documents(spark, [])).count() == 0
     for weights in [(1,), (0, 0), (2, -1)]:
