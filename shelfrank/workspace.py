@@ -63,13 +63,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return write_table(rows, f"{scratch_folder(spark or rows.sparkSession, 'table')}/rows", spark)
 
 
-def build_table(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``steps`` returns, and free the disk that was needed to get there.
+def build_table(spark: SparkSession, steps: Callable[[], DataFrame], path: str | None = None) -> DataFrame:
+    """Store what ``steps`` returns, in scratch space or at a new ``path``, and free the disk that it took to get there.
 
     The shuffle files of each step go as soon as it ends, and its scratch tables once the result
     is written. A chain of such jobs therefore needs no more room than the largest of them.
     """
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = path or f"{scratch_folder(spark, 'table')}/rows"
     cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
@@ -79,6 +79,16 @@ def build_table(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFram
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
 
 
+def build_once(spark: SparkSession, steps: Callable[[], DataFrame], folder: str, name: str) -> DataFrame:
+    """Like ``build_table``, into a table that stays in ``folder``. If that is finished already, ``steps`` is skipped.
+
+    Every attempt writes to a path of its own, so the remains of a stopped one are neither read nor in the way.
+    """
+    if finished := folders.finished_outputs(spark, folder, f"{name}-"):
+        return spark.read.parquet(f"{folder}/{finished[0]}")
+    return build_table(spark, steps, f"{folder}/{name}-{uuid4().hex}")
+
+
 class Relay:
     """Stores the steps of an iteration in which each table is read only to compute the next one."""
 

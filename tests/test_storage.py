@@ -138,6 +138,15 @@ def test_a_built_table_outlives_the_steps_that_led_to_it(spark):
     assert len(set(shared.iterdir()) - before) == 1 and spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
 
 
+def test_a_kept_table_is_built_again_only_if_it_is_unfinished(spark, tmp_path):
+    def build(number):
+        return tuples(workspace.build_once(spark, lambda: spark.range(number), str(tmp_path / "work"), "numbers"))
+
+    assert build(1) == build(2) == [(0,)]
+    next(tmp_path.glob("work/numbers-*/_SUCCESS")).unlink()
+    assert build(0) == build(3) == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
