@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
+from itertools import product as all_pairs
 
 import pytest
 from pytest import approx
@@ -130,5 +132,39 @@ def test_by_default_a_name_that_occurs_only_beside_an_address_goes_too(spark):
     assert list(cleaned.values()) == ["please ask tho* at [EMAIL]", *texts[1:]]
 
 
+def test_a_name_counts_however_far_it_stands_from_the_address(spark):
+    body = "please ask those at the desk " * 10
+    texts = [f"Thornby {body}jt@example.org", f"{body}Quixley jq@example.org", *[f"Quixley {body}jq@example.org"] * 3]
+    found = by_key(revealing_terms(documents(spark, texts + [body] * 20)), "term", "disclosure")
+    assert (found.get("thornby"), found.get("quixley"), found.get("desk")) == (1, 1, None)
+
+
+@pytest.mark.parametrize("privacy", [Privacy(), Privacy(max_disclosure=0.6, min_contexts=2)])
+def test_revealing_terms_match_a_count_of_all_pairs(spark, privacy):
+    rng, texts, entities, forms = random.Random(1), [], defaultdict(set), defaultdict(set)
+    for number in range(150):
+        people = rng.sample(range(60), rng.choice([0, 0, 1, 3]))
+        names = [f"n{person}x" for person in [*people, rng.randrange(200)] if rng.random() < 0.8]
+        addresses = [f"u{person}@example.org" for person in people] + [f"10.0.0.{person}" for person in people[:1]]
+        texts.append(" or ".join([*names, *(f"w{int(rng.paretovariate(0.5))}x" for _ in range(20)), *addresses]))
+        for address in addresses:
+            entities[address].add(number)
+        for term in re.findall(r"\w+", texts[-1]):
+            forms[term].add(number)
+            forms[f"{term[:3]}*"].add(number)
+
+    risky = {}
+    for places, (form, others) in all_pairs(entities.values(), forms.items()):
+        if len(both := places & others) >= privacy.min_contexts:
+            share = 1 + math.log2(len(both) / len(others)) / math.log2((len(texts) + 1) / len(places))
+            if share >= privacy.max_disclosure:
+                risky[form] = max(share, risky.get(form, 0))
+    assert tuples(revealing_terms(documents(spark, texts), privacy)) == [
+        (term, approx(share), "[REDACTED]" if f"{term[:3]}*" in risky else f"{term[:3]}*")
+        for term, share in sorted(risky.items())
+        if "*" not in term
+    ]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
