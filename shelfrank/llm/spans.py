@@ -14,15 +14,12 @@ _CHUNK = 512
 
 
 def locate(text: Column, pattern: str) -> Column:
-    """The non-empty matches of a pattern as (start, end, value, before, after).
-
-    ``before`` and ``after`` are the text up to the neighbouring matches.
-    """
+    """The non-empty matches of a pattern as (start, end, value)."""
 
     def placed(values: Column, gaps: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
             start = end - F.length(values[at])
-            fields = {"start": start, "end": end, "value": values[at], "before": gaps[at], "after": gaps[at + 1]}
+            fields = {"start": start, "end": end, "value": values[at]}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))

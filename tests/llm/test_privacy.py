@@ -166,5 +166,16 @@ def test_revealing_terms_match_a_count_of_all_pairs(spark, privacy):
     ]
 
 
+def test_a_date_between_a_card_and_a_name_does_not_hide_the_name(spark):
+    # The names and card numbers are made up for the test.
+    texts = ["Quixley, born 1984, card 4111 1111 1111 1111", "5555 5555 5555 4444 exp 09/27 Thornby"]
+    texts += ["born 1984, card exp 09/27"] * 20
+    assert list(by_key(sanitise(documents(spark, texts)), "doc_id", "text").values()) == [
+        "[REDACTED], born 1984, card [CARD]",
+        "[CARD] exp 09/27 [REDACTED]",
+        *texts[2:],
+    ]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
