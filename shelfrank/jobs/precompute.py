@@ -1,4 +1,7 @@
-"""Lists for every product and every user, written ahead of any request."""
+"""Lists for every product and every user, written ahead of any request.
+
+They are exact, unless a caller gives up some recall by limiting the cells searched to ``probes``.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +14,13 @@ from shelfrank.operators.neighbours import nearest_others
 from shelfrank.settings import Ranking, SearchLimits
 from shelfrank.workspace import materialize, scratch_scope, write_table
 
-# The cells that each product or user visits at most, whatever the size of the catalogue.
-PROBES = 32
-
 
 @scratch_scope()
 def write_neighbour_table(
     vectors: DataFrame,
     output_path: str,
     k: int = Ranking.neighbours - 1,
-    probes: int = PROBES,
+    probes: int | None = None,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """Store ``k`` close neighbours of every product in a new table, and return that table."""
@@ -33,7 +33,7 @@ def write_user_table(
     interactions: DataFrame,
     output_path: str,
     k: int = 10,
-    probes: int = PROBES,
+    probes: int | None = None,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """Store ``k`` highly rated unseen products of every user in a new table, and return that table."""

@@ -130,6 +130,28 @@ def test_the_user_table_misses_little_without_rating_all_products_of_equal_lengt
     assert np.mean([rating >= cuts[user] - 1e-9 for user, _, rating, _ in rows]) >= 0.9
 
 
+def test_the_neighbour_table_is_exact_by_default_however_many_cells_there_are(spark, tmp_path):
+    factors = np.random.default_rng(0).random((600, 15)).astype(np.float32)
+    vectors, points = unit_vectors(factor_table(spark, "product_id", range(600), factors)), unit(factors.astype(float))
+    found = write_neighbour_table(vectors, f"{tmp_path}/lists", limits=SearchLimits(broadcast_rows=20, cell_rows=6))
+    nearest = np.argsort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:50]
+    expected = {(anchor, other) for anchor, others in enumerate(nearest) for other in others}
+    assert len(expected - set(tuples(found, "anchor_id", "product_id"))) == 0
+
+
+def test_the_user_table_is_exact_by_default_however_many_cells_there_are(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    items, tastes = (unit(rng.random((count, 15))).astype(np.float32) for count in (6000, 100))
+    model = FactorModel(
+        factor_table(spark, "user_id", range(100), tastes), factor_table(spark, "product_id", range(6000), items)
+    )
+    seen, limits = table(spark, [], "user_id long, product_id long"), SearchLimits(broadcast_rows=20, cell_rows=10)
+    found = write_user_table(model, seen, f"{tmp_path}/lists", limits=limits)
+    best = np.argsort(-tastes.astype(float) @ items.T)[:, :10]
+    expected = {(user, item) for user, listed in enumerate(best) for item in listed}
+    assert len(expected - set(tuples(found, "user_id", "product_id"))) == 0
+
+
 def test_cells_keep_their_size_beyond_the_coarse_ones(spark):
     points = factor_table(spark, "id", range(8000), np.random.default_rng(0).random((8000, 4))).toDF("id", "vector")
     cells = Cells.fit(points, SearchLimits(cell_rows=100, coarse_cells=4))
