@@ -222,3 +222,24 @@ def test_exactly_one_setting_is_best(spark):
     folds = [(5, 0.1, 1.0, 0.3), (5, 0.1, 1.0, 0.1), (10, 0.1, 1.0, 0.2), (2, 0.1, 1.0, None), (3, 0.1, 1.0, 0.25)]
     compared = tuning.compare_settings(table(spark, folds, "rank long, reg_param double, alpha double, rmse double"))
     assert by_key(compared, "rank", "is_best") == {2: False, 3: False, 5: True, 10: False}
+
+
+@pytest.mark.parametrize("rank", [1, 6])
+def test_equations_without_confidence_take_two_rows_and_have_the_same_solutions(rank):
+    rng, counts = np.random.default_rng(0), np.arange(600) % 40
+    runs = np.cumsum(counts) - counts, counts, rng.integers(0, 90, counts.sum())
+    fixed = rng.random((90, rank)) ** 4
+    short, full = (
+        least_squares.normal_equations(*runs, confidence, least_squares.with_padding(fixed), 0.1)
+        for confidence in (None, np.zeros(counts.sum()))
+    )
+    assert short.shape == (600, 2, rank + 1)
+    for found, expected in zip(*(least_squares.minimise(systems, fixed.T @ fixed) for systems in (short, full))):
+        np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
+def test_a_task_that_holds_all_pairs_fits_several_trials_in_a_turn(matrix, monkeypatch):
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 2)
+    pairs, trials = factorization.single_variant(matrix), [factorization.as_trial(SMALL)] * 12
+    blocked = BlockedMatrix(pairs, pairs.count(), trials, BlockLimits(task_pairs=pairs.count()))
+    assert blocked.blocks == 1 and [len(turn.trials) for turn in blocked.turns()] == [10, 2]
