@@ -39,14 +39,15 @@ class Privacy:
     discloses at least ``max_disclosure`` of the entity, in ``min_contexts`` differently worded texts.
     One is enough by default, since most people are named only once; more spare the rare words that
     share a text with an identifier by chance.
-    Terms are masked in documents that hold personal data, or with ``everywhere`` in all documents.
+    A term gives its entity away in any document, so it is masked ``everywhere``; without that, only
+    in documents that hold an identifier themselves.
     ``generalise`` gives a term's broader form, which must hold a character that terms cannot.
     """
 
     identifiers: tuple[Identifier, ...] = IDENTIFIERS
     max_disclosure: float = 0.9
     min_contexts: int = 1
-    everywhere: bool = False
+    everywhere: bool = True
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -105,15 +106,16 @@ def revealing_terms(docs: DataFrame, privacy: Privacy = Privacy(), exposed: Data
 
 
 def _mark(docs: DataFrame, privacy: Privacy) -> DataFrame:
-    """Each ``row`` with its ``spans``. Rows that cannot change bypass every shuffle."""
+    """Each ``row`` with its ``spans``. Nearly all rows that do not change bypass every shuffle."""
     spark, text = docs.sparkSession, F.col("row.text")
-    rows = docs.select(F.struct("*").alias("row"))
-    in_scope = text.isNotNull() if privacy.everywhere else F.size(_mentions(text_or_empty(text), privacy)) > 0
-    exposed = materialize(rows.where(in_scope).withColumn("digest", F.md5(text)))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("digest", F.md5(text))
+    has_identifier = F.size(_mentions(text_or_empty(text), privacy)) > 0
+    exposed = materialize(rows.where(has_identifier))
 
     def term_spans() -> DataFrame:
-        revealing = revealing_terms(docs.select("text"), privacy, exposed.select(text))
-        return _term_spans(exposed, materialize(revealing), len(privacy.identifiers))
+        revealing = materialize(revealing_terms(docs.select("text"), privacy, exposed.select(text)))
+        searched = _likely_holders(rows, revealing) if privacy.everywhere else exposed
+        return _term_spans(searched, revealing, len(privacy.identifiers))
 
     def direct(mention: Column) -> Column:
         return _span(mention, mention.rank, mention.kind, F.concat(F.lit("["), F.upper(mention.kind), F.lit("]")))
@@ -124,10 +126,21 @@ def _mark(docs: DataFrame, privacy: Privacy) -> DataFrame:
 
         return let(running_totals(ordered.end, F.greatest), lambda reach: F.filter(ordered, partial(needed, reach)))
 
-    joined = join_skewed(exposed, build_table(spark, term_spans), "digest", "left")
+    found = build_table(spark, term_spans)
+    rows = BlockedBloom.of(exposed.select("digest").union(found.select("digest")), "digest").probe(rows, "digest")
+    joined = join_skewed(rows.where("possible"), found, "digest", "left")
     spans = F.concat(F.transform(_mentions(text, privacy), direct), F.coalesce("spans", F.array()))
     marked = joined.select("row", F.explode(F.array(let(F.sort_array(spans), without_covered_terms))).alias("spans"))
-    return marked.union(rows.where(~in_scope).select("row", F.array().cast(_SPANS)))
+    return marked.union(rows.where("NOT possible").select("row", F.array().cast(_SPANS)))
+
+
+def _likely_holders(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """All rows whose text has one of the stored ``terms``, and few others. Placing terms would cost more."""
+    spelled = F.array_distinct(matches(text_or_empty(F.col("row.text")), TERM))
+    vocabulary = rows.select("digest", F.explode(spelled).alias("term")).withColumn("term", F.lower("term"))
+    hits = BlockedBloom.of(terms, "term").probe(vocabulary, "term").where("possible")
+    holders = BlockedBloom.of(materialize(hits.select("digest").distinct()), "digest")
+    return holders.probe(rows, "digest").where("possible")
 
 
 def _mentions(text: Column, privacy: Privacy) -> Column:

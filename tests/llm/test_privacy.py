@@ -8,10 +8,12 @@ from collections import defaultdict
 from itertools import product as all_pairs
 
 import pytest
+import regex
 from pytest import approx
 
 from shelfrank.llm import queries
 from shelfrank.llm.corpus import read_table
+from shelfrank.llm.expressions import TERM
 from shelfrank.llm.privacy import Privacy, find_personal_data, revealing_terms, sanitise
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, with_clashes
 from tests.support import assert_same_rows, by_key, tuples
@@ -44,17 +46,36 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_terms(text):
+    return {term.lower() for term in regex.findall(TERM, text or "")}
+
+
+def plain_revealing(texts):
+    entities, terms = defaultdict(set), defaultdict(set)
+    for number, text in enumerate(texts):
+        for kind, start, end in plain_spans(text):
+            entities[kind, re.sub("[ ()-]", "", text[start:end].lower())].add(number)
+        for term in plain_terms(text):
+            terms[term].add(number)
+    return {
+        term
+        for places, (term, others) in all_pairs(entities.values(), terms.items())
+        if (both := places & others)
+        and 1 + math.log2(len(both) / len(others)) / math.log2((len(texts) + 1) / len(places)) >= 0.9
+    }
+
+
 def test_the_report_lists_what_the_plain_patterns_find(spark, sample_dir):
     texts = by_key(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     report = queries.personal_data(spark, sample_dir)
-    rows = tuples(report)
+    rows, revealing = tuples(report), plain_revealing(list(texts.values()))
     assert len(rows) == len(texts) and not re.search("Python|Arrow", physical_plan(report))
     for doc_id, *counts, digest, spans in rows:
         base = [":".join(map(str, span)) for span in plain_spans(texts[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in PLAIN]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in spans.split(",") if span.startswith(tuple(PLAIN))] == base
-        assert bool(spans) == bool(base)
+        assert bool(spans) == bool(base or plain_terms(texts[doc_id]) & revealing)
 
 
 def test_spans_of_tangled_texts_and_what_is_left_of_them(spark):
@@ -132,6 +153,17 @@ def test_by_default_a_name_that_occurs_only_beside_an_address_goes_too(spark):
     assert list(cleaned.values()) == ["please ask tho* at [EMAIL]", *texts[1:]]
 
 
+def test_by_default_a_revealing_name_also_goes_where_no_identifier_stands(spark):
+    # The name and the address are made up for the test.
+    texts = ["please ask Quixley", *["please ask Quixley at jq@example.org"] * 9, *["please ask at the desk"] * 40]
+    found = find_personal_data(documents(spark, texts))
+    assert list(by_key(found, "doc_id", "text").values()) == [
+        "please ask [REDACTED]",
+        *["please ask [REDACTED] at [EMAIL]"] * 9,
+        *texts[10:],
+    ]
+
+
 def test_a_name_counts_however_far_it_stands_from_the_address(spark):
     body = "please ask those at the desk " * 10
     texts = [f"Thornby {body}jt@example.org", f"{body}Quixley jq@example.org", *[f"Quixley {body}jq@example.org"] * 3]
