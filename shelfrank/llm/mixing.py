@@ -8,6 +8,7 @@ the sources at the scheduled rates. Neither a source nor the list of sources is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -19,6 +20,9 @@ from shelfrank.operators import ordering
 from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.workspace import materialize
 
+# One use of a document, which its source and its start within that tell from all others.
+_USE = ("source_no", "start", "size", "source_size", "target", "epoch", "position")
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -92,12 +96,35 @@ def mix(docs: DataFrame, curriculum: Curriculum = Curriculum()) -> DataFrame:
 
     The rows keep their columns, and gain or have replaced ``epoch`` (from 0) and ``position``.
     """
-    sizes = materialize(_sized(docs, curriculum))
-    placed = _place(_sized(docs, curriculum, F.struct("*").alias("row")), sizes, curriculum)
-    uses = placed.select("row", "draw", F.posexplode("positions").alias("epoch", "position"))
-    ordered = uses.repartitionByRange("position", "draw").sortWithinPartitions("position", "draw")
     row = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
-    return ordered.select(row.alias("row")).select("row.*")
+    return _stream(docs, curriculum, F.posexplode).select(row.alias("row")).select("row.*")
+
+
+def mix_usage(docs: DataFrame, curriculum: Curriculum = Curriculum()) -> DataFrame:
+    """Build the sorted stream of ``mix``, and read from it how each row of ``docs`` is used.
+
+    Returns (doc_id, size, source_size, target, taken, first_position, last_position, first_step, last_step).
+    ``taken`` counts words with repeats, and steps number the rows of the stream from 1. A document that
+    is not used has null positions and steps.
+    """
+    # Unused documents ride along at the end of the stream. Its ranges come from a sample, so they are stored.
+    ordered = _stream(docs, curriculum, F.posexplode_outer, "doc_id")
+    places = F.spark_partition_id().alias("range_no"), F.monotonically_increasing_id().alias("place")
+    stream = materialize(ordered.select("row.doc_id", *_USE, *places))
+    ranges = stream.groupBy("range_no").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
+    shifts = ranges.selectExpr("range_no", "sum(rows) OVER (ORDER BY range_no) - last_place AS shift")
+    uses = stream.where("epoch IS NOT NULL").join(F.broadcast(shifts), "range_no")
+
+    described, step = ["doc_id", "size", "source_size", "target"], F.col("place") + F.col("shift")
+    used = uses.groupBy("source_no", "start", *described).agg(
+        F.sum("size").alias("taken"),
+        F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
+        F.min(step).alias("first_step"),
+        F.max(step).alias("last_step"),
+    )
+    unused = stream.where("epoch IS NULL").selectExpr(*described, "0L AS taken")
+    return used.drop("source_no", "start").unionByName(unused, allowMissingColumns=True)
 
 
 def source_targets(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
@@ -124,6 +151,15 @@ def source_targets(sources: DataFrame, curriculum: Curriculum) -> DataFrame:
         words_per_weight, exhausted = level, count
 
 
+def _stream(docs: DataFrame, curriculum: Curriculum, explode: Callable[[str], Column], carried: str = "*") -> DataFrame:
+    """The uses that ``explode`` makes of each document, range-sorted by position, with ``carried`` as their ``row``."""
+    sizes = materialize(_sized(docs, curriculum))
+    placed = _place(_sized(docs, curriculum, F.struct(carried).alias("row")), sizes, curriculum)
+    uses = placed.select("*", explode("positions").alias("epoch", "position")).select("row", "draw", *_USE)
+    order = F.asc_nulls_last("position"), "draw"
+    return uses.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _sized(docs: DataFrame, curriculum: Curriculum, *carried: Column | str) -> DataFrame:
     """Each row's size, and the random ``draw`` that orders it within its source."""
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")

@@ -11,7 +11,7 @@ from shelfrank.llm.expressions import fold
 from shelfrank.llm.identifiers import IDENTIFIERS
 from shelfrank.llm.language_id import LanguageIdentifier
 from shelfrank.llm.language_model import BigramModel
-from shelfrank.llm.mixing import Curriculum, Schedule, plan_mix
+from shelfrank.llm.mixing import Curriculum, Schedule, mix_usage
 from shelfrank.llm.near_duplicates import Similarity, find_near_duplicates
 from shelfrank.llm.privacy import find_personal_data
 from shelfrank.llm.quality import judge_quality
@@ -56,11 +56,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the curriculum takes, and when it first and last uses them."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), CURRICULUM)
-    taken = (F.col("size") * F.size("positions")).alias("taken")
-    first, last = F.array_min("positions").alias("first_position"), F.array_max("positions").alias("last_position")
-    return plan.select("doc_id", "size", "source_size", "target", taken, first, last)
+    """How many words of each document the sorted training stream holds, and where it first and last uses them."""
+    return mix_usage(read_table(spark, data_dir, "documents"), CURRICULUM)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

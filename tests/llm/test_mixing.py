@@ -7,10 +7,10 @@ from pytest import approx
 
 from shelfrank.llm import queries
 from shelfrank.llm.corpus import read_table
-from shelfrank.llm.mixing import Curriculum, Schedule, mix, plan_mix, source_targets
+from shelfrank.llm.mixing import Curriculum, Schedule, mix, mix_usage, plan_mix, source_targets
 from shelfrank.operators import joins
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, with_clashes, words_of
-from tests.support import assert_same_rows, by_key, table, tuples
+from tests.support import assert_same_rows, by_key, configured, table, tuples
 
 
 @pytest.mark.parametrize(
@@ -38,6 +38,26 @@ def test_the_report_comes_within_half_a_document_of_every_target(spark, sample_d
         assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max() / 2
 
 
+def test_the_report_is_read_from_the_sorted_stream(spark, sample_dir):
+    stream = mix(read_table(spark, sample_dir, "documents"), queries.CURRICULUM).select("doc_id").collect()
+    steps = {}
+    for step, (doc_id,) in enumerate(stream, start=1):
+        steps.setdefault(doc_id, []).append(step)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        used = queries.source_mix(spark, sample_dir).where("taken > 0")
+    reported = tuples(used.selectExpr("doc_id", "taken DIV size AS uses", "first_step", "last_step"))
+    assert reported == sorted((doc_id, len(own), own[0], own[-1]) for doc_id, own in steps.items())
+
+
+def test_usage_has_a_row_for_every_repeated_empty_or_unused_document(spark):
+    texts = [None, None, "", "twin words", "twin words", *(f"word {n}" for n in range(20))]
+    docs = documents(spark, texts, sources=(None,), ids=[1, 1, 2, 3, 3, *[None] * 20])
+    planned = plan_mix(docs, Curriculum(budget=0.7)).selectExpr(
+        "doc_id", "size", "target", "size * size(positions) AS taken", "array_min(positions) AS first_position"
+    )
+    assert_same_rows(mix_usage(docs, Curriculum(budget=0.7)).select(planned.columns), planned)
+
+
 def test_the_stream_is_sorted_and_follows_each_schedule(spark):
     weights = {"early": (4, 0, 0), "late": (0, 1, 2), None: (1, 1)}
     curriculum = Curriculum(named=tuple((name, Schedule(values)) for name, values in weights.items()), budget=1.5)
