@@ -48,6 +48,13 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, data_dir)
     assert docs.where("n_chars != length(text)").isEmpty()
 
 
+def test_a_revealing_name_is_masked_in_a_document_without_an_address(spark, data_dir):
+    # The name and the address are made up for the test.
+    texts = ["ask Quixley", *["ask Quixley at jq@example.org"] * 9, *["ask at the desk"] * 40]
+    cleaned = corpus_pipeline.mask_personal_data(spark, documents(spark, texts), data_dir)
+    assert tuples(cleaned.where("doc_id IN (0, 10)"), "text", "n_chars") == [("ask [REDACTED]", 14), (texts[10], 15)]
+
+
 def test_the_stream_holds_only_cleaned_documents_in_training_order(spark, data_dir):
     stream = corpus_pipeline.run(spark, data_dir).toPandas()
     assert set(stream.doc_id) <= {*CLEAN, 45} and not stream.text.str.contains("@").any()
