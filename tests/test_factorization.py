@@ -13,6 +13,7 @@ from pytest import approx
 
 from shelfrank.jobs.retraining import WarmStart
 from shelfrank.kernels import least_squares
+from shelfrank.kernels.alternation import Outbox
 from shelfrank.operators import blocks, factorization, tuning
 from shelfrank.operators.blocks import BlockedMatrix
 from shelfrank.plans import models, recommendations
@@ -243,3 +244,33 @@ def test_a_task_that_holds_all_pairs_fits_several_trials_in_a_turn(matrix, monke
     pairs, trials = factorization.single_variant(matrix), [factorization.as_trial(SMALL)] * 12
     blocked = BlockedMatrix(pairs, pairs.count(), trials, BlockLimits(task_pairs=pairs.count()))
     assert blocked.blocks == 1 and [len(turn.trials) for turn in blocked.turns()] == [10, 2]
+
+
+def test_a_step_shuffles_only_its_mail_and_leaves_no_table_name(spark, matrix, capsys):
+    pairs, names = factorization.single_variant(matrix), spark.catalog.listTables()
+    blocked = BlockedMatrix(pairs, pairs.count(), [factorization.as_trial(SMALL)], SPLIT_FINELY)
+    solved = blocked.finish("user_id", materialize(blocked.start("product_id")))
+    solved.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1 and spark.catalog.listTables() == names
+    assert solved.select(F.spark_partition_id()).distinct().count() == blocked.blocks
+
+
+def test_teams_without_a_trial_sit_out_the_last_turn(matrix, monkeypatch):
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 3)
+    monkeypatch.setattr(blocks, "_MIN_TASK_PAIRS", 1)
+    pairs = matrix.withColumn("strengths", F.array("interaction", "interaction"))
+    trials = [factorization.as_trial(SMALL, variant) for variant in (0, 1, 0)]
+    turns = [model.products for model in factorization.fit_trials(pairs, trials, 1, BlockLimits(pairs.count() - 1))]
+    first, *others = (tuples(turns[n // 2].where(f"trial = {n}"), "product_id", "features") for n in range(3))
+    assert len(first) == 30 and others == [first, first]
+
+
+def outbox_to_one_block(ids, factors):
+    nothing = np.empty(0, np.int64)
+    return Outbox(ids, factors, np.arange(len(ids)), np.array([0, len(ids)]), nothing, nothing, np.empty(0))
+
+
+def test_mail_leaves_out_zeros_and_survives_storage():
+    outbox = outbox_to_one_block(np.array([-(2**63), 0, 5, 2**63 - 1]), np.eye(4, 16, dtype=np.float32))
+    ((_, message),) = outbox.messages()
+    assert len(message.factors) == 4 * 4 + 8 and list(Outbox.unpack(outbox.pack()).messages()) == [(0, message)]
