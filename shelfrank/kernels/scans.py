@@ -58,8 +58,10 @@ def scan(queries: Block, items: Block, wanted: np.ndarray, floors: np.ndarray, b
         rough = left[run] @ right
         if items.buckets is not None:
             rough -= _in_other_buckets(queries.buckets[run], items.buckets) * _OUT_OF_REACH
-        bars = np.maximum(cuts[run], _reached_by(rough, wanted[run])).clip(min=-_OUT_OF_REACH / 2) - margins[run]
-        rows, columns = np.divmod(np.flatnonzero(rough >= bars[:, None].astype(np.float32)), rough.shape[1])
+        passed = _reaching(rough, cuts[run], margins[run])
+        if np.count_nonzero(passed) > wanted[run].sum():
+            passed = _reaching(rough, np.maximum(cuts[run], _reached_by(rough, wanted[run])), margins[run])
+        rows, columns = np.divmod(np.flatnonzero(passed), rough.shape[1])
         rows, scores = rows + run.start, np.empty(len(rows))
         for part in slices(len(rows), _RESCORED_AT_ONCE):
             mine, theirs = queries.vectors[rows[part]], items.vectors[columns[part]]
@@ -156,6 +158,10 @@ def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def _reaching(scores: np.ndarray, cuts: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    return scores >= (cuts.clip(min=-_OUT_OF_REACH / 2) - margins)[:, None].astype(np.float32)
+
+
 def _reached_by(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Per row, a value that at least ``wanted`` scores reach, read from the maxima of a few stripes."""
     rows, columns = scores.shape

@@ -2,15 +2,16 @@
 
 A rating is a dot product, so it is at most the product of the two vectors' lengths, and product
 lengths are very uneven (Teflioudi et al., 2015). A bounded *head* of the longest products is
-broadcast and settles most users without any shuffle. The rest of the catalogue is banded by
-length, and a user visits only the bands that could still beat the last entry of their list.
+broadcast and fills each user's list. The rest of the catalogue streams past the lists in bands of
+falling length, and a user rates only the bands that could still beat the last entry of their list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from shelfrank.functions.columns import double, named
 from shelfrank.functions.vectors import length
 from shelfrank.kernels.arrays import in_pieces, to_lists
+from shelfrank.kernels.matches import Matches
 from shelfrank.kernels.scans import NEGLIGIBLE, TIE_MARGIN, Block, Head
+from shelfrank.kernels.sweeps import RunningLists
 from shelfrank.operators.cells import Cells
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.ranking import best_first, exclude_seen
+from shelfrank.operators.sweeps import sweep
 from shelfrank.operators.tiles import MATCH_ROWS, PACKED_LISTS, merged, scan_tiles, unpacked
 from shelfrank.operators.vectors import SAME_VECTOR, with_fingerprint
 from shelfrank.settings import Ranking, SearchLimits
@@ -74,8 +78,7 @@ class CandidateSearch:
     def best_unseen(self, user_factors: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         """Each user's ``k`` best-rated products outside their ``seen`` pairs, a stored table.
 
-        A user's list is retrieved longer by the number of seen products, so it cannot run short. Its
-        parts are never put together, since a crawler's list can be as long as the catalogue.
+        A user's list is retrieved longer by the number of seen products, so it cannot run short.
         """
         counts = seen.groupBy("user_id").agg(*named(seen="count(*)"))
         users = user_factors.join(counts, "user_id", "left").selectExpr(
@@ -86,13 +89,39 @@ class CandidateSearch:
 
     def _search(self, users: DataFrame, merge: bool) -> DataFrame:
         """The ``wanted`` best products for each row of (id, vector, wanted); without ``merge``, a superset of them."""
-        found = self._scan_head(users)
-        if self._tail is not None:
-            in_head = materialize(found)
+        if self._tail is None:
+            found = self._scan_head(users)
+        elif self.probes is None:
+            found = self._sweep(users)
+        else:
+            in_head = materialize(self._scan_head(users))
             lists = in_head.drop("vector").union(self._scan_tail(in_head))
             found = unpacked(merged(lists) if merge else lists)
         return found.toDF("user_id", "product_id", "rating", "rank")
 
+    def _sweep(self, users: DataFrame) -> DataFrame:
+        """Every user's exact list, as finished rows."""
+        shared, usual, longest = self._shared, self._usual, self._head_lengths.max()
+
+        def opener() -> Callable[[pa.RecordBatch, bool], RunningLists]:
+            head = Head.of(*map(Block.of, shared.value))
+
+            def open_lists(rows: pa.RecordBatch, first: bool) -> RunningLists:
+                block, wanted = Block.of(rows), rows["wanted"].to_numpy()
+                found, lengths = head.best_for(block, wanted), np.linalg.norm(block.vectors, axis=1)
+                unsettled = (wanted > usual) | (lengths * longest >= NEGLIGIBLE)
+
+                def may_gain(cell: int, items: Block, floors: np.ndarray) -> np.ndarray:
+                    in_reach = lengths * np.linalg.norm(items.vectors, axis=1).max() >= floors - TIE_MARGIN
+                    return in_reach & (wanted > usual if cell == _LATE_COPIES else unsettled)
+
+                start = found if first else Matches.joined([])
+                return RunningLists(block, wanted, found.floors(wanted), start, may_gain, by_distance=False)
+
+            return open_lists
+
+        return sweep(users, self._tail, opener, self.limits, packed=False)
+
     def _scan_head(self, users: DataFrame) -> DataFrame:
         """Rank the head for every user: as finished rows, or if there is a tail as packed lists beside the vector."""
         shared, packed = self._shared, self._tail is not None

@@ -175,9 +175,12 @@ class SearchLimits:
     max_cells: int = 500_000
     tile_rows: int = 16_384
     task_links: int = 1_000_000
+    task_entries: int = 6_000_000
+    sweep_rows: int = 5_000_000
 
     def __post_init__(self) -> None:
         _require_positive(self, "broadcast_rows", "cell_rows", "coarse_cells", "max_cells", "tile_rows", "task_links")
+        _require_positive(self, "task_entries", "sweep_rows")
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Vector searches against brute force, both when the catalogue is broadcast and when it is partitioned."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -221,3 +223,16 @@ def test_leaving_the_scan_early_loses_nothing():
     for number, query in enumerate(queries):
         expected = best(number, items @ query, np.arange(len(items)), wanted[number])
         assert found.ids[found.queries == number].tolist() == [row[1] for row in expected]
+
+
+def test_candidate_lists_are_neither_stored_nor_merged_on_the_way(users, products, monkeypatch):
+    search = candidates.CandidateSearch(products, limits=PARTITIONED)
+    for step in ("materialize", "merged"):
+        monkeypatch.delattr(candidates, step)
+    assert_same_rows(search.best_rated(users, 7), candidates.user_candidates(users, products, 7))
+    assert search.best_rated(users.limit(0), 7).isEmpty()
+
+
+def test_candidates_stay_the_same_when_both_lists_and_catalogue_are_split_over_tasks(users, products):
+    limits = replace(PARTITIONED, task_entries=300, sweep_rows=100)
+    assert_same_rows(*(candidates.user_candidates(users, products, 7, each) for each in (limits, SearchLimits())))
