@@ -86,7 +86,8 @@ class Recommender:
             factors = only_listed(self.model.users, users, "user_id")
             candidates = self.candidates.best_rated(factors, self.settings.candidates)
             habits = only_listed(self.features.users, users, "user_id")
-            return ranking.with_user_signals(candidates, self.features.products, habits)
+            entries = factors.count() * self.settings.candidates
+            return ranking.with_user_signals(candidates, self.features.products, habits, entries)
 
         def seen() -> DataFrame:
             # Stored, so that Spark can tell whether these users' pairs are few enough to broadcast.
@@ -94,7 +95,7 @@ class Recommender:
 
         if not self.settings.exclude_seen:
             return signals()
-        return ranking.exclude_seen(*self._side_by_side(signals, seen))
+        return ranking.without_pairs(*self._side_by_side(signals, seen))
 
     def for_users(self, users: DataFrame) -> DataFrame:
         """The ranked list of each ``user_id``."""

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import scores
-from shelfrank.functions.columns import at_nine_decimals, double
+from shelfrank.functions.columns import at_nine_decimals, double, named
 from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.operators.ordering import rank_lists
 from shelfrank.settings import Ranking, ScoreWeights
 from shelfrank.sources import schemas
+from shelfrank.workspace import spread
 
 SIGNALS = ("purchase_per_view", "relative_price")
 
+# So many entries of lists are sorted by a task without spilling.
+_TASK_ENTRIES = 1_000_000
+
 
 def best_first(score: str) -> str:
     """The order of every list: falling score, null scores last, ties to the smaller product."""
@@ -28,16 +32,22 @@ def rank_by_score(rows: DataFrame, key: Sequence[str], score: str = "recommendat
     return rank_lists(rows, key, best_first(score))
 
 
-def with_user_signals(candidates: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+def by_user(lists: DataFrame, entries: int) -> DataFrame:
+    """Lists of about so many ``entries`` in all, dealt out so that later steps per user need not shuffle them."""
+    return spread(lists, "user_id", entries, _TASK_ENTRIES)
+
+
+def with_user_signals(candidates: DataFrame, products: DataFrame, users: DataFrame, entries: int = 0) -> DataFrame:
     """Add the product's conversion and relative price, and the user's spending ``habit``.
 
     Products outside the product table drop out. A user who has bought nothing is taken to buy at
-    the median price of each category.
+    the median price of each category. The result is dealt out ``by_user``.
     """
     habits = users.where("avg_relative_price_purchased IS NOT NULL").select("user_id", "avg_relative_price_purchased")
     known = join_skewed(candidates, as_lookup(products.select("product_id", *SIGNALS)), "product_id")
+    with_habits = by_user(known, entries).join(habits, "user_id", "left")
     habit = "coalesce(avg_relative_price_purchased, 0D) AS habit"
-    return known.join(habits, "user_id", "left").selectExpr("user_id", "product_id", "rating", *SIGNALS, habit)
+    return with_habits.selectExpr("user_id", "product_id", "rating", *SIGNALS, habit)
 
 
 def score_for_users(signals: DataFrame, weights: ScoreWeights = ScoreWeights()) -> DataFrame:
@@ -51,6 +61,19 @@ def exclude_seen(rows: DataFrame, interactions: DataFrame) -> DataFrame:
     return rows.join(interactions.select(pair), pair, "left_anti")
 
 
+def without_pairs(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``exclude_seen`` for lists of bounded length that are dealt out ``by_user``, and stay where they are."""
+    # Spark would move an anti join ahead of that shuffle, and then need a second one.
+    return _beside_pairs(lists, pairs, "left").where("owner IS NULL").select(lists.columns)
+
+
+def _beside_pairs(lists: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """Join on the user alone, to runs of their products. A run is no longer than a partition of ``pairs``."""
+    runs = pairs.groupBy(F.col("user_id").alias("owner"), F.spark_partition_id())
+    runs = runs.agg(*named(run="collect_list(product_id)")).select("owner", "run")
+    return lists.join(runs, F.expr("user_id = owner AND array_contains(run, product_id)"), how)
+
+
 def score_similar(neighbours: DataFrame, products: DataFrame, settings: Ranking = Ranking()) -> DataFrame:
     """Score each anchor's neighbours by closeness, conversion and price fit.
 

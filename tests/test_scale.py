@@ -102,3 +102,15 @@ def test_visits_of_the_whole_catalogue_are_counted_without_their_pairs(spark, cr
     )
     summary = coviews.viewed_together(views, k=2).selectExpr("count(*)", "min(visits)", "max(product_id)")
     assert tuple(summary.first()) == (200_000, crawls, 2)
+
+
+def shuffles_of(column, plan):
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+@pytest.mark.parametrize("query", ["recommend_for_users", "score_weight_comparison"])
+def test_candidates_are_shuffled_once_for_all_steps_per_user(spark, odd_dir, plan_of, query):
+    with configured(spark, AS_IF_LARGE):
+        rows = all_queries()[query](spark, odd_dir)
+        assert shuffles_of("rating", plan_of(rows)) == 1
+        assert_same_rows(rows, stated(odd_dir, query))
