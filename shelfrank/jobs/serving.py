@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from types import SimpleNamespace
 from typing import Protocol
 
@@ -79,14 +79,16 @@ class Recommender:
         ready._side_by_side(lambda: ready.candidates, lambda: ready.neighbours)
         return ready
 
-    def user_signals(self, users: DataFrame) -> DataFrame:
-        """The candidates of each ``user_id`` with everything that their score is made of."""
+    def user_signals(self, users: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The candidates of each ``user_id``, or those that ``narrow`` keeps, with all that their score is made of."""
 
         def signals() -> DataFrame:
             factors = only_listed(self.model.users, users, "user_id")
             candidates = self.candidates.best_rated(factors, self.settings.candidates)
             habits = only_listed(self.features.users, users, "user_id")
             entries = factors.count() * self.settings.candidates
+            if narrow:
+                candidates = narrow(ranking.by_user(candidates, entries))
             return ranking.with_user_signals(candidates, self.features.products, habits, entries)
 
         def seen() -> DataFrame:
@@ -112,8 +114,10 @@ class Recommender:
     def context_sheets(self, requests: DataFrame) -> DataFrame:
         """The lists of ``in_context`` with all that their scores are made of."""
         complete = requests.select(CONTEXT).dropna()
-        scores = self._side_by_side(lambda: self._user_scores(complete), lambda: self._similar_scores(complete))
-        return self._blend(complete, *scores)
+        similar_lists, _ = self._side_by_side(
+            lambda: materialize(self._similar_scores(complete)), lambda: self.candidates
+        )
+        return self._blend(complete, self._needed_scores(complete, similar_lists), similar_lists)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """For each ``request_id``, the kind of list that fits its ids: (request_id, product_id, kind, score, rank)."""
@@ -124,14 +128,19 @@ class Recommender:
 
         Each user's and each anchor's list is computed once, however many requests share it.
         """
-        user_lists, similar_lists = self._side_by_side(
-            lambda: materialize(self.for_users(requests)), lambda: materialize(self.similar(requests))
-        )
+        similar_lists, _ = self._side_by_side(lambda: materialize(self.similar(requests)), lambda: self.candidates)
+        user_lists = materialize(ranking.rank_by_score(self._needed_scores(requests, similar_lists), ["user_id"]))
         return ranking.deal_lists(requests, user_lists, similar_lists, self._blend(requests, user_lists, similar_lists))
 
     def _user_scores(self, users: DataFrame) -> DataFrame:
         return ranking.score_for_users(self.user_signals(users), self.settings.user_weights)
 
+    def _needed_scores(self, requests: DataFrame, similar_lists: DataFrame) -> DataFrame:
+        """The user scores that answers use: all for a request without an anchor, else those on the anchor's list."""
+        offered = join_skewed(requests.select(CONTEXT).dropna().distinct(), similar_lists, "anchor_id")
+        narrow = partial(ranking.needed_entries, users=requests.where("anchor_id IS NULL"), pairs=offered)
+        return ranking.score_for_users(self.user_signals(requests, narrow), self.settings.user_weights)
+
     def _similar_scores(self, anchors: DataFrame) -> DataFrame:
         neighbours = self.neighbours.nearest_others(anchors, self.settings.neighbours - 1)
         return ranking.score_similar(neighbours, self.features.products, self.settings)

@@ -14,7 +14,7 @@ from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.operators.ordering import rank_lists
 from shelfrank.settings import Ranking, ScoreWeights
 from shelfrank.sources import schemas
-from shelfrank.workspace import spread
+from shelfrank.workspace import materialize, spread
 
 SIGNALS = ("purchase_per_view", "relative_price")
 
@@ -64,14 +64,23 @@ def exclude_seen(rows: DataFrame, interactions: DataFrame) -> DataFrame:
 def without_pairs(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     """``exclude_seen`` for lists of bounded length that are dealt out ``by_user``, and stay where they are."""
     # Spark would move an anti join ahead of that shuffle, and then need a second one.
-    return _beside_pairs(lists, pairs, "left").where("owner IS NULL").select(lists.columns)
+    joined = lists.join(_runs(pairs), F.expr("user_id = owner AND array_contains(run, product_id)"), "left")
+    return joined.where("owner IS NULL").select(lists.columns)
 
 
-def _beside_pairs(lists: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
-    """Join on the user alone, to runs of their products. A run is no longer than a partition of ``pairs``."""
+def needed_entries(lists: DataFrame, users: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of lists that are dealt out ``by_user``: those of ``users`` whole, and of the others only the given ``pairs``."""
+    whole = users.select("user_id").distinct()
+    rest = pairs.select("user_id", "product_id").distinct().join(whole, "user_id", "left_anti")
+    runs = _runs(materialize(rest)).unionByName(whole.toDF("owner"), allowMissingColumns=True).hint("merge")
+    is_needed = F.expr("user_id = owner AND (run IS NULL OR array_contains(run, product_id))")
+    return lists.join(runs, is_needed).select(lists.columns)
+
+
+def _runs(pairs: DataFrame) -> DataFrame:
+    """Stored pairs as (owner, run of products), for a join on the user alone. No run outgrows a partition."""
     runs = pairs.groupBy(F.col("user_id").alias("owner"), F.spark_partition_id())
-    runs = runs.agg(*named(run="collect_list(product_id)")).select("owner", "run")
-    return lists.join(runs, F.expr("user_id = owner AND array_contains(run, product_id)"), how)
+    return runs.agg(*named(run="collect_list(product_id)")).select("owner", "run")
 
 
 def score_similar(neighbours: DataFrame, products: DataFrame, settings: Ranking = Ranking()) -> DataFrame:

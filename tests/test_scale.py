@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import coviews, joins, ordering
+from shelfrank.operators import coviews, joins, ordering, ranking
 from shelfrank.plans.listing import all_queries
 from shelfrank.plans.shop import Shop
-from tests.support import assert_same_rows, configured, stated
+from tests.support import assert_same_rows, configured, stated, tuples
 
 # Settings under which small tables are planned and split the way very large ones are.
 AS_IF_LARGE = {
@@ -114,3 +114,14 @@ def test_candidates_are_shuffled_once_for_all_steps_per_user(spark, odd_dir, pla
         rows = all_queries()[query](spark, odd_dir)
         assert shuffles_of("rating", plan_of(rows)) == 1
         assert_same_rows(rows, stated(odd_dir, query))
+
+
+def test_only_the_candidates_that_an_answer_uses_reach_the_blend(spark, sample_dir, monkeypatch):
+    shop, blended, blend = Shop(spark, sample_dir), [], ranking.blend
+    monkeypatch.setattr(ranking, "blend", lambda *args: blended.extend(args) or blend(*args))
+    shop.recommender().in_context(shop.requests)
+    pairs, similar_lists, user_lists, _ = blended
+    scored, offered = (
+        set(tuples(rows, "user_id", "product_id")) for rows in (user_lists, pairs.join(similar_lists, "anchor_id"))
+    )
+    assert scored and scored <= offered
