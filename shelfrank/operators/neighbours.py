@@ -2,7 +2,7 @@
 
 A catalogue that is counted and found small is broadcast. A larger one is partitioned into cells
 (Lu et al., 2012): an anchor searches its own cell first, and the distance of the last neighbour
-found there decides which other cells it has to visit.
+found there decides which cells it has to look at as they stream past.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import named
 from shelfrank.kernels.arrays import to_matrix
+from shelfrank.kernels.geometry import reaches_cell
+from shelfrank.kernels.matches import Matches
 from shelfrank.kernels.scans import Block, count_mates, scan_others
+from shelfrank.kernels.sweeps import RunningLists
 from shelfrank.operators.cells import Cells
 from shelfrank.operators.hashing import HashIndex
 from shelfrank.operators.joins import as_lookup, join_skewed, only_listed
 from shelfrank.operators.ordering import rank_large_groups
+from shelfrank.operators.sweeps import sweep
 from shelfrank.operators.tiles import MATCH_ROWS, apply_to_tiles, merged, scan_tiles, unpacked
 from shelfrank.operators.vectors import SAME_VECTOR, with_fingerprint
 from shelfrank.settings import Ranking, SearchLimits
@@ -98,19 +102,38 @@ class NeighbourSearch:
         placed = self._items.where(f"rank <= {wanted}").drop("rank")
 
         at_home = searchers.selectExpr("id", *point, "wanted", "double('-inf') AS floor", "array(cell) AS cells")
-        near = materialize(scan_tiles(at_home, placed, limits, by_distance=True))
-
-        floors = near.groupBy("id").agg(*named(floor="max(floor)"))
-        bounded = searchers.join(floors, "id", "left").fillna({"floor": float("-inf")})
-        abroad = self._cells.around(bounded.withColumn("radius", F.expr("-floor")), self.probes)
-        far = scan_tiles(materialize(abroad.select(at_home.columns)), placed, limits, by_distance=True)
-        lists = merged(near.union(far)).selectExpr("id AS searcher", "matches")
+        near = scan_tiles(at_home, placed, limits, by_distance=True)
+        lists = self._sweep(searchers, near, placed) if self.probes is None else self._probe(searchers, near, placed)
+        lists = lists.selectExpr("id AS searcher", "matches")
 
         stand_ins = with_fingerprint(searchers.where("copies > 1").selectExpr("id AS stand_in", "vector", "cell"))
         anchors = join_skewed(with_fingerprint(queries), stand_ins, [*SAME_VECTOR, "cell"], "left")
         anchors = anchors.selectExpr("id", "coalesce(stand_in, id) AS searcher")
         return unpacked(join_skewed(anchors, lists.hint("merge"), "searcher"), others=k)
 
+    def _sweep(self, searchers: DataFrame, near: DataFrame, placed: DataFrame) -> DataFrame:
+        """The exact lists. Of those found ``near`` home only the floors are kept; the cell is searched again."""
+        centres = self._cells.centres
+
+        def open_lists(rows: pa.RecordBatch, _first: bool) -> RunningLists:
+            block, homes = Block.of(rows), centres[rows["home"].to_numpy()]
+
+            def may_gain(cell: int, _items: Block, floors: np.ndarray) -> np.ndarray:
+                return reaches_cell(block.vectors, homes, -floors, centres[cell])
+
+            wanted, floors = rows["wanted"].to_numpy(), rows["floor"].to_numpy()
+            return RunningLists(block, wanted, floors, Matches.joined([]), may_gain, by_distance=True)
+
+        bounded = _with_floors(searchers, near).selectExpr("id", *self._point, "wanted", "floor", "cell AS home")
+        return sweep(materialize(bounded), placed, lambda: open_lists, self.limits, packed=True)
+
+    def _probe(self, searchers: DataFrame, near: DataFrame, placed: DataFrame) -> DataFrame:
+        """The lists found ``near`` home, merged with those from the closest cells in reach."""
+        near = materialize(near)
+        abroad = self._cells.around(_with_floors(searchers, near).withColumn("radius", F.expr("-floor")), self.probes)
+        visitors = materialize(abroad.select("id", *self._point, "wanted", "floor", "cells"))
+        return merged(near.union(scan_tiles(visitors, placed, self.limits, by_distance=True)))
+
 
 def nearest_others(
     anchors: DataFrame | None,
@@ -198,5 +221,10 @@ def _bucket_mates_in_tiles(anchors: DataFrame, products: DataFrame) -> DataFrame
     return counts.groupBy("anchor_buckets").agg(*named(mates="sum(mates)"))
 
 
+def _with_floors(searchers: DataFrame, lists: DataFrame) -> DataFrame:
+    floors = lists.groupBy("id").agg(*named(floor="max(floor)"))
+    return searchers.join(floors, "id", "left").fillna({"floor": float("-inf")})
+
+
 def _distinct(points: DataFrame, columns: list[str]) -> DataFrame:
     return points.groupBy(columns).agg(*named(id="min(id)", copies="count(*)"))

@@ -236,3 +236,10 @@ def test_candidate_lists_are_neither_stored_nor_merged_on_the_way(users, product
 def test_candidates_stay_the_same_when_both_lists_and_catalogue_are_split_over_tasks(users, products):
     limits = replace(PARTITIONED, task_entries=300, sweep_rows=100)
     assert_same_rows(*(candidates.user_candidates(users, products, 7, each) for each in (limits, SearchLimits())))
+
+
+@pytest.mark.parametrize("sweep_rows", [100, 1000])
+def test_an_exact_search_does_not_copy_anchors_to_the_cells_around_them(products, monkeypatch, sweep_rows):
+    monkeypatch.delattr(Cells, "around")
+    vectors, limits = unit_vectors(products), replace(PARTITIONED, task_entries=2000, sweep_rows=sweep_rows)
+    assert_same_rows(*(neighbours.nearest_others(None, vectors, 12, limits=each) for each in (limits, SearchLimits())))
