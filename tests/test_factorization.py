@@ -1,9 +1,11 @@
 """The distributed factorisation against dense arithmetic, MLlib and held-out pairs."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +15,8 @@ from pytest import approx
 
 from shelfrank.jobs.retraining import WarmStart
 from shelfrank.kernels import least_squares
-from shelfrank.kernels.alternation import Outbox
+from shelfrank.kernels.alternation import Outbox, PairBlock
+from shelfrank.kernels.arrays import to_lists
 from shelfrank.operators import blocks, factorization, tuning
 from shelfrank.operators.blocks import BlockedMatrix
 from shelfrank.plans import models, recommendations
@@ -274,3 +277,16 @@ def test_mail_leaves_out_zeros_and_survives_storage():
     outbox = outbox_to_one_block(np.array([-(2**63), 0, 5, 2**63 - 1]), np.eye(4, 16, dtype=np.float32))
     ((_, message),) = outbox.messages()
     assert len(message.factors) == 4 * 4 + 8 and list(Outbox.unpack(outbox.pack()).messages()) == [(0, message)]
+
+
+def test_a_block_holds_the_factors_it_receives_only_once():
+    ids, factors = np.arange(100_000), np.random.default_rng(0).random((100_000, 15), np.float32)
+    pairs = {"id": ids % 50, "other": ids, "other_block": ids % 20, "strengths": to_lists(np.ones((len(ids), 1)))}
+    block = PairBlock.index(pa.table(pairs), ids[:0], ids[:0], 20, 1)
+    mail = [message for n in range(20) for _, message in outbox_to_one_block(ids[n::20], factors[n::20]).messages()]
+    mail.append(mail[0].gram_of(factors))
+    tracemalloc.start()
+    block.solve(factorization.as_trial(Factorization()), mail, np.float32)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * factors.nbytes
