@@ -114,8 +114,9 @@ def _mark(docs: DataFrame, privacy: Privacy) -> DataFrame:
 
     def term_spans() -> DataFrame:
         revealing = materialize(revealing_terms(docs.select("text"), privacy, exposed.select(text)))
-        searched = _likely_holders(rows, revealing) if privacy.everywhere else exposed
-        return _term_spans(searched, revealing, len(privacy.identifiers))
+        screen = BlockedBloom.of(revealing, "term")
+        searched = _likely_holders(rows, screen) if privacy.everywhere else exposed
+        return _term_spans(searched, revealing, screen, len(privacy.identifiers))
 
     def direct(mention: Column) -> Column:
         return _span(mention, mention.rank, mention.kind, F.concat(F.lit("["), F.upper(mention.kind), F.lit("]")))
@@ -134,11 +135,11 @@ def _mark(docs: DataFrame, privacy: Privacy) -> DataFrame:
     return marked.union(rows.where("NOT possible").select("row", F.array().cast(_SPANS)))
 
 
-def _likely_holders(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """All rows whose text has one of the stored ``terms``, and few others. Placing terms would cost more."""
+def _likely_holders(rows: DataFrame, terms: BlockedBloom) -> DataFrame:
+    """All rows whose text has one of the ``terms``, and few others. Placing terms would cost more."""
     spelled = F.array_distinct(matches(text_or_empty(F.col("row.text")), TERM))
     vocabulary = rows.select("digest", F.explode(spelled).alias("term")).withColumn("term", F.lower("term"))
-    hits = BlockedBloom.of(terms, "term").probe(vocabulary, "term").where("possible")
+    hits = terms.probe(vocabulary, "term").where("possible")
     holders = BlockedBloom.of(materialize(hits.select("digest").distinct()), "digest")
     return holders.probe(rows, "digest").where("possible")
 
@@ -188,10 +189,11 @@ def _disclosure(n_docs: int, with_term: Column, with_entity: Column, with_both:
     return (information + F.log2(with_both / with_term)) / information
 
 
-def _term_spans(exposed: DataFrame, revealing: DataFrame, rank: int) -> DataFrame:
-    """Per text, by its ``digest``, the spans of its revealing terms."""
+def _term_spans(exposed: DataFrame, revealing: DataFrame, screen: BlockedBloom, rank: int) -> DataFrame:
+    """Per text, by its ``digest``, the spans of its revealing terms. Only terms that pass ``screen`` are shuffled."""
     placed = exposed.select("digest", F.inline(locate(F.col("row.text"), TERM)))
-    found = join_skewed(placed.select("digest", "start", "end", F.lower("value").alias("term")), revealing, "term")
+    terms = placed.select("digest", "start", "end", F.lower("value").alias("term"))
+    found = join_skewed(screen.probe(terms, "term").where("possible").drop("possible"), revealing, "term")
     kind = F.when(F.col("replacement") == REMOVED, "removed").otherwise("generalised")
     span = _span(F.struct("start", "end"), F.lit(rank), kind, F.col("replacement"))
     return found.distinct().groupBy("digest").agg(F.collect_list(span).alias("spans"))

@@ -15,6 +15,7 @@ from shelfrank.llm import queries
 from shelfrank.llm.corpus import read_table
 from shelfrank.llm.expressions import TERM
 from shelfrank.llm.privacy import Privacy, find_personal_data, revealing_terms, sanitise
+from shelfrank.operators.joins import join_skewed
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, with_clashes
 from tests.support import assert_same_rows, by_key, tuples
 
@@ -211,3 +212,17 @@ def test_a_date_between_a_card_and_a_name_does_not_hide_the_name(spark):
 
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_harmless_terms_do_not_reach_the_join_with_the_revealing_ones(spark, monkeypatch):
+    # The name and the address are made up for the test.
+    texts, joined = ["Quixley 10.0.0.7 " + "plain words " * 500, *["plain words 10 0 7"] * 20], []
+
+    def watched_join(rows, *others):
+        if "start" in rows.columns:
+            joined.extend(tuples(rows, "term"))
+        return join_skewed(rows, *others)
+
+    monkeypatch.setattr("shelfrank.llm.privacy.join_skewed", watched_join)
+    cleaned = tuples(sanitise(documents(spark, texts)), "text")
+    assert cleaned[0] == ("[REDACTED] [IP] " + "plain words " * 500,) and joined == [("quixley",)]
