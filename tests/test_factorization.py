@@ -290,3 +290,18 @@ def test_a_block_holds_the_factors_it_receives_only_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2 * factors.nbytes
+
+
+def test_a_block_is_indexed_and_opened_without_spare_copies():
+    rng, count, nothing = np.random.default_rng(0), 200_000, np.empty(0, np.int64)
+    ids, others = rng.integers(0, count // 10, count), rng.permutation(count)
+    pairs = pa.table({"id": ids, "other": others, "other_block": others % 50})
+    pairs = pairs.append_column("strengths", to_lists(np.ones((count, 1))))
+    tracemalloc.start()
+    block = PairBlock.index(pairs, nothing, nothing, 50, 1)
+    indexing = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    index, *strengths = block.pack()
+    opened = PairBlock.unpack(index, strengths)
+    assert indexing < 64 * count and np.shares_memory(opened.partners, np.frombuffer(index, np.uint8))
+    assert list(zip(opened.ids[opened.owners], opened.others[opened.partners])) == sorted(zip(ids, others))
