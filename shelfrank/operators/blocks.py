@@ -3,8 +3,8 @@
 Each step is one ``cogroup``: a block of users meets the factors of just the products it has pairs
 with, is solved, and mails its own factors to the product blocks that need them. Then the sides swap.
 The pairs are stored in one bucket per task, so a step shuffles only the mail.
-Every block also needs the Gram matrix of the other side. A few blocks mail each other their shares
-of it; among more, the shares are summed once and each block gets the sum.
+Every block also needs the Gram matrix of the other side. Blocks mail each other their shares of it
+while these are small beside their pairs; beyond that, the shares are summed once and each gets the sum.
 
 MLlib's ``ALS`` minimises the same loss, but cannot do what the shop needs around it:
 
@@ -40,6 +40,9 @@ OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
 # Below this many pairs a task spends more time starting than solving.
 _MIN_TASK_PAIRS = 5_000
 
+# About what a stored outbox takes for each pair of its block.
+_OUTBOX_BYTES_PER_PAIR = 2
+
 _MAIL = pa.schema({"task": pa.int32(), "trial": pa.int32(), **dict.fromkeys(Message._fields, pa.binary())})
 _MAIL_SCHEMA = "task int, trial int, " + ", ".join(f"{field} binary" for field in Message._fields)
 _OUTBOXES = pa.schema({"task": pa.int32(), "trial": pa.int32(), "outbox": pa.binary(), "gram": pa.binary()})
@@ -67,7 +70,7 @@ class BlockedMatrix:
         precision: type = np.float32,
     ):
         self.spark, self.limits, self.precision, self._relay = pairs.sparkSession, limits, precision, Relay()
-        self.trials = dict(enumerate(trials))
+        self.trials, self.rows = dict(enumerate(trials)), rows
         slots, per_slot = task_slots(self.spark), limits.task_pairs / max(rows, 1)
         # The trials of a task take their turns on one copy of its pairs, so only their mail adds up.
         per_slot *= limits.task_trials if per_slot >= 1 else 1
@@ -85,8 +88,9 @@ class BlockedMatrix:
 
     @property
     def stores_mail(self) -> bool:
-        """Whether there are too many blocks for each to mail its share of the Gram matrix to all others."""
-        return self.blocks > self.limits.direct_blocks
+        """Whether mailing each share of the Gram matrix to all blocks would cost more than storing the outboxes."""
+        gram_bytes = 8 * (self.blocks * max(trial.rank for trial in self.trials.values())) ** 2
+        return self.blocks > self.limits.direct_blocks and gram_bytes > _OUTBOX_BYTES_PER_PAIR * self.rows
 
     def turns(self) -> Iterator[BlockedMatrix]:
         """This matrix with as many of its trials at a time as the cluster has room for. They keep their numbers."""

@@ -305,3 +305,12 @@ def test_a_block_is_indexed_and_opened_without_spare_copies():
     opened = PairBlock.unpack(index, strengths)
     assert indexing < 64 * count and np.shares_memory(opened.partners, np.frombuffer(index, np.uint8))
     assert list(zip(opened.ids[opened.owners], opened.others[opened.partners])) == sorted(zip(ids, others))
+
+
+def test_steps_store_nothing_while_gram_shares_are_small_beside_the_pairs(spark):
+    pairs = spark.range(10_000).selectExpr("id % 101 AS user_id", "id % 103 AS product_id", "array(1D) AS strengths")
+    blocked = BlockedMatrix(pairs, 10_000, [factorization.as_trial(SMALL)], BlockLimits(task_pairs=850))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    solved = blocked.finish("product_id", blocked.step("user_id", blocked.start("product_id")))
+    assert blocked.blocks == 12 and solved.count() == 103 and set(shared.iterdir()) == before
