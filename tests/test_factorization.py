@@ -16,7 +16,7 @@ from pytest import approx
 from shelfrank.jobs.retraining import WarmStart
 from shelfrank.kernels import least_squares
 from shelfrank.kernels.alternation import Outbox, PairBlock
-from shelfrank.kernels.arrays import to_lists
+from shelfrank.kernels.arrays import to_lists, unpack_sparse
 from shelfrank.operators import blocks, factorization, tuning
 from shelfrank.operators.blocks import BlockedMatrix
 from shelfrank.plans import models, recommendations
@@ -314,3 +314,10 @@ def test_steps_store_nothing_while_gram_shares_are_small_beside_the_pairs(spark)
     before = set(shared.iterdir())
     solved = blocked.finish("product_id", blocked.step("user_id", blocked.start("product_id")))
     assert blocked.blocks == 12 and solved.count() == 103 and set(shared.iterdir()) == before
+
+
+def test_exponents_of_mailed_factors_lie_together_so_that_a_shuffle_compresses_them():
+    factors = np.random.default_rng(0).uniform(0.001, 1, (2000, 15))
+    ((_, message),) = outbox_to_one_block(np.arange(2000), factors).messages()
+    assert len(pa.compress(message.factors, "lz4")) < 0.9 * factors.nbytes
+    assert np.array_equal(unpack_sparse(message.factors, 2000, 15, np.float64), factors)
