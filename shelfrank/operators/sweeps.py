@@ -1,4 +1,4 @@
-"""Exact searches in which a task keeps the lists of its queries, and the items stream past them.
+"""Exact searches in which a task keeps its lists or its items, whichever are smaller, and the others stream past.
 
 In many dimensions an exact search visits a large share of the cells. Sending every query to each of
 them, and a list back, moves far more than sending the items once to thousands of queries.
@@ -7,7 +7,7 @@ them, and a list back, moves far more than sending the items once to thousands o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -23,11 +23,13 @@ from shelfrank.settings import SearchLimits
 from shelfrank.workspace import task_slots
 
 _ENTRIES_AT_ONCE = 1 << 18
+_PIECES_PER_PASS = 4
 _BLOCK_ROWS = 10_000
 _ADDRESS = ["task", "cell"]
 
-# A query's own vector takes about the room of so many entries of its list.
+# A query's own vector takes about the room of so many entries of its list, and a compressed item that of so many.
 _VECTOR_ENTRIES = 8
+_ITEM_ENTRIES = 4
 
 # Gives one task a function that starts the lists of some queries, and is told if that task is their first.
 ListOpener = Callable[[], Callable[[pa.RecordBatch, bool], RunningLists]]
@@ -36,38 +38,58 @@ ListOpener = Callable[[], Callable[[pa.RecordBatch, bool], RunningLists]]
 def sweep(queries: DataFrame, items: DataFrame, opener: ListOpener, limits: SearchLimits, packed: bool) -> DataFrame:
     """Each query's ``wanted`` best items, ``packed`` or as ``MATCH_ROWS``. Items come by in order of ``cell``.
 
-    A task holds lists of about ``task_entries`` in all and sees about ``sweep_rows`` items at most, a
-    block at a time. Lists are shuffled only if there are more items than that. Both tables are read
+    A task sees about ``sweep_rows`` items at most, a block at a time, and lists are shuffled only if
+    there are more. With few queries it holds their lists, of about ``task_entries`` at most. With many
+    it holds the compressed items instead, and finishes one group of lists after another until these
+    outweigh the items, so copies of the items never cost more than the result. Both tables are read
     twice, so they should be cheap to read.
     """
     count, entries = queries.agg(F.count("*"), F.coalesce(F.sum(F.col("wanted") + _VECTOR_ENTRIES), F.lit(1))).first()
     least_parts = min(task_slots(queries.sparkSession), math.ceil(entries / _ENTRIES_AT_ONCE * 8))
-    parts = max(least_parts, math.ceil(entries / limits.task_entries))
-    shares, piece_rows = max(1, math.ceil(items.count() / limits.sweep_rows)), _ENTRIES_AT_ONCE * count // entries
+    item_rows, piece_rows = items.count(), _ENTRIES_AT_ONCE * count // entries
+    shares = max(1, math.ceil(item_rows / limits.sweep_rows))
+    share_entries = _ITEM_ENTRIES * item_rows / shares
+    keeps_items = entries > least_parts * share_entries
+    task_entries = max(limits.task_entries, 2 * share_entries) if keeps_items else limits.task_entries
+    parts = max(least_parts, math.ceil(entries / task_entries))
     # Unpacking in a step of its own would take a second Python worker for each task.
     as_rows = not packed and shares == 1
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_lists, running = opener(), []
-        for batch in batches:
-            asking = batch["block"].null_count
-            for piece in in_pieces([batch[:asking].drop_columns("block")], piece_rows):
-                # Copied, so that the lists do not keep the blocks of this batch in memory.
-                running.append(open_lists(piece.take(np.arange(len(piece))), piece["task"][0].as_py() < parts))
-            for cell, packed in zip(batch["cell"][asking:], batch["block"][asking:]):
-                block = Block.of(pa.ipc.open_stream(packed.as_buffer()).read_all())
+        open_lists, running, kept = opener(), [], []
+
+        def offer(blocks: Iterable[tuple[int, pa.Buffer]]) -> None:
+            for cell, packed in blocks if running else ():
+                block = Block.of(pa.ipc.open_stream(packed).read_all())
                 for lists in running:
-                    lists.offer(cell.as_py(), block)
-        while running:
-            lists = running.pop()
-            found, ids = lists.settle(), lists.queries.ids
-            yield found.rows(ids) if as_rows else found.pack(ids, lists.wanted)
+                    lists.offer(cell, block)
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            offer(kept)
+            while running:
+                lists = running.pop()
+                found, ids = lists.settle(), lists.queries.ids
+                yield found.rows(ids) if as_rows else found.pack(ids, lists.wanted)
+
+        for batch in batches:
+            addressed = zip(batch["cell"].to_pylist(), batch["block"])
+            blocks = [(cell, packed.as_buffer()) for cell, packed in addressed if packed.is_valid]
+            if keeps_items:
+                kept.extend(blocks)
+            for piece in in_pieces([batch.drop_columns("block").filter(batch["block"].is_null())], piece_rows):
+                running.append(open_lists(piece, piece["task"][0].as_py() < parts))
+                if keeps_items and len(running) == _PIECES_PER_PASS:
+                    yield from finish()
+            if not keeps_items:
+                offer(blocks)
+        yield from finish()
 
     query_tasks = f"sequence(int(pmod(xxhash64(id), {parts})), {parts * shares - 1}, {parts})"
     blocks = _blocks(items.withColumn("task", F.expr(f"int(pmod(xxhash64(id), {shares})) * {parts}")))
     blocks = blocks.withColumn("task", F.expr(f"explode(sequence(task, task + {parts - 1}))"))
     both = queries.withColumn("task", F.expr(f"explode({query_tasks})")).unionByName(blocks, allowMissingColumns=True)
-    dealt = both.repartitionById(parts * shares, "task").sortWithinPartitions(F.asc_nulls_first("cell"))
+    kept_first = F.asc_nulls_last("cell") if keeps_items else F.asc_nulls_first("cell")
+    dealt = both.repartitionById(parts * shares, "task").sortWithinPartitions(kept_first)
     found = dealt.mapInArrow(search, MATCH_ROWS if as_rows else PACKED_LISTS)
     if shares == 1:
         return found

@@ -243,3 +243,14 @@ def test_an_exact_search_does_not_copy_anchors_to_the_cells_around_them(products
     monkeypatch.delattr(Cells, "around")
     vectors, limits = unit_vectors(products), replace(PARTITIONED, task_entries=2000, sweep_rows=sweep_rows)
     assert_same_rows(*(neighbours.nearest_others(None, vectors, 12, limits=each) for each in (limits, SearchLimits())))
+
+
+def test_many_users_share_a_copy_of_the_catalogue_and_are_finished_in_groups(users, products, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.sweeps.task_slots", lambda _: 1)
+    monkeypatch.setattr("shelfrank.operators.sweeps._ENTRIES_AT_ONCE", 200)
+    many = users.selectExpr("user_id", "features", "explode(sequence(1, 10)) AS copy")
+    many = many.selectExpr("xxhash64(user_id, copy) AS user_id", "features")
+    found = candidates.user_candidates(many, products, 20, replace(PARTITIONED, task_entries=300))
+    assert_same_rows(found, candidates.user_candidates(many, products, 20))
+    copies = found.selectExpr("spark_partition_id()").distinct().count()
+    assert copies * products.count() <= found.count()
