@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import scores
 from shelfrank.functions.columns import at_nine_decimals, double, named
-from shelfrank.operators.joins import as_lookup, join_skewed
+from shelfrank.operators.joins import as_lookup, fits_broadcast, join_skewed
 from shelfrank.operators.ordering import rank_lists
 from shelfrank.settings import Ranking, ScoreWeights
 from shelfrank.sources import schemas
@@ -44,8 +44,13 @@ def with_user_signals(candidates: DataFrame, products: DataFrame, users: DataFra
     the median price of each category. The result is dealt out ``by_user``.
     """
     habits = users.where("avg_relative_price_purchased IS NOT NULL").select("user_id", "avg_relative_price_purchased")
-    known = join_skewed(candidates, as_lookup(products.select("product_id", *SIGNALS)), "product_id")
-    with_habits = by_user(known, entries).join(habits, "user_id", "left")
+    signals = products.select("product_id", *SIGNALS)
+    if fits_broadcast(signals):
+        # Joined after the shuffle, which the signals would make twice as large.
+        known = join_skewed(by_user(candidates, entries), F.broadcast(signals), "product_id")
+    else:
+        known = by_user(join_skewed(candidates, signals.hint("merge"), "product_id"), entries)
+    with_habits = known.join(habits, "user_id", "left")
     habit = "coalesce(avg_relative_price_purchased, 0D) AS habit"
     return with_habits.selectExpr("user_id", "product_id", "rating", *SIGNALS, habit)
 

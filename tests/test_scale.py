@@ -125,3 +125,9 @@ def test_only_the_candidates_that_an_answer_uses_reach_the_blend(spark, sample_d
         set(tuples(rows, "user_id", "product_id")) for rows in (user_lists, pairs.join(similar_lists, "anchor_id"))
     )
     assert scored and scored <= offered
+
+
+def test_signals_that_fit_a_broadcast_are_not_shuffled_with_the_candidates(spark, odd_dir, plan_of):
+    with configured(spark, AS_IF_LARGE):
+        plan = plan_of(all_queries()["recommend_for_users"](spark, odd_dir))
+    assert shuffles_of("rating", plan) == 1 and shuffles_of("purchase_per_view", plan) == 0
