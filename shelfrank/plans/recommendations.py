@@ -86,11 +86,11 @@ def recommend_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every request's answer as CSV, with its user, anchor and the parts of its scores, and read that back."""
+    """Export every request's answer as gzipped CSV, with user, anchor and the parts of its scores, and read it back."""
     shop = Shop(spark, data_dir)
     path = f"{shop.new_folder('answers')}/answers.csv"
     answers = shop.deployed_recommender().answer_in_detail(shop.requests)
-    write_csv(answers.repartition("request_id").sortWithinPartitions("request_id", "rank"), path)
+    write_csv(answers.repartition("request_id").sortWithinPartitions("request_id", "rank"), path, "gzip")
     return read_csv(spark, path, schemas.DETAILED_ANSWERS)
 
 

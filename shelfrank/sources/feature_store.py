@@ -31,9 +31,9 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_LOSSLESS_CSV)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header. Fails if ``path`` exists."""
-    csv_writer(rows).save(path)
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
+    """Write a table as CSV with a header, plain or in a ``compression`` such as gzip. Fails if ``path`` exists."""
+    csv_writer(rows).save(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,9 @@
 """Properties of the physical plans that small data cannot show by its results."""
 
+import gzip
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +134,12 @@ def test_signals_that_fit_a_broadcast_are_not_shuffled_with_the_candidates(spark
     with configured(spark, AS_IF_LARGE):
         plan = plan_of(all_queries()["recommend_for_users"](spark, odd_dir))
     assert shuffles_of("rating", plan) == 1 and shuffles_of("purchase_per_view", plan) == 0
+
+
+def test_exported_answers_are_compressed_csv(spark, odd_dir):
+    answers = all_queries()["write_recommendations"](spark, odd_dir)
+    stored = [Path(urlparse(name).path).read_bytes() for name in answers.inputFiles()]
+    texts = list(map(gzip.decompress, stored))
+    assert all(text.startswith(b"request_id,") for text in texts)
+    assert sum(text.count(b"\n") - 1 for text in texts) == answers.count()
+    assert 2 * sum(map(len, stored)) < sum(map(len, texts))
