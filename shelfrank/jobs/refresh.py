@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.jobs.event_log import EventLog
 from shelfrank.operators import features, feedback
 from shelfrank.operators.cleaning import CART_KEY, dedup_carts
-from shelfrank.operators.joins import join_skewed, only_listed
+from shelfrank.operators.joins import as_lookup, join_skewed, only_listed
 from shelfrank.settings import Feedback
 from shelfrank.sources import schemas
 from shelfrank.sources.commits import KeyedTable
@@ -87,7 +87,11 @@ class PairLedger:
         sums = self._sums.read()
         if catalogue is None:
             return feedback.matrix_at(sums, sums.agg(F.max("aged_to")).scalar(), self.settings)
-        return feedback.matrix_at(feedback.catalogued(sums, catalogue), feedback.latest_time(catalogue), self.settings)
+        # Few products lack a category, so looking those up spares the pairs a shuffle even if the catalogue is large.
+        stored = self._sums.read_versions().select("product_id").distinct()
+        unlisted = materialize(stored.join(catalogue.select("product_id"), "product_id", "left_anti"))
+        listed = join_skewed(sums, as_lookup(unlisted), "product_id", "left_anti")
+        return feedback.matrix_at(listed, feedback.latest_time(catalogue), self.settings)
 
     @scratch_scope()
     def apply(self, events: DataFrame, name: str) -> None:

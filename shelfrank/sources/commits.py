@@ -114,6 +114,10 @@ class KeyedTable(CommitTable):
         """For every key, the rows of the last commit that has it."""
         return self._reconcile(self._live_parts().values())
 
+    def read_versions(self) -> DataFrame:
+        """The current rows and some that they have replaced, which takes no shuffle."""
+        return self._scan([commit for commits in self._live_parts().values() for commit in commits]).drop("commit")
+
     def read_buckets(self, rows: DataFrame) -> DataFrame:
         """The current rows of the buckets that ``rows`` fall in."""
         parts = self._live_parts()

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.jobs.refresh import PairLedger
 from shelfrank.operators import coviews, joins, ordering, ranking
 from shelfrank.plans.listing import all_queries
 from shelfrank.plans.shop import Shop
@@ -143,3 +144,12 @@ def test_exported_answers_are_compressed_csv(spark, odd_dir):
     assert all(text.startswith(b"request_id,") for text in texts)
     assert sum(text.count(b"\n") - 1 for text in texts) == answers.count()
     assert 2 * sum(map(len, stored)) < sum(map(len, texts))
+
+
+def test_stored_pairs_are_not_shuffled_to_meet_a_large_catalogue(spark, odd_dir, tmp_path, plan_of):
+    shop, pairs = Shop(spark, odd_dir), PairLedger(spark, str(tmp_path))
+    pairs.apply(shop.events, "log")
+    with configured(spark, AS_IF_LARGE):
+        matrix = pairs.read(shop.catalogue)
+        assert shuffles_of("user_id", plan_of(matrix)) == 0
+        assert_same_rows(matrix, stated(odd_dir, "interaction_matrix"))
