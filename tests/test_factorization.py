@@ -321,3 +321,13 @@ def test_exponents_of_mailed_factors_lie_together_so_that_a_shuffle_compresses_t
     ((_, message),) = outbox_to_one_block(np.arange(2000), factors).messages()
     assert len(pa.compress(message.factors, "lz4")) < 0.9 * factors.nbytes
     assert np.array_equal(unpack_sparse(message.factors, 2000, 15, np.float64), factors)
+
+
+@pytest.mark.parametrize("limits", [BlockLimits(), FEW_AT_ONCE], ids=["whole", "hot ids"])
+def test_a_search_predicts_in_its_blocks_without_listing_any_model(matrix, monkeypatch, limits):
+    in_fold = f"int({factorization.pair_lottery(SMALL.seed)} * 2) = 1"
+    alone = factorization.fit(matrix.where(f"NOT {in_fold}"), SMALL).errors(matrix.where(in_fold)).first()
+    monkeypatch.delattr(BlockedMatrix, "finish")
+    grid = SearchGrid((SMALL.rank,), (SMALL.reg_param,), (SMALL.alpha,), folds=2)
+    errors = tuning.cross_validate(matrix, grid, SMALL, limits).where("fold = 1")
+    assert tuples(errors, "scored_pairs", "rmse") == [approx((alone.scored_pairs, alone.rmse), rel=1e-5)]
