@@ -331,3 +331,13 @@ def test_a_search_predicts_in_its_blocks_without_listing_any_model(matrix, monke
     grid = SearchGrid((SMALL.rank,), (SMALL.reg_param,), (SMALL.alpha,), folds=2)
     errors = tuning.cross_validate(matrix, grid, SMALL, limits).where("fold = 1")
     assert tuples(errors, "scored_pairs", "rmse") == [approx((alone.scored_pairs, alone.rmse), rel=1e-5)]
+
+
+def test_a_team_holds_only_the_strengths_of_few_folds(matrix, monkeypatch):
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 4)
+    monkeypatch.setattr(blocks, "_MIN_TASK_PAIRS", 1)
+    pairs = matrix.withColumn("strengths", F.array_repeat("interaction", 5))
+    trials = [factorization.as_trial(SMALL, number % 5) for number in range(40)]
+    packed = BlockedMatrix(pairs, pairs.count(), trials, BlockLimits(task_pairs=pairs.count())).packed["user_id"]
+    held = " + ".join(f"int(length(variant_{fold}) > 0)" for fold in range(5))
+    assert tuples(packed.selectExpr(held)) == [(2,)] * 4
