@@ -341,3 +341,21 @@ def test_a_team_holds_only_the_strengths_of_few_folds(matrix, monkeypatch):
     packed = BlockedMatrix(pairs, pairs.count(), trials, BlockLimits(task_pairs=pairs.count())).packed["user_id"]
     held = " + ".join(f"int(length(variant_{fold}) > 0)" for fold in range(5))
     assert tuples(packed.selectExpr(held)) == [(2,)] * 4
+
+
+def test_equations_in_order_of_length_are_built_in_place():
+    rng, counts = np.random.default_rng(0), np.repeat([2, 3], 100)
+    starts, mixed = np.cumsum(counts) - counts, rng.permutation(200)
+    pairs = rng.integers(0, 30, 500), rng.random(500), least_squares.with_padding(rng.random((30, 40))), 0.1
+    expected = least_squares.normal_equations(starts[mixed], counts[mixed], *pairs)
+    systems, peak = with_peak_memory(lambda: least_squares.normal_equations(starts, counts, *pairs))
+    assert peak < 1.3 * systems.nbytes
+    np.testing.assert_allclose(systems[mixed], expected, rtol=1e-12)
+
+
+def with_peak_memory(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
