@@ -15,7 +15,7 @@ from pytest import approx
 
 from shelfrank.jobs.retraining import WarmStart
 from shelfrank.kernels import least_squares
-from shelfrank.kernels.alternation import Outbox, PairBlock
+from shelfrank.kernels.alternation import Message, Outbox, PairBlock
 from shelfrank.kernels.arrays import to_lists, unpack_sparse
 from shelfrank.operators import blocks, factorization, tuning
 from shelfrank.operators.blocks import BlockedMatrix
@@ -359,3 +359,17 @@ def with_peak_memory(work):
         return work(), tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
+
+
+def block_of(ids):
+    pairs = {"id": ids, "other": ids % 50, "other_block": 0 * ids, "strengths": to_lists(np.ones((len(ids), 1)))}
+    return PairBlock.index(pa.table(pairs), ids[:0], ids[:0], 1, 1)
+
+
+def test_a_block_of_many_ids_starts_without_copies_of_their_factors():
+    block, trial = block_of(np.arange(100_000)), factorization.as_trial(Factorization())
+    factors, drawing = with_peak_memory(lambda: block.random_factors(trial))
+    share, summing = with_peak_memory(lambda: Message.gram_of(factors))
+    assert drawing < 1.5 * factors.nbytes and summing < 0.2 * factors.nbytes
+    assert np.array_equal(factors[-10:], block_of(block.ids[-10:]).random_factors(trial))
+    np.testing.assert_allclose(np.frombuffer(share.gram), (factors.T @ factors).ravel())
