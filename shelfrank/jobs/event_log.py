@@ -23,14 +23,15 @@ def unseen_events(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a stored delivery, repeats included, that equal no ``stored`` row in all nine columns.
 
     Only the few delivered rows that are not newer than the log can have been sent before. Their
-    fingerprints pick the stored rows worth comparing, so the log itself need not be shuffled.
+    fingerprints pick the stored rows worth comparing, so neither the log nor the newer rows are shuffled.
     """
     fingerprint = f"xxhash64({', '.join(schemas.EVENT_COLUMNS)})"
-    newer = F.col("event_time") > stored.agg(F.max("event_time")).scalar()
-    suspects = delivery.where(~F.coalesce(newer, F.lit(False))).selectExpr(f"{fingerprint} AS suspect").distinct()
+    newer = F.coalesce(F.col("event_time") > stored.agg(F.max("event_time")).scalar(), F.lit(False))
+    suspects = delivery.where(~newer).selectExpr(f"{fingerprint} AS suspect").distinct()
     alike = stored.join(as_lookup(materialize(suspects)), F.expr(f"{fingerprint} = suspect"), "left_semi")
     known = materialize(alike.selectExpr(*schemas.EVENT_COLUMNS).distinct())
-    return join_skewed(delivery, known, schemas.EVENT_COLUMNS, "left_anti", nulls_match=True)
+    late = join_skewed(delivery.where(~newer), known, schemas.EVENT_COLUMNS, "left_anti", nulls_match=True)
+    return delivery.where(newer).union(late)
 
 
 class EventLog:

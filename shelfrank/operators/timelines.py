@@ -15,7 +15,7 @@ from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, double, named
 from shelfrank.functions.times import MICROS_PER_HOUR
 from shelfrank.operators.feedback import PAIR, sums_by_step, with_strength
-from shelfrank.operators.joins import join_skewed, only_listed
+from shelfrank.operators.joins import as_lookup, few_listed, join_skewed
 from shelfrank.operators.ordering import accumulate
 from shelfrank.settings import Feedback
 from shelfrank.workspace import concurrently, materialize
@@ -57,9 +57,9 @@ def attribute(events: DataFrame, requests: DataFrame, answers: DataFrame, window
     """
     calls = requests.selectExpr("request_id", "user_id", "unix_micros(requested_at) AS at").distinct()
     timed = events.withColumn("at", F.unix_micros("event_time"))
-    moments = timed.select(*PAIR, "at").dropna().distinct()
-    offers = answers.join(only_listed(calls, events, "user_id"), "request_id")
-    offers = join_skewed(offers, events.select(*PAIR).distinct(), PAIR, "left_semi")
+    moments = materialize(few_listed(timed, requests, "user_id").select(*PAIR, "at").dropna().distinct())
+    offers = answers.join(as_lookup(calls), "request_id")
+    offers = join_skewed(offers, as_lookup(moments.select(*PAIR).distinct()), PAIR, "left_semi")
     # An offer counts from the microsecond after its request.
     offer = "max(struct(at AS made, ~request_id AS precedence, request_id, kind, rank))"
     offers = offers.groupBy(*PAIR, F.expr("at + 1 AS since")).agg(*named(offer=offer)).withColumnRenamed("since", "at")
@@ -67,7 +67,7 @@ def attribute(events: DataFrame, requests: DataFrame, answers: DataFrame, window
     timeline = offers.unionByName(moments.withColumn("is_event", F.lit(True)), allowMissingColumns=True)
     latest = accumulate(timeline, PAIR, ["at"], offer="max")
     credits = latest.where(f"is_event AND at - offer.made <= {window_hours * MICROS_PER_HOUR}")
-    credited = join_skewed(timed, credits, [*PAIR, "at"], "left")
+    credited = join_skewed(timed, as_lookup(materialize(credits)), [*PAIR, "at"], "left")
     return credited.select(*events.columns, "offer.request_id", "offer.kind", "offer.rank")
 
 

@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.jobs.event_log import unseen_events
 from shelfrank.jobs.refresh import PairLedger
 from shelfrank.operators import coviews, joins, ordering, ranking
 from shelfrank.plans.listing import all_queries
 from shelfrank.plans.shop import Shop
-from tests.support import assert_same_rows, configured, stated, tuples
+from tests.support import assert_same_rows, configured, event, event_table, stated, tuples
 
 # Settings under which small tables are planned and split the way very large ones are.
 AS_IF_LARGE = {
@@ -153,3 +154,23 @@ def test_stored_pairs_are_not_shuffled_to_meet_a_large_catalogue(spark, odd_dir,
         matrix = pairs.read(shop.catalogue)
         assert shuffles_of("user_id", plan_of(matrix)) == 0
         assert_same_rows(matrix, stated(odd_dir, "interaction_matrix"))
+
+
+def test_events_get_their_credit_without_being_shuffled(spark, odd_dir, plan_of):
+    with configured(spark, AS_IF_LARGE):
+        credited = all_queries()["attribute_events"](spark, odd_dir)
+        assert shuffles_of("price", plan_of(credited)) == 0
+        assert_same_rows(credited, stated(odd_dir, "attribute_events"))
+
+
+def test_rows_newer_than_the_log_are_not_compared_with_it(spark, monkeypatch):
+    compared = []
+
+    def watched_join(rows, *others, **options):
+        compared.append(rows.count())
+        return joins.join_skewed(rows, *others, **options)
+
+    monkeypatch.setattr("shelfrank.jobs.event_log.join_skewed", watched_join)
+    known, new = [event(2), event(None)], [event(1), event(None, user=2), event(3), event(3)]
+    assert_same_rows(unseen_events(event_table(spark, known + new), event_table(spark, known)), event_table(spark, new))
+    assert compared == [4]
