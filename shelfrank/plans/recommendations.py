@@ -16,7 +16,7 @@ from shelfrank.plans.shop import Shop
 from shelfrank.settings import Ranking
 from shelfrank.sources import schemas
 from shelfrank.sources.feature_store import read_csv, write_csv
-from shelfrank.workspace import concurrently
+from shelfrank.workspace import concurrently, materialize
 
 
 def user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def recommend_for_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lists for the requested users that the model lacks, from factors folded in from their own events."""
     shop = Shop(spark, data_dir)
     requested = LogFeatures(shop.events).of_users(shop.requests)
-    newcomers = factorization.fold_in(requested.interactions, shop.model, "user_id")
+    newcomers = materialize(factorization.fold_in(requested.interactions, shop.model, "user_id"))
     return Recommender(replace(shop.model, users=newcomers), shop.vectors, None, requested).for_users(shop.requests)
 
 

@@ -373,3 +373,11 @@ def test_a_block_of_many_ids_starts_without_copies_of_their_factors():
     assert drawing < 1.5 * factors.nbytes and summing < 0.2 * factors.nbytes
     assert np.array_equal(factors[-10:], block_of(block.ids[-10:]).random_factors(trial))
     np.testing.assert_allclose(np.frombuffer(share.gram), (factors.T @ factors).ravel())
+
+
+def test_a_block_keeps_only_the_given_factors_that_its_pairs_need():
+    ids, given = np.arange(200_000), np.random.default_rng(0).random((200_000, 15), np.float32)
+    rows, block = pa.table({"trial": ids % 2, "id": ids, "features": to_lists(given)}), block_of(ids[[4, 5, -2]])
+    (factors, share), peak = with_peak_memory(lambda: block.given_factors(rows, 0, 15, np.float64))
+    assert peak < 0.2 * given.nbytes and np.array_equal(factors, [given[4], np.zeros(15), given[-2]])
+    np.testing.assert_allclose(np.frombuffer(share.gram), (given[::2].T.astype(float) @ given[::2]).ravel())
