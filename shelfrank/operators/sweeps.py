@@ -38,8 +38,10 @@ ListOpener = Callable[[], Callable[[pa.RecordBatch, bool], RunningLists]]
 def sweep(queries: DataFrame, items: DataFrame, opener: ListOpener, limits: SearchLimits, packed: bool) -> DataFrame:
     """Each query's ``wanted`` best items, ``packed`` or as ``MATCH_ROWS``. Items come by in order of ``cell``.
 
-    A task sees about ``sweep_rows`` items at most, a block at a time, and lists are shuffled only if
-    there are more. With few queries it holds their lists, of about ``task_entries`` at most. With many
+    A task sees about ``sweep_rows`` items at most, a block at a time. Lists are merged only if there are
+    more, or if they are ``packed`` and weigh less than the copies of the items that this spares.
+
+    With few queries a task holds their lists, of about ``task_entries`` at most. With many
     it holds the compressed items instead, and finishes one group of lists after another until these
     outweigh the items, so copies of the items never cost more than the result. Both tables are read
     twice, so they should be cheap to read.
@@ -48,6 +50,10 @@ def sweep(queries: DataFrame, items: DataFrame, opener: ListOpener, limits: Sear
     least_parts = min(task_slots(queries.sparkSession), math.ceil(entries / _ENTRIES_AT_ONCE * 8))
     item_rows, piece_rows = items.count(), _ENTRIES_AT_ONCE * count // entries
     shares = max(1, math.ceil(item_rows / limits.sweep_rows))
+    if packed:
+        # Each part takes a copy of the items and each share one of the lists. Both together weigh least when equal.
+        shares = max(shares, min(least_parts, round(math.sqrt(least_parts * _ITEM_ENTRIES * item_rows / entries))))
+        least_parts = math.ceil(least_parts / shares)
     share_entries = _ITEM_ENTRIES * item_rows / shares
     keeps_items = entries > least_parts * share_entries
     task_entries = max(limits.task_entries, 2 * share_entries) if keeps_items else limits.task_entries

@@ -12,7 +12,7 @@ from shelfrank.jobs.features import LogFeatures
 from shelfrank.jobs.precompute import write_neighbour_table, write_user_table
 from shelfrank.jobs.serving import Recommender
 from shelfrank.kernels.scans import Block, Head, scan
-from shelfrank.operators import candidates, neighbours
+from shelfrank.operators import candidates, neighbours, sweeps
 from shelfrank.operators.cells import Cells
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.hashing import HashIndex
@@ -254,3 +254,15 @@ def test_many_users_share_a_copy_of_the_catalogue_and_are_finished_in_groups(use
     assert_same_rows(found, candidates.user_candidates(many, products, 20))
     copies = found.selectExpr("spark_partition_id()").distinct().count()
     assert copies * products.count() <= found.count()
+
+
+def test_few_anchors_travel_to_the_catalogue_instead_of_getting_copies_of_it(products, monkeypatch):
+    dealt, deal = [], type(products).repartitionById
+    monkeypatch.setattr(type(products), "repartitionById", lambda rows, *how: dealt.append(rows) or deal(rows, *how))
+    monkeypatch.setattr(sweeps, "task_slots", lambda _: 4)
+    monkeypatch.setattr(sweeps, "_ENTRIES_AT_ONCE", 200)
+    anchors, vectors = products.selectExpr("product_id AS anchor_id").sort("anchor_id").limit(9), unit_vectors(products)
+    found = neighbours.nearest_others(anchors, vectors, 12, limits=PARTITIONED)
+    assert_same_rows(found, neighbours.nearest_others(anchors, vectors, 12))
+    sent = tuples(dealt[0].where("block IS NOT NULL"), "block")
+    assert len(sent) == len(set(sent)) > 0
