@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, first_by, named
-from shelfrank.operators.joins import join_skewed
+from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.sources import schemas
 from shelfrank.workspace import materialize
 
@@ -86,7 +86,7 @@ def category_features(cleaned: DataFrame) -> DataFrame:
 
 
 def user_features(cleaned: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per user: counts, breadth, price habits, time span and rates, over the products in ``prices``.
+    """Per user: counts, breadth, price habits, time span and rates, over the products in the stored ``prices``.
 
     Events are first summed per user and product. Distinct products then need no second pass, a
     busy account is spread over its products, and relative prices join the sums, not the events.
@@ -111,7 +111,7 @@ def user_features(cleaned: DataFrame, prices: DataFrame) -> DataFrame:
         **funnel.MERGED_TIME_SPAN,
     )
     pairs = cleaned.where("user_id IS NOT NULL").groupBy("user_id", "product_id").agg(*pair_sums)
-    priced = join_skewed(pairs, prices.select("product_id", "relative_price"), "product_id")
+    priced = join_skewed(pairs, as_lookup(prices.select("product_id", "relative_price")), "product_id")
     return priced.groupBy("user_id").agg(*totals).withColumns(assigned(**funnel.USER_RATES))
 
 

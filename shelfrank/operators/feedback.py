@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import funnel
 from shelfrank.functions.columns import assigned, double, named
 from shelfrank.functions.times import days_between, decay, utc_day, utc_midnight
-from shelfrank.operators.joins import join_skewed
+from shelfrank.operators.joins import join_skewed, mostly_listed
 from shelfrank.settings import Feedback
 
 PAIR = ("user_id", "product_id")
@@ -39,8 +39,9 @@ def with_recency(events: DataFrame, now: Column, feedback: Feedback = Feedback()
 
 def decayed_interactions(cleaned: DataFrame, catalogue: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:
     """The decayed views, carts and purchases of every user and catalogued product."""
-    weighted = with_recency(cleaned.where("user_id IS NOT NULL"), latest_time(catalogue), feedback)
-    return catalogued(weighted.groupBy(*PAIR).agg(*named(**sums_by_step("recency_coef"))), catalogue)
+    counted = mostly_listed(cleaned.where("user_id IS NOT NULL"), catalogue, "product_id")
+    weighted = with_recency(counted, latest_time(catalogue), feedback)
+    return weighted.groupBy(*PAIR).agg(*named(**sums_by_step("recency_coef")))
 
 
 def with_strength(pairs: DataFrame, feedback: Feedback = Feedback()) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.jobs.event_log import unseen_events
+from shelfrank.jobs.features import LogFeatures
 from shelfrank.jobs.refresh import PairLedger
 from shelfrank.operators import coviews, joins, ordering, ranking
 from shelfrank.plans.listing import all_queries
@@ -174,3 +175,14 @@ def test_rows_newer_than_the_log_are_not_compared_with_it(spark, monkeypatch):
     known, new = [event(2), event(None)], [event(1), event(None, user=2), event(3), event(3)]
     assert_same_rows(unseen_events(event_table(spark, known + new), event_table(spark, known)), event_table(spark, new))
     assert compared == [4]
+
+
+@pytest.mark.parametrize("excess", [0, 1], ids=["catalogue fits a broadcast", "it does not"])
+def test_feature_tables_look_up_the_catalogue_where_their_pairs_are(spark, odd_dir, monkeypatch, plan_of, excess):
+    tables = LogFeatures(Shop(spark, odd_dir).events)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", tables.products.count() - excess)
+    with configured(spark, AS_IF_LARGE):
+        assert shuffles_of("user_id", plan_of(tables.interactions)) == 1
+        assert shuffles_of("user_id", plan_of(tables.users)) == 2 + excess
+        assert_same_rows(tables.interactions, stated(odd_dir, "interaction_matrix"))
+        assert_same_rows(tables.users, stated(odd_dir, "user_features"))
