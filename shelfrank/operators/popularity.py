@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.columns import at_nine_decimals, named
 from shelfrank.functions.sketches import distinct_sketch
 from shelfrank.operators.feedback import catalogued
-from shelfrank.operators.joins import join_around_nulls, join_skewed
+from shelfrank.operators.joins import few_listed, join_around_nulls, join_skewed
 from shelfrank.operators.ordering import rank_lists, top_overall
 from shelfrank.workspace import concurrently, materialize
 
@@ -27,14 +27,28 @@ def top_interactions(matrix: DataFrame, k: int = 20) -> DataFrame:
 
 
 def popular_products(cleaned: DataFrame, catalogue: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` catalogued products with the most visits."""
-    return _most_visited(cleaned, catalogue, "unique_combinations", _VISITS, k)
+    """The ``k`` catalogued products with the most visits.
+
+    No product has more visits than events. So visits are told apart only for the ``k`` products with
+    the most events, and for those whose events could still match the least visited of them.
+    """
+
+    def visits(products: DataFrame) -> DataFrame:
+        own = few_listed(cleaned, products, "product_id")
+        return own.groupBy("product_id").agg(*named(unique_combinations=_VISITS))
+
+    events = materialize(catalogued(cleaned.groupBy("product_id").count(), catalogue))
+    busiest = materialize(visits(events.orderBy(F.desc("count"), "product_id").limit(k)))
+    (floor,) = busiest.agg(F.min("unique_combinations")).first()
+    rivals = events.where(F.col("count") >= F.lit(floor)).join(busiest, "product_id", "left_anti")
+    return top_overall(busiest.union(visits(rivals)), [F.desc("unique_combinations"), "product_id"], k)
 
 
 def approx_popular_products(cleaned: DataFrame, catalogue: DataFrame, k: int = 50) -> DataFrame:
     """As ``popular_products``, but tasks exchange one sketch per product instead of every visit."""
     estimate = f"hll_sketch_estimate({distinct_sketch('user_id', 'user_session')})"
-    return _most_visited(cleaned, catalogue, "estimate", estimate, k)
+    visits = cleaned.groupBy("product_id").agg(*named(estimate=estimate))
+    return top_overall(catalogued(visits, catalogue), [F.desc("estimate"), "product_id"], k)
 
 
 def popular_by_category(cleaned: DataFrame, catalogue: DataFrame, k: int = 5) -> DataFrame:
@@ -71,8 +85,3 @@ def cold_start(requests: DataFrame, known_users: DataFrame, cleaned: DataFrame,
     source = "if(category_id IS NULL, 'overall', 'category') AS source"
     listed = answers.selectExpr("request_id", "product_id", source, "unique_combinations")
     return rank_lists(listed, ["request_id"], "unique_combinations DESC, product_id")
-
-
-def _most_visited(cleaned: DataFrame, catalogue: DataFrame, name: str, measure: str, k: int) -> DataFrame:
-    visits = cleaned.groupBy("product_id").agg(*named(**{name: measure}))
-    return top_overall(catalogued(visits, catalogue), [F.desc(name), "product_id"], k)

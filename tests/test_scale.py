@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.jobs.event_log import unseen_events
 from shelfrank.jobs.features import LogFeatures
 from shelfrank.jobs.refresh import PairLedger
-from shelfrank.operators import coviews, joins, ordering, ranking
+from shelfrank.operators import coviews, joins, ordering, popularity, ranking
 from shelfrank.plans.listing import all_queries
 from shelfrank.plans.shop import Shop
 from tests.support import assert_same_rows, configured, event, event_table, stated, tuples
@@ -186,3 +186,17 @@ def test_feature_tables_look_up_the_catalogue_where_their_pairs_are(spark, odd_d
         assert shuffles_of("user_id", plan_of(tables.users)) == 2 + excess
         assert_same_rows(tables.interactions, stated(odd_dir, "interaction_matrix"))
         assert_same_rows(tables.users, stated(odd_dir, "user_features"))
+
+
+def test_visits_are_told_apart_only_for_products_that_could_be_most_visited(spark, monkeypatch):
+    sessions, counted = {1: "ab", 2: "aaaaab", 3: "abcd", 4: "abc", 5: "a", 6: "abcdefg", 7: "aaab"}, []
+
+    def watched_lookup(rows, products, column):
+        counted.extend(product for (product,) in tuples(products, column))
+        return joins.few_listed(rows, products, column)
+
+    monkeypatch.setattr(popularity, "few_listed", watched_lookup)
+    events = event_table(spark, [event(product=key, session=name) for key, names in sessions.items() for name in names])
+    popular = popularity.popular_products(events, events.where("product_id != 6"), k=3)
+    assert tuples(popular, "rank", "product_id", "unique_combinations") == [(1, 3, 4), (2, 4, 3), (3, 1, 2)]
+    assert sorted(counted) == [1, 2, 3, 4, 7]
