@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfrank.operators.cleaning import clean_for_features
 from shelfrank.operators.features import user_features
 from shelfrank.operators.feedback import interaction_matrix
-from shelfrank.operators.joins import only_listed
+from shelfrank.operators.joins import few_listed
 from shelfrank.operators.smoothing import product_table
 from shelfrank.settings import Feedback, Smoothing
 from shelfrank.sources import folders
@@ -46,7 +46,7 @@ class LogFeatures:
     def of_users(self, users: DataFrame) -> LogFeatures:
         """The same features for just the listed ``user_id`` values, with their interactions stored for reuse."""
         narrowed = replace(self)
-        narrowed.cleaned, narrowed.products = only_listed(self.cleaned, users, "user_id"), self.products
+        narrowed.cleaned, narrowed.products = few_listed(self.cleaned, users, "user_id"), self.products
         narrowed.interactions = materialize(narrowed.interactions)
         return narrowed
 

@@ -200,3 +200,11 @@ def test_visits_are_told_apart_only_for_products_that_could_be_most_visited(spar
     popular = popularity.popular_products(events, events.where("product_id != 6"), k=3)
     assert tuples(popular, "rank", "product_id", "unique_combinations") == [(1, 3, 4), (2, 4, 3), (3, 1, 2)]
     assert sorted(counted) == [1, 2, 3, 4, 7]
+
+
+def test_the_log_is_not_shuffled_to_find_the_events_of_requested_users(spark, odd_dir, plan_of):
+    shop = Shop(spark, odd_dir)
+    with configured(spark, AS_IF_LARGE):
+        own = LogFeatures(shop.events).of_users(shop.requests).cleaned
+        assert shuffles_of("event_type", plan_of(own)) == 0
+        assert_same_rows(own, joins.only_listed(shop.cleaned, shop.requests, "user_id"))
