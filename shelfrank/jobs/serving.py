@@ -15,7 +15,7 @@ from shelfrank.operators.candidates import CandidateSearch
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.feedback import PAIR
 from shelfrank.operators.hashing import HashIndex
-from shelfrank.operators.joins import join_skewed, only_listed
+from shelfrank.operators.joins import as_lookup, join_skewed
 from shelfrank.operators.neighbours import NeighbourSearch
 from shelfrank.settings import Ranking, SearchLimits
 from shelfrank.sources import folders, schemas
@@ -81,11 +81,15 @@ class Recommender:
 
     def user_signals(self, users: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The candidates of each ``user_id``, or those that ``narrow`` keeps, with all that their score is made of."""
+        requested = as_lookup(users.select("user_id").distinct())
+
+        def of_requested(rows: DataFrame) -> DataFrame:
+            return join_skewed(rows, requested, "user_id", "left_semi")
 
         def signals() -> DataFrame:
-            factors = only_listed(self.model.users, users, "user_id")
+            factors = of_requested(self.model.users)
             candidates = self.candidates.best_rated(factors, self.settings.candidates)
-            habits = only_listed(self.features.users, users, "user_id")
+            habits = of_requested(self.features.users)
             entries = factors.count() * self.settings.candidates
             if narrow:
                 candidates = narrow(ranking.by_user(candidates, entries))
@@ -93,7 +97,7 @@ class Recommender:
 
         def seen() -> DataFrame:
             # Stored, so that Spark can tell whether these users' pairs are few enough to broadcast.
-            return materialize(only_listed(self.features.interactions.select(*PAIR), users, "user_id"))
+            return materialize(of_requested(self.features.interactions.select(*PAIR)))
 
         if not self.settings.exclude_seen:
             return signals()

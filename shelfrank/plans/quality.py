@@ -29,8 +29,9 @@ def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how much of the catalogue gets recommended and whether that matches demand."""
     shop = Shop(spark, data_dir)
-    recommender = shop.recommender()
-    return evaluation.exposure(recommender.for_users(shop.requests), recommender.features.products)
+    requested = LogFeatures(shop.events).of_users(shop.requests)
+    lists = Recommender(shop.model, shop.vectors, None, requested).for_users(shop.requests)
+    return evaluation.exposure(lists, requested.products)
 
 
 def score_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,3 +208,9 @@ def test_the_log_is_not_shuffled_to_find_the_events_of_requested_users(spark, od
         own = LogFeatures(shop.events).of_users(shop.requests).cleaned
         assert shuffles_of("event_type", plan_of(own)) == 0
         assert_same_rows(own, joins.only_listed(shop.cleaned, shop.requests, "user_id"))
+
+
+def test_the_model_is_not_shuffled_to_find_the_requested_users(spark, odd_dir, plan_of):
+    shop = Shop(spark, odd_dir)
+    with configured(spark, AS_IF_LARGE):
+        assert shuffles_of("features", plan_of(shop.recommender().for_users(shop.requests))) == 0
